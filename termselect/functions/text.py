@@ -73,8 +73,8 @@ def fold_case(text: Column) -> Column:
 
 
 def split_text(text: Column) -> Column:
-    """Split a text at runs of separators into its non-empty pieces."""
-    return F.array_remove(F.split(text, f"[{SEPARATORS}]+"), "")
+    """Split a text at runs of separators into its non-empty pieces. A null text has none."""
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{SEPARATORS}]+"), "")
 
 
 def drop_short_tokens(pieces: Column) -> Column:

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from termselect.operators.joins import join_aggregate
+
 
 @dataclass(frozen=True)
 class Counts:
@@ -66,7 +68,8 @@ def term_category_counts(documents: DataFrame, scope: Sequence[str] = ()) -> Dat
 
 def tally_marks(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per distinct ``term`` of a document, and one with a null term for itself."""
-    return documents.selectExpr(*keep, "explode(array_append(array_distinct(tokens), NULL)) term")
+    marks = "explode(concat(array_distinct(tokens), array(NULL))) AS term"
+    return documents.selectExpr(*keep, marks)
 
 
 def tally(documents: DataFrame, by: Sequence[str] = ("category",)) -> DataFrame:
@@ -99,8 +102,7 @@ def _with_sum(
     if not keys:
         return frame.withColumn(name, frame.select(F.sum(value)).scalar())
     if large_groups:
-        sums = frame.groupBy(*keys).agg(F.sum(value).alias(name))
-        return frame.join(sums.hint("merge"), list(keys))
+        return join_aggregate(frame, frame.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
     return frame.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))
 
 

@@ -1,9 +1,16 @@
-"""Control over where Spark evaluates things: once per row, or outside the cluster."""
+"""Control over where things are evaluated: once per row, in a task, or outside the cluster."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Row
+import sys
+from collections.abc import Callable, Sequence
+
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def with_column_once(frame: DataFrame, name: str, value: Column) -> DataFrame:
@@ -21,3 +28,16 @@ def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> list[Row]:
     if len(rows) > max_rows:
         raise ValueError(f"there are more than {max_rows:,} {what}")
     return rows
+
+
+def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A DataFrame of a few rows, whose size Spark knows and which needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
+
+
+def runs_in_tasks(function: Callable) -> Callable:
+    """Send a function's code along with the job, so executors need no copy of this package."""
+    cloudpickle.register_pickle_by_value(sys.modules[function.__module__])
+    return function

@@ -1,0 +1,16 @@
+"""Joins whose keys may be hot."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to an aggregate over the same keys, where one key may hold many of the rows.
+
+    Adaptive execution splits a skewed partition only if both sides come straight out of a
+    shuffle. An aggregate would bring its own partitioning to the join, so it is rebalanced.
+    """
+    return rows.join(aggregate.hint("rebalance"), list(keys))

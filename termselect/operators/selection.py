@@ -11,7 +11,7 @@ from termselect.operators.counting import Counts, category_counts, term_category
 from termselect.operators.documents import labelled_documents, nonempty_documents
 from termselect.operators.ranking import top_per_group, with_positions
 from termselect.operators.scoring import chi_square_scores
-from termselect.operators.tokens import StopWords, tokenize
+from termselect.operators.tokens import StopWords, WordSet, tokenize
 
 DEFAULT_TOP_N = 75
 SELECTION_COLUMNS = ("category", "term", "rank", "chi2")
@@ -105,6 +105,11 @@ def merged_dictionary(selection: DataFrame) -> DataFrame:
     return number_terms(terms).select("term", "term_no", "categories", "best_chi2")
 
 
+def keep_selected(documents: DataFrame, selection: DataFrame) -> DataFrame:
+    """Reduce ``tokens`` to the terms that any category selected, keeping order and repeats."""
+    return WordSet(selection.select("term")).keep_in(documents)
+
+
 def keep_own_selected(documents: DataFrame, selection: DataFrame) -> DataFrame:
     """Reduce ``tokens`` to the distinct terms that the row's own category selected, best first.
 

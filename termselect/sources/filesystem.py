@@ -63,6 +63,10 @@ class FileSystem:
         self._files.deleteOnExit(self._path(path))
         return path
 
+    def discard(self, path: str) -> None:
+        """Remove a file or folder that the caller has written in this run."""
+        self._files.delete(self._path(path), True)
+
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Rename in one step. With ``replace`` a file takes the place of an older file."""
         kind = getattr(self._hadoop, "Options$Rename")
@@ -75,15 +79,11 @@ class FileSystem:
     def staging(self, target: str) -> Iterator[str]:
         """Lend a new, hidden path beside ``target``, and remove whatever is left under it."""
         parent = self._qualified(target).getParent()
-        path = self._path(parent, f".staging-{uuid.uuid4().hex}")
+        path = self._path(parent, f".staging-{uuid.uuid4().hex}").toString()
         try:
-            yield path.toString()
+            yield path
         finally:
-            self._files.delete(path, True)
-
-    def drop_checksum(self, folder: str, name: str) -> None:
-        """Remove the side file in which the local file system keeps a staged file's checksum."""
-        self._files.delete(self._path(f"{folder}/.{name}.crc"), False)
+            self.discard(path)
 
     def _qualified(self, path: str):
         return self._files.makeQualified(self._path(path))
@@ -102,18 +102,19 @@ def write_text_file(lines: DataFrame, path: str, order_by: str | None = None) ->
         writer = gathered.select("line").write.option("maxRecordsPerFile", 0)
         writer.text(staging, compression="none")
         (part,) = [name for name in files.names(staging) if name.startswith("part-")]
-        # A checksum that outlived an edit by hand would make the file unreadable.
-        files.drop_checksum(staging, part)
+        # A local checksum file would make the result unreadable after an edit by hand.
+        files.discard(f"{staging}/.{part}.crc")
         files.rename(f"{staging}/{part}", path, replace=True)
 
 
-def write_table_once(rows: DataFrame, path: str) -> None:
-    """Write a Parquet table that appears whole or not at all. An existing one is kept.
+@contextmanager
+def finished_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Lend a path to write to, which becomes ``path`` only if the block succeeds.
 
-    The rows are computed either way, because a micro-batch saves its state only if it is run.
+    If ``path`` exists by then it is kept, and what was written is discarded.
     """
-    files = FileSystem(rows.sparkSession, path)
+    files = FileSystem(spark, path)
     with files.staging(path) as staging:
-        rows.write.parquet(staging)
+        yield staging
         if not files.exists(path):
             files.rename(staging, path)

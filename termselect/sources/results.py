@@ -10,13 +10,19 @@ from termselect.sources.filesystem import FileSystem
 FORMATS = ("parquet", "json")
 
 
-def _holds_only_results(files: FileSystem, folder: str) -> bool:
+def _is_replaceable(spark: SparkSession, folder: str, partition_by: str | None) -> bool:
+    files = FileSystem(spark, folder)
+    own = ("part-", "_SUCCESS", "_temporary", *([f"{partition_by}="] if partition_by else []))
     names = files.names(folder)
-    return all(name.lstrip(".").startswith(("part-", "_SUCCESS", "_temporary")) for name in names)
+    return not files.is_file(folder) and all(name.lstrip(".").startswith(own) for name in names)
 
 
 def write_results(
-    rows: DataFrame, folder: str, file_format: str = "parquet", replace: bool = False
+    rows: DataFrame,
+    folder: str,
+    file_format: str = "parquet",
+    replace: bool = False,
+    partition_by: str | None = None,
 ) -> DataFrame:
     """Save rows to a folder and return them as read back. Both formats keep doubles exact.
 
@@ -26,10 +32,9 @@ def write_results(
     spark = rows.sparkSession
     if file_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
-    files = FileSystem(spark, folder)
-    if replace and (files.is_file(folder) or not _holds_only_results(files, folder)):
+    if replace and not _is_replaceable(spark, folder, partition_by):
         raise FileExistsError(f"{folder} holds something other than an earlier result")
-    rows.write.save(folder, file_format, "overwrite" if replace else "errorifexists")
+    rows.write.save(folder, file_format, "overwrite" if replace else "errorifexists", partition_by)
     return read_results(spark, folder, rows.schema, file_format)
 
 

@@ -1,65 +1,88 @@
 """Parquet tables that jobs keep up to date from one run or micro-batch to the next.
 
 Both kinds are a folder of numbered subfolders. A subfolder appears whole or not at all and never
-changes afterwards. So an interrupted write leaves the table as it was, and writing a number
-again, as a restarted stream does, has no effect. Each table takes one writer at a time.
+changes afterwards. So an interrupted write leaves the tables as they were, and writing a number
+again, as a restarted stream does, has no effect. A folder takes one writer at a time.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termselect.sources.filesystem import FileSystem, write_table_once
+from termselect.operators.evaluation import small_table
+from termselect.sources.filesystem import FileSystem, finished_folder
 
+KEPT_VERSIONS = 3
 
-class _NumberedFolders:
-    _prefix: str
 
-    def __init__(self, spark: SparkSession, folder: str, schema: str):
-        self._spark = spark
-        self._folder = folder
-        self._schema = schema
-        self._files = FileSystem(spark, folder)
+def _numbers(spark: SparkSession, folder: str, prefix: str, before: int | None) -> list[int]:
+    names = FileSystem(spark, folder).names(folder)
+    found = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
+    return sorted(number for number in found if before is None or number < before)
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        """The numbers written so far, ascending."""
-        names = self._files.names(self._folder)
-        found = [int(name.partition("=")[2]) for name in names if name.startswith(self._prefix)]
-        return sorted(number for number in found if before is None or number < before)
 
-    def next_number(self) -> int:
-        """The number after the last one written."""
-        return max(self.numbers(), default=-1) + 1
+def _read(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
+    return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
-    def write(self, number: int, rows: DataFrame) -> DataFrame:
-        """Store rows under a number, and return what is stored there."""
-        write_table_once(rows, self._path(number))
-        return self._read([number])
 
-    def _path(self, number: int) -> str:
-        return f"{self._folder}/{self._prefix}{number}"
-
-    def _read(self, numbers: list[int]) -> DataFrame:
-        if not numbers:
-            return self._spark.createDataFrame([], self._schema).limit(0)
-        return self._spark.read.schema(self._schema).parquet(*map(self._path, numbers))
+class AppendTable:
+    """A table that grows by one batch of rows at a time, each added exactly once."""
 
+    def __init__(self, spark: SparkSession, folder: str, schema: str):
+        self._spark = spark
+        self._folder = folder
+        self._schema = schema
 
-class AppendTable(_NumberedFolders):
-    """A table that grows by one batch of rows at a time, each added exactly once."""
+    def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Add a batch unless it is there already, and return its stored rows.
 
-    _prefix = "batch="
+        The rows are computed either way, since a micro-batch saves its state only when run.
+        """
+        path = f"{self._folder}/batch={batch_id}"
+        with finished_folder(self._spark, path) as staging:
+            rows.write.parquet(staging)
+        return _read(self._spark, self._schema, [path])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""
-        return self._read(self.numbers(before))
+        batches = _numbers(self._spark, self._folder, "batch=", before)
+        return _read(self._spark, self._schema, [f"{self._folder}/batch={b}" for b in batches])
 
 
-class SnapshotTable(_NumberedFolders):
-    """A table whose every version takes the place of the one before."""
+class Snapshots:
+    """Named tables that are replaced together, one version after another.
 
-    _prefix = "version="
+    Of the versions that it has written itself, an instance keeps the last few. It leaves those
+    of earlier runs alone.
+    """
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The latest version, or the latest below ``before``. Empty until one is written."""
-        return self._read(self.numbers(before)[-1:])
+    def __init__(self, spark: SparkSession, folder: str, **schemas: str):
+        self._spark = spark
+        self._folder = folder
+        self._schemas = schemas
+        self._written: list[str] = []
+
+    def versions(self, before: int | None = None) -> list[int]:
+        """The stored versions in ascending order, or those below ``before``."""
+        return _numbers(self._spark, self._folder, "version=", before)
+
+    def write(self, version: int | None = None, **tables: DataFrame) -> None:
+        """Store all the tables as one version, by default the next. An existing one is kept."""
+        if tables.keys() != self._schemas.keys():
+            raise ValueError(f"a version holds exactly the tables {sorted(self._schemas)}")
+        existing = self.versions()
+        if version is None:
+            version = max(existing, default=-1) + 1
+        path = f"{self._folder}/version={version}"
+        with finished_folder(self._spark, path) as staging:
+            for name, rows in tables.items():
+                rows.write.parquet(f"{staging}/{name}")
+        if version not in existing:
+            self._written.append(path)
+        if len(self._written) > KEPT_VERSIONS:
+            FileSystem(self._spark, self._folder).discard(self._written.pop(0))
+
+    def read(self, name: str, before: int | None = None) -> DataFrame:
+        """A table in its latest version, or the latest below ``before``. Empty if there is none."""
+        paths = [f"{self._folder}/version={v}/{name}" for v in self.versions(before)[-1:]]
+        return _read(self._spark, self._schemas[name], paths)
