@@ -25,9 +25,5 @@ def neighbour_counts(documents: DataFrame) -> DataFrame:
 
 def term_centrality(documents: DataFrame, iterations: int = 20) -> DataFrame:
     """TextRank (Mihalcea and Tarau, 2004) on each category's own graph of neighbouring terms."""
-    edges = neighbour_counts(documents).selectExpr(
-        "struct(a AS term, category) AS a", "struct(b AS term, category) AS b", "weight"
-    )
-    return page_rank(edges, iterations).selectExpr(
-        "node.category", "node.term", "strength", "score AS centrality"
-    )
+    ranked = page_rank(neighbour_counts(documents), iterations, graph=["category"])
+    return ranked.selectExpr("category", "node AS term", "strength", "score AS centrality")

@@ -1,26 +1,19 @@
-"""Telling real associations from those that chance would produce."""
+"""Keeping the associations that a significance test upholds."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termselect.functions.statistics import chi_square_p_value
-from termselect.operators.counting import Counts, corpus_totals, tally, with_category_stats
-from termselect.operators.documents import distinct_reviews
-from termselect.operators.joins import join_aggregate
-from termselect.operators.ranking import with_positions, with_running_total
-from termselect.operators.scoring import chi_square_scores, with_chi_square
+from termselect.operators.counting import Counts
+from termselect.operators.ranking import with_positions
+from termselect.operators.scoring import chi_square_scores
 from termselect.operators.selection import best_first
 from termselect.sources.scratch import materialize
 
 MIN_EXPECTED = 5
 
-_ROWS_PER_SLICE = 100_000
-_N_SPANS = 4096
-
 
 def significant_pairs(counts: Counts, false_discovery_rate: float = 0.05) -> DataFrame:
     """The pairs that the Benjamini-Hochberg procedure keeps, with ``chi2`` and ``p_value``.
@@ -41,79 +34,3 @@ def significant_pairs(counts: Counts, false_discovery_rate: float = 0.05) -> Dat
         .select(F.min("chi2"))
     )
     return tested.where(F.col("chi2") >= weakest_kept.scalar())
-
-
-def _in_spans(intervals: DataFrame, length: str, width: int, *keep: str) -> DataFrame:
-    """Cut intervals, given by ``stop`` and a length, at the multiples of ``width``."""
-    start = f"(stop - {length})"
-    spans = f"explode(sequence({start} DIV {width}, (stop - 1) DIV {width})) AS span"
-    return intervals.selectExpr("*", spans).selectExpr(
-        *keep,
-        "span",
-        f"greatest({start}, span * {width}) AS {length}_from",
-        f"least(stop, (span + 1) * {width}) AS {length}_to",
-    )
-
-
-def deal_labels(reviews: DataFrame, categories: DataFrame, n_shuffles: int) -> DataFrame:
-    """Permute the labels repeatably: ``review_id``, ``shuffle``, ``category`` and ``n_rows``.
-
-    Shuffle ``r`` lines the rows up by the MD5 digest of ``r:review_id`` and hands out the labels
-    in sorted order. A review's copies and a category are then both intervals of that line, and
-    ``n_rows`` is the length of their overlap.
-    """
-    n = corpus_totals(categories).first().n
-    digits = max(2, math.ceil(math.log(n / _ROWS_PER_SLICE + 1, 16)))
-    width = n // _N_SPANS + 1
-
-    tickets = (
-        distinct_reviews(reviews, [])
-        .withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))))
-        .withColumn("digest", F.md5(F.concat_ws(":", "shuffle", "review_id")))
-    )
-    queue = with_running_total(
-        tickets, "copies", "digest", F.substring("digest", 1, digits), ["shuffle"], name="stop"
-    )
-    labels = categories.withColumn("stop", F.sum("n_c").over(Window.orderBy("category")))
-    overlap = "least(copies_to, n_c_to) - greatest(copies_from, n_c_from)"
-    return (
-        _in_spans(queue, "copies", width, "review_id", "shuffle")
-        .join(_in_spans(labels, "n_c", width, "category"), "span")
-        .selectExpr("review_id", "shuffle", "category", f"{overlap} AS n_rows")
-        .where("n_rows > 0")
-    )
-
-
-def permutation_cutoffs(reviews: DataFrame, n_shuffles: int = 19) -> DataFrame:
-    """Each category's highest score under shuffled labels, and how many real scores exceed it.
-
-    Returns ``category``, ``cutoff`` and ``n_above``. All shuffles are counted in one pass. They
-    leave ``n``, ``n_c`` and ``n_t`` as they are, and the score is convex in ``n_tc``, so only the
-    extreme counts of each category and ``n_t`` are scored.
-    """
-    counts = Counts.from_tally(materialize(tally(reviews)))
-    hands = (
-        deal_labels(reviews, counts.categories, n_shuffles)
-        .groupBy("review_id")
-        .agg(F.collect_list(F.struct("shuffle", "category", "n_rows")).alias("hand"))
-    )
-    uses = (
-        distinct_reviews(reviews, ["tokens"])
-        .join(hands.hint("merge"), "review_id")
-        .selectExpr("explode(array_distinct(tokens)) AS term", "hand")
-    )
-    totals = counts.pairs.groupBy("term").agg(F.sum("n_tc").alias("n_t"))
-    extremes = (
-        join_aggregate(uses, totals, ["term"])
-        .selectExpr("term", "n_t", "inline_outer(hand)")
-        .groupBy("shuffle", "category", "term", "n_t")
-        .agg(F.sum("n_rows").alias("n_tc"))
-        .groupBy("category", "n_t")
-        .agg(F.array(F.min("n_tc"), F.max("n_tc")).alias("ends"))
-        .selectExpr("category", "n_t", "explode(ends) AS n_tc")
-    )
-    by_chance = with_chi_square(with_category_stats(extremes, counts.categories))
-    cutoffs = materialize(by_chance.groupBy("category").agg(F.max("chi2").alias("cutoff")))
-    above = chi_square_scores(counts).join(cutoffs, "category").where("chi2 > cutoff")
-    n_above = above.groupBy("category").agg(F.count("*").alias("n_above"))
-    return cutoffs.join(n_above, "category", "left").fillna(0, ["n_above"])

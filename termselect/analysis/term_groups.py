@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from termselect.operators.documents import distinct_reviews
 from termselect.operators.graphs import connected_components
-from termselect.operators.joins import join_aggregate
+from termselect.operators.shuffles import join_aggregate
 from termselect.sources.scratch import materialize
 
 # A term's own chunks hold 2^5 to 2^6 of its reviews on average.
@@ -44,20 +44,18 @@ def _chunked_lists(postings: DataFrame, terms: DataFrame) -> DataFrame:
     """Each term's sorted ``reviews`` per chunk, at its own number of chunks and at twice that.
 
     Linked terms differ in frequency by a factor of two at most, so they meet at the number of
-    chunks that is the more frequent one's own.
+    chunks that is the more frequent one's own. Of ``m`` chunks, the first is numbered ``m``.
     """
-
-    def n_chunks(extra_bits: int) -> str:
-        return f"shiftleft(1L, greatest(length(bin(n_t)) - {_CHUNK_BITS + 1 - extra_bits}, 0))"
-
-    sized = terms.selectExpr(
-        "term", "n_t", f"explode(array_distinct(array({n_chunks(0)}, {n_chunks(1)}))) AS n_chunks"
-    )
+    finer = f"shiftleft(1L, greatest(length(bin(n_t)) - {_CHUNK_BITS}, 0))"
+    sized = terms.selectExpr("term", "n_t", f"{finer} finer", f"greatest({finer} DIV 2, 1) own")
+    both_chunks = "explode(array_distinct(array(finer + part, own + part % own))) AS chunk"
     return (
         postings.join(sized, "term")
-        .withColumn("chunk", F.expr("n_chunks + pmod(xxhash64(review_id), n_chunks)"))
-        .groupBy("term", "n_t", "chunk", F.expr(f"n_chunks = {n_chunks(0)}").alias("is_own"))
-        .agg(F.sort_array(F.collect_list("review_id")).alias("reviews"))
+        .groupBy(*sized.columns, F.expr("pmod(hash(review_id), finer)").alias("part"))
+        .agg(F.collect_list("review_id").alias("reviews"))
+        .selectExpr("*", both_chunks)
+        .groupBy("term", "n_t", "chunk", F.expr("chunk < 2 * own").alias("is_own"))
+        .agg(F.sort_array(F.flatten(F.collect_list("reviews"))).alias("reviews"))
     )
 
 
@@ -65,14 +63,15 @@ def _candidate_links(lists: DataFrame) -> DataFrame:
     """Pairs of a ``term`` and a ``partner`` that is not more frequent, among them all links."""
     words = range(_BITMAP_WORDS)
     bitmaps = [
-        f"aggregate(bits, 0L, (map, bit) -> map | if(bit DIV 64 = {w}, shiftleft(1L, bit), 0L)) w{w}"
+        f"aggregate(bits, 0L, (map, bit) -> if(bit DIV 64 = {w}, map | 1L << bit, map)) AS w{w}"
         for w in words
     ]
-    step = "xxhash64(chunk, get(reviews, i - 1), i = 0, get(reviews, i))"
+    bits = f"transform(reviews, id -> int(pmod(xxhash64(id), {64 * len(words)}))) AS bits"
     steps = (
-        lists.selectExpr("*", f"transform(reviews, id -> pmod(hash(id), {64 * len(words)})) bits")
+        lists.selectExpr("*", bits)
         .selectExpr("*", "size(reviews) AS size", *bitmaps)
-        .selectExpr("*", f"explode(transform(sequence(0, size), i -> {step})) AS step")
+        .selectExpr("*", "explode(sequence(0, size)) AS i")
+        .selectExpr("*", "xxhash64(chunk, get(reviews, i - 1), i = 0, get(reviews, i)) AS step")
     )
     differing = " + ".join(f"bit_count(a.w{w} ^ b.w{w})" for w in words)
     return (

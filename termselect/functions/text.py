@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable
 from itertools import groupby
 
@@ -17,8 +18,13 @@ _DIGITS = r"\p{Nd}\x{11f50}-\x{11f59}\x{16ac0}-\x{16ac9}\x{1e4f0}-\x{1e4f9}"
 _PUNCTUATION = r"""!"#$%&'()*+,\-./:;=?@\[\\\]_`{}~§€"""
 SEPARATORS = _WHITESPACE + _DIGITS + _PUNCTUATION
 
-# Naming a-z first lets the matcher accept most characters without a Unicode look-up.
-_WORD = f"[a-z[^{SEPARATORS}]]{{{MIN_WORD_LENGTH},}}"
+# Java looks singly listed ASCII characters up in a bit table. Settling those first, and testing
+# Unicode properties only beyond ASCII, makes the scan more than twice as fast.
+_BEYOND_ASCII = r"\x80-\x{10ffff}"
+_ASCII_IN_WORDS = "".join(
+    rf"\x{code:02x}" for code in range(128) if not re.match(rf"[\s\d{_PUNCTUATION}]", chr(code))
+)
+_WORD = f"[[{_ASCII_IN_WORDS}][{_BEYOND_ASCII}&&[^{SEPARATORS}]]]{{{MIN_WORD_LENGTH},}}"
 
 # Letters that Spark's case mappings cannot fold: Cherokee, which folds to capitals, and the
 # capitals that Unicode 14 added, which Java 17 does not know.
@@ -67,7 +73,7 @@ def fold_case(text: Column) -> Column:
     folded = F.translate(F.lower(raised), _UNMAPPED + "ς", _UNMAPPED.casefold() + "σ")
     return (
         F.when(F.length(text) == F.octet_length(text), lowered)
-        .when(text.rlike(rf"[[^\x00-\x7f]&&[{_RARE_FOLDS}]]"), folded)
+        .when(text.rlike(f"[{_BEYOND_ASCII}&&[{_RARE_FOLDS}]]"), folded)
         .otherwise(_replace(lowered, _COMMON_FOLDS))
     )
 

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termselect.operators.joins import join_aggregate
+from termselect.operators.shuffles import join_aggregate
 
 
 @dataclass(frozen=True)

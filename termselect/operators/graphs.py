@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termselect.operators.joins import join_aggregate
+from termselect.operators.shuffles import join_aggregate, shuffle_partitions
 from termselect.sources.scratch import materialize
 
 _ITERATIONS_PER_TABLE = 5
 _EDGES_PER_SHARD = 4096
+_MAX_SHARDS = 1000
 
 
 def _hang_from_smallest(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -53,55 +56,71 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.unionByName(centres).withColumnRenamed("other", "component")
 
 
-def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataFrame:
-    """Weighted PageRank on an undirected graph, with all scores starting at 1.
+def _number_nodes(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Give each node its ``strength`` and an ``id`` whose low digits count its extra shards."""
+    extra_shards = F.expr(f"least(count(*) DIV {_EDGES_PER_SHARD}, {_MAX_SHARDS - 1})")
+    return (
+        edges.selectExpr(*graph, "explode(array(a, b)) AS node", "weight")
+        .groupBy(*graph, "node")
+        .agg(F.sum("weight").alias("strength"), extra_shards.alias("id"))
+        .withColumn("id", F.monotonically_increasing_id() * _MAX_SHARDS + F.col("id"))
+    )
+
+
+def _arcs(edges: DataFrame, nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
+    """Both directions of each edge: the ``share`` of its score that a ``shard`` sends to ``id``."""
+
+    def end(name: str) -> DataFrame:
+        return nodes.toDF(*graph, name, f"{name}_strength", f"{name}_id")
+
+    def arc(sender: str, receiver: str) -> str:
+        shard = f"{sender}_id - pmod(xxhash64({receiver}_id), {sender}_id % {_MAX_SHARDS} + 1)"
+        return f"{shard}, {receiver}_id, weight / {sender}_strength"
+
+    return (
+        edges.join(end("a"), [*graph, "a"])
+        .join(end("b"), [*graph, "b"])
+        .selectExpr(*graph, f"stack(2, {arc('a', 'b')}, {arc('b', 'a')}) AS (shard, id, share)")
+    )
+
+
+def page_rank(
+    edges: DataFrame, iterations: int, graph: Sequence[str] = (), damping: float = 0.85
+) -> DataFrame:
+    """Weighted PageRank on undirected graphs, with all scores starting at 1.
 
     Args:
         edges: ``a``, ``b`` and a positive ``weight``, with each edge listed once.
         iterations: How many times all scores are updated together.
+        graph: Columns that divide the edges into separate graphs.
         damping: The share of a score that is passed on to neighbours.
 
     Returns:
-        ``node``, its summed weights as ``strength``, and ``score``.
+        The ``graph`` columns, ``node``, its summed weights as ``strength``, and ``score``.
 
-    Nodes are numbered, and their neighbour lists are partitioned once and cached. After that
-    only scores and their partial sums move. The list of a hub is cut into shards.
+    The edges are partitioned once and cached. After that only scores and their partial sums
+    move. The edges of a hub are dealt into shards, each of which gets a copy of its score.
     """
-    arcs = materialize(edges).selectExpr("stack(2, a, b, b, a) AS (node, neighbour)", "weight")
-    nodes = materialize(
-        arcs.groupBy("node")
-        .agg(
-            F.sum("weight").alias("strength"),
-            F.ceil(F.count("*") / _EDGES_PER_SHARD).alias("n_shards"),
-        )
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    targets = nodes.selectExpr("node AS neighbour", "id AS to_id", "n_shards AS to_shards")
-    shards = (
-        arcs.join(targets, "neighbour")
-        .join(nodes, "node")
-        .selectExpr(
-            "id",
-            "pmod(xxhash64(to_id), n_shards) AS shard",
-            "struct(to_id, to_shards, weight / strength AS share) AS link",
-        )
-        .groupBy("id", "shard")
-        .agg(F.collect_list("link").alias("links"))
+    edges = materialize(edges)
+    nodes = materialize(_number_nodes(edges, graph))
+    n_partitions = shuffle_partitions(edges.sparkSession)
+    # Sorted by graph, a task adds to the scores of one graph at a time, which suits the CPU cache.
+    arcs = (
+        _arcs(edges, nodes, graph)
+        .repartition(n_partitions, "shard")
+        .sortWithinPartitions(F.xxhash64(F.lit(0), *graph))
+        .drop(*graph)
         .persist()
     )
+    shards = f"explode(sequence(id - id % {_MAX_SHARDS}, id)) AS shard"
+    new_score = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
     try:
-        scores = nodes.selectExpr("id", "n_shards", "1D AS score")
+        scores = nodes.selectExpr("id", "1D AS score")
         for iteration in range(1, iterations + 1):
-            senders = scores.selectExpr("id", "score", "explode(sequence(0, n_shards - 1)) shard")
-            received = F.sum(F.col("score") * F.col("share"))
-            scores = (
-                shards.join(senders.hint("shuffle_hash"), ["id", "shard"])
-                .selectExpr("score", "inline_outer(links) AS (id, n_shards, share)")
-                .groupBy("id", "n_shards")
-                .agg((1 - damping + damping * received).alias("score"))
-            )
+            senders = scores.selectExpr(shards, "score").hint("shuffle_hash")
+            scores = arcs.join(senders, "shard").groupBy("id").agg(new_score.alias("score"))
             if iteration % _ITERATIONS_PER_TABLE == 0 or iteration == iterations:
                 scores = materialize(scores)
     finally:
-        shards.unpersist()
-    return nodes.join(scores.select("id", "score"), "id").select("node", "strength", "score")
+        arcs.unpersist()
+    return nodes.join(scores, "id").drop("id")

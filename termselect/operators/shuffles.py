@@ -1,10 +1,15 @@
-"""Joins whose keys may be hot."""
+"""Keeping shuffles even where a key may be hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of partitions that the session is set up to shuffle into."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from termselect.analysis import coverage, profiles, robustness, significance, sketches, stop_lists
+from termselect.analysis import coverage, permutation, profiles, robustness, sketches, stop_lists
 from termselect.operators.counting import Counts, category_counts
 from termselect.operators.documents import labelled_documents
 from termselect.operators.tokens import tokenize
@@ -95,4 +95,4 @@ def dev_set_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """How high each category's scores get by chance, and how many real scores are higher."""
-    return significance.permutation_cutoffs(DataSet(spark, data_dir).labelled)
+    return permutation.permutation_cutoffs(DataSet(spark, data_dir).labelled)

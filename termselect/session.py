@@ -17,6 +17,10 @@ def local_session(cores: int | None = None, memory: str = "4g") -> SparkSession:
     cores = cores or os.cpu_count() or 1
     settings = {
         "spark.driver.memory": memory,
+        # Tokenizing makes much short-lived garbage. A fixed nursery and small pages keep reusing
+        # the same memory for it.
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": cores,
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,

@@ -95,6 +95,8 @@ def write_text_file(lines: DataFrame, path: str, order_by: str | None = None) ->
     One task writes the file, so this is for reports and side files, not for corpora.
     """
     files = FileSystem(lines.sparkSession, path)
+    if files.exists(path) and not files.is_file(path):
+        raise IsADirectoryError(f"{path} is a folder, not a file")
     gathered = lines.repartition(1)
     if order_by:
         gathered = gathered.sortWithinPartitions(order_by)
