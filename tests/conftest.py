@@ -5,14 +5,27 @@ import os
 import pytest
 
 from termselect.session import local_session
+from tests import odd_rows
 
 
 @pytest.fixture(scope="session")
 def spark():
-    return local_session()
+    return local_session(cores=4)
 
 
 @pytest.fixture(scope="session")
 def data_dir():
     """The medium-sized sample data set."""
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    """A small data set full of nulls, copies, ties and damaged lines."""
+    return odd_rows.write_data_set(tmp_path_factory.mktemp("odd"), **odd_rows.tables())
+
+
+@pytest.fixture(params=["data_dir", "odd_dir"])
+def any_dir(request):
+    """Each of the two data sets in turn."""
+    return request.getfixturevalue(request.param)

@@ -33,3 +33,8 @@ def check(spark, folder, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_the_sample_data(spark, data_dir, name):
     assert check(spark, data_dir, name) > 0
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_on_odd_rows(spark, odd_dir, name):
+    assert check(spark, odd_dir, name) > 0
