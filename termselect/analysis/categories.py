@@ -50,9 +50,9 @@ def category_similarity(counts: Counts, selection: DataFrame) -> DataFrame:
         "category", "string(NULL) AS term", "0 AS n_tc", "0 AS present", "0 AS selected"
     )
     values = ("n_tc", "present", "selected")
-    cells = gram_matrix(_term_rows(pairs.unionByName(zeros.distinct()), *values), "category", values)
+    rows = _term_rows(pairs.unionByName(zeros.distinct()), *values)
     return (
-        with_diagonal(cells, "n_tc")
+        with_diagonal(gram_matrix(rows, "category", values), "n_tc")
         .where("item < other")
         .selectExpr(
             "item AS category_a",

@@ -61,7 +61,9 @@ def select_in_hierarchy(
         .join(families, "category", "left")
         .withColumn("family", F.coalesce("family", F.lit(UNPLACED)))
     )
-    tiers = "stack(2, 'family', '', family, 'category', family, category) AS (tier, corpus, category)"
+    tiers = """stack(2,
+        'family', '', family,
+        'category', family, category) AS (tier, corpus, category)"""
     scope = ["tier", "corpus"]
     tallied = sum_tallies(placed.selectExpr(tiers, "term", "n_docs"), by=[*scope, "category"])
     return select_from_counts(Counts.from_tally(tallied, scope), top_n).selectExpr(
@@ -76,7 +78,7 @@ def select_in_hierarchy(
 
 def select_per_year(reviews: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Select within each calendar year of ``reviewed_at``, with each pair's rank a year before."""
-    dated = reviews.where("reviewed_at IS NOT NULL").withColumn("review_year", F.year("reviewed_at"))
+    dated = reviews.withColumn("review_year", F.year("reviewed_at")).dropna(subset="review_year")
     selection = select_from_counts(Counts.of(dated, scope=["review_year"]), top_n)
     year_before = Window.partitionBy("category", "term").orderBy("review_year").rangeBetween(-1, -1)
     previous_rank = F.max("rank").over(year_before).alias("previous_rank")

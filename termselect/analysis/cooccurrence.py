@@ -33,17 +33,19 @@ def strongest_partners(documents: DataFrame, selection: DataFrame, k: int = 10)
 def overlaps_within_categories(documents: DataFrame, selection: DataFrame) -> DataFrame:
     """Count the documents of each category that hold two of its own selected terms.
 
-    Returns ``category``, ``term``, ``rank`` and ``n_tc``, the same for ``other``, and ``n_both``.
-    Pairs come in both orders, and every term is also paired with itself.
+    Returns ``category``, ``n_c``, ``term``, ``rank``, ``n_tc``, the partner's ``other_rank`` and
+    ``other_n_tc``, and ``n_both``. Pairs come in both orders, and a term is its own partner too.
     """
 
     def entry(term: Column) -> Column:
         return F.concat_ws(" ", term, F.col("category"))
 
     held = keep_own_selected(documents, selection).select(F.transform("tokens", entry).alias("own"))
-    entries = selection.select(entry(F.col("term")).alias("item"), "category", "term", "rank", "n_tc")
+    item = entry(F.col("term")).alias("item")
+    entries = selection.select(item, "category", "n_c", "term", "rank", "n_tc")
     others = entries.selectExpr("item AS other", "rank AS other_rank", "n_tc AS other_n_tc")
-    return gram_matrix(held, "own").join(entries, "item").join(others, "other").drop("item", "other")
+    cells = gram_matrix(held, "own")
+    return cells.join(entries, "item").join(others, "other").drop("item", "other")
 
 
 def nonredundant_terms(

@@ -23,7 +23,8 @@ def dictionary_coverage(reviews: DataFrame, selection: DataFrame) -> DataFrame:
     """
     first_hits = (
         distinct_reviews(keep_selected(reviews, selection), ["category", "tokens"])
-        .selectExpr("review_id", "category AS own", "copies", "explode(array_distinct(tokens)) term")
+        .withColumnRenamed("category", "own")
+        .withColumn("term", F.explode(F.array_distinct("tokens")))
         .join(selection.select("term", "category", "rank"), "term")
         .groupBy("review_id", "own", "copies", "category")
         .agg(F.min("rank").alias("rank"))
@@ -85,10 +86,10 @@ def greedy_cover(documents: DataFrame, selection: DataFrame, max_picks: int = 20
 
 def term_examples(reviews: DataFrame, selection: DataFrame, n_examples: int = 3) -> DataFrame:
     """For each selected pair, the most helpful reviews of the category that use the term."""
-    rated = keep_own_selected(reviews, selection).withColumn("votes", helpful_votes(F.col("helpful")))
-    uses = distinct_reviews(rated, ["category", "tokens", "votes", "summary"]).withColumn(
-        "term", F.explode("tokens")
-    )
+    rated = reviews.withColumn("votes", helpful_votes(F.col("helpful")))
+    uses = distinct_reviews(
+        keep_own_selected(rated, selection), ["category", "tokens", "votes", "summary"]
+    ).withColumn("term", F.explode("tokens"))
     order = [F.desc("votes"), F.asc("review_id")]
     return top_per_group(uses, ["category", "term"], order, n_examples, name="example_no").select(
         "category", "term", "example_no", "review_id", "votes", "summary"

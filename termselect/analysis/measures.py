@@ -45,9 +45,10 @@ def global_chi_square(counts: Counts) -> DataFrame:
         absent=multiply(wide("n_t_squared"), Wide("_elsewhere")),
     )
     rough_total = F.sum(wide("present").head).over(per_term) + F.col(wide("absent").head)
-    present, absent, total = align(wide("present"), "_s"), align(wide("absent"), "_s"), wide("total")
+    present, absent = (align(wide(part), "_rough_total") for part in ("present", "absent"))
+    total = wide("total")
     summed = (
-        frame.withColumn("_s", rough_total)
+        frame.withColumn("_rough_total", rough_total)
         .groupBy("term", "n_t", *wide("term_spread"))
         .agg(*[F.expr(f"sum({p}) + max({a}) AS {t}") for p, a, t in zip(present, absent, total)])
     )
@@ -61,7 +62,7 @@ def top_global_terms(counts: Counts, n_terms: int = 2000) -> DataFrame:
 
 
 def select_by_information_gain(counts: Counts, top_n: int = DEFAULT_TOP_N) -> DataFrame:
-    """Each category's best terms by ``gain``, with their place by chi-square among all its terms."""
+    """Each category's best terms by ``gain``, with their places in its chi-square order."""
     gain = information_gain(*map(F.col, ("n", "n_c", "n_t", "n_tc")))
     scores = chi_square_scores(counts).select("category", "term", "chi2", gain.alias("gain"))
     placed = with_positions(scores, best_first(), ["category"], name="chi2_rank")

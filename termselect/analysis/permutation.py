@@ -58,13 +58,14 @@ def _deal_labels(reviews: DataFrame, labels: DataFrame, n: int, n_shuffles: int)
     )
 
 
-def _extreme_counts(uses: DataFrame, n_tasks: int) -> DataFrame:
+def _extreme_counts(uses: DataFrame, n_uses: int) -> DataFrame:
     """For each ``slot`` and ``n_t``, values of ``n_tc`` that include the lowest and the highest.
 
     Each use of a term travels once, with all its slots, to the task that counts the term. So the
     counts, many times the vocabulary, are never shuffled. A frequent term is split over tasks,
     and only its counts are added up afterwards.
     """
+    n_tasks = max(shuffle_partitions(uses.sparkSession), min(n_uses // _USES_PER_TASK, _MAX_TASKS))
     piece = F.expr(f"pmod(xxhash64(review_id), n_t DIV {_USES_PER_TASK} + 1)")
     split_term = F.when(F.col("n_t") >= _USES_PER_TASK, F.col("term")).alias("split_term")
     return (
@@ -94,7 +95,6 @@ def permutation_cutoffs(reviews: DataFrame, n_shuffles: int = 19) -> DataFrame:
     n, n_uses = tallied.selectExpr(
         "coalesce(sum(n_docs) FILTER (WHERE term IS NULL), 0)", "coalesce(sum(n_docs), 0)"
     ).first()
-    n_tasks = max(shuffle_partitions(reviews.sparkSession), min(n_uses // _USES_PER_TASK, _MAX_TASKS))
 
     in_order = Window.orderBy("category")
     labels = counts.categories.withColumns(
@@ -109,7 +109,7 @@ def permutation_cutoffs(reviews: DataFrame, n_shuffles: int = 19) -> DataFrame:
     uses = distinct.join(hands.hint("merge"), "review_id").withColumn("term", F.explode("tokens"))
     totals = counts.pairs.groupBy("term").agg(F.sum("n_tc").alias("n_t"))
     extremes = (
-        _extreme_counts(join_aggregate(uses, totals, ["term"]), n_tasks)
+        _extreme_counts(join_aggregate(uses, totals, ["term"]), n_uses)
         .withColumn("label_no", F.expr(f"slot DIV {n_shuffles}"))
         .join(labels.select("label_no", "category"), "label_no")
     )

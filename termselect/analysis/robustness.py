@@ -10,7 +10,8 @@ from termselect.operators.counting import Counts, tally_marks
 from termselect.operators.selection import DEFAULT_TOP_N, select_from_counts
 
 
-def _count_without_each_fold(rows: DataFrame, keys: list[str], name: str, n_folds: int) -> DataFrame:
+def _count_per_run(rows: DataFrame, keys: list[str], name: str, n_folds: int) -> DataFrame:
+    """Count the rows of each key once without every ``fold``, whose number becomes ``run``."""
     counts = [F.count_if(F.col("fold") != fold) for fold in range(n_folds)]
     return (
         rows.groupBy(*keys)
@@ -30,8 +31,8 @@ def selection_stability(
     folded = reviews.withColumn("fold", fold_of(F.col("review_id"), n_folds))
     uses = tally_marks(folded, ["category", "fold"]).where("term IS NOT NULL")
     counts = Counts(
-        pairs=_count_without_each_fold(uses, ["category", "term"], "n_tc", n_folds),
-        categories=_count_without_each_fold(folded, ["category"], "n_c", n_folds),
+        pairs=_count_per_run(uses, ["category", "term"], "n_tc", n_folds),
+        categories=_count_per_run(folded, ["category"], "n_c", n_folds),
         scope=["run"],
     )
     return (

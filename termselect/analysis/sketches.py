@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from termselect.functions.text import phrases
@@ -21,6 +21,14 @@ _HLL_BITS = 15
 _SKETCH_ERROR_FACTOR = 3.5
 MAX_TRACKED_TERMS = 1_000_000
 
+_SKETCHES_PER_MERGE = 512
+
+
+def _by_category_and_tasks(rows: DataFrame) -> GroupedData:
+    """Group so that sketches merge in two levels, and no task gets those of the whole input."""
+    tasks = F.expr(f"spark_partition_id() DIV {_SKETCHES_PER_MERGE}")
+    return rows.withColumn("tasks", tasks).groupBy("category", "tasks")
+
 
 def estimate_vocabulary_size(documents: DataFrame) -> DataFrame:
     """Estimate ``n_terms`` and ``n_phrases`` per category and for ``ALL_CATEGORIES`` together."""
@@ -29,7 +37,7 @@ def estimate_vocabulary_size(documents: DataFrame) -> DataFrame:
         "category", F.explode_outer(F.concat(tokens, phrases(tokens))).alias("feature")
     )
     is_phrase = F.col("feature").contains(" ")
-    sketches = features.groupBy("category").agg(
+    sketches = _by_category_and_tasks(features).agg(
         F.hll_sketch_agg(F.when(~is_phrase, F.col("feature")), _HLL_BITS).alias("n_terms"),
         F.hll_sketch_agg(F.when(is_phrase, F.col("feature")), _HLL_BITS).alias("n_phrases"),
     )
@@ -73,11 +81,14 @@ def estimate_frequent_terms(
     if n_tracked > max_tracked:
         estimates = counts.pairs.withColumnRenamed("n_tc", "estimate")
     else:
+        uses = documents.selectExpr("category", "explode(array_distinct(tokens)) AS term")
+        frequent = f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (term, estimate)"
         estimates = (
-            documents.selectExpr("category", "explode(array_distinct(tokens)) AS term")
+            _by_category_and_tasks(uses)
+            .agg(F.expr(f"approx_top_k_accumulate(term, {n_tracked}) AS sketch"))
             .groupBy("category")
-            .agg(F.expr(f"approx_top_k(term, {n_reported}, {n_tracked}) AS frequent"))
-            .selectExpr("category", "inline(frequent) AS (term, estimate)")
+            .agg(F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"))
+            .selectExpr("category", frequent)
         )
     reported = estimates.join(counts.categories, "category")
     return reported.where(F.col("estimate") >= cut * F.col("n_c"))

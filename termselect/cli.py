@@ -12,8 +12,14 @@ from pyspark.sql import functions as F
 from termselect import queries
 from termselect.operators.selection import DEFAULT_TOP_N
 from termselect.plans import file_jobs
+from termselect.plans.deliveries import DeliveryCounts
+from termselect.plans.ingest import ingest_reviews
+from termselect.plans.resumable import ResumableSelection
 from termselect.session import application_session
 from termselect.sources.results import FORMATS, write_results
+from termselect.sources.tables import read_text_table
+from termselect.streaming.counts import CategoryCounts
+from termselect.streaming.feeds import line_stream
 
 
 def _print_records(rows: DataFrame) -> None:
@@ -53,6 +59,31 @@ def _word_count(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(file_jobs.count_words(spark, options.input), options, F.desc("n_occurrences"), "word")
 
 
+def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
+    ingest_reviews(read_text_table(spark, options.data, "review_lines"), options.output)
+
+
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    stored = DeliveryCounts(spark, options.state, file_jobs.stop_list(spark, options.stopwords))
+    stored.merge_files(options.input)
+    if options.output:
+        file_jobs.report_from_counts(stored.counts(), options.output, options.top_n)
+
+
+def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = ResumableSelection(spark, options.data, options.state, options.top_n)
+    _deliver(job.run(), options, "category", "rank")
+
+
+def _watch(spark: SparkSession, options: argparse.Namespace) -> None:
+    job = CategoryCounts(spark, options.state, options.output)
+    stream = line_stream(spark, options.folder, maxFilesPerTrigger=options.files_per_batch)
+    if options.once:
+        job.catch_up(stream)
+    else:
+        job.start(stream, processingTime=options.interval).awaitTermination()
+
+
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     _deliver(queries.catalogue()[options.name](spark, options.data), options)
 
@@ -70,9 +101,11 @@ def build_parser() -> argparse.ArgumentParser:
 
     scoring = argparse.ArgumentParser(add_help=False)
     scoring.add_argument("--stopwords", help="a file with one word per line (default: no list)")
-    scoring.add_argument(
-        "--top-n", type=_positive, default=DEFAULT_TOP_N, help="terms per category (%(default)s)"
-    )
+    top_n = {"type": _positive, "default": DEFAULT_TOP_N, "help": "list length (%(default)s)"}
+    scoring.add_argument("--top-n", **top_n)
+
+    keeping = argparse.ArgumentParser(add_help=False)
+    keeping.add_argument("--state", required=True, help="the folder that is kept between runs")
 
     saving = argparse.ArgumentParser(add_help=False)
     saving.add_argument("--output", "--output-path", help="a folder to save to, else print")
@@ -98,9 +131,27 @@ def build_parser() -> argparse.ArgumentParser:
 
     job("word-count", _word_count, "count the words of plain text", reading, saving)
 
-    query = job("query", _query, "run a named query on a folder of Parquet tables", saving)
+    merge = job("merge", _merge, "add new files to stored counts", reading, scoring, keeping)
+    merge.add_argument("--output", help="a report file to write from the merged counts")
+
+    watch = job("watch", _watch, "keep statistics current as JSON files land", keeping)
+    watch.add_argument("folder", help="the folder in which the files land")
+    watch.add_argument("--output", required=True, help="the statistics file")
+    watch.add_argument("--interval", default="1 minute", help="between batches (%(default)s)")
+    watch.add_argument("--files-per-batch", type=_positive, default=1000, help="(%(default)s)")
+    watch.add_argument("--once", action="store_true", help="stop when no file is left")
+
+    ingest = job("ingest", _ingest, "load review_lines into a typed table and a quarantine")
+    ingest.add_argument("--output", required=True, help="the folder for both outputs")
+
+    resume = job("resume", _resume, "select terms in stages that outlast a stop", keeping, saving)
+    resume.add_argument("--top-n", **top_n)
+
+    query = job("query", _query, "run a named query", saving)
     query.add_argument("name", choices=queries.catalogue(), metavar="name", help="%(choices)s")
-    query.add_argument("data", help="the folder that holds the tables")
+
+    for on_tables in (ingest, resume, query):
+        on_tables.add_argument("data", help="the folder that holds the Parquet tables")
     return parser
 
 

@@ -2,60 +2,32 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import ElementwiseProduct, Normalizer
-from pyspark.ml.linalg import Vectors
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from termselect.models.linear import presence_vectorizer
-from termselect.operators.counting import Counts, tally
-from termselect.operators.documents import distinct_reviews
-from termselect.operators.selection import best_first, ranked_term_lists, select_from_counts
-from termselect.operators.tokens import WordSet
+from termselect.models.latent import embed_reviews
+from termselect.operators.counting import Counts
+from termselect.operators.selection import ranked_term_lists, select_from_counts
 from termselect.sources.scratch import materialize
 
 
-def _assign_clusters(reviews: DataFrame, n_clusters: int, n_features: int, seed: int) -> DataFrame:
-    """Add ``cluster_no`` by spherical k-means on TF-IDF vectors over the commonest terms."""
-    n = reviews.count()
-    frequencies = tally(reviews, by=[]).where("term IS NOT NULL")
-    common = frequencies.orderBy(*best_first("n_docs")).take(n_features)
-    if not common:
-        return reviews.withColumn("cluster_no", F.lit(1))
-    terms = [row.term for row in common]
-    weights = Vectors.dense([math.log((n + 1) / row.n_docs) for row in common])
-
-    marked = WordSet(terms).keep_in(reviews.withColumn("known", F.col("tokens")), "known")
-    vectors = presence_vectorizer(terms, "presence").transform(marked)
-    vectors = ElementwiseProduct(scalingVec=weights, inputCol="presence", outputCol="weighted").transform(vectors)
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(vectors)
-    vectors = materialize(vectors.selectExpr(*reviews.columns, "features", "size(known) > 0 placed"))
-
-    placed = vectors.where("placed")
-    model = KMeans(k=n_clusters, distanceMeasure="cosine", seed=seed).fit(placed)
-    clustered = model.transform(placed).selectExpr(*reviews.columns, "prediction + 1 AS cluster_no")
-    # A review without any common term is equally far from all clusters.
-    rest = vectors.where("NOT placed").selectExpr(*reviews.columns, "1 AS cluster_no")
-    return clustered.unionByName(rest)
+def cluster_reviews(reviews: DataFrame, n_clusters: int, seed: int = 0) -> DataFrame:
+    """Each distinct review that has terms, with ``tokens`` and its k-means ``cluster_no``."""
+    embedded = materialize(embed_reviews(reviews, seed=seed))
+    if embedded.isEmpty():
+        return embedded.selectExpr("review_id", "tokens", "1 AS cluster_no")
+    points = embedded.withColumn("features", array_to_vector("vector"))
+    clustered = KMeans(k=n_clusters, seed=seed).fit(points).transform(points)
+    return clustered.selectExpr("review_id", "tokens", "prediction + 1 AS cluster_no")
 
 
-def cluster_and_name(
-    reviews: DataFrame,
-    n_clusters: int = 22,
-    n_names: int = 5,
-    n_features: int = 4096,
-    seed: int = 0,
-) -> DataFrame:
+def cluster_and_name(reviews: DataFrame, n_clusters: int = 22, n_names: int = 5) -> DataFrame:
     """Give each distinct review with terms a ``cluster_no``, and that cluster's ``cluster_terms``.
 
-    The names are the terms that the cluster over-uses most, best first. The model has
-    ``n_clusters * n_features`` numbers at any corpus size.
+    The names are the terms that the cluster over-uses most, best first.
     """
-    worded = distinct_reviews(reviews, ["tokens"]).where("size(tokens) > 0").drop("copies")
-    clustered = materialize(_assign_clusters(materialize(worded), n_clusters, n_features, seed))
+    clustered = materialize(cluster_reviews(reviews, n_clusters))
     counts = Counts.of(clustered.withColumnRenamed("cluster_no", "category"))
     selection = select_from_counts(counts, n_names, overused_only=True)
     names = ranked_term_lists(selection).selectExpr("category AS cluster_no", "terms.term AS names")

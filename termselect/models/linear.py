@@ -22,10 +22,9 @@ MAX_COEFFICIENTS = 5_000_000
 MAX_CATEGORIES = 10_000
 
 
-def presence_vectorizer(terms: list[str], output: str) -> CountVectorizerModel:
-    """A stage that turns ``tokens`` into a 0/1 vector over ``terms``."""
-    # The vectorizer refuses an empty vocabulary, and the empty string is never a token.
-    return CountVectorizerModel.from_vocabulary(terms or [""], "tokens", output, binary=True)
+def _sorted_values(rows: DataFrame, column: str, max_values: int) -> list[str]:
+    values = collect_bounded(rows.select(column).distinct(), max_values, f"values of {column}")
+    return sorted(value for (value,) in values)
 
 
 def strongest_terms(counts: Counts, n_terms: int) -> DataFrame:
@@ -45,14 +44,12 @@ class LinearClassifier:
         cls, documents: DataFrame, terms: DataFrame, penalty: float = 0.05, iterations: int = 20
     ) -> LinearClassifier:
         """Learn from labelled documents, seeing only the words in the ``term`` column given."""
-        categories = documents.select("category").distinct()
-        labels = sorted(name for (name,) in collect_bounded(categories, MAX_CATEGORIES, "labels"))
+        labels = _sorted_values(documents, "category", MAX_CATEGORIES)
         if not labels:
             raise ValueError("there are no labelled documents to learn from")
-        words = collect_bounded(
-            terms.select("term").distinct(), MAX_COEFFICIENTS // len(labels), "terms"
-        )
-        vectorizer = presence_vectorizer(sorted(term for (term,) in words), "_presence")
+        # The vectorizer refuses an empty vocabulary, and the empty string is never a token.
+        words = _sorted_values(terms, "term", MAX_COEFFICIENTS // len(labels)) or [""]
+        vectorizer = CountVectorizerModel.from_vocabulary(words, "tokens", "_presence", binary=True)
         normalizer = Normalizer(inputCol="_presence", outputCol="_features")
         label = F.array_position(F.lit(labels), F.col("category")) - 1
         examples = normalizer.transform(vectorizer.transform(documents))
@@ -86,4 +83,5 @@ class LinearClassifier:
         labels = self.stages.stages[-1].getLabels()
         chances = F.slice(vector_to_array("_probabilities"), 1, len(labels))
         probabilities = F.map_from_arrays(F.lit(labels), chances).alias("probabilities")
-        return self.stages.transform(documents).select(*documents.columns, "predicted", probabilities)
+        scored = self.stages.transform(documents)
+        return scored.select(*documents.columns, "predicted", probabilities)

@@ -62,10 +62,8 @@ def category_topics(
     selection = materialize(select_from_counts(Counts.of(documents), top_n + n_context))
     spread = "double(n_tc) * (n_c - n_tc) * other_n_tc * (n_c - other_n_tc)"
     phi = f"try_divide(double(n_c) * n_both - double(n_tc) * other_n_tc, sqrt({spread}))"
-    cells = (
-        overlaps_within_categories(documents, selection)
-        .join(selection.where("rank = 1").select("category", "n_c"), "category")
-        .selectExpr("category", "term", "rank", "other_rank", f"greatest({phi}, 0) AS correlation")
+    cells = overlaps_within_categories(documents, selection).selectExpr(
+        "category", "term", "rank", "other_rank", f"greatest({phi}, 0) AS correlation"
     )
     return cells.groupBy("category").applyInPandas(
         lambda group: _sort_into_topics(group, n_topics, top_n),

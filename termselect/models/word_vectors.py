@@ -1,9 +1,8 @@
-"""Word vectors from counts, and their use to widen a dictionary.
+"""Word vectors, and their use to widen a dictionary.
 
-A term is described by its positive pointwise mutual information with the words near it, which is
-what skip-gram models approximate (Levy and Goldberg, 2014). Those long sparse rows are hashed to
-a fixed width and reduced to their principal components. Unlike Spark's Word2Vec, this never
-holds the vocabulary on one machine.
+A term's vector is the mean direction of the reviews that use it, so two terms are close if they
+appear amid similar words, even if never together. Unlike Spark's Word2Vec, this never holds the
+vocabulary on one machine.
 """
 
 from __future__ import annotations
@@ -17,100 +16,44 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termselect.operators.evaluation import runs_in_tasks
+from termselect.models.latent import embed_reviews
+from termselect.operators.evaluation import runs_in_tasks, small_table
 from termselect.operators.ranking import top_per_group
-from termselect.sources.scratch import materialize
 
-_HASHED_WIDTH = 512
 _SEEDS_PER_PASS = 100_000
 _SIMILARITIES_AT_ONCE = 4_000_000
 
 
-def _context_counts(documents: DataFrame, window: int) -> DataFrame:
-    """How often each ``term`` has each ``context`` word within ``window`` places of it."""
-    within_reach = f"""flatten(transform(tokens, (a, i) -> transform(
-        slice(tokens, i + 2, {window:d}), b -> struct(least(a, b) AS a, greatest(a, b) AS b))))"""
-    pairs = documents.selectExpr(f"inline({within_reach})").where("a != b").groupBy("a", "b")
-    counted = materialize(pairs.agg(F.count("*").alias("n_both")))
-    return counted.selectExpr("stack(2, a, b, b, a) AS (term, context)", "n_both")
-
-
-def _hashed_profiles(contexts: DataFrame, min_contexts: int) -> DataFrame:
-    """Per term, the parallel arrays ``slots`` and ``values`` of its hashed association row."""
-    totals = contexts.groupBy("term").agg(F.sum("n_both").alias("n_term"))
-    totals = materialize(totals.where(F.col("n_term") >= min_contexts))
-    n = totals.select(F.sum("n_term")).scalar()
-    information = F.log(F.col("n_both") / F.col("n_term") * n / F.col("n_context"))
-    sign = F.expr("if(xxhash64(context) < 0, -1, 1)")
+def learn_word_vectors(reviews: DataFrame, dimensions: int = 32, min_reviews: int = 5) -> DataFrame:
+    """A ``vector`` for every ``term`` in at least ``min_reviews`` distinct reviews."""
+    means = [F.expr(f"sum(vector[{i}]) / count(*)") for i in range(dimensions)]
     return (
-        contexts.join(totals, "term")
-        .join(totals.toDF("context", "n_context"), "context")
-        .withColumn("information", information)
-        .where("information > 0")
-        .groupBy("term", F.pmod(F.hash("context"), F.lit(_HASHED_WIDTH)).alias("slot"))
-        .agg(F.sum(sign * F.col("information")).alias("value"))
+        embed_reviews(reviews, dimensions)
+        .select(F.explode("tokens").alias("term"), "vector")
         .groupBy("term")
-        .agg(F.collect_list(F.struct("slot", "value")).alias("cells"))
-        .selectExpr("term", "cells.slot AS slots", "cells.value AS values")
+        .agg(F.count("*").alias("n_reviews"), F.array(*means).alias("vector"))
+        .where(F.col("n_reviews") >= min_reviews)
+        .drop("n_reviews")
     )
 
 
-def _unit_rows(matrix: np.ndarray) -> np.ndarray:
-    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-30)
-
-
-def _dense_profiles(batch: pa.RecordBatch) -> np.ndarray:
-    matrix = np.zeros((batch.num_rows, _HASHED_WIDTH))
-    rows = np.repeat(np.arange(batch.num_rows), batch["slots"].value_lengths().to_numpy())
-    matrix[rows, batch["slots"].flatten().to_numpy()] = batch["values"].flatten().to_numpy()
-    return _unit_rows(matrix)
-
-
-@runs_in_tasks
-def _second_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    moments = np.zeros((_HASHED_WIDTH, _HASHED_WIDTH))
-    for batch in batches:
-        profiles = _dense_profiles(batch)
-        moments += profiles.T @ profiles
-    lower = moments[np.tril_indices(_HASHED_WIDTH)]
-    yield pa.record_batch({"cell": np.arange(lower.size), "moment": lower})
-
-
-@runs_in_tasks
-def _project(axes: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        vectors = _unit_rows(_dense_profiles(batch) @ axes)
-        yield pa.record_batch({"term": batch["term"], "vector": list(vectors)})
-
-
-def learn_word_vectors(
-    documents: DataFrame, dimensions: int = 48, window: int = 2, min_contexts: int = 20
-) -> DataFrame:
-    """A unit ``vector`` for every ``term`` that has been seen beside ``min_contexts`` words."""
-    profiles = materialize(_hashed_profiles(_context_counts(documents, window), min_contexts))
-    # The moment matrix has a fixed size, whatever the vocabulary.
-    cells = profiles.mapInArrow(_second_moments, "cell BIGINT, moment DOUBLE").groupBy("cell")
-    summed = cells.agg(F.sum("moment").alias("moment")).toArrow().sort_by("cell")
-    moments = np.zeros((_HASHED_WIDTH, _HASHED_WIDTH))
-    if summed.num_rows:
-        moments[np.tril_indices(_HASHED_WIDTH)] = summed["moment"].to_numpy()
-    axes = np.linalg.eigh(moments, UPLO="L").eigenvectors[:, -dimensions:]
-    return profiles.mapInArrow(partial(_project, axes), "term STRING, vector ARRAY<DOUBLE>")
-
-
-def _as_matrix(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy().reshape(len(vectors), -1)
+def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
+    matrix = vectors.flatten().to_numpy().reshape(len(vectors), -1)
+    return matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
 
 
 @runs_in_tasks
-def _closest(seeds: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each seed, the ``k`` most similar candidates of each batch, and any that tie with them."""
+def _closest(
+    seeds: Broadcast, k: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """For each seed, the ``k`` most similar candidates of each batch and any that tie with them."""
     terms, vectors = seeds.value
     for batch in batches:
-        candidates = _as_matrix(batch["vector"])
+        candidates = _unit_rows(batch["vector"])
         kept, step = min(k, batch.num_rows), _SIMILARITIES_AT_ONCE // batch.num_rows + 1
         for start in range(0, len(terms), step):
-            similarities = (vectors[start : start + step] @ candidates.T).round(9)
+            # Nine decimals keep ties from depending on the order in which sums were taken.
+            similarities = np.rint(vectors[start : start + step] @ candidates.T * 1e9) / 1e9
             lowest = np.partition(similarities, -kept, axis=1)[:, [-kept]]
             seed, candidate = np.nonzero((similarities >= lowest) & (similarities > 0))
             yield pa.record_batch(
@@ -122,25 +65,30 @@ def _closest(seeds: Broadcast, k: int, batches: Iterator[pa.RecordBatch]) -> Ite
             )
 
 
+def _portions(seeds: DataFrame) -> Iterator[pa.Table]:
+    """Fetch all the seeds, a bounded number at a time."""
+    remaining = seeds
+    while (portion := remaining.orderBy("term").limit(_SEEDS_PER_PASS).toArrow()).num_rows:
+        yield portion
+        if portion.num_rows < _SEEDS_PER_PASS:
+            return
+        remaining = seeds.where(F.col("term") > portion["term"][-1].as_py())
+
+
 def propose_similar_terms(vectors: DataFrame, dictionary: DataFrame, k: int = 5) -> DataFrame:
     """For each dictionary term with a vector, the ``k`` most similar terms outside the dictionary.
 
     The search is exact. Candidates stay where they are, and the dictionary's vectors are sent
-    to them in portions of a checked size. ``vectors`` is read once per portion, so store it.
+    to them in portions of bounded size. ``vectors`` is read once per portion, so store it.
     Returns ``term``, ``proposal``, ``rank`` and the cosine ``similarity``.
     """
     spark = vectors.sparkSession
     schema = "term STRING, proposal STRING, similarity DOUBLE"
-    seeds = vectors.join(dictionary, "term", "semi")
     candidates = vectors.join(dictionary, "term", "anti")
-    n_passes = dictionary.count() // _SEEDS_PER_PASS + 1
-
-    found = spark.createDataFrame([], schema).limit(0)
-    for index in range(n_passes):
-        portion = seeds.where(F.pmod(F.xxhash64("term"), F.lit(n_passes)) == index).toArrow()
-        if portion.num_rows:
-            terms, rows = (column.combine_chunks() for column in portion.columns)
-            shared = spark.sparkContext.broadcast((terms, _as_matrix(rows)))
-            found = found.union(candidates.mapInArrow(partial(_closest, shared, k), schema))
+    found = small_table(spark, [], schema)
+    for portion in _portions(vectors.join(dictionary, "term", "semi")):
+        terms, rows = (column.combine_chunks() for column in portion.columns)
+        seeds = spark.sparkContext.broadcast((terms, _unit_rows(rows)))
+        found = found.union(candidates.mapInArrow(partial(_closest, seeds, k), schema))
     ranked = top_per_group(found, ["term"], [F.desc("similarity"), F.desc("proposal")], k)
     return ranked.select("term", "proposal", "rank", "similarity")

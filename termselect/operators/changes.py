@@ -1,8 +1,8 @@
 """Applying a feed of upserts and deletes to reviews.
 
-A change has ``review_id``, ``changed_at``, ``change_id``, ``change_type`` and the review's whole new
-state. Of a review's changes, the greatest ``changed_at`` wins, and then the greatest ``change_id``.
-So neither the order of arrival nor a repeated change matters.
+A change has ``review_id``, ``changed_at``, ``change_id``, ``change_type`` and the review's whole
+new state. Of a review's changes, the greatest ``changed_at`` wins, and then the greatest
+``change_id``. So neither the order of arrival nor a repeated change matters.
 """
 
 from __future__ import annotations

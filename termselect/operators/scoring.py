@@ -39,7 +39,7 @@ def with_score_factors(pairs: DataFrame) -> DataFrame:
     is ``n_c(n − n_c)``. The counts are added as the doubles ``_n``, ``_n_c``, ``_n_t``, ``_n_tc``.
     """
     # Operands that cannot be null keep the generated code small enough for the JIT compiler.
-    doubles = [f"coalesce(double({count}), 0D) AS _{count}" for count in ("n", "n_c", "n_t", "n_tc")]
+    doubles = [f"coalesce(double({name}), 0D) AS _{name}" for name in ("n", "n_c", "n_t", "n_tc")]
     products = with_wide(
         pairs.selectExpr("*", *doubles),
         observed=multiply(Wide("_n"), Wide("_n_tc")),

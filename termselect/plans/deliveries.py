@@ -12,9 +12,12 @@ from termselect.operators.tokens import StopWords, as_word_set, tokenize
 from termselect.sources.json_lines import parse_reviews
 from termselect.sources.scratch import materialize
 from termselect.sources.stored_tables import Snapshots
+from termselect.sources.text_files import Paths, list_files, read_named_lines
 
 log = logging.getLogger(__name__)
 
+_MAX_NAMES_IN_FILTER = 5000
+
 
 class DeliveryCounts:
     """Term and category counts over all merged deliveries, with the list of those deliveries.
@@ -24,6 +27,7 @@ class DeliveryCounts:
     """
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords = ()):
+        self._spark = spark
         self._stop_words = as_word_set(stop_words)
         self._store = Snapshots(
             spark,
@@ -35,23 +39,14 @@ class DeliveryCounts:
     def merge(self, lines: DataFrame) -> int:
         """Merge the unseen deliveries in a table of ``file_name`` and ``line``, and say how many.
 
-        A delivery must be offered whole. The lines of known deliveries are not parsed.
+        A delivery must be offered whole.
         """
-        known = self.deliveries()
-        fresh = materialize(lines.select("file_name").distinct().join(known, "file_name", "anti"))
-        n_fresh = fresh.count()
-        if n_fresh:
-            reviews = parse_reviews(lines.join(fresh, "file_name", "semi"), keep=["file_name"])
-            per_file = tally(tokenize(reviews, self._stop_words), by=["file_name", "category"])
-            merged = (
-                per_file.selectExpr("category", "term", "n_docs", "1L AS n_files")
-                .unionByName(self._store.read("counts"))
-                .groupBy("category", "term")
-                .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_files").alias("n_files"))
-            )
-            self._store.write(counts=merged, deliveries=known.unionByName(fresh))
-        log.info("Merged %d new deliveries", n_fresh)
-        return n_fresh
+        return self._merge(lines, lines.select("file_name"))
+
+    def merge_files(self, paths: Paths) -> int:
+        """Merge the files of JSON lines whose names are new, and say how many there were."""
+        offered = list_files(self._spark, paths).select("file_name")
+        return self._merge(read_named_lines(self._spark, paths), offered)
 
     def deliveries(self) -> DataFrame:
         """The ``file_name`` of every merged delivery."""
@@ -60,3 +55,28 @@ class DeliveryCounts:
     def counts(self) -> Counts:
         """The stored counts. Pairs also have ``n_files``, the deliveries that they came in."""
         return Counts.from_tally(self._store.read("counts"))
+
+    def _merge(self, lines: DataFrame, offered: DataFrame) -> int:
+        known = self.deliveries()
+        fresh = materialize(offered.distinct().join(known, "file_name", "anti"))
+        names = [name for (name,) in fresh.take(_MAX_NAMES_IN_FILTER + 1)]
+        if len(names) <= _MAX_NAMES_IN_FILTER:
+            # Unlike a join, a filter reaches the scan, which then passes over old deliveries.
+            n_fresh, fresh_lines = len(names), lines.where(F.col("file_name").isin(names))
+        else:
+            n_fresh, fresh_lines = fresh.count(), lines.join(fresh, "file_name", "semi")
+        if n_fresh:
+            self._store.write(counts=self._added(fresh_lines), deliveries=known.unionByName(fresh))
+        log.info("Merged %d new deliveries", n_fresh)
+        return n_fresh
+
+    def _added(self, lines: DataFrame) -> DataFrame:
+        """The stored counts plus those of the given lines."""
+        reviews = tokenize(parse_reviews(lines, keep=["file_name"]), self._stop_words)
+        return (
+            tally(reviews, by=["file_name", "category"])
+            .selectExpr("category", "term", "n_docs", "1L AS n_files")
+            .unionByName(self._store.read("counts"))
+            .groupBy("category", "term")
+            .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_files").alias("n_files"))
+        )

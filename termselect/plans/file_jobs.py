@@ -19,7 +19,7 @@ from termselect.operators.tokens import StopWords, tokenize
 from termselect.sources.json_lines import read_reviews
 from termselect.sources.scratch import materialize
 from termselect.sources.statistics import read_statistics, write_statistics
-from termselect.sources.text_files import Paths, read_lines, read_stopwords, write_report
+from termselect.sources.text_files import Paths, read_lines, read_stopword_entries, write_report
 
 log = logging.getLogger(__name__)
 
@@ -31,8 +31,15 @@ class CorpusSize(NamedTuple):
     n_categories: int
 
 
-def _stop_list(spark: SparkSession, path: str | None) -> StopWords:
-    return read_stopwords(spark, path) if path else ()
+def stop_list(spark: SparkSession, path: str | None) -> StopWords:
+    """The words of a stop list file, or none without one."""
+    return read_stopword_entries(spark, path) if path else ()
+
+
+def report_from_counts(counts: Counts, report_path: str, top_n: int = DEFAULT_TOP_N) -> None:
+    """Select terms from counts and write the report, replacing any old one."""
+    write_report(report_lines(materialize(select_from_counts(counts, top_n))), report_path)
+    log.info("Wrote %s", report_path)
 
 
 def run_term_report(
@@ -47,12 +54,11 @@ def run_term_report(
     The input is read and parsed once: category sizes are counted along with the terms, so there
     is no second pass and no statistics file.
     """
-    reviews = tokenize(read_reviews(spark, inputs), _stop_list(spark, stop_words_path))
+    reviews = tokenize(read_reviews(spark, inputs), stop_list(spark, stop_words_path))
     counts = Counts.from_tally(materialize(tally(reviews)))
     size = CorpusSize(*corpus_totals(counts.categories).first())
     log.info("Counted %d reviews in %d categories", *size)
-    write_report(report_lines(materialize(select_from_counts(counts, top_n))), report_path)
-    log.info("Wrote %s", report_path)
+    report_from_counts(counts, report_path, top_n)
     return size
 
 
@@ -80,7 +86,7 @@ def select_term_lists(
     """Score files of JSON reviews against a statistics file: one ranked list per category."""
     selection = select_terms(
         read_reviews(spark, inputs),
-        _stop_list(spark, stop_words_path),
+        stop_list(spark, stop_words_path),
         top_n,
         statistics=read_statistics(spark, statistics_path),
     )

@@ -16,6 +16,7 @@ from termselect.operators.tokens import tokenize
 from termselect.sources.filesystem import FileSystem, finished_folder
 from termselect.sources.json_lines import parse_reviews
 from termselect.sources.tables import read_table, read_text_table, table_path
+from termselect.sources.text_files import list_files
 
 log = logging.getLogger(__name__)
 
@@ -76,6 +77,6 @@ class ResumableSelection:
     def _fingerprint(self) -> str:
         """A digest of the name, size and age of every input file. No content is read."""
         paths = [table_path(self.data_folder, table) for table in _INPUT_TABLES]
-        files = self.spark.read.load(paths, "binaryFile", recursiveFileLookup=True)
+        files = list_files(self.spark, paths)
         summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
         return hashlib.sha256(repr(tuple(summary.first())).encode()).hexdigest()[:20]

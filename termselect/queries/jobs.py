@@ -20,8 +20,8 @@ from termselect.sources.text_files import read_report
 def term_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the delivered JSON files into the term report, and return the written lines."""
     data = DataSet(spark, data_dir)
-    report = scratch_path(spark, "report")
-    file_jobs.run_term_report(spark, data.line_files("review_lines"), data.stop_words_file(), report)
+    deliveries, report = data.line_files("review_lines"), scratch_path(spark, "report")
+    file_jobs.run_term_report(spark, deliveries, data.stop_words_file(), report)
     return read_report(spark, report)
 
 

@@ -13,6 +13,7 @@ from termselect.models.linear import LinearClassifier, strongest_terms
 from termselect.models.naive_bayes import NaiveBayes
 from termselect.operators.counting import Counts, tally
 from termselect.operators.documents import distinct_reviews, labelled_documents
+from termselect.operators.evaluation import small_table
 from termselect.operators.selection import select_from_counts
 from termselect.queries.inputs import DataSet
 from termselect.sources.results import write_results
@@ -64,7 +65,8 @@ def tune_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy at several list lengths, to see how many terms are worth keeping."""
     data = DataSet(spark, data_dir)
     model = _saved_naive_bayes(spark, data, top_ns=TRIED_LIST_LENGTHS)
-    return model.accuracy(_held_out(data.labelled))
+    lengths = small_table(spark, list(zip(TRIED_LIST_LENGTHS)), "top_n INT")
+    return lengths.join(model.accuracy(_held_out(data.labelled)), "top_n", "left").fillna(0)
 
 
 def linear_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,7 +58,8 @@ RATING_TERMS_PER_CATEGORY = f"""
     FROM {selected("by_side", corpus="shelf", where=OVERUSED)}"""
 
 ADJUSTED_RATING_TERMS = f"""
-    WITH sided AS (SELECT category, {SIDE} = 'low' AS low, tokens FROM {LABELLED} WHERE low NOTNULL),
+    WITH sided AS (
+        SELECT category, {SIDE} = 'low' AS low, tokens FROM {LABELLED} WHERE low IS NOT NULL),
     strata AS (SELECT category, count(*) AS n, count_if(low) AS m FROM sided GROUP BY ALL),
     cells AS (
         SELECT category, term, count(*) AS t, count_if(low) AS a
@@ -85,8 +86,8 @@ TOP_TERMS_BY_REVIEWER_COUNT = f"""
 
 TOP_PHRASES = f"""
     WITH phrased AS (
-        SELECT category,
-            list_transform(range(1, len(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1]) tokens
+        SELECT category, list_transform(
+            range(1, len(tokens)), lambda i: tokens[i] || ' ' || tokens[i + 1]) AS tokens
         FROM {LABELLED})
     SELECT category, term AS phrase, rank, chi2 FROM {selected("phrased")}"""
 

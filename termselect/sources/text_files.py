@@ -12,14 +12,25 @@ from termselect.sources.filesystem import write_text_file
 Paths = str | Sequence[str]
 
 
-def as_list(paths: Paths) -> list[str]:
-    """One path or several, as a list."""
+def _as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)
 
 
 def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files, patterns or folders with their subfolders into the column ``line``."""
-    return spark.read.text(as_list(paths), recursiveFileLookup=True).toDF("line")
+    return spark.read.text(_as_list(paths), recursiveFileLookup=True).toDF("line")
+
+
+def read_named_lines(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Like ``read_lines``, with each line's ``file_name``. A filter on it skips whole files."""
+    files = spark.read.text(_as_list(paths), recursiveFileLookup=True)
+    return files.selectExpr("_metadata.file_name", "value AS line")
+
+
+def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
+    """The ``file_name``, ``path``, ``length`` and ``modificationTime`` of files, left unread."""
+    files = spark.read.load(_as_list(paths), "binaryFile", recursiveFileLookup=True)
+    return files.select("_metadata.file_name", "path", "length", "modificationTime")
 
 
 def write_line_files(lines: DataFrame, folder: str) -> None:

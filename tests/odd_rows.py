@@ -24,6 +24,7 @@ STRAY_CATEGORIES = [None, "", " ", "AUDIO", "Garden ", 'it\'s "new" ${x}\\', "
 WORDS = ["".join(letters) for letters in product("bdfgklmnprst", "aeiou", "lmnrs")]
 ODD_WORDS = ["Straße", "STRASSE", "ΟΔΟΣ", "ﬁn", "İ", "ß", "😀😀", "𐐀𐐨", "ｚｚ", "it’s", "<br/>", "x^y"]
 ODD_TEXTS = [None, "", " ", "123 ... a", "the AND", "line\nbreak\ttab\x1fend\xa0it"]
+STOP_WORDS = ["the", "the", "and", "", "Bal", " bam", "ß", "o'", "dil", "x"]
 
 ODD_LINES = [
     "",
@@ -51,7 +52,7 @@ ODD_LINES = [
     '{"category": "Audio", "category": null, "reviewText": "withdrawn"}',
     '{"category": "Audio", "reviewText": ["not", "text"]}',
     '{"category": "Audio", "reviewText": true}',
-    ' \t{"category": "\\u00c9picerie", "reviewText": "comma, ] inside \\ud83d\\ude00\\ud83d\\ude00"} ',
+    ' \t{"category": "\\u00c9picerie", "reviewText": "comma, ] in \\ud83d\\ude00\\ud83d\\ude00"} ',
 ]
 
 
@@ -165,6 +166,7 @@ def tables():
         for _ in range(500)
     ]
     documents = [_labelled_text(chance) for _ in range(80)]
+    sources = [None, "", "a", "b", "c"]
     return {
         "reviews": _reviews(chance),
         "review_changes": _changes(chance),
@@ -173,9 +175,7 @@ def tables():
         ),
         "text_lines": _numbered(plain + plain[:3], ["one.txt", "_two.txt"], chance),
         "archive_counts": [dict(zip(["term", "category", "n_docs"], row)) for row in subtotals],
-        "stop_words": [
-            {"word": word} for word in ["the", "the", "and", "", "Bal", " bam", "ß", "o'", "dil", "x"]
-        ],
+        "stop_words": [{"word": word} for word in STOP_WORDS],
         "category_stats": [
             {"stats_name": name, "stats_json": json.dumps(sizes, indent=1)}
             for name, sizes in statistics.items()
@@ -188,7 +188,7 @@ def tables():
             {"category": "Retired", "family": "Shed"},
         ],
         "documents": [
-            {"doc_id": doc_id, "lang": lang, "text": text, "source": chance.choice([None, "", *"abc"])}
+            {"doc_id": doc_id, "lang": lang, "text": text, "source": chance.choice(sources)}
             for doc_id, (lang, text) in enumerate(documents)
         ],
         "labels": [

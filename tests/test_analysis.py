@@ -62,7 +62,8 @@ def test_nonredundant_terms(spark, any_dir):
         kept = {}
         for rank, (_, term) in enumerate(entries, start=1):
             own = rows[category, term]
-            cover = next((t for t, its in kept.items() if 2 * len(own & its) >= len(own | its)), None)
+            overlapped = (t for t, its in kept.items() if 2 * len(own & its) >= len(own | its))
+            cover = next(overlapped, None)
             if cover is None:
                 kept[term] = own
             expected.append((category, term, rank, cover is None, cover))

@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 
 from termselect.cli import main
+from termselect.plans import deliveries
 
 # Made-up reviews. The last line is cut off on purpose.
 REVIEWS = """\
@@ -117,6 +118,46 @@ def test_word_count_prints_or_saves(folder, capsys):
     assert printed(capsys) == []
 
 
+@pytest.mark.parametrize("max_names", [5000, 0], ids=["filtered", "joined"])
+def test_merging_files_one_by_one_ends_in_the_same_report(folder, monkeypatch, max_names):
+    monkeypatch.setattr(deliveries, "_MAX_NAMES_IN_FILTER", max_names)
+    lines = REVIEWS.encode().splitlines(keepends=True)
+    landing, output = folder / "landing", folder / "report.txt"
+    landing.mkdir()
+    options = ["--state", folder / "state", "--stopwords", folder / "stop.txt", "--output", output]
+    for name, part in [("first file.json", lines[:4]), ("second.json", lines[4:])] * 2:
+        (landing / name).write_bytes(b"".join(part))
+        run("merge", landing, *options)
+    assert output.read_text(encoding="utf-8") == REPORT
+
+
+def test_merged_files_are_not_read_again(folder):
+    landing = folder / "landing"
+    landing.mkdir()
+    (landing / "old.json.gz").write_bytes(gzip.compress(REVIEWS.encode()))
+    run("merge", landing, "--state", folder / "state", "--stopwords", folder / "stop.txt")
+    (landing / "old.json.gz").write_text("no longer readable")
+    (landing / "new.json").write_text("{}")
+    run("merge", landing, "--state", folder / "state", "--output", folder / "report.txt")
+    assert (folder / "report.txt").read_text(encoding="utf-8") == REPORT
+
+
+def test_watching_a_folder_keeps_the_statistics_file_current(folder):
+    landing, output = folder / "landing", folder / "stats.json"
+    landing.mkdir()
+    for copies in (1, 2):
+        (landing / f"{copies}.json").write_text(REVIEWS, encoding="utf-8")
+        run("watch", landing, "--state", folder / "state", "--output", output, "--once")
+        assert json.loads(output.read_text())["Audio"] == 3 * copies
+
+
+def test_jobs_on_tables(odd_dir, folder, capsys):
+    run("ingest", odd_dir, "--output", folder / "loaded")
+    assert len(list(folder.glob("loaded/outcome=*"))) == 2
+    run("resume", odd_dir, "--state", folder / "state", "--top-n", 1)
+    assert {record["rank"] for record in printed(capsys)} == {1}
+
+
 def test_a_named_query(spark, odd_dir, capsys):
     run("query", "category_counts", odd_dir)
     assert {"category": "Silent", "n_c": 1} in printed(capsys)

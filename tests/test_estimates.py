@@ -60,7 +60,8 @@ def test_frequent_terms_in_a_vocabulary_far_larger_than_the_sketch(spark, max_tr
 
 
 def test_score_quantiles(spark, any_dir):
-    scores = {c: sorted(s for s, _ in all_) for c, all_ in select(labelled_in(any_dir), None).items()}
+    lists = select(labelled_in(any_dir), top_n=None)
+    scores = {category: sorted(score for score, _ in lists[category]) for category in lists}
     quantiles = sorted(rows_of(diagnostics.approx_score_quantiles(spark, any_dir)))
     assert [row[:2] for row in quantiles] == [
         (category, permille) for category in sorted(scores) for permille in (500, 900, 990, 999)

@@ -16,7 +16,7 @@ from tests.comparing import assert_same_rows, rows_of, run_sql, tuples
 from tests.odd_rows import review, write_data_set
 
 
-def test_a_restart_reuses_finished_stages_but_not_a_failed_one(spark, odd_dir, tmp_path, monkeypatch):
+def test_a_restart_reuses_only_finished_stages(spark, odd_dir, tmp_path, monkeypatch):
     job = ResumableSelection(spark, odd_dir, str(tmp_path))
     failing = spark.range(8, numPartitions=4).where("assert_true(id < 7, 'halfway') IS NULL")
     with monkeypatch.context() as patch:
@@ -35,8 +35,8 @@ def test_a_restart_reuses_finished_stages_but_not_a_failed_one(spark, odd_dir, t
 
 def test_results_of_other_inputs_are_not_reused(spark, tmp_path):
     def terms_selected(**tables):
-        folder = write_data_set(tmp_path, **tables)
-        return {row.term for row in ResumableSelection(spark, folder, f"{folder}/work").run().collect()}
+        job = ResumableSelection(spark, write_data_set(tmp_path, **tables), f"{tmp_path}/work")
+        return {row.term for row in job.run().collect()}
 
     reviews = [review(1, "a", "one two"), review(2, "b", "six")]
     assert terms_selected(reviews=reviews, stop_words=[{"word": "one"}]) == {"two", "six"}
@@ -63,7 +63,8 @@ def test_deliveries_merge_in_any_order_and_only_once(spark, odd_dir, tmp_path):
     counts = opened().counts()
     pairs = counts.pairs.select("term", "category", "n_tc", "n_files")
     assert_same_rows(rows_of(pairs), tuples(run_sql(odd_dir, jobs_sql.MERGE_DELIVERY_COUNTS)))
-    assert_same_rows(rows_of(counts.categories), tuples(run_sql(odd_dir, jobs_sql.CATEGORY_COUNT_JOB)))
+    sizes = tuples(run_sql(odd_dir, jobs_sql.CATEGORY_COUNT_JOB))
+    assert_same_rows(rows_of(counts.categories), sizes)
     assert_same_rows(rows_of(opened().deliveries()), zip(names))
 
 

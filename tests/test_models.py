@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 
 from termselect.functions.reviews import N_FOLDS
@@ -13,7 +14,7 @@ from termselect.models.topics import category_topics
 from termselect.operators.evaluation import small_table
 from termselect.queries import learning
 from termselect.sources.scratch import materialize
-from tests.brute_force import labelled_in, reviews_in, select, selection_rows
+from tests.brute_force import count_pairs, labelled_in, reviews_in, select, selection_rows
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_rows import WORDS, review, write_data_set
 
@@ -76,7 +77,8 @@ def test_one_category_and_no_terms_still_make_a_classifier(spark):
 
 def test_precision_and_recall(spark):
     rows = [("a", "a"), ("a", "a"), ("a", "c"), ("b", "a"), (None, "a"), ("", "b")]
-    table = metrics.precision_and_recall(small_table(spark, rows, "category STRING, predicted STRING"))
+    predictions = small_table(spark, rows, "category STRING, predicted STRING")
+    table = metrics.precision_and_recall(predictions)
     expected = [("a", 3, 3, 2, 2 / 3, 2 / 3), ("b", 1, 0, 0, None, 0.0), ("c", 0, 1, 0, 0.0, None)]
     assert_same_rows(rows_of(table), expected)
     assert metrics.accuracy(table) == 0.5
@@ -130,13 +132,10 @@ def test_proposals_share_the_theme_of_their_term(spark, themed, monkeypatch, see
     proposals = rows_of(word_vectors.propose_similar_terms(vectors, dictionary))
     assert all(THEME_OF[term] == THEME_OF.get(proposal) for term, proposal, *_ in proposals)
 
-    vector_of, expected = dict(rows_of(vectors)), []
+    units = {term: vector / np.linalg.norm(vector) for term, vector in rows_of(vectors)}
+    expected = []
     for term in known:
-        cosines = [
-            (sum(x * y for x, y in zip(vector_of[term], vector)), other)
-            for other, vector in vector_of.items()
-            if other not in known
-        ]
+        cosines = [(units[term] @ units[other], other) for other in units if other not in known]
         best = enumerate(sorted(cosines, reverse=True)[:5], start=1)
         expected += [(term, other, rank, cosine) for rank, (cosine, other) in best]
     assert_same_rows(proposals, expected, tolerance=1e-6)
@@ -151,6 +150,16 @@ def test_proposals_lie_outside_the_dictionary(spark, any_dir):
         assert 1 <= rank <= 5 and 0 < similarity <= 1
 
 
+def test_proposals_mostly_belong_to_the_category_of_their_term(spark, data_dir):
+    leanings = defaultdict(list)
+    for (category, term), (n, n_c, n_t, n_tc) in count_pairs(labelled_in(data_dir)).items():
+        leanings[term].append(((n * n_tc - n_t * n_c) / (n_c * (n - n_c)) ** 0.5, category))
+    home = {term: max(found)[1] for term, found in leanings.items()}
+    proposals = rows_of(learning.expand_dictionary(spark, data_dir))
+    # Chance would place about one proposal in twenty in the right one of some 25 categories.
+    assert np.mean([home[term] == home.get(proposal) for term, proposal, *_ in proposals]) > 0.3
+
+
 def test_topics_recover_the_themes_of_each_category(themed):
     topics = defaultdict(set)
     for row in category_topics(themed, n_topics=3, top_n=30, n_context=10).collect():

@@ -24,7 +24,8 @@ CORPUS = [
 ]
 STOP_WORDS = ["the", "and"]
 
-texts = st.lists(st.sampled_from(["aa", "BB", "bb", "cc", "ß", "the", "x"]), max_size=5).map(" ".join)
+words = st.sampled_from(["aa", "BB", "bb", "cc", "ß", "the", "x"])
+texts = st.lists(words, max_size=5).map(" ".join)
 corpora = st.lists(st.tuples(st.sampled_from([None, "", "a", "A", "b"]), st.none() | texts))
 
 
@@ -51,7 +52,8 @@ def test_a_small_corpus_by_hand(spark):
 
 def test_supplied_statistics_replace_the_sizes_but_not_the_term_totals(spark):
     sizes = [("Audio", 3), ("Garden", 2), ("Extra", 5)]
-    rows = selected(spark, CORPUS, statistics=small_table(spark, sizes, "category STRING, n_c LONG"))
+    statistics = small_table(spark, sizes, "category STRING, n_c BIGINT")
+    rows = selected(spark, CORPUS, statistics=statistics)
     assert {category for category, *_ in rows} == {"Audio", "Garden"}
     assert [chi2 for _, term, _, chi2 in rows if term == "cable"] == [10 / 441, 10 / 21]
 

@@ -102,7 +102,8 @@ def test_stop_lists_are_read_verbatim(spark, tmp_path):
 @pytest.mark.parametrize("sizes", [{}, {'É "x"\\\n': 2**40, " ": 0, "a": 1, "A": 2}])
 def test_statistics_are_one_json_object(spark, tmp_path, sizes):
     path = tmp_path / "stats.json"
-    write_statistics(small_table(spark, list(sizes.items()), "category STRING, n_c LONG"), str(path))
+    categories = small_table(spark, list(sizes.items()), "category STRING, n_c BIGINT")
+    write_statistics(categories, str(path))
     assert json.loads(path.read_text(encoding="utf-8")) == sizes
     assert dict(rows_of(read_statistics(spark, str(path)))) == sizes
 

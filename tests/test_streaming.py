@@ -66,7 +66,8 @@ def test_uneven_batches_late_copies_and_a_crash(spark, odd_dir, tmp_path, kind):
     def restarted():
         return kind(spark, str(tmp_path / "job"), *arguments)
 
-    for step, rows in enumerate([firsts[:23], firsts[23:90] + copies[:1], firsts[90:] + copies[1:]]):
+    batches = [firsts[:23], firsts[23:90] + copies[:1], firsts[90:] + copies[1:]]
+    for step, rows in enumerate(batches):
         pq.write_table(table.take(rows), landing / f"{step}.parquet")
         if step == 1:
             crash_after_writing(restarted(), stream)
