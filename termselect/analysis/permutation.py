@@ -11,13 +11,12 @@ from termselect.operators.counting import Counts, sum_tallies, tally_marks, with
 from termselect.operators.documents import distinct_reviews
 from termselect.operators.ranking import with_running_total
 from termselect.operators.scoring import chi_square_scores, with_chi_square
-from termselect.operators.shuffles import join_aggregate, shuffle_partitions
+from termselect.operators.shuffles import join_aggregate, task_count
 from termselect.sources.scratch import materialize
 
 _ROWS_PER_SLICE = 100_000
 _N_SPANS = 4096
 _USES_PER_TASK = 100_000
-_MAX_TASKS = 100_000
 
 
 def _in_spans(intervals: DataFrame, length: str, width: int, *keep: str) -> DataFrame:
@@ -65,7 +64,7 @@ def _extreme_counts(uses: DataFrame, n_uses: int) -> DataFrame:
     counts, many times the vocabulary, are never shuffled. A frequent term is split over tasks,
     and only its counts are added up afterwards.
     """
-    n_tasks = max(shuffle_partitions(uses.sparkSession), min(n_uses // _USES_PER_TASK, _MAX_TASKS))
+    n_tasks = task_count(uses.sparkSession, n_uses, _USES_PER_TASK)
     piece = F.expr(f"pmod(xxhash64(review_id), n_t DIV {_USES_PER_TASK} + 1)")
     split_term = F.when(F.col("n_t") >= _USES_PER_TASK, F.col("term")).alias("split_term")
     return (

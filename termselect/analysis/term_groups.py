@@ -3,98 +3,178 @@
 Two terms are linked if at least half of the reviews that hold either hold both. Pairing the terms
 of each review would cost the square of its length, so links are found by an exact filter:
 
-1. Deal the reviews into chunks. Linked terms reach one half in at least one chunk as well.
+1. Divide the reviews into chunks. Linked terms reach one half in at least one chunk as well.
 2. There, ``i`` shared reviews leave ``i + 1`` gaps, before, between and after them, and at most
    ``i`` reviews are not shared. So one gap is empty, and the two terms' sorted lists have the
    same step from one review to the next, or the same first or last review.
-3. Only terms with such a step in common are compared, first by small bitmaps of their chunk
-   that can only understate their difference, and then by their full lists.
+3. Only terms with such a step in common are compared, by small bitmaps of their chunk that can
+   only understate their difference. The few pairs that pass are counted in full.
 
 Frequent terms get more chunks than rare ones, so no list is long and no key is hot.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termselect.operators.documents import distinct_reviews
+from termselect.operators.evaluation import runs_in_tasks
 from termselect.operators.graphs import connected_components
-from termselect.operators.shuffles import join_aggregate
+from termselect.operators.shuffles import join_aggregate, task_count
 from termselect.sources.scratch import materialize
 
 # A term's own chunks hold 2^5 to 2^6 of its reviews on average.
 _CHUNK_BITS = 5
-_BITMAP_WORDS = 4
+_BITMAP_BITS = 256
+_STEPS_PER_TASK = 500_000
 
+# A stand-in of tier t stands for 2^(6t) reviews with the same wording.
+_TIER_BITS = 6
 
-def _frequent_terms(postings: DataFrame, min_reviews: int) -> DataFrame:
-    """``term``, ``n_t`` and ``twin``, the smallest of the terms in exactly the same reviews."""
-    fingerprint = [F.bit_xor(F.xxhash64(F.lit(seed), "review_id")) for seed in (1, 2)]
+
+def _distinct_wordings(reviews: DataFrame) -> DataFrame:
+    """Each distinct set of ``tokens``, with a ``wording`` id and its number of reviews."""
+    term_sets = reviews.withColumn("tokens", F.sort_array(F.array_distinct("tokens")))
+    return (
+        distinct_reviews(term_sets, ["tokens"])
+        .groupBy("tokens")
+        .agg(F.min("review_id").alias("wording"), F.count("*").alias("n_reviews"))
+    )
+
+
+def _stand_in_uses(wordings: DataFrame) -> DataFrame:
+    """The terms of a few stand-ins for each wording, however many reviews share it.
+
+    The digits of ``n_reviews`` say how many stand-ins each ``tier`` gets. Within a tier all weigh
+    the same, so the filter works as long as no chunk mixes tiers.
+    """
+    tiers = f"explode(sequence(0, (length(bin(n_reviews)) - 1) DIV {_TIER_BITS}))"
+    digit = f"int(shiftright(n_reviews, tier * {_TIER_BITS}) % {2**_TIER_BITS})"
+    return (
+        wordings.selectExpr("*", f"{tiers} AS tier")
+        .selectExpr("*", f"posexplode(array_repeat(0, {digit}))")
+        .withColumn("stand_in", F.xxhash64("wording", "pos"))
+        # Wordings are partitioned by this hash, so chunks drawn by it fill up before the shuffle.
+        .withColumn("draw", F.hash("tokens").cast("long") + F.col("pos"))
+        .withColumn("term", F.explode("tokens"))
+    )
+
+
+def _frequent_terms(uses: DataFrame, min_reviews: int) -> DataFrame:
+    """Per ``term`` and ``tier``: ``n_uses``, and the term's ``n_t`` and ``twin``.
+
+    The twin is the smallest of the terms that stand in exactly the same reviews.
+    """
+    per_term = Window.partitionBy("term")
+    hashes = [F.expr(f"bit_xor(xxhash64({i}, wording, tier, pos)) AS hash{i}") for i in (1, 2)]
+    fingerprint = F.struct(*[F.bit_xor(f"hash{i}").over(per_term) for i in (1, 2)])
+    n_t = F.sum(F.expr(f"shiftleft(n_uses, tier * {_TIER_BITS})")).over(per_term)
     return (
-        postings.groupBy("term")
-        .agg(F.count("*").alias("n_t"), F.struct(*fingerprint).alias("fingerprint"))
+        uses.groupBy("term", "tier")
+        .agg(F.count("*").alias("n_uses"), *hashes)
+        .select("term", "tier", "n_uses", n_t.alias("n_t"), fingerprint.alias("fingerprint"))
         .where(F.col("n_t") >= min_reviews)
         .withColumn("twin", F.min("term").over(Window.partitionBy("n_t", "fingerprint")))
         .drop("fingerprint")
     )
 
 
-def _chunked_lists(postings: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each term's sorted ``reviews`` per chunk, at its own number of chunks and at twice that.
+def _chunked_lists(uses: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each term's sorted stand-ins per chunk, at its own number of chunks and at twice that.
 
     Linked terms differ in frequency by a factor of two at most, so they meet at the number of
     chunks that is the more frequent one's own. Of ``m`` chunks, the first is numbered ``m``.
     """
-    finer = f"shiftleft(1L, greatest(length(bin(n_t)) - {_CHUNK_BITS}, 0))"
-    sized = terms.selectExpr("term", "n_t", f"{finer} finer", f"greatest({finer} DIV 2, 1) own")
-    both_chunks = "explode(array_distinct(array(finer + part, own + part % own))) AS chunk"
+    finer = f"shiftleft(1L, greatest(length(bin(n_uses)) - {_CHUNK_BITS}, 0))"
+    keys = ("term", "tier", "n_t")
+    sized = terms.selectExpr(*keys, f"{finer} AS finer", f"greatest({finer} DIV 2, 1) AS own")
     return (
-        postings.join(sized, "term")
-        .groupBy(*sized.columns, F.expr("pmod(hash(review_id), finer)").alias("part"))
-        .agg(F.collect_list("review_id").alias("reviews"))
-        .selectExpr("*", both_chunks)
-        .groupBy("term", "n_t", "chunk", F.expr("chunk < 2 * own").alias("is_own"))
-        .agg(F.sort_array(F.flatten(F.collect_list("reviews"))).alias("reviews"))
+        uses.join(sized, ["term", "tier"])
+        .groupBy(*sized.columns, F.expr("pmod(draw, finer)").alias("part"))
+        .agg(F.collect_list("stand_in").alias("ids"))
+        .selectExpr("*", "explode(array_distinct(array(finer + part, own + part % own))) AS chunk")
+        .groupBy(*keys, "chunk")
+        .agg(F.sort_array(F.flatten(F.collect_list("ids"))).alias("ids"))
     )
 
 
+@runs_in_tasks
+def _match_steps(lists: pa.Table) -> pa.Table:
+    """The pairs of terms whose lists share a step and may differ in no more than they share."""
+    ids, steps = lists["ids"].combine_chunks(), lists["steps"].combine_chunks()
+    sizes, n_t = ids.value_lengths().to_numpy(), lists["n_t"].to_numpy()
+    marks = np.zeros((lists.num_rows, _BITMAP_BITS), bool)
+    marks[ids.value_parent_indices(), ids.flatten().to_numpy() % _BITMAP_BITS] = True
+    bitmaps = np.packbits(marks, axis=1).view(np.uint64)
+
+    step = steps.flatten().to_numpy()
+    order = np.argsort(step)
+    owners = steps.value_parent_indices().to_numpy()[order]
+    same_as_next = np.append(np.diff(step[order]) == 0, False)
+
+    found = [np.empty((2, 0), int)]
+    first = second = np.flatnonzero(same_as_next)
+    while first.size:
+        second = second + 1
+        a, b = owners[first], owners[second]
+        differing = np.bitwise_count(bitmaps[a] ^ bitmaps[b]).sum(axis=1)
+        as_frequent = (n_t[a] <= 2 * n_t[b]) & (n_t[b] <= 2 * n_t[a])
+        found.append(np.stack([a, b])[:, as_frequent & (3 * differing <= sizes[a] + sizes[b])])
+        first, second = first[same_as_next[second]], second[same_as_next[second]]
+    a, b = np.unique(np.hstack(found), axis=1)
+    return pa.table({"a": lists["term"].take(a), "b": lists["term"].take(b)})
+
+
 def _candidate_links(lists: DataFrame) -> DataFrame:
-    """Pairs of a ``term`` and a ``partner`` that is not more frequent, among them all links."""
-    words = range(_BITMAP_WORDS)
-    bitmaps = [
-        f"aggregate(bits, 0L, (map, bit) -> if(bit DIV 64 = {w}, map | 1L << bit, map)) AS w{w}"
-        for w in words
-    ]
-    bits = f"transform(reviews, id -> int(pmod(xxhash64(id), {64 * len(words)}))) AS bits"
-    steps = (
-        lists.selectExpr("*", bits)
-        .selectExpr("*", "size(reviews) AS size", *bitmaps)
-        .selectExpr("*", "explode(sequence(0, size)) AS i")
-        .selectExpr("*", "xxhash64(chunk, get(reviews, i - 1), i = 0, get(reviews, i)) AS step")
+    """Pairs of terms ``a`` and ``b`` that include all links, some of them more than once.
+
+    The lists of a chunk meet in one task. A chunk that is too large for that, like the single one
+    of all rare terms, is sliced by step.
+    """
+    n_steps = lists.selectExpr("coalesce(sum(size(ids) + 1), 0)").first()[0]
+    n_tasks = task_count(lists.sparkSession, n_steps, _STEPS_PER_TASK)
+    slices = lists.groupBy("tier", "chunk").agg(
+        F.ceil(F.sum(F.size("ids") + 1) / _STEPS_PER_TASK).alias("n_slices")
     )
-    differing = " + ".join(f"bit_count(a.w{w} ^ b.w{w})" for w in words)
+    step = "xxhash64(tier, chunk, get(ids, i - 1), i = 0, get(ids, i))"
     return (
-        steps.where("is_own")
-        .alias("a")
-        .join(steps.alias("b").hint("merge"), "step")
-        .where("b.n_t < a.n_t OR (b.n_t = a.n_t AND b.term < a.term)")
-        .where(f"a.n_t <= 2 * b.n_t AND 3 * ({differing}) <= a.size + b.size")
-        .selectExpr("a.term", "b.term AS partner", "a.n_t + b.n_t AS n_t_sum")
-        .distinct()
+        join_aggregate(lists, slices, ["tier", "chunk"])
+        .selectExpr("*", f"transform(sequence(0, size(ids)), i -> {step}) AS steps")
+        .selectExpr("*", "explode(array_distinct(transform(steps, s -> pmod(s, n_slices)))) slice")
+        .selectExpr(
+            f"pmod(xxhash64(tier, chunk, slice), {n_tasks}) AS task",
+            "filter(steps, s -> pmod(s, n_slices) = slice) AS steps",
+            "term",
+            "n_t",
+            "ids",
+        )
+        .groupBy("task")
+        .applyInArrow(_match_steps, "a STRING, b STRING")
     )
 
 
-def _confirmed_links(candidates: DataFrame, lists: DataFrame) -> DataFrame:
-    own_lists = lists.where("is_own").select("term", "chunk", "reviews")
-    partner_lists = lists.selectExpr("term AS partner", "chunk", "reviews AS partner_reviews")
+def _confirmed_links(candidates: DataFrame, terms: DataFrame, wordings: DataFrame) -> DataFrame:
+    """Count each candidate's shared reviews, starting from the term with fewer wordings."""
+    sizes = terms.groupBy("term", "n_t").agg(F.sum("n_uses").alias("n_uses"))
+    described = sizes.select("term", F.struct("n_uses", "term", "n_t"))
+    pairs = materialize(
+        candidates.join(described.toDF("a", "x"), "a")
+        .join(described.toDF("b", "y"), "b")
+        .selectExpr("least(x, y).term AS a", "greatest(x, y).term AS b", "x.n_t + y.n_t AS n_t_sum")
+        .distinct()
+    )
+    uses = wordings.select(F.explode("tokens").alias("a"), "wording", "n_reviews")
+    partner_uses = uses.selectExpr("a AS b", "wording").join(pairs, "b", "semi")
     return (
-        candidates.join(own_lists, "term")
-        .join(partner_lists, ["partner", "chunk"])
-        .groupBy("term", "partner", "n_t_sum")
-        .agg(F.sum(F.size(F.array_intersect("reviews", "partner_reviews"))).alias("n_both"))
+        uses.join(pairs, "a")
+        .join(partner_uses.hint("merge"), ["b", "wording"])
+        .groupBy(*pairs.columns)
+        .agg(F.sum("n_reviews").alias("n_both"))
         .where("3 * n_both >= n_t_sum")
-        .select("term", "partner")
+        .select("a", "b")
     )
 
 
@@ -103,13 +183,13 @@ def term_groups(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
 
     Returns each linked ``term`` with its group's smallest term and size.
     """
-    distinct = materialize(distinct_reviews(reviews, ["tokens"]))
-    postings = distinct.selectExpr("review_id", "explode(array_distinct(tokens)) AS term")
-    terms = materialize(_frequent_terms(postings, min_reviews))
+    wordings = materialize(_distinct_wordings(reviews))
+    uses = _stand_in_uses(wordings)
+    terms = materialize(_frequent_terms(uses, min_reviews))
     # Twins are linked to each other and to the same other terms, so one stands for them all.
     twin_links = terms.where("term != twin").select("term", "twin")
-    lists = materialize(_chunked_lists(postings, terms.where("term = twin")))
-    links = _confirmed_links(_candidate_links(lists), lists)
+    lists = materialize(_chunked_lists(uses, terms.where("term = twin")))
+    links = _confirmed_links(_candidate_links(lists), terms, wordings)
 
     members = connected_components(links.union(twin_links)).toDF("term", "group_term")
     sizes = members.groupBy("group_term").agg(F.count("*").alias("group_size"))

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termselect.operators.shuffles import join_aggregate, shuffle_partitions
+from termselect.operators.shuffles import join_aggregate, task_count
 from termselect.sources.scratch import materialize
 
-_ITERATIONS_PER_TABLE = 5
+_ITERATIONS_PER_TABLE = 4
+_EDGES_PER_TASK = 2_000_000
 _EDGES_PER_SHARD = 4096
 _MAX_SHARDS = 1000
 
@@ -103,7 +104,7 @@ def page_rank(
     """
     edges = materialize(edges)
     nodes = materialize(_number_nodes(edges, graph))
-    n_partitions = shuffle_partitions(edges.sparkSession)
+    n_partitions = task_count(edges.sparkSession, edges.count(), _EDGES_PER_TASK)
     # Sorted by graph, a task adds to the scores of one graph at a time, which suits the CPU cache.
     arcs = (
         _arcs(edges, nodes, graph)

@@ -6,10 +6,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MIN_ROWS_PER_TASK = 20_000
+_MAX_TASKS = 100_000
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """The number of partitions that the session is set up to shuffle into."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
+    """Partitions for about ``rows_per_task`` rows each, or more if cores would stay idle."""
+    to_fill_cores = min(spark.sparkContext.defaultParallelism, n_rows // _MIN_ROWS_PER_TASK)
+    return max(1, to_fill_cores, min(n_rows // rows_per_task, _MAX_TASKS))
 
 
 def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:

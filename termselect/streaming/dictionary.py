@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect.operators.selection import dictionary_terms
-from termselect.operators.tokens import StopWords, WordSet, as_word_set, tokenize
+from termselect.operators.tokens import StopWords, as_word_set, tokenize
 from termselect.sources.stored_tables import AppendTable, Snapshots
 from termselect.streaming.job import StreamJob
+from termselect.streaming.repeats import SeenReviews
 
 
 class ReviewRouter(StreamJob):
@@ -25,18 +26,20 @@ class ReviewRouter(StreamJob):
         super().__init__(spark, folder)
         self._cues = selection.where("leaning > 0").select("term", "category")
         self._stop_words = as_word_set(stop_words)
+        self._seen = SeenReviews(spark, f"{folder}/seen")
         self._suggestions = AppendTable(
             spark, f"{folder}/suggestions", "review_id BIGINT, suggested STRING, n_hits INT"
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         unlabelled = stream.where("category IS NULL OR category = ''")
-        return unlabelled.select("review_id", "review_text").dropDuplicates(["review_id"])
+        return unlabelled.select("review_id", "received_at", "review_text")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        fresh = self._seen.first_deliveries(batch, batch_id, keep=["review_text"])
         best = F.min(F.struct((-F.col("n_hits")).alias("order"), "category", "n_hits"))
         suggestions = (
-            tokenize(batch, self._stop_words, text="review_text")
+            tokenize(fresh, self._stop_words, text="review_text")
             .selectExpr("review_id", "explode_outer(array_distinct(tokens)) AS term")
             .join(self._cues, "term", "left")
             .groupBy("review_id", "category")
@@ -52,20 +55,20 @@ class ReviewRouter(StreamJob):
 
 
 class DictionaryUsage(StreamJob):
-    """Measures how much of the incoming text a selection's dictionary covers.
+    """Measures how much of the incoming text a stored selection's dictionary covers.
 
-    Windows are 28 days of ``received_at`` and start every Thursday, as the epoch did. Each batch
-    adds its sums to the stored windows, so a row counts however late it is. The result has
-    ``window_start``, ``n_reviews``, ``n_tokens`` and ``n_hits``.
+    Windows are 28 days of ``received_at`` and start every Thursday, as the epoch did. The state
+    gains one row a week, so it needs no watermark and a row counts however late it is. The
+    result has ``window_start``, ``n_reviews``, ``n_tokens`` and ``n_hits``.
     """
 
-    _MEASURES = ("n_reviews", "n_tokens", "n_hits")
+    output_mode = "complete"
 
     def __init__(
         self, spark: SparkSession, folder: str, selection: DataFrame, stop_words: StopWords = ()
     ):
         super().__init__(spark, folder)
-        self._dictionary = WordSet(dictionary_terms(selection))
+        self._dictionary = dictionary_terms(selection).withColumn("hit", F.lit(True))
         self._stop_words = as_word_set(stop_words)
         self._published = Snapshots(
             spark,
@@ -74,20 +77,21 @@ class DictionaryUsage(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return stream.select("received_at", "review_text")
+        return (
+            tokenize(stream, self._stop_words, text="review_text")
+            .select("received_at", F.posexplode_outer("tokens").alias("position", "term"))
+            .join(self._dictionary, "term", "left")
+            .groupBy(F.window("received_at", "28 days", "7 days"))
+            .agg(
+                F.expr("count_if(coalesce(position, 0) = 0) AS n_reviews"),
+                F.count("term").alias("n_tokens"),
+                F.count("hit").alias("n_hits"),
+            )
+            .selectExpr("date(window.start) AS window_start", "n_reviews", "n_tokens", "n_hits")
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        reviews = tokenize(batch, self._stop_words, text="review_text")
-        matched = self._dictionary.keep_in(reviews.withColumn("n_tokens", F.size("tokens")))
-        windows = (
-            matched.selectExpr("received_at", "1L AS n_reviews", "n_tokens", "size(tokens) n_hits")
-            .withColumn("window", F.window("received_at", "28 days", "7 days"))
-            .selectExpr("date(window.start) AS window_start", *self._MEASURES)
-            .unionByName(self._published.read("windows", before=batch_id))
-            .groupBy("window_start")
-            .agg(*[F.sum(measure).alias(measure) for measure in self._MEASURES])
-        )
-        self._published.write(batch_id, windows=windows)
+        self._published.write(batch_id, windows=batch)
 
     def result(self) -> DataFrame:
         return self._published.read("windows")

@@ -14,15 +14,18 @@ from termselect.operators.tokens import StopWords, as_word_set, tokenize
 from termselect.sources.stored_tables import AppendTable, Snapshots
 from termselect.sources.tables import SCHEMAS
 from termselect.streaming.job import StreamJob
+from termselect.streaming.repeats import SeenReviews
+
+
+def _labelled_texts(stream: DataFrame) -> DataFrame:
+    return labelled_documents(stream).select("review_id", "received_at", "category", "review_text")
 
 
 class TopTerms(StreamJob):
     """Publishes every category's current top terms after each batch of reviews.
 
-    A review counts once, however often and however late it is delivered. There is therefore no
-    watermark and Spark's state holds every id, so give a large feed the RocksDB state store. Texts
-    are read once and live on as counts. The result has ``category``, ``term``, ``rank`` and
-    ``chi2``.
+    A review counts once, however often and however late it is delivered. Texts are read once and
+    live on as counts. The result has ``category``, ``term``, ``rank`` and ``chi2``.
     """
 
     def __init__(
@@ -35,6 +38,7 @@ class TopTerms(StreamJob):
         super().__init__(spark, folder)
         self._stop_words = as_word_set(stop_words)
         self._top_n = top_n
+        self._seen = SeenReviews(spark, f"{folder}/seen")
         self._state = Snapshots(
             spark, f"{folder}/state", counts="category STRING, term STRING, n_docs BIGINT"
         )
@@ -45,11 +49,11 @@ class TopTerms(StreamJob):
         )
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        reviews = labelled_documents(stream).select("review_id", "category", "review_text")
-        return reviews.dropDuplicates(["review_id"])
+        return _labelled_texts(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = tally(tokenize(batch, self._stop_words, text="review_text"))
+        fresh = self._seen.first_deliveries(batch, batch_id, keep=["category", "review_text"])
+        arrived = tally(tokenize(fresh, self._stop_words, text="review_text"))
         earlier = self._state.read("counts", before=batch_id)
         self._state.write(batch_id, counts=sum_tallies(arrived.unionByName(earlier)))
         selection = select_from_counts(Counts.from_tally(self._state.read("counts")), self._top_n)
@@ -147,6 +151,9 @@ class NewTerms(StreamJob):
             "fifth_review_id BIGINT",
         )
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return _labelled_texts(stream)
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pair = ["category", "term"]
         added = self._sightings.append(batch_id, self._new_sightings(batch, batch_id))
@@ -163,7 +170,7 @@ class NewTerms(StreamJob):
     def _new_sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The sightings in a batch that are among the first five of their pair."""
         pair, order = ["category", "term"], ["received_at", "review_id"]
-        tokenized = tokenize(labelled_documents(batch), self._stop_words, text="review_text")
+        tokenized = tokenize(batch, self._stop_words, text="review_text")
         seen = distinct_reviews(tokenized, ["category", "received_at", "tokens"]).selectExpr(
             "category", "explode(array_distinct(tokens)) AS term", *order
         )

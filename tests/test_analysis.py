@@ -12,6 +12,7 @@ import pytest
 
 from termselect.analysis import avoidance, measures, permutation
 from termselect.analysis import term_groups as grouping
+from termselect.operators import shuffles
 from termselect.operators.counting import Counts
 from termselect.operators.evaluation import small_table
 from termselect.queries import diagnostics, diagnostics_sql, relations, selections, selections_sql
@@ -94,6 +95,7 @@ def test_term_groups(spark, any_dir):
 @pytest.mark.parametrize("chunk_bits", [0, grouping._CHUNK_BITS])
 def test_links_at_the_very_threshold_are_found_at_every_frequency(spark, monkeypatch, chunk_bits):
     monkeypatch.setattr(grouping, "_CHUNK_BITS", chunk_bits)
+    monkeypatch.setattr(grouping, "_STEPS_PER_TASK", 1000)
     chance, tokens = random.Random(chunk_bits), defaultdict(list)
     for pair in range(300):
         shared = chance.choice([3, 4, 5, 8, 16, 31, 32, 33, 64, 100, 256, 500])
@@ -109,6 +111,19 @@ def test_links_at_the_very_threshold_are_found_at_every_frequency(spark, monkeyp
     assert_same_rows(rows_of(grouping.term_groups(reviews)), expected)
 
 
+@pytest.mark.parametrize("tier_bits", [1, grouping._TIER_BITS])
+def test_links_that_hang_on_much_pasted_texts(spark, monkeypatch, tier_bits):
+    monkeypatch.setattr(grouping, "_TIER_BITS", tier_bits)
+    chance, texts = random.Random(tier_bits), []
+    for _ in range(500):
+        tokens = [f"word{number}" for number in chance.sample(range(600), chance.randint(1, 4))]
+        texts += [tokens] * chance.choice([1, 1, 1, 2, 3, 5, 63, 64, 65, 130])
+    reviews = small_table(spark, list(enumerate(texts)), "review_id BIGINT, tokens ARRAY<STRING>")
+    expected = groups_by_brute_force(enumerate(texts))
+    assert len({group for _, group, _ in expected}) > 50
+    assert_same_rows(rows_of(grouping.term_groups(reviews)), expected)
+
+
 def test_term_centrality(spark, any_dir):
     weights, strengths = Counter(), Counter()
     for category, tokens in labelled_in(any_dir):
@@ -195,7 +210,7 @@ def test_avoided_terms_are_found_beyond_full_blocks(spark, odd_dir, monkeypatch)
 
 def test_permutations_with_split_terms_and_wide_spans(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(permutation, "_USES_PER_TASK", 4)
-    monkeypatch.setattr(permutation, "_MAX_TASKS", 9)
+    monkeypatch.setattr(shuffles, "_MAX_TASKS", 9)
     monkeypatch.setattr(permutation, "_N_SPANS", 7)
     actual = rows_of(diagnostics.permutation_cutoffs(spark, odd_dir))
     assert_same_rows(actual, tuples(run_sql(odd_dir, diagnostics_sql.PERMUTATION_CUTOFFS)))
