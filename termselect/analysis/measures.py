@@ -7,15 +7,7 @@ from pyspark.sql import functions as F
 
 from termselect.functions.statistics import information_gain
 from termselect.operators.counting import Counts, tally_marks, with_totals
-from termselect.operators.precision import (
-    Wide,
-    align,
-    divide,
-    multiply,
-    nearest_double,
-    wide,
-    with_wide,
-)
+from termselect.operators.precision import Wide, with_wide
 from termselect.operators.ranking import top_per_group, with_positions
 from termselect.operators.scoring import chi_square_scores, scorable_pairs, with_score_factors
 from termselect.operators.selection import DEFAULT_TOP_N, best_first
@@ -31,28 +23,24 @@ def global_chi_square(counts: Counts) -> DataFrame:
     each of their documents, so they need no rows. The sum is taken in extended precision, so
     that it does not depend on row order and equal scores tie.
     """
+    n, n_c, n_t, excess, spread = map(Wide.named, ["n", "n_c", "n_t", "excess", "term_spread"])
     per_term = Window.partitionBy("term")
+    elsewhere = F.coalesce(F.col(n.head) - F.sum(n_c.head).over(per_term), F.lit(0.0))
+
     frame = with_score_factors(scorable_pairs(with_totals(counts)))
-    frame = frame.withColumn("_elsewhere", F.col("_n") - F.sum("_n_c").over(per_term))
-    frame = with_wide(
-        frame.fillna(0, ["_elsewhere"]),
-        square=multiply(wide("excess"), wide("excess")),
-        n_t_squared=multiply(Wide("_n_t"), Wide("_n_t")),
-    )
+    frame = frame.withColumn("elsewhere", elsewhere)
+    frame = with_wide(frame, square=excess * excess, gap=n_t * n_t)
     frame = with_wide(
-        frame,
-        present=divide(wide("square"), Wide("_n_c")),
-        absent=multiply(wide("n_t_squared"), Wide("_elsewhere")),
+        frame, present=Wide.named("square") / n_c, absent=Wide.named("gap") * Wide.of("elsewhere")
     )
-    rough_total = F.sum(wide("present").head).over(per_term) + F.col(wide("absent").head)
-    present, absent = (align(wide(part), "_rough_total") for part in ("present", "absent"))
-    total = wide("total")
-    summed = (
-        frame.withColumn("_rough_total", rough_total)
-        .groupBy("term", "n_t", *wide("term_spread"))
-        .agg(*[F.expr(f"sum({p}) + max({a}) AS {t}") for p, a, t in zip(present, absent, total)])
+    present, absent = Wide.named("present"), Wide.named("absent")
+    frame = frame.withColumn("rough", F.sum(present.head).over(per_term) + F.col(absent.head))
+    present, absent = present.aligned("rough"), absent.aligned("rough")
+    summed = frame.groupBy("term", "n_t", *spread).agg(
+        F.expr(f"sum({present.head}) + max({absent.head}) AS head"),
+        F.expr(f"sum({present.tail}) + max({absent.tail}) AS tail"),
     )
-    chi2 = nearest_double(divide(total, wide("term_spread")))
+    chi2 = (Wide.of("head", "tail") / spread).nearest_double()
     return summed.selectExpr("term", "n_t", f"{chi2} AS chi2")
 
 

@@ -17,78 +17,71 @@ _SPLITTER = f"{2**27 + 1}D"
 
 
 class Wide(NamedTuple):
-    """A number held as ``head + tail``, two SQL expressions of type double.
+    """A number held as ``head + tail``, in SQL expressions of type double.
 
-    Operations repeat their operands many times, so pass each result through ``with_wide``
-    before using it in the next one.
+    ``high + low`` is the head again, split into halves of 26 bits whose products are exact.
+    Operations repeat their operands, so pass each result through ``with_wide`` before using it.
     """
 
     head: str
-    tail: str | None = None
-
-
-def wide(name: str) -> Wide:
-    """The number that ``with_wide`` stored under ``name``."""
-    return Wide(f"_{name}_head", f"_{name}_tail")
+    tail: str
+    high: str
+    low: str
+
+    @classmethod
+    def of(cls, head: str, tail: str = "0D") -> Wide:
+        """The number ``head + tail``, where the tail is far smaller than the head."""
+        scaled = f"({head}) * {_SPLITTER}"
+        high = f"({scaled} - ({scaled} - ({head})))"
+        return cls(f"({head})", f"({tail})", high, f"(({head}) - {high})")
+
+    @classmethod
+    def named(cls, name: str) -> Wide:
+        """The number that ``with_wide`` stored under ``name``."""
+        return cls(*(f"_{name}_{part}" for part in cls._fields))
+
+    def __mul__(self, other: Wide) -> Wide:
+        """The product, which is exact if both tails are zero."""
+        head = f"{self.head} * {other.head}"
+        lost = (
+            f"{self.high} * {other.high} - {head} + {self.high} * {other.low}"
+            f" + {self.low} * {other.high} + {self.low} * {other.low}"
+        )
+        return Wide.of(head, f"{lost} + {self.tail} * {other.head} + {self.head} * {other.tail}")
+
+    def __sub__(self, other: Wide) -> Wide:
+        """The exact difference of two exact products of whole numbers."""
+        rough, tails = f"({self.head} - {other.head})", f"({self.tail} - {other.tail})"
+        taken = f"({self.head} - {rough})"
+        lost = f"({self.head} - ({rough} + {taken})) + ({taken} - {other.head})"
+        return Wide.of(f"{rough} + {tails}", f"{lost} + ({tails} - ({rough} + {tails} - {rough}))")
+
+    def __truediv__(self, other: Wide) -> Wide:
+        """The quotient: a first estimate, corrected by what that leaves of the dividend."""
+        estimate = Wide.of(f"{self.head} / {other.head}")
+        covered = estimate * other
+        remainder = f"{self.head} - {covered.head} + ({self.tail} - {covered.tail})"
+        return Wide.of(estimate.head, f"({remainder}) / {other.head}")
+
+    def aligned(self, total: str) -> Wide:
+        """The same non-negative number, with a head that can be summed exactly in any order.
+
+        ``total`` approximates the sum and must be the same for all its terms. Heads become
+        multiples of its last bit, and whatever lies below moves to the tails.
+        """
+        head = f"({total} * 2 + {self.head} - {total} * 2)"
+        return Wide.of(head, f"{self.head} - {head} + {self.tail}")
+
+    def nearest_double(self) -> str:
+        """SQL for the double that is closest to the number."""
+        return f"({self.head} + {self.tail})"
 
 
 def with_wide(frame: DataFrame, **numbers: Wide) -> DataFrame:
-    """Evaluate numbers into two columns each, to be read back with ``wide``."""
+    """Evaluate numbers into columns, to be read back with ``Wide.named``."""
     columns = [
         f"{expression} AS {column}"
         for name, number in numbers.items()
-        for expression, column in zip(number, wide(name))
+        for expression, column in zip(number, Wide.named(name))
     ]
     return frame.selectExpr("*", *columns)
-
-
-def _halves(value: str) -> tuple[str, str]:
-    """Split a double into two of 26 bits each, whose products are exact."""
-    scaled = f"({value} * {_SPLITTER})"
-    high = f"({scaled} - ({scaled} - {value}))"
-    return high, f"({value} - {high})"
-
-
-def multiply(left: Wide, right: Wide) -> Wide:
-    """The product, which is exact where neither factor has a tail."""
-    head = f"({left.head} * {right.head})"
-    (a, b), (c, d) = _halves(left.head), _halves(right.head)
-    tail = f"{a} * {c} - {head} + {a} * {d} + {b} * {c} + {b} * {d}"
-    if left.tail:
-        tail += f" + {left.tail} * {right.head}"
-    if right.tail:
-        tail += f" + {left.head} * {right.tail}"
-    return Wide(head, f"({tail})")
-
-
-def subtract(left: Wide, right: Wide) -> Wide:
-    """The exact difference of two exact products of whole numbers."""
-    rough = f"({left.head} - {right.head})"
-    taken = f"({left.head} - {rough})"
-    lost = f"(({left.head} - ({rough} + {taken})) + ({taken} - {right.head}))"
-    rest = f"({lost} + ({left.tail} - {right.tail}))"
-    head = f"({rough} + {rest})"
-    return Wide(head, f"({rest} - ({head} - {rough}))")
-
-
-def divide(dividend: Wide, divisor: Wide) -> Wide:
-    """The quotient: a first estimate, corrected by what that leaves of the dividend."""
-    estimate = f"({dividend.head} / {divisor.head})"
-    covered = multiply(Wide(estimate), divisor)
-    remainder = f"({dividend.head} - {covered.head} + ({dividend.tail} - {covered.tail}))"
-    return Wide(estimate, f"({remainder} / {divisor.head})")
-
-
-def align(number: Wide, total: str) -> Wide:
-    """Re-split a non-negative number so that heads can be summed exactly, in any order.
-
-    ``total`` approximates the sum and must be the same for all its terms. Heads become multiples
-    of its last bit, and whatever lies below moves to the tails.
-    """
-    head = f"(({total} * 2 + {number.head}) - {total} * 2)"
-    return Wide(head, f"(({number.head} - {head}) + {number.tail})")
-
-
-def nearest_double(number: Wide) -> str:
-    """SQL for the double that is closest to the number."""
-    return f"({number.head} + {number.tail})"

@@ -2,20 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from termselect.functions.formatting import format_score
-from termselect.operators.selection import ranked_term_lists
+
+
+def _scored_field() -> Column:
+    text = F.concat_ws(":", "term", format_score(F.col("chi2")))
+    return F.struct("category", "rank", text.alias("text"))
+
+
+def _dictionary_field(term: Column) -> Column:
+    no_category = F.lit(None).cast("string")
+    return F.struct(no_category.alias("category"), F.lit(0).alias("rank"), term.alias("text"))
+
+
+def _join_fields(fields: DataFrame) -> DataFrame:
+    """One line per category: its name, then its distinct fields by rank and text."""
+    ordered = F.sort_array(F.collect_set(F.struct("rank", "text")))
+    line = F.concat_ws(" ", "category", ordered["text"])
+    return fields.groupBy("category").agg(line.alias("line"))
 
 
 def category_lines(selection: DataFrame) -> DataFrame:
     """One ``line`` per ``category``, of the form ``category term:score term:score``."""
-    entries = F.transform(
-        "terms", lambda entry: F.concat_ws(":", entry["term"], format_score(entry["chi2"]))
-    )
-    line = F.concat_ws(" ", "category", entries)
-    return ranked_term_lists(selection).select("category", line.alias("line"))
+    return _join_fields(selection.select(F.inline(F.array(_scored_field()))))
 
 
 def report_lines(selection: DataFrame) -> DataFrame:
@@ -23,11 +35,10 @@ def report_lines(selection: DataFrame) -> DataFrame:
 
     Category lines come in code-point order. The last line holds all selected terms in that
     order, and is there even if it is empty. The report's size depends on the categories and the
-    list length, not on the corpus. ``selection`` is read twice.
+    list length, not on the corpus.
     """
-    dictionary = selection.selectExpr(
-        "string(NULL) AS category", "array_join(sort_array(collect_set(term)), ' ') AS line"
-    )
+    fields = selection.select(F.inline(F.array(_scored_field(), _dictionary_field(F.col("term")))))
+    blank = F.inline(F.array(_dictionary_field(F.lit(None).cast("string"))))
+    lines = _join_fields(fields.unionByName(selection.sparkSession.range(0, 1, 1, 1).select(blank)))
     line_no = F.row_number().over(Window.orderBy(F.asc_nulls_last("category")))
-    lines = category_lines(selection).unionByName(dictionary)
     return lines.select(line_no.alias("line_no"), "line")

@@ -5,15 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from termselect.operators.counting import Counts, with_totals
-from termselect.operators.precision import (
-    Wide,
-    divide,
-    multiply,
-    nearest_double,
-    subtract,
-    wide,
-    with_wide,
-)
+from termselect.operators.precision import Wide, with_wide
 
 
 def scorable_pairs(pairs: DataFrame) -> DataFrame:
@@ -36,18 +28,21 @@ def with_score_factors(pairs: DataFrame) -> DataFrame:
     """Add the exact factors of a chi-square score as wide numbers.
 
     ``excess`` is ``n·n_tc − n_t·n_c``, ``term_spread`` is ``n_t(n − n_t)`` and ``category_spread``
-    is ``n_c(n − n_c)``. The counts are added as the doubles ``_n``, ``_n_c``, ``_n_t``, ``_n_tc``.
+    is ``n_c(n − n_c)``. The four counts are added under their own names.
     """
+    counts = {name: name for name in ("n", "n_c", "n_t", "n_tc")}
+    counts |= {"outside": "n - n_c", "without": "n - n_t"}
     # Operands that cannot be null keep the generated code small enough for the JIT compiler.
-    doubles = [f"coalesce(double({name}), 0D) AS _{name}" for name in ("n", "n_c", "n_t", "n_tc")]
+    widened = {name: Wide.of(f"coalesce({count}, 0D)") for name, count in counts.items()}
+    n, n_c, n_t, n_tc, outside, without = map(Wide.named, counts)
     products = with_wide(
-        pairs.selectExpr("*", *doubles),
-        observed=multiply(Wide("_n"), Wide("_n_tc")),
-        expected=multiply(Wide("_n_t"), Wide("_n_c")),
-        term_spread=multiply(Wide("_n_t"), Wide("(_n - _n_t)")),
-        category_spread=multiply(Wide("_n_c"), Wide("(_n - _n_c)")),
+        with_wide(pairs, **widened),
+        observed=n * n_tc,
+        expected=n_t * n_c,
+        term_spread=n_t * without,
+        category_spread=n_c * outside,
     )
-    return with_wide(products, excess=subtract(wide("observed"), wide("expected")))
+    return with_wide(products, excess=Wide.named("observed") - Wide.named("expected"))
 
 
 def with_chi_square(pairs: DataFrame) -> DataFrame:
@@ -57,14 +52,15 @@ def with_chi_square(pairs: DataFrame) -> DataFrame:
     any corpus size. It has no sign, so ``leaning`` is added too: 1 where the category uses the
     term more than the others do, -1 where it uses it less, and 0 where it uses it as much.
     """
+    excess = Wide.named("excess")
     frame = with_wide(
         with_score_factors(scorable_pairs(pairs)),
-        square=multiply(wide("excess"), wide("excess")),
-        divisor=multiply(wide("term_spread"), wide("category_spread")),
+        square=excess * excess,
+        divisor=Wide.named("term_spread") * Wide.named("category_spread"),
     )
-    frame = with_wide(frame, dividend=multiply(wide("square"), Wide("_n")))
-    chi2 = nearest_double(divide(wide("dividend"), wide("divisor")))
-    leaning = f"int(signum({wide('excess').head}))"
+    frame = with_wide(frame, dividend=Wide.named("square") * Wide.named("n"))
+    chi2 = (Wide.named("dividend") / Wide.named("divisor")).nearest_double()
+    leaning = f"int(signum({excess.head}))"
     # The generator stops Catalyst from copying all this arithmetic into filters on the score.
     return frame.selectExpr(
         *[f"`{column}`" for column in pairs.columns],

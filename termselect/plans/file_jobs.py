@@ -38,7 +38,7 @@ def stop_list(spark: SparkSession, path: str | None) -> StopWords:
 
 def report_from_counts(counts: Counts, report_path: str, top_n: int = DEFAULT_TOP_N) -> None:
     """Select terms from counts and write the report, replacing any old one."""
-    write_report(report_lines(materialize(select_from_counts(counts, top_n))), report_path)
+    write_report(report_lines(select_from_counts(counts, top_n)), report_path)
     log.info("Wrote %s", report_path)
 
 

@@ -71,15 +71,18 @@ def counted(documents: str, corpus: str = "0", sizes: str = "own_sizes") -> str:
 def scored(pairs: str) -> str:
     """Scorable pairs with ``chi2``: a whole part and a reduced fraction, so equal scores tie."""
     return f"""(
-        SELECT * EXCLUDE (square, divisor, whole, rest, common),
+        SELECT * EXCLUDE (square, divisor, high, low, whole, rest, common),
             CASE WHEN square < 2 ** 53 / n THEN n * square / divisor
                 ELSE whole + (rest // common) / (divisor // common) END AS chi2
         FROM (
             SELECT *,
                 (n::HUGEINT * n_tc - n_t::HUGEINT * n_c) * (n * n_tc - n_t * n_c) AS square,
                 n_t::HUGEINT * (n - n_t) * n_c * (n - n_c) AS divisor,
-                n * (square // divisor) + n * (square % divisor) // divisor AS whole,
-                n * (square % divisor) % divisor AS rest,
+                -- n is taken in two parts, so that no product leaves 128 bits.
+                (n // 16384) * (square % divisor) AS high,
+                16384 * (high % divisor) + (n % 16384) * (square % divisor) AS low,
+                n * (square // divisor) + 16384 * (high // divisor) + low // divisor AS whole,
+                low % divisor AS rest,
                 gcd(rest, divisor) AS common
             FROM {pairs}
             WHERE n_t NOT IN (0, n) AND n_c NOT IN (0, n)))"""

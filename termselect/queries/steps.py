@@ -172,7 +172,7 @@ def category_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of the term report on the reviews."""
-    return report.report_lines(DataSet(spark, data_dir).selection)
+    return report.report_lines(top_terms(spark, data_dir))
 
 
 def write_report(spark: SparkSession, data_dir: str) -> DataFrame:

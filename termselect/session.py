@@ -1,6 +1,6 @@
 """Spark sessions for the command line and for work on one machine.
 
-The library itself takes whatever session it is given and changes none of its settings.
+The library itself works with whatever session it is given.
 """
 
 from __future__ import annotations

@@ -97,7 +97,7 @@ def write_text_file(lines: DataFrame, path: str, order_by: str | None = None) ->
     files = FileSystem(lines.sparkSession, path)
     if files.exists(path) and not files.is_file(path):
         raise IsADirectoryError(f"{path} is a folder, not a file")
-    gathered = lines.repartition(1)
+    gathered = lines.coalesce(1)
     if order_by:
         gathered = gathered.sortWithinPartitions(order_by)
     with files.staging(path) as staging:

@@ -27,6 +27,7 @@ class CategoryCounts(StreamJob):
     """
 
     output_mode = "complete"
+    has_small_state = True
 
     def __init__(self, spark: SparkSession, folder: str, statistics_path: str | None = None):
         super().__init__(spark, folder)

@@ -63,6 +63,7 @@ class DictionaryUsage(StreamJob):
     """
 
     output_mode = "complete"
+    has_small_state = True
 
     def __init__(
         self, spark: SparkSession, folder: str, selection: DataFrame, stop_words: StopWords = ()

@@ -3,19 +3,40 @@
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Override the setting while a query starts, which is when the query takes its copy of it."""
+    usual = spark.conf.get(_SHUFFLE_PARTITIONS)
+    spark.conf.set(_SHUFFLE_PARTITIONS, count or usual)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_PARTITIONS, usual)
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables under one shared folder.
 
     A job started again on the same folder goes on where it stopped. Spark may then repeat the
     last batch, so ``process`` writes under the batch's number and builds on earlier ones only.
+
+    Attributes:
+        output_mode: What a batch of the prepared stream holds: new rows, or the complete result.
+        has_small_state: Whether Spark keeps just a few rows of state. It saves files for every
+            state partition in every batch, so such a job gets no more partitions than cores.
     """
 
     output_mode = "append"
+    has_small_state = False
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -41,7 +62,9 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .foreachBatch(self.process)
         )
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        cores = self.spark.sparkContext.defaultParallelism
+        with _shuffle_partitions(stream.sparkSession, cores if self.has_small_state else None):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame) -> None:
         """Work through everything that has arrived, then stop."""

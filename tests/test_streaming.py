@@ -13,10 +13,10 @@ from termselect.queries.inputs import DataSet
 from termselect.sources.tables import SCHEMAS, table_path
 from termselect.streaming.counts import CategoryCounts, ChangedCategoryCounts
 from termselect.streaming.dictionary import DictionaryUsage, ReviewRouter
-from termselect.streaming.feeds import line_stream, replay_table, table_stream
+from termselect.streaming.feeds import line_stream, replay_line_files, replay_table, table_stream
 from termselect.streaming.terms import NewTerms, TopTerms, TrendingTerms
 from tests.brute_force import reviews_in
-from tests.comparing import assert_same_rows, rows_of, run_sql, tuples
+from tests.comparing import assert_same_rows, rows_of, run_sql, settings, tuples
 
 JOBS = {
     TopTerms: streams_sql.STREAM_TOP_TERMS,
@@ -93,6 +93,15 @@ def test_the_statistics_file_follows_every_batch(spark, tmp_path):
     assert statistics_after("3.json", '{"category": "a"}', '{"category": "b"}') == {"a": 2, "b": 1}
 
 
+def test_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, odd_dir, tmp_path):
+    lines = DataSet(spark, odd_dir).table("review_lines")
+    with settings(spark, {"spark.sql.shuffle.partitions": 5000}):
+        replay_line_files(CategoryCounts(spark, str(tmp_path)), lines)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    partitions = list(tmp_path.glob("checkpoint/state/0/[0-9]*"))
+    assert len(partitions) == spark.sparkContext.defaultParallelism
+
+
 def test_a_replay_runs_several_batches_and_sets_late_rows_aside(spark, odd_dir, tmp_path):
     job = TrendingTerms(spark, str(tmp_path))
     replay_table(job, DataSet(spark, odd_dir).table("reviews"), n_steps=3)
