@@ -19,14 +19,12 @@ from termselect.sources.json_lines import (
 )
 from termselect.sources.results import write_results
 
-# Each column of the typed table, with the JSON key it comes from and the type it must have.
-_FIELDS = {
-    "reviewer": ("reviewerID", string_field),
-    "product": ("productID", string_field),
-    "category": ("category", string_field),
-    "review_text": ("reviewText", string_field),
-    "overall": ("overall", number_field),
-    "unix_time": ("unixReviewTime", integer_field),
+# The JSON keys that hold strings, and the columns that they become.
+_STRING_COLUMNS = {
+    "reviewerID": "reviewer",
+    "productID": "product",
+    "category": "category",
+    "reviewText": "review_text",
 }
 
 
@@ -45,16 +43,18 @@ def ingest_reviews(lines: DataFrame, folder: str) -> Ingested:
     ``folder``. A second run replaces them.
     """
     unreadable = F.col("record").isNull()
-    parsed = with_records(lines, [key for key, _ in _FIELDS.values()]).select(
+    parsed = with_records(lines, [*_STRING_COLUMNS, "overall", "unixReviewTime"]).select(
         "line_id",
         "file_name",
-        *[read(key).alias(column) for column, (key, read) in _FIELDS.items()],
+        *[string_field(key).alias(column) for key, column in _STRING_COLUMNS.items()],
+        number_field("overall").alias("overall"),
+        integer_field("unixReviewTime").alias("unix_time"),
         F.when(unreadable, F.col("line")).alias("line"),
         F.when(unreadable, "quarantine").otherwise("typed").alias("outcome"),
     )
     stored = write_results(parsed, folder, replace=True, partition_by="outcome")
     return Ingested(
-        typed=stored.where("outcome = 'typed'").select("line_id", "file_name", *_FIELDS),
+        typed=stored.where("outcome = 'typed'").drop("line", "outcome"),
         quarantine=stored.where("outcome = 'quarantine'").select("line_id", "file_name", "line"),
     )
 

@@ -20,18 +20,40 @@ from termselect.sources.text_files import Paths, read_lines
 # A line is parsed as the first element of an array whose second is this unguessable marker.
 # The marker is found in its place only if the line held one whole value and nothing else.
 _MARKER = f"end_{uuid.uuid4().hex}"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "true"}
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "true",
+    # Spark reads on after a damaged field, and only this column tells that it has.
+    "columnNameOfCorruptRecord": "damaged",
+}
 
 
 def _parse_before(line: Column, marker: str, element_type: str) -> Column:
-    wrapped = F.concat(F.lit("["), line, F.lit(f",{marker}]"))
-    return F.from_json(wrapped, f"ARRAY<{element_type}>", _STRICT)
+    wrapped = F.concat(F.lit('{"items":['), line, F.lit(f",{marker}]}}"))
+    return F.from_json(wrapped, f"items ARRAY<{element_type}>, damaged STRING", _STRICT)
+
+
+def _second_item(parsed: Column) -> Column:
+    """What stands in the marker's place, if the text was read without fault and ends there."""
+    is_sound = parsed["damaged"].isNull() & (F.size(parsed["items"]) == 2)
+    return F.when(is_sound, F.get(parsed["items"], 1))
 
 
 def is_json_value(line: Column) -> Column:
     """Whether a line is exactly one JSON value of any kind."""
-    after_first = F.slice(_parse_before(line, f'"{_MARKER}"', "STRING"), 2, 2)
-    return after_first.eqNullSafe(F.array(F.lit(_MARKER)))
+    parsed = F.array(_parse_before(line, f'"{_MARKER}"', "STRING"))
+    return F.exists(parsed, lambda whole: _second_item(whole).eqNullSafe(_MARKER))
+
+
+def _pad_strings(line: Column) -> Column:
+    """Make every JSON string, keys included, begin with a space.
+
+    Spark reads a value of any type into a string field, and this tells ``"0"`` from ``0`` there.
+    The space that closing quotes gain too is mere white space. VARIANT fields would keep the
+    types as well, but they decode strings by the JVM's default charset.
+    """
+    padded = F.replace(line, F.lit('"'), F.lit('" '))
+    return F.replace(padded, F.lit('\\" '), F.lit('\\"'))
 
 
 def with_records(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -39,34 +61,30 @@ def with_records(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 
     The record holds the top-level ``keys``. Read them with the ``*_field`` functions.
     """
-    fields = ", ".join([*(f"`{key}`: VARIANT" for key in keys), f"{_MARKER}: BOOLEAN"])
-    parsed = _parse_before(F.col("line"), f'{{"{_MARKER}":true}}', f"STRUCT<{fields}>")
-    record = f"if(size(_parsed) = 2 AND get(_parsed, 1).{_MARKER}, get(_parsed, 0), NULL)"
-    return (
-        with_column_once(lines, "_parsed", parsed)
-        .withColumn("record", F.expr(record))
-        .drop("_parsed")
-    )
+    fields = ", ".join([*(f"` {key}`: STRING" for key in keys), f"{_MARKER}: BOOLEAN"])
+    padded = _pad_strings(F.col("line"))
+    parsed = _parse_before(padded, f'{{"{_MARKER}":true}}', f"STRUCT<{fields}>")
+    record = F.when(_second_item(F.col("_parsed"))[_MARKER], F.get("_parsed.items", 0))
+    return with_column_once(lines, "_parsed", parsed).withColumn("record", record).drop("_parsed")
 
 
-def _field(key: str, json_types: str, sql_type: str) -> Column:
-    value = F.col("record")[key]
-    return F.when(F.schema_of_variant(value).rlike(f"^({json_types})"), value.try_cast(sql_type))
+def _value(key: str) -> Column:
+    return F.col("record")[f" {key}"]
 
 
 def string_field(key: str) -> Column:
     """A record's value if it is a JSON string, otherwise null."""
-    return _field(key, "STRING", "string")
+    return F.when(_value(key).startswith(" "), F.substr(_value(key), F.lit(2)))
 
 
 def integer_field(key: str) -> Column:
     """A record's value if it is a JSON integer of at most 64 bits, otherwise null."""
-    return _field(key, "BIGINT", "bigint")
+    return F.when(~_value(key).startswith(" "), _value(key).try_cast("bigint"))
 
 
 def number_field(key: str) -> Column:
-    """A record's value if it is a JSON number other than NaN, otherwise null."""
-    return F.nanvl(_field(key, "BIGINT|DECIMAL|DOUBLE", "double"), F.lit(None))
+    """A record's value if it is a finite JSON number, otherwise null."""
+    return F.when(_value(key).rlike(r"\A-?[0-9]"), _value(key).try_cast("double"))
 
 
 def parse_reviews(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:

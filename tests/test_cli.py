@@ -163,7 +163,8 @@ def test_a_named_query(spark, odd_dir, capsys):
     assert {"category": "Silent", "n_c": 1} in printed(capsys)
 
 
-def test_the_module_runs_as_a_program(folder):
+def test_the_module_runs_as_a_program_even_in_an_ascii_locale(folder, monkeypatch):
+    monkeypatch.setenv("LC_ALL", "C")
     command = [sys.executable, "-m", "termselect", "report", folder / "reviews.json"]
     options = ["--stopwords", folder / "stop.txt", "--output", folder / "report.txt"]
     finished = subprocess.run(

@@ -1,6 +1,7 @@
 """Reading JSON lines and side files, and storing results safely."""
 
 import json
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -75,6 +76,35 @@ def test_what_becomes_of_each_kind_of_line(spark):
     }
 
 
+def review_by_python(line):
+    try:
+        value = json.loads(line)
+    except json.JSONDecodeError:
+        return None
+    fields = [value.get(key) for key in ("category", "reviewText")] if type(value) is dict else []
+    fields = [field if isinstance(field, str) else None for field in fields]
+    return fields if fields and fields[0] else None
+
+
+def test_randomly_damaged_lines_are_read_as_python_reads_them(spark):
+    # Made-up lines with values of every type, most of them then damaged on purpose.
+    values = ["0", "-1.5e3", "1e999", "true", "false", "null", "NaN", "-Infinity", "[1, {}]", "{}"]
+    values += [json.dumps(value) for value in [*values, "", 'a "b"', '"c"', "ß\n", "truer"] * 2]
+    values += ['{"a": {"b": 1, "b": 2}}', '"é😀"']
+    chance, lines = random.Random(0), []
+    for _ in range(20_000):
+        keys = chance.choices(["category", "reviewText", "other"], k=chance.randint(1, 4))
+        line = "{" + ", ".join(f'"{key}": {chance.choice(values)}' for key in keys) + "}"
+        for _ in range(chance.randint(0, 2)):
+            at = chance.randint(0, len(line))
+            damage = chance.choice(["", *"{}[],:\"'\\ \t\x00\xa0.-0e/"])
+            line = line[:at] + damage + line[at + chance.randint(0, 1) :]
+        lines.append(line)
+    expected = [(i, *fields) for i, line in enumerate(lines) if (fields := review_by_python(line))]
+    assert len(expected) > 2000
+    assert_same_rows(rows_of(parse_reviews(line_table(spark, lines), keep=["line_id"])), expected)
+
+
 def test_ingest_accounts_for_every_line_and_can_be_repeated(spark, tmp_path):
     lines = line_table(spark, ODD_LINES)
     typed, quarantine = map(rows_of, ingest_reviews(lines, str(tmp_path / "out")))
