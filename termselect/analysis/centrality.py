@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termselect.functions.text import neighbours
 from termselect.operators.graphs import page_rank
+from termselect.operators.tokens import consecutive_tokens
 
 
 def neighbour_counts(documents: DataFrame) -> DataFrame:
     """Per category, the ``weight`` of two different terms: how often they are consecutive."""
-
-    def unordered(first: Column, second: Column) -> Column:
-        return F.struct(F.least(first, second).alias("a"), F.greatest(first, second).alias("b"))
-
+    ends = F.least("term", "next_term").alias("a"), F.greatest("term", "next_term").alias("b")
     return (
-        documents.select("category", F.inline(neighbours(F.col("tokens"), unordered)))
-        .where("a != b")
-        .groupBy("category", "a", "b")
+        consecutive_tokens(documents, keep=["category"])
+        .where("term != next_term")
+        .groupBy("category", *ends)
         .agg(F.count("*").alias("weight"))
     )
 

@@ -2,15 +2,14 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from termselect.functions.text import phrases
 from termselect.operators.counting import Counts
 from termselect.operators.scoring import chi_square_scores
+from termselect.operators.tokens import consecutive_tokens
 
 ALL_CATEGORIES = ""
 
@@ -32,14 +31,14 @@ def _by_category_and_tasks(rows: DataFrame) -> GroupedData:
 
 def estimate_vocabulary_size(documents: DataFrame) -> DataFrame:
     """Estimate ``n_terms`` and ``n_phrases`` per category and for ``ALL_CATEGORIES`` together."""
-    tokens = F.col("tokens")
-    features = documents.select(
-        "category", F.explode_outer(F.concat(tokens, phrases(tokens))).alias("feature")
+    hashes = consecutive_tokens(documents, keep=["category"]).selectExpr(
+        "category",
+        "nvl2(term, xxhash64(term), NULL) AS term",
+        "nvl2(next_term, xxhash64(term, next_term), NULL) AS phrase",
     )
-    is_phrase = F.col("feature").contains(" ")
-    sketches = _by_category_and_tasks(features).agg(
-        F.hll_sketch_agg(F.when(~is_phrase, F.col("feature")), _HLL_BITS).alias("n_terms"),
-        F.hll_sketch_agg(F.when(is_phrase, F.col("feature")), _HLL_BITS).alias("n_phrases"),
+    sketches = _by_category_and_tasks(hashes).agg(
+        F.hll_sketch_agg("term", _HLL_BITS).alias("n_terms"),
+        F.hll_sketch_agg("phrase", _HLL_BITS).alias("n_phrases"),
     )
     overall = F.lit(ALL_CATEGORIES).alias("category")
     estimates = [
@@ -71,11 +70,19 @@ def estimate_frequent_terms(
     """
     # A term and the separator after it take three bytes or more.
     terms_at_most = (F.coalesce(F.octet_length(text), F.lit(0)) + 1) / 3
-    means = documents.groupBy("category").agg(F.avg(terms_at_most).alias("mean"))
-    terms_per_document = means.agg(F.max("mean")).first()[0] or 1
     cut = share - tolerance
-    n_tracked = math.ceil(_SKETCH_ERROR_FACTOR * terms_per_document / tolerance)
-    n_reported = min(n_tracked, math.ceil(terms_per_document / (cut - tolerance)))
+
+    def room_for(terms_per_mean: float) -> Column:
+        """No category needs room for more terms than its texts can hold."""
+        return F.ceil(F.least(terms_per_mean * F.avg(terms_at_most), F.sum(terms_at_most)))
+
+    needs = documents.groupBy("category").agg(
+        room_for(_SKETCH_ERROR_FACTOR / tolerance).alias("tracked"),
+        room_for(1 / (cut - tolerance)).alias("reported"),
+    )
+    n_tracked, n_reported = needs.selectExpr(
+        "coalesce(max(greatest(tracked, reported)), 1)", "coalesce(max(reported), 1)"
+    ).first()
 
     counts = Counts.of(documents)
     if n_tracked > max_tracked:

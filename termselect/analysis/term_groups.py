@@ -66,7 +66,8 @@ def _stand_in_uses(wordings: DataFrame) -> DataFrame:
 def _frequent_terms(uses: DataFrame, min_reviews: int) -> DataFrame:
     """Per ``term`` and ``tier``: ``n_uses``, and the term's ``n_t`` and ``twin``.
 
-    The twin is the smallest of the terms that stand in exactly the same reviews.
+    The twin is the smallest of the terms that stand in exactly the same reviews, as told by
+    a 128-bit fingerprint.
     """
     per_term = Window.partitionBy("term")
     hashes = [F.expr(f"bit_xor(xxhash64({i}, wording, tier, pos)) AS hash{i}") for i in (1, 2)]

@@ -93,15 +93,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(fold_case(text), F.lit("")), F.lit(_WORD), 0)
 
 
-def neighbours(tokens: Column, combine: Callable[[Column, Column], Column]) -> Column:
-    """Combine every element of an array with the one that follows it."""
-    count = F.greatest(F.size(tokens) - 1, F.lit(0))
-    return F.zip_with(F.slice(tokens, 1, count), F.slice(tokens, 2, count), combine)
-
-
 def phrases(tokens: Column) -> Column:
     """Join every two consecutive tokens with a space."""
-    return neighbours(tokens, lambda first, second: F.concat_ws(" ", first, second))
+    count = F.greatest(F.size(tokens) - 1, F.lit(0))
+    firsts, seconds = F.slice(tokens, 1, count), F.slice(tokens, 2, count)
+    return F.zip_with(firsts, seconds, lambda first, second: F.concat_ws(" ", first, second))
 
 
 def hash_buckets(tokens: Column, n_buckets: int) -> Column:

@@ -50,6 +50,7 @@ def select_terms(
     label: str | Column = "category",
     text: str = "text",
     statistics: DataFrame | None = None,
+    many_categories: bool = False,
 ) -> DataFrame:
     """Find the terms that best distinguish each category of a labelled text table.
 
@@ -61,6 +62,7 @@ def select_terms(
         text: The column that holds the text.
         statistics: ``category`` and ``n_c``, to use instead of the corpus's own category sizes.
             They are trusted as they are, and categories that they lack get no terms.
+        many_categories: Set this if the labels grow with the corpus, as product ids do.
 
     Returns:
         ``category``, ``term``, ``rank`` and ``chi2``.
@@ -69,7 +71,8 @@ def select_terms(
     pairs = term_category_counts(tokenize(nonempty_documents(documents, text), stop_words, text))
     sizes = category_counts(documents) if statistics is None else statistics
     counts = Counts(pairs, sizes.select("category", "n_c"))
-    return select_from_counts(counts, top_n).select(*SELECTION_COLUMNS)
+    selection = select_from_counts(counts, top_n, many_categories=many_categories)
+    return selection.select(*SELECTION_COLUMNS)
 
 
 def ranked_term_lists(selection: DataFrame) -> DataFrame:

@@ -88,6 +88,15 @@ def tokenize(documents: DataFrame, stop_words: StopWords = (), text: str = "text
     return remove_stopwords(documents.withColumn("tokens", words(F.col(text))), stop_words)
 
 
+def consecutive_tokens(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per token, as ``keep``, ``term`` and ``next_term``, which is null after the last.
+
+    A document without tokens gives one row in which both are null.
+    """
+    numbered = documents.select(*keep, "tokens", F.posexplode_outer("tokens").alias("at", "term"))
+    return numbered.selectExpr(*keep, "term", "get(tokens, at + 1) AS next_term")
+
+
 def document_terms(documents: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per document and distinct token: ``keep``, ``term`` and ``n_occurrences``."""
     return documents.select(*keep, F.inline(term_frequencies(F.col("tokens"))))

@@ -16,7 +16,7 @@ from termselect.operators.changes import (
 from termselect.operators.counting import Counts, sum_tallies, tally, tally_marks
 from termselect.operators.documents import labelled_documents
 from termselect.operators.tokens import StopWords, as_word_set, tokenize
-from termselect.sources.filesystem import finished_folder
+from termselect.sources.filesystem import FileSystem
 from termselect.sources.scratch import materialize
 from termselect.sources.stored_tables import Snapshots
 
@@ -46,10 +46,14 @@ class CorpusStore:
         )
 
     def create(self, reviews: DataFrame) -> None:
-        """Store ``review_id``, ``category`` and ``review_text``, and count them."""
+        """Store ``review_id``, ``category`` and ``review_text``, and count them.
+
+        If an earlier run stopped between the two, the reviews that it stored are counted.
+        """
         if self._state.versions():
             raise FileExistsError(f"there already is a corpus at {self._reviews_path}")
-        with finished_folder(self._spark, self._reviews_path) as staging:
+        files = FileSystem(self._spark, self._reviews_path)
+        with files.finished_folder(self._reviews_path) as staging:
             reviews.select("review_id", *_STATE).write.parquet(staging)
         counts = tally(self._tokenized(self.corpus()))
         self._state.write(changes=self._state.read("changes"), counts=counts)

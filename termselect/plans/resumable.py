@@ -13,7 +13,7 @@ from termselect.operators.counting import Counts, category_counts, term_category
 from termselect.operators.documents import labelled_documents
 from termselect.operators.selection import DEFAULT_TOP_N, SELECTION_COLUMNS, select_from_counts
 from termselect.operators.tokens import tokenize
-from termselect.sources.filesystem import FileSystem, finished_folder
+from termselect.sources.filesystem import FileSystem
 from termselect.sources.json_lines import parse_reviews
 from termselect.sources.tables import read_table, read_text_table, table_path
 from termselect.sources.text_files import list_files
@@ -57,10 +57,11 @@ class ResumableSelection:
         )
 
     def _stage(self, path: str, compute: Callable[[], DataFrame]) -> DataFrame:
-        if FileSystem(self.spark, path).exists(path):
+        files = FileSystem(self.spark, path)
+        if files.exists(path):
             log.info("Reusing %s", path)
         else:
-            with finished_folder(self.spark, path) as staging:
+            with files.finished_folder(path) as staging:
                 compute().write.parquet(staging)
             log.info("Finished %s", path)
         return self.spark.read.parquet(path)

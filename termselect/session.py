@@ -22,6 +22,7 @@ def local_session(cores: int | None = None, memory: str = "4g") -> SparkSession:
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn600m",
         "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": cores,
+        "spark.sql.codegen.cache.maxEntries": 2000,
         "spark.ui.enabled": False,
         "spark.ui.showConsoleProgress": False,
         # Loading ICU's case tables takes seconds, and case folding is exact without them.

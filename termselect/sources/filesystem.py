@@ -22,6 +22,7 @@ class FileSystem:
         self._path = self._hadoop.Path
         self._settings = self._context._jsc.hadoopConfiguration()
         self._files = self._path(location).getFileSystem(self._settings)
+        self._made: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -64,8 +65,11 @@ class FileSystem:
         return path
 
     def discard(self, path: str) -> None:
-        """Remove a file or folder that the caller has written in this run."""
+        """Remove a folder that this very object has made, or a file in one. Refuse all else."""
+        if path not in self._made and path.rpartition("/")[0] not in self._made:
+            raise PermissionError(f"{path} was not made in this run")
         self._files.delete(self._path(path), True)
+        self._made.discard(path)
 
     def rename(self, source: str, target: str, replace: bool = False) -> None:
         """Rename in one step. With ``replace`` a file takes the place of an older file."""
@@ -80,11 +84,24 @@ class FileSystem:
         """Lend a new, hidden path beside ``target``, and remove whatever is left under it."""
         parent = self._qualified(target).getParent()
         path = self._path(parent, f".staging-{uuid.uuid4().hex}").toString()
+        self._made.add(path)
         try:
             yield path
         finally:
             self.discard(path)
 
+    @contextmanager
+    def finished_folder(self, path: str) -> Iterator[str]:
+        """Lend a path to write to, which becomes ``path`` only if the block succeeds.
+
+        If ``path`` exists by then it is kept, and what was written is discarded.
+        """
+        with self.staging(path) as staging:
+            yield staging
+            if not self.exists(path):
+                self.rename(staging, path)
+                self._made.add(path)
+
     def _qualified(self, path: str):
         return self._files.makeQualified(self._path(path))
 
@@ -107,16 +124,3 @@ def write_text_file(lines: DataFrame, path: str, order_by: str | None = None) ->
         # A local checksum file would make the result unreadable after an edit by hand.
         files.discard(f"{staging}/.{part}.crc")
         files.rename(f"{staging}/{part}", path, replace=True)
-
-
-@contextmanager
-def finished_folder(spark: SparkSession, path: str) -> Iterator[str]:
-    """Lend a path to write to, which becomes ``path`` only if the block succeeds.
-
-    If ``path`` exists by then it is kept, and what was written is discarded.
-    """
-    files = FileSystem(spark, path)
-    with files.staging(path) as staging:
-        yield staging
-        if not files.exists(path):
-            files.rename(staging, path)

@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termselect.operators.evaluation import small_table
-from termselect.sources.filesystem import FileSystem, finished_folder
+from termselect.sources.filesystem import FileSystem
 
 KEPT_VERSIONS = 3
 
 
-def _numbers(spark: SparkSession, folder: str, prefix: str, before: int | None) -> list[int]:
-    names = FileSystem(spark, folder).names(folder)
+def _numbers(files: FileSystem, folder: str, prefix: str, before: int | None) -> list[int]:
+    names = files.names(folder)
     found = [int(name.removeprefix(prefix)) for name in names if name.startswith(prefix)]
     return sorted(number for number in found if before is None or number < before)
 
@@ -31,6 +31,7 @@ class AppendTable:
     def __init__(self, spark: SparkSession, folder: str, schema: str):
         self._spark = spark
         self._folder = folder
+        self._files = FileSystem(spark, folder)
         self._schema = schema
 
     def append(self, batch_id: int, rows: DataFrame) -> DataFrame:
@@ -39,13 +40,13 @@ class AppendTable:
         The rows are computed either way, since a micro-batch saves its state only when run.
         """
         path = f"{self._folder}/batch={batch_id}"
-        with finished_folder(self._spark, path) as staging:
+        with self._files.finished_folder(path) as staging:
             rows.write.parquet(staging)
         return _read(self._spark, self._schema, [path])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The rows of all batches, or of those numbered below ``before``."""
-        batches = _numbers(self._spark, self._folder, "batch=", before)
+        batches = _numbers(self._files, self._folder, "batch=", before)
         return _read(self._spark, self._schema, [f"{self._folder}/batch={b}" for b in batches])
 
 
@@ -59,12 +60,13 @@ class Snapshots:
     def __init__(self, spark: SparkSession, folder: str, **schemas: str):
         self._spark = spark
         self._folder = folder
+        self._files = FileSystem(spark, folder)
         self._schemas = schemas
         self._written: list[str] = []
 
     def versions(self, before: int | None = None) -> list[int]:
         """The stored versions in ascending order, or those below ``before``."""
-        return _numbers(self._spark, self._folder, "version=", before)
+        return _numbers(self._files, self._folder, "version=", before)
 
     def write(self, version: int | None = None, **tables: DataFrame) -> None:
         """Store all the tables as one version, by default the next. An existing one is kept."""
@@ -74,13 +76,13 @@ class Snapshots:
         if version is None:
             version = max(existing, default=-1) + 1
         path = f"{self._folder}/version={version}"
-        with finished_folder(self._spark, path) as staging:
+        with self._files.finished_folder(path) as staging:
             for name, rows in tables.items():
                 rows.write.parquet(f"{staging}/{name}")
         if version not in existing:
             self._written.append(path)
         if len(self._written) > KEPT_VERSIONS:
-            FileSystem(self._spark, self._folder).discard(self._written.pop(0))
+            self._files.discard(self._written.pop(0))
 
     def read(self, name: str, before: int | None = None) -> DataFrame:
         """A table in its latest version, or the latest below ``before``. Empty if there is none."""

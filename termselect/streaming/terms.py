@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -111,7 +113,7 @@ class TrendingTerms(StreamJob):
     def result(self) -> DataFrame:
         return self._published.read("trends")
 
-    def _surges(self, first, last) -> DataFrame:
+    def _surges(self, first: date, last: date) -> DataFrame:
         """Score the months from ``first`` to ``last``, each as a corpus with the one before."""
         needed = F.col("month").between(F.add_months(F.lit(first), -1), last)
         roles = "stack(2, month, 'this', add_months(month, 1), 'before') AS (month_start, category)"
@@ -129,9 +131,10 @@ class NewTerms(StreamJob):
     """Announces a term once, when it appears in a fifth review of a category.
 
     The state is the first five sightings of each category and term, which also recognises
-    repeated deliveries. Reviews must first arrive in order of ``received_at``, with those of one
-    instant in the same batch or in order of ``review_id``. The result has ``category``, ``term``,
-    ``first_day``, ``established_day`` and ``fifth_review_id``.
+    repeated deliveries. Sightings are ordered by ``received_at`` and then ``review_id``, and the
+    feed should be too. A review that comes a batch too late takes the next free place, so that
+    nothing is announced twice. The result has ``category``, ``term``, ``first_day``,
+    ``established_day`` and ``fifth_review_id``.
     """
 
     ESTABLISHED_AT = 5
@@ -183,5 +186,6 @@ class NewTerms(StreamJob):
             .groupBy(*pair, *order)
             .agg(F.max("known").alias("known"))
         )
-        placed = top_per_group(merged, pair, order, self.ESTABLISHED_AT, name="place")
+        known_first = [F.desc("known"), *order]
+        placed = top_per_group(merged, pair, known_first, self.ESTABLISHED_AT, name="place")
         return placed.where("NOT known").drop("known")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from termselect.operators.evaluation import small_table
 from termselect.plans.ingest import audit_lines, ingest_reviews
-from termselect.sources.filesystem import write_text_file
+from termselect.sources.filesystem import FileSystem, write_text_file
 from termselect.sources.json_lines import parse_reviews
 from termselect.sources.results import FORMATS, write_results
 from termselect.sources.scratch import materialize, shared_folder
@@ -163,6 +163,8 @@ def test_outputs_never_take_the_place_of_other_files(spark, tmp_path):
             write_results(lines, str(target), replace=True)
     with pytest.raises(IsADirectoryError):
         write_text_file(lines, str(tmp_path))
+    with pytest.raises(PermissionError):
+        FileSystem(spark, str(tmp_path)).discard(str(tmp_path / "thesis.txt"))
     assert (tmp_path / "thesis.txt").read_text() == "years of work"
 
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from termselect.operators.evaluation import small_table
 from termselect.queries import streams_sql
 from termselect.queries.inputs import DataSet
 from termselect.sources.tables import SCHEMAS, table_path
@@ -17,6 +18,7 @@ from termselect.streaming.feeds import line_stream, replay_line_files, replay_ta
 from termselect.streaming.terms import NewTerms, TopTerms, TrendingTerms
 from tests.brute_force import reviews_in
 from tests.comparing import assert_same_rows, rows_of, run_sql, settings, tuples
+from tests.odd_rows import START
 
 JOBS = {
     TopTerms: streams_sql.STREAM_TOP_TERMS,
@@ -93,6 +95,16 @@ def test_the_statistics_file_follows_every_batch(spark, tmp_path):
     assert statistics_after("3.json", '{"category": "a"}', '{"category": "b"}') == {"a": 2, "b": 1}
 
 
+def test_a_feed_out_of_order_never_announces_a_term_twice(spark, tmp_path):
+    job = NewTerms(spark, str(tmp_path))
+    schema = "review_id BIGINT, received_at TIMESTAMP_NTZ, category STRING, review_text STRING"
+    for batch_id, days in enumerate([[10, 20, 30, 40], [5, 50], [35, 1]]):
+        rows = [(day, START + timedelta(days=day), "a", "word") for day in days]
+        job.process(small_table(spark, rows, schema), batch_id)
+    first, fifth = (START.date() + timedelta(days=day) for day in (10, 5))
+    assert rows_of(job.result()) == [("a", "word", first, fifth, 5)]
+
+
 def test_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, odd_dir, tmp_path):
     lines = DataSet(spark, odd_dir).table("review_lines")
     with settings(spark, {"spark.sql.shuffle.partitions": 5000}):
