@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -10,9 +12,8 @@ from termselect.sources.filesystem import FileSystem
 FORMATS = ("parquet", "json")
 
 
-def _is_replaceable(spark: SparkSession, folder: str, partition_by: str | None) -> bool:
-    files = FileSystem(spark, folder)
-    own = ("part-", "_SUCCESS", "_temporary", *([f"{partition_by}="] if partition_by else []))
+def _is_earlier_result(files: FileSystem, folder: str, partition_by: str | None) -> bool:
+    own = ("part-", "_SUCCESS", *([f"{partition_by}="] if partition_by else []))
     names = files.names(folder)
     return not files.is_file(folder) and all(name.lstrip(".").startswith(own) for name in names)
 
@@ -26,15 +27,25 @@ def write_results(
 ) -> DataFrame:
     """Save rows to a folder and return them as read back. Both formats keep doubles exact.
 
-    The folder must be new unless ``replace`` is set. Even then it is refused if it holds
-    anything but an earlier result, so a mistyped path cannot cost other files.
+    The folder must be new unless ``replace`` is set, and even then it may hold nothing but an
+    earlier result. That result stays in place until the new one is complete. It is then kept
+    beside it as ``<folder>.replaced-<time>``, for its owner to dispose of.
     """
     spark = rows.sparkSession
     if file_format not in FORMATS:
         raise ValueError(f"the format must be one of {FORMATS}, not {file_format!r}")
-    if replace and not _is_replaceable(spark, folder, partition_by):
+    files = FileSystem(spark, folder)
+    is_taken = files.exists(folder)
+    if is_taken and not replace:
+        raise FileExistsError(f"{folder} exists already")
+    if is_taken and not _is_earlier_result(files, folder, partition_by):
         raise FileExistsError(f"{folder} holds something other than an earlier result")
-    rows.write.save(folder, file_format, "overwrite" if replace else "errorifexists", partition_by)
+
+    with files.finished_folder(folder) as staging:
+        rows.write.save(staging, file_format, partitionBy=partition_by)
+        if is_taken:
+            now = datetime.now(timezone.utc)
+            files.rename(folder, f"{folder.rstrip('/')}.replaced-{now:%Y%m%dT%H%M%S%f}")
     return read_results(spark, folder, rows.schema, file_format)
 
 

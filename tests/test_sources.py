@@ -5,7 +5,6 @@ import random
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from termselect.operators.evaluation import small_table
@@ -149,12 +148,23 @@ def test_results_lose_no_precision_and_replace_only_on_request(spark, tmp_path,
     rows, folder = [("a\n", 1 / 3), ("", 5e-324), (None, 1e23)], str(tmp_path / "out")
     table = small_table(spark, rows, "term STRING, chi2 DOUBLE")
     write_results(table.limit(1), folder, file_format)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileExistsError):
         write_results(table, folder, file_format)
     reloaded = write_results(table, folder, file_format, replace=True)
     assert_same_rows(rows_of(reloaded), rows, tolerance=0)
 
 
+def test_an_earlier_result_outlasts_a_failure_and_is_kept_when_replaced(spark, tmp_path):
+    folder = f"{tmp_path}/out/"
+    write_results(spark.range(2), folder)
+    with pytest.raises(Exception, match="halfway"):
+        write_results(failing_rows(spark), folder, replace=True)
+    assert spark.read.parquet(folder).count() == 2
+    assert write_results(spark.range(5), folder, replace=True).count() == 5
+    (earlier,) = tmp_path.glob("out.replaced-*")
+    assert spark.read.parquet(str(earlier)).count() == 2
+
+
 def test_outputs_never_take_the_place_of_other_files(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("years of work")
     lines = small_table(spark, [("a",)], "line STRING")
