@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from termselect.operators.counting import Counts, sum_tallies, tally, tally_marks
 from termselect.operators.documents import labelled_documents
 from termselect.operators.selection import DEFAULT_TOP_N, SELECTION_COLUMNS, select_from_counts
+from termselect.operators.shuffles import broadcast_if_small
 from termselect.sources.scratch import materialize
 
 UNPLACED = "unplaced"
@@ -32,17 +33,17 @@ def select_per_labelling(
 
 
 def select_within_categories(
-    documents: DataFrame, label: str, top_n: int = DEFAULT_TOP_N, many_labels: bool = False
+    documents: DataFrame, label: str, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """Find the terms that each value of ``label`` over-uses against the rest of its category.
 
-    Rows without a label are left out. Set ``many_labels`` if labels grow with the corpus.
+    Rows without a label are left out. There may be any number of labels.
     """
     relabelled = documents.where(F.col(label).isNotNull()).select(
         F.col("category").alias("corpus"), F.col(label).alias("category"), "tokens"
     )
     counts = Counts.of(relabelled, scope=["corpus"])
-    selection = select_from_counts(counts, top_n, overused_only=True, many_categories=many_labels)
+    selection = select_from_counts(counts, top_n, overused_only=True)
     return selection.select(
         F.col("corpus").alias("category"), F.col("category").alias(label), "term", "rank", "chi2"
     )
@@ -58,7 +59,7 @@ def select_in_hierarchy(
     """
     placed = (
         materialize(tally(documents))
-        .join(families, "category", "left")
+        .join(broadcast_if_small(families), "category", "left")
         .withColumn("family", F.coalesce("family", F.lit(UNPLACED)))
     )
     tiers = """stack(2,

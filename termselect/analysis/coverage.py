@@ -10,6 +10,7 @@ from termselect.operators.documents import distinct_reviews
 from termselect.operators.evaluation import collect_bounded, small_table
 from termselect.operators.ranking import top_per_group
 from termselect.operators.selection import keep_own_selected, keep_selected
+from termselect.operators.shuffles import broadcast_if_small
 from termselect.sources.scratch import materialize
 
 MAX_COVERED_CATEGORIES = 50_000
@@ -25,7 +26,7 @@ def dictionary_coverage(reviews: DataFrame, selection: DataFrame) -> DataFrame:
         distinct_reviews(keep_selected(reviews, selection), ["category", "tokens"])
         .withColumnRenamed("category", "own")
         .withColumn("term", F.explode(F.array_distinct("tokens")))
-        .join(selection.select("term", "category", "rank"), "term")
+        .join(broadcast_if_small(selection.select("term", "category", "rank")), "term")
         .groupBy("review_id", "own", "copies", "category")
         .agg(F.min("rank").alias("rank"))
     )
@@ -66,7 +67,7 @@ def greedy_cover(documents: DataFrame, selection: DataFrame, max_picks: int = 20
     for pick_no in range(1, max_picks + 1):
         so_far = small_table(spark, list(picked.items()), "category STRING, picked ARRAY<STRING>")
         best = (
-            patterns.join(so_far, "category", "left")
+            patterns.join(F.broadcast(so_far), "category", "left")
             .where("arrays_overlap(tokens, picked) IS NOT TRUE")
             .select("category", F.explode("tokens").alias("term"), "n_docs")
             .groupBy("category", "term")

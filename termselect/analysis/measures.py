@@ -11,6 +11,7 @@ from termselect.operators.precision import Wide, with_wide
 from termselect.operators.ranking import top_per_group, with_positions
 from termselect.operators.scoring import chi_square_scores, scorable_pairs, with_score_factors
 from termselect.operators.selection import DEFAULT_TOP_N, best_first
+from termselect.operators.shuffles import broadcast_if_small
 
 # The 5% critical value of chi-square with one degree of freedom.
 CRITICAL_VALUE = 3.841
@@ -75,7 +76,7 @@ def stratified_side_terms(documents: DataFrame, threshold: float = CRITICAL_VALU
         .agg(F.count("*").cast("double").alias("n_t"), n_low.alias("n_t_low"))
     )
     sums = (
-        cells.join(strata.where("n >= 2"), "category")
+        cells.join(broadcast_if_small(strata.where("n >= 2")), "category")
         .groupBy("term")
         .agg(
             F.expr("sum(n_t_low - n_t * n_low / n) AS surplus"),

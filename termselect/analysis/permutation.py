@@ -11,7 +11,7 @@ from termselect.operators.counting import Counts, sum_tallies, tally_marks, with
 from termselect.operators.documents import distinct_reviews
 from termselect.operators.ranking import with_running_total
 from termselect.operators.scoring import chi_square_scores, with_chi_square
-from termselect.operators.shuffles import join_aggregate, task_count
+from termselect.operators.shuffles import broadcast_if_small, join_aggregate, task_count
 from termselect.sources.scratch import materialize
 
 _ROWS_PER_SLICE = 100_000
@@ -51,7 +51,7 @@ def _deal_labels(reviews: DataFrame, labels: DataFrame, n: int, n_shuffles: int)
     overlap = "least(copies_to, n_c_to) - greatest(copies_from, n_c_from)"
     return (
         _in_spans(queue, "copies", width, "review_id", "shuffle")
-        .join(_in_spans(labels, "n_c", width, "label_no"), "span")
+        .join(broadcast_if_small(_in_spans(labels, "n_c", width, "label_no")), "span")
         .selectExpr("review_id", "shuffle", "label_no", f"{overlap} AS n_rows")
         .where("n_rows > 0")
     )
@@ -110,11 +110,11 @@ def permutation_cutoffs(reviews: DataFrame, n_shuffles: int = 19) -> DataFrame:
     extremes = (
         _extreme_counts(join_aggregate(uses, totals, ["term"]), n_uses)
         .withColumn("label_no", F.expr(f"slot DIV {n_shuffles}"))
-        .join(labels.select("label_no", "category"), "label_no")
+        .join(broadcast_if_small(labels.select("label_no", "category")), "label_no")
     )
 
     by_chance = with_chi_square(with_category_stats(extremes, counts.categories))
     cutoffs = materialize(by_chance.groupBy("category").agg(F.max("chi2").alias("cutoff")))
-    above = chi_square_scores(counts).join(cutoffs, "category").where("chi2 > cutoff")
-    n_above = above.groupBy("category").agg(F.count("*").alias("n_above"))
+    real = chi_square_scores(counts).join(broadcast_if_small(cutoffs), "category")
+    n_above = real.where("chi2 > cutoff").groupBy("category").agg(F.count("*").alias("n_above"))
     return cutoffs.join(n_above, "category", "left").fillna(0, ["n_above"])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from termselect.models.latent import embed_reviews
 from termselect.operators.counting import Counts
 from termselect.operators.selection import ranked_term_lists, select_from_counts
+from termselect.operators.shuffles import broadcast_if_small
 from termselect.sources.scratch import materialize
 
 
@@ -31,6 +32,6 @@ def cluster_and_name(reviews: DataFrame, n_clusters: int = 22, n_names: int = 5)
     counts = Counts.of(clustered.withColumnRenamed("cluster_no", "category"))
     selection = select_from_counts(counts, n_names, overused_only=True)
     names = ranked_term_lists(selection).selectExpr("category AS cluster_no", "terms.term AS names")
-    return clustered.join(materialize(names), "cluster_no", "left").selectExpr(
+    return clustered.join(broadcast_if_small(names), "cluster_no", "left").selectExpr(
         "review_id", "cluster_no", "coalesce(names, array()) AS cluster_terms"
     )

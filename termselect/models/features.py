@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from termselect.operators.documents import distinct_reviews
 from termselect.operators.selection import keep_selected, number_terms
+from termselect.operators.shuffles import broadcast_if_small
 from termselect.operators.tokens import document_terms
 
 
@@ -22,7 +23,7 @@ def encode_reviews(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("review_id")))
     return (
         document_terms(distinct, keep=["review_id"])
-        .join(dictionary, "term")
+        .join(broadcast_if_small(dictionary), "term")
         .withColumn("weight", raw / length)
         .selectExpr("review_id", "term_no", "n_occurrences AS tf", "weight")
     )

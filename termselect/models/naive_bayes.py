@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from termselect.operators.counting import Counts
 from termselect.operators.documents import distinct_reviews
 from termselect.operators.selection import DEFAULT_TOP_N, keep_selected, select_from_counts
+from termselect.operators.shuffles import broadcast_if_small
 from termselect.sources.scratch import materialize
 from termselect.sources.stored_tables import Snapshots
 
@@ -89,18 +90,18 @@ class NaiveBayes:
         known = materialize(self._known_terms(reviews))
         with_evidence = (
             known.withColumn("term", F.explode("terms"))
-            .join(self.dictionary, ["top_n", "term"])
+            .join(broadcast_if_small(self.dictionary), ["top_n", "term"])
             .selectExpr("review_id", "top_n", "k", "inline(counts)")
             .groupBy("review_id", "top_n", "k", "category")
             .agg(F.expr("sum(ln(n_tc + 1)) AS evidence"))
-            .join(self.categories, ["top_n", "category"])
+            .join(broadcast_if_small(self.categories), ["top_n", "category"])
             .withColumn("log_score", F.expr("log_prior - k * log_total + evidence"))
         )
-        without_evidence = known.join(self._best_by_length(known), ["top_n", "k"])
+        by_length = known.join(broadcast_if_small(self._best_by_length(known)), ["top_n", "k"])
         columns = ("review_id", "top_n", "category", "log_score")
         return (
             with_evidence.select(*columns)
-            .unionByName(without_evidence.select(*columns))
+            .unionByName(by_length.select(*columns))
             .groupBy("review_id", "top_n")
             .agg(F.expr(_BEST))
             .selectExpr("review_id", "top_n", "best.category AS predicted", "best.log_score")
@@ -126,7 +127,7 @@ class NaiveBayes:
             .withColumn("top_ns", top_ns)
             .selectExpr("review_id", "explode(top_ns) AS top_n", "tokens")
             .withColumn("term", F.explode_outer(F.array_distinct("tokens")))
-            .join(selected, ["top_n", "term"], "left")
+            .join(broadcast_if_small(selected), ["top_n", "term"], "left")
             .groupBy("review_id", "top_n")
             .agg(F.collect_list("selected").alias("terms"), F.count("selected").alias("k"))
         )

@@ -6,13 +6,15 @@ the number holding a term and ``n_tc`` the number that do both.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termselect.operators.shuffles import join_aggregate
+from termselect.operators.evaluation import small_table
+from termselect.operators.shuffles import MAX_BROADCAST_ROWS, for_skewed_join, join_aggregate
 
 
 @dataclass(frozen=True)
@@ -96,44 +98,56 @@ def word_counts(documents: DataFrame) -> DataFrame:
     )
 
 
-def _with_sum(
-    frame: DataFrame, value: str, keys: Sequence[str], name: str, large_groups: bool
-) -> DataFrame:
-    if not keys:
-        return frame.withColumn(name, frame.select(F.sum(value)).scalar())
-    if large_groups:
-        return join_aggregate(frame, frame.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
-    return frame.withColumn(name, F.sum(value).over(Window.partitionBy(*keys)))
-
-
 def with_term_totals(
-    pairs: DataFrame, scope: Sequence[str] = (), many_categories: bool = False
+    pairs: DataFrame, scope: Sequence[str] = (), few_categories: bool = True
 ) -> DataFrame:
     """Add ``n_t`` to each pair.
 
-    A term has one row per category however frequent it is, so a window does this in one
-    shuffle. Set ``many_categories`` where labels grow with the corpus, as products do: totals
-    are then aggregated and joined back, which lets Spark split the rows of a hot term.
+    A term has one row per category however frequent it is, so with few categories a window does
+    this in one shuffle. Otherwise totals are aggregated and joined back, which splits hot terms.
     """
-    return _with_sum(pairs, "n_tc", [*scope, "term"], "n_t", many_categories)
+    keys = [*scope, "term"]
+    if few_categories:
+        return pairs.withColumn("n_t", F.sum("n_tc").over(Window.partitionBy(*keys)))
+    return join_aggregate(pairs, pairs.groupBy(*keys).agg(F.sum("n_tc").alias("n_t")), keys)
+
+
+def _category_stats(categories: DataFrame, scope: Sequence[str]) -> tuple[DataFrame, bool]:
+    """Each category's ``n_c`` and ``n``, ready for a join, and whether the categories are few.
+
+    Few categories are broadcast. Those that grow with the corpus, as products do, are shuffled.
+    """
+    sizes = categories.select(*scope, "category", "n_c")
+    rows = sizes.take(MAX_BROADCAST_ROWS + 1)
+    if len(rows) <= MAX_BROADCAST_ROWS:
+        totals: Counter[tuple] = Counter()
+        for row in rows:
+            totals[row[: len(scope)]] += row.n_c or 0
+        with_n = [(*row, totals[row[: len(scope)]]) for row in rows]
+        schema = f"{sizes.schema.toDDL()}, n BIGINT"
+        return F.broadcast(small_table(sizes.sparkSession, with_n, schema)), True
+
+    n = F.sum("n_c").alias("n")
+    if scope:
+        sizes = join_aggregate(sizes, sizes.groupBy(*scope).agg(n), scope)
+    else:
+        sizes = sizes.withColumn("n", sizes.select(n).scalar())
+    return for_skewed_join(sizes), False
 
 
 def with_category_stats(
-    pairs: DataFrame,
-    categories: DataFrame,
-    scope: Sequence[str] = (),
-    many_categories: bool = False,
+    pairs: DataFrame, categories: DataFrame, scope: Sequence[str] = ()
 ) -> DataFrame:
-    """Add ``n_c`` and ``n`` to each pair, dropping the pairs of unknown categories.
+    """Add ``n_c`` and ``n`` to each pair, dropping the pairs of unknown categories."""
+    stats, _ = _category_stats(categories, scope)
+    return pairs.join(stats, [*scope, "category"])
 
-    The join carries no hint. Spark broadcasts the category table once it has found it small,
-    and otherwise shuffles and splits the partitions of large categories.
-    """
-    sizes = _with_sum(categories, "n_c", scope, "n", many_categories)
-    return pairs.join(sizes, [*scope, "category"])
 
+def with_totals(counts: Counts) -> DataFrame:
+    """Every pair with all four counts. Pairs of unknown categories still add to ``n_t``.
 
-def with_totals(counts: Counts, many_categories: bool = False) -> DataFrame:
-    """Every pair with all four counts. Pairs of unknown categories still add to ``n_t``."""
-    pairs = with_term_totals(counts.pairs, counts.scope, many_categories)
-    return with_category_stats(pairs, counts.categories, counts.scope, many_categories)
+    The categories are counted at once, because their number decides the plan.
+    """
+    stats, few_categories = _category_stats(counts.categories, counts.scope)
+    pairs = with_term_totals(counts.pairs, counts.scope, few_categories)
+    return pairs.join(stats, [*counts.scope, "category"])

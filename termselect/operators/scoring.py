@@ -68,6 +68,6 @@ def with_chi_square(pairs: DataFrame) -> DataFrame:
     )
 
 
-def chi_square_scores(counts: Counts, many_categories: bool = False) -> DataFrame:
+def chi_square_scores(counts: Counts) -> DataFrame:
     """Every observed, scorable pair with its four counts, ``chi2`` and ``leaning``."""
-    return with_chi_square(with_totals(counts, many_categories))
+    return with_chi_square(with_totals(counts))

@@ -11,6 +11,7 @@ from termselect.operators.counting import Counts, category_counts, term_category
 from termselect.operators.documents import labelled_documents, nonempty_documents
 from termselect.operators.ranking import top_per_group, with_positions
 from termselect.operators.scoring import chi_square_scores
+from termselect.operators.shuffles import broadcast_if_small
 from termselect.operators.tokens import StopWords, WordSet, tokenize
 
 DEFAULT_TOP_N = 75
@@ -30,16 +31,13 @@ def top_terms(
 
 
 def select_from_counts(
-    counts: Counts,
-    top_n: int = DEFAULT_TOP_N,
-    overused_only: bool = False,
-    many_categories: bool = False,
+    counts: Counts, top_n: int = DEFAULT_TOP_N, overused_only: bool = False
 ) -> DataFrame:
     """Score counts and select from them. The rows keep their counts and ``leaning``.
 
     A term that a category conspicuously avoids scores high too. ``overused_only`` rules it out.
     """
-    scores = chi_square_scores(counts, many_categories)
+    scores = chi_square_scores(counts)
     return top_terms(scores.where("leaning > 0") if overused_only else scores, top_n, counts.scope)
 
 
@@ -50,7 +48,6 @@ def select_terms(
     label: str | Column = "category",
     text: str = "text",
     statistics: DataFrame | None = None,
-    many_categories: bool = False,
 ) -> DataFrame:
     """Find the terms that best distinguish each category of a labelled text table.
 
@@ -62,7 +59,6 @@ def select_terms(
         text: The column that holds the text.
         statistics: ``category`` and ``n_c``, to use instead of the corpus's own category sizes.
             They are trusted as they are, and categories that they lack get no terms.
-        many_categories: Set this if the labels grow with the corpus, as product ids do.
 
     Returns:
         ``category``, ``term``, ``rank`` and ``chi2``.
@@ -70,9 +66,7 @@ def select_terms(
     documents = labelled_documents(corpus, label)
     pairs = term_category_counts(tokenize(nonempty_documents(documents, text), stop_words, text))
     sizes = category_counts(documents) if statistics is None else statistics
-    counts = Counts(pairs, sizes.select("category", "n_c"))
-    selection = select_from_counts(counts, top_n, many_categories=many_categories)
-    return selection.select(*SELECTION_COLUMNS)
+    return select_from_counts(Counts(pairs, sizes), top_n).select(*SELECTION_COLUMNS)
 
 
 def ranked_term_lists(selection: DataFrame) -> DataFrame:
@@ -120,7 +114,7 @@ def keep_own_selected(documents: DataFrame, selection: DataFrame) -> DataFrame:
     """
     lists = ranked_term_lists(selection).selectExpr("category", "terms.term AS _selected")
     return (
-        documents.join(lists, "category")
+        documents.join(broadcast_if_small(lists), "category")
         .withColumn("tokens", F.array_intersect("_selected", "tokens"))
         .drop("_selected")
     )

@@ -1,10 +1,14 @@
-"""Keeping shuffles even where a key may be hot."""
+"""Avoiding shuffles where a table is small, and keeping them even where a key is hot."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+MAX_BROADCAST_ROWS = 20_000
+MAX_BROADCAST_BYTES = 16 * 2**20
 
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_TASKS = 100_000
@@ -16,10 +20,26 @@ def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
     return max(1, to_fill_cores, min(n_rows // rows_per_task, _MAX_TASKS))
 
 
-def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join rows to an aggregate over the same keys, where one key may hold many of the rows.
+def for_skewed_join(lookup: DataFrame) -> DataFrame:
+    """Prepare a large table for a join in which one key may hold many of the other side's rows.
 
     Adaptive execution splits a skewed partition only if both sides come straight out of a
     shuffle. An aggregate would bring its own partitioning to the join, so it is rebalanced.
     """
-    return rows.join(aggregate.hint("rebalance"), list(keys))
+    return lookup.hint("rebalance")
+
+
+def join_aggregate(rows: DataFrame, aggregate: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join rows to an aggregate over the same keys, splitting the rows of hot keys."""
+    return rows.join(for_skewed_join(aggregate), list(keys))
+
+
+def broadcast_if_small(lookup: DataFrame) -> DataFrame:
+    """Prepare a table for a join: broadcast if it proves to be small, else ``for_skewed_join``.
+
+    The rows fetched for the check are the ones broadcast, so a small table is computed once.
+    """
+    fetched = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
+    if fetched.num_rows > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
+        return for_skewed_join(lookup)
+    return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))

@@ -20,18 +20,18 @@ def _sql_string(word: str) -> str:
 class WordSet:
     """A stop list or dictionary, given as strings or as a one-column DataFrame.
 
-    Entries match verbatim. A table of up to ``max_inline`` rows travels with the plan as a hash
-    set, so filtering needs no shuffle. A larger one stays distributed and is joined.
+    Entries match verbatim. A table of up to ``MAX_INLINE_WORDS`` rows travels with the plan as a
+    hash set, so filtering needs no shuffle. A larger one stays distributed and is joined.
     """
 
-    def __init__(self, entries: DataFrame | Iterable[str], max_inline: int = MAX_INLINE_WORDS):
+    def __init__(self, entries: DataFrame | Iterable[str]):
         self._table: DataFrame | None = None
         if isinstance(entries, str):
             raise TypeError("expected a collection of words, not one string")
         if isinstance(entries, DataFrame):
             table = entries.toDF("word").where("word IS NOT NULL")
-            entries = [row.word for row in table.take(max_inline + 1)]
-            if len(entries) > max_inline:
+            entries = [row.word for row in table.take(MAX_INLINE_WORDS + 1)]
+            if len(entries) > MAX_INLINE_WORDS:
                 self._table, entries = table, []
         self._literals = ", ".join(map(_sql_string, sorted(set(entries))))
 

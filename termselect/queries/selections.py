@@ -44,9 +44,8 @@ def top_terms_many_labellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_terms_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten terms that set each product apart from the rest of its category."""
-    return contrasts.select_within_categories(
-        DataSet(spark, data_dir).labelled, "product_id", TERMS_PER_PRODUCT, many_labels=True
-    )
+    reviews = DataSet(spark, data_dir).labelled
+    return contrasts.select_within_categories(reviews, "product_id", TERMS_PER_PRODUCT)
 
 
 def hierarchy_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:

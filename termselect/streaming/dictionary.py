@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect.operators.selection import dictionary_terms
+from termselect.operators.shuffles import broadcast_if_small
 from termselect.operators.tokens import StopWords, as_word_set, tokenize
 from termselect.sources.stored_tables import AppendTable, Snapshots
 from termselect.streaming.job import StreamJob
@@ -24,7 +25,7 @@ class ReviewRouter(StreamJob):
         self, spark: SparkSession, folder: str, selection: DataFrame, stop_words: StopWords = ()
     ):
         super().__init__(spark, folder)
-        self._cues = selection.where("leaning > 0").select("term", "category")
+        self._cues = broadcast_if_small(selection.where("leaning > 0").select("term", "category"))
         self._stop_words = as_word_set(stop_words)
         self._seen = SeenReviews(spark, f"{folder}/seen")
         self._suggestions = AppendTable(
@@ -69,7 +70,7 @@ class DictionaryUsage(StreamJob):
         self, spark: SparkSession, folder: str, selection: DataFrame, stop_words: StopWords = ()
     ):
         super().__init__(spark, folder)
-        self._dictionary = dictionary_terms(selection).withColumn("hit", F.lit(True))
+        self._dictionary = broadcast_if_small(dictionary_terms(selection).selectExpr("*", "1 hit"))
         self._stop_words = as_word_set(stop_words)
         self._published = Snapshots(
             spark,

@@ -4,8 +4,10 @@ import os
 
 import pytest
 
+from termselect.operators import counting, shuffles, tokens
 from termselect.session import local_session
 from tests import odd_rows
+from tests.comparing import settings
 
 
 @pytest.fixture(scope="session")
@@ -25,6 +27,16 @@ def odd_dir(tmp_path_factory):
     return odd_rows.write_data_set(tmp_path_factory.mktemp("odd"), **odd_rows.tables())
 
 
+@pytest.fixture
+def nothing_is_small(spark, monkeypatch):
+    """Make every size check fail, so that jobs take the ways meant for large tables."""
+    monkeypatch.setattr(shuffles, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(counting, "MAX_BROADCAST_ROWS", 1)
+    monkeypatch.setattr(tokens, "MAX_INLINE_WORDS", len(odd_rows.STOP_WORDS))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        yield
+
+
 @pytest.fixture(params=["data_dir", "odd_dir"])
 def any_dir(request):
     """Each of the two data sets in turn."""

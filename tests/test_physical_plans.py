@@ -70,18 +70,27 @@ def test_work_within_a_row_needs_no_shuffle(spark, odd_dir, plan_of, name):
 
 def test_selection_reads_two_columns_and_cuts_lists_before_the_shuffle(spark, odd_dir, plan_of):
     plan = plan_of(catalogue()["top_terms"](spark, odd_dir))
-    assert set(re.findall("ReadSchema: (.*)", plan)) == {
-        "struct<category:string,review_text:string>",
-        "struct<category:string>",
-    }
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<category:string,review_text:string>"]
     assert all("Not(EqualTo(category,))" in line for line in re.findall("PushedFilters.*", plan))
     assert "row_number(), 75, Partial" in plan and "partial_count" in plan
 
 
-def test_nothing_is_broadcast_without_a_size_check(spark, odd_dir, plan_of):
-    assert nodes(plan_of(catalogue()["top_terms"](spark, odd_dir)), "BroadcastHashJoin")
+def test_category_sizes_read_no_text(spark, odd_dir, plan_of):
+    plan = plan_of(DataSet(spark, odd_dir).counts.categories)
+    assert re.findall("ReadSchema: (.*)", plan) == ["struct<category:string>"]
+
+
+def test_few_categories_are_broadcast_whatever_the_session_estimates(spark, odd_dir, plan_of):
     with settings(spark, NO_BROADCASTS):
-        assert "Broadcast" not in plan_of(catalogue()["top_terms"](spark, odd_dir))
+        plan = plan_of(catalogue()["top_terms"](spark, odd_dir))
+    assert nodes(plan, "BroadcastHashJoin") and len(nodes(plan, "Exchange")) == 3
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("name", ["top_terms", "term_examples"])
+def test_many_categories_are_neither_broadcast_nor_gathered_by_term(spark, odd_dir, plan_of, name):
+    plan = plan_of(catalogue()[name](spark, odd_dir))
+    assert "Broadcast" not in plan and "windowspecdefinition(term" not in plan
 
 
 def test_filters_copy_neither_the_json_parser_nor_the_score(spark, odd_dir, plan_of):

@@ -7,6 +7,7 @@ import pytest
 
 from termselect.queries import catalogue
 from tests.comparing import assert_same_rows, run_sql, tuples
+from tests.odd_rows import write_data_set
 
 QUERIES = catalogue()
 STATEMENTS = {
@@ -38,3 +39,29 @@ def test_on_the_sample_data(spark, data_dir, name):
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_odd_rows(spark, odd_dir, name):
     assert check(spark, odd_dir, name) > 0
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize(
+    "name",
+    [
+        "select_terms",
+        "top_terms_by_product",
+        "hierarchy_top_terms",
+        "dictionary_coverage",
+        "dictionary_features",
+        "term_examples",
+        "naive_bayes_categories",
+        "stream_route_reviews",
+        "stream_dictionary_usage",
+    ],
+)
+def test_when_no_table_is_small(spark, odd_dir, name):
+    assert check(spark, odd_dir, name) > 0
+
+
+@pytest.mark.parametrize(
+    "name", ["term_report_job", "corpus_totals", "merged_dictionary", "stream_top_terms"]
+)
+def test_on_empty_tables(spark, tmp_path, name):
+    check(spark, write_data_set(tmp_path), name)

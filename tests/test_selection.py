@@ -63,10 +63,6 @@ def test_order_partitioning_case_and_repeats_do_not_matter(spark):
     assert selected(spark, altered, n_partitions=5) == selected(spark, CORPUS)
 
 
-def test_the_plan_for_many_categories_gives_the_same_result(spark):
-    assert selected(spark, CORPUS, many_categories=True) == selected(spark, CORPUS)
-
-
 def test_doubling_the_corpus_doubles_every_score(spark):
     doubled = [(*entry, 2 * chi2) for *entry, chi2 in selected(spark, CORPUS)]
     assert selected(spark, CORPUS * 2) == doubled

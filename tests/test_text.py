@@ -95,10 +95,11 @@ def test_features_derived_from_tokens(spark):
 
 
 @pytest.mark.parametrize("max_inline", [100, 2], ids=["inlined", "joined"])
-def test_word_sets_match_verbatim_and_keep_order_and_repeats(spark, max_inline):
+def test_word_sets_match_verbatim_and_keep_order_and_repeats(spark, monkeypatch, max_inline):
+    monkeypatch.setattr("termselect.operators.tokens.MAX_INLINE_WORDS", max_inline)
     entries = ["aa", "aa", "Bb", " cc", "o'o", "\\", "${x}", "", None]
     arrays = [["zz", "aa", "bb", "cc", "aa", "zz"], ["o'o", "\\", "${x}"], ["yy"], ["yy"], []]
-    words = WordSet(small_table(spark, [(e,) for e in entries], "entry STRING"), max_inline)
+    words = WordSet(small_table(spark, [(e,) for e in entries], "entry STRING"))
     documents = small_table(spark, list(enumerate(arrays)), "id INT, tokens ARRAY<STRING>")
     kept = [[token for token in tokens if token in entries] for tokens in arrays]
     others = [[token for token in tokens if token not in entries] for tokens in arrays]
