@@ -65,8 +65,8 @@ def estimate_frequent_terms(
     Every term in ``share`` of a category's documents is reported, and none in less than
     ``share - 2 * tolerance``. Estimates are off by at most ``tolerance * n_c``.
 
-    The bounds are certain, not probable. They depend on the terms per document, so sketches are
-    sized from the mean length of ``text``. Texts too long for any sketch are counted exactly.
+    The error grows with the terms per document, so sketches are sized from the mean length of
+    ``text``. Texts too long for any sketch are counted exactly.
     """
     # A term and the separator after it take three bytes or more.
     terms_at_most = (F.coalesce(F.octet_length(text), F.lit(0)) + 1) / 3

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect import queries
@@ -29,7 +29,7 @@ def _print_records(rows: DataFrame) -> None:
         print(record)
 
 
-def _deliver(rows: DataFrame, options: argparse.Namespace, *order) -> None:
+def _deliver(rows: DataFrame, options: argparse.Namespace, *order: Column | str) -> None:
     if options.output:
         write_results(rows, options.output, options.format, options.replace)
     else:
@@ -115,7 +115,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("termselect", description="Chi-square term selection.")
     jobs = parser.add_subparsers(title="jobs", required=True)
 
-    def job(name: str, run, summary: str, *parents) -> argparse.ArgumentParser:
+    def job(
+        name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser
+    ) -> argparse.ArgumentParser:
         added = jobs.add_parser(name, help=summary, description=summary, parents=parents)
         added.set_defaults(run=run)
         return added

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
@@ -35,6 +36,14 @@ class WordSet:
                 self._table, entries = table, []
         self._literals = ", ".join(map(_sql_string, sorted(set(entries))))
 
+    def digest(self) -> str:
+        """A short fingerprint of the distinct words."""
+        content = self._literals
+        if self._table is not None:
+            summary = self._table.distinct().selectExpr("count(*)", "bit_xor(xxhash64(word))")
+            content = repr(tuple(summary.first()))
+        return hashlib.sha256(content.encode()).hexdigest()[:16]
+
     def keep_in(self, documents: DataFrame, column: str = "tokens") -> DataFrame:
         """Reduce an array column to the tokens in this set, keeping order and repeats."""
         return self._filter(documents, column, members=True)

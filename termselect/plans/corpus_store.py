@@ -15,10 +15,10 @@ from termselect.operators.changes import (
 )
 from termselect.operators.counting import Counts, sum_tallies, tally, tally_marks
 from termselect.operators.documents import labelled_documents
-from termselect.operators.tokens import StopWords, as_word_set, tokenize
+from termselect.operators.tokens import StopWords, tokenize
 from termselect.sources.filesystem import FileSystem
 from termselect.sources.scratch import materialize
-from termselect.sources.stored_tables import Snapshots
+from termselect.sources.stored_tables import Snapshots, pinned_stop_words
 
 log = logging.getLogger(__name__)
 
@@ -30,14 +30,14 @@ class CorpusStore:
     """Reviews and their counts under one folder.
 
     The reviews are written once. Beside them lies the winning change of every changed review,
-    which overrides it on reading, so an update rewrites neither the corpus nor tokenizes it
-    again. Changes and counts are replaced in one step. Use one stop list throughout.
+    which overrides it on reading, so an update neither rewrites the corpus nor tokenizes it
+    again. Changes and counts are replaced in one step. The stop list cannot change.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords = ()):
         self._spark = spark
         self._reviews_path = f"{folder}/reviews"
-        self._stop_words = as_word_set(stop_words)
+        self._stop_words = pinned_stop_words(spark, folder, stop_words)
         self._state = Snapshots(
             spark,
             f"{folder}/state",

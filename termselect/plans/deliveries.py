@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect.operators.counting import Counts, tally
-from termselect.operators.tokens import StopWords, as_word_set, tokenize
+from termselect.operators.tokens import StopWords, tokenize
 from termselect.sources.json_lines import parse_reviews
 from termselect.sources.scratch import materialize
-from termselect.sources.stored_tables import Snapshots
+from termselect.sources.stored_tables import Snapshots, pinned_stop_words
 from termselect.sources.text_files import Paths, list_files, read_named_lines
 
 log = logging.getLogger(__name__)
@@ -23,12 +23,12 @@ class DeliveryCounts:
     """Term and category counts over all merged deliveries, with the list of those deliveries.
 
     The three change in one step, so a run that stops midway leaves the previous state, and a
-    delivery is never counted twice. Use the same stop list for every run on a folder.
+    delivery is never counted twice. A run with another stop list than the first is refused.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords = ()):
         self._spark = spark
-        self._stop_words = as_word_set(stop_words)
+        self._stop_words = pinned_stop_words(spark, folder, stop_words)
         self._store = Snapshots(
             spark,
             folder,
@@ -44,7 +44,7 @@ class DeliveryCounts:
         return self._merge(lines, lines.select("file_name"))
 
     def merge_files(self, paths: Paths) -> int:
-        """Merge the files of JSON lines whose names are new, and say how many there were."""
+        """Merge the files of JSON lines whose paths are new, and say how many there were."""
         offered = list_files(self._spark, paths).select("file_name")
         return self._merge(read_named_lines(self._spark, paths), offered)
 

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termselect.sources.json_lines import (
@@ -66,7 +66,7 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     jobs. ``no_text`` lines count for their category only, and ``usable`` ones give terms too.
     """
 
-    def lacks(key: str):
+    def lacks(key: str) -> Column:
         return F.coalesce(string_field(key), F.lit("")) == ""
 
     line = F.col("line")

@@ -79,5 +79,5 @@ class ResumableSelection:
         """A digest of the name, size and age of every input file. No content is read."""
         paths = [table_path(self.data_folder, table) for table in _INPUT_TABLES]
         files = list_files(self.spark, paths)
-        summary = files.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))")
+        summary = files.selectExpr("count(*)", "bit_xor(xxhash64(*))")
         return hashlib.sha256(repr(tuple(summary.first())).encode()).hexdigest()[:20]

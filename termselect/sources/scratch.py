@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from weakref import WeakKeyDictionary
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 from termselect.sources.filesystem import FileSystem
 
-_roots: dict[str, str] = {}
+_roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path under this application's own working folder, which goes when it ends."""
-    application = spark.sparkContext.applicationId
+    application = spark.sparkContext
     if application not in _roots:
         shared = shared_folder(spark)
         _roots[application] = FileSystem(spark, shared).make_temporary_folder(shared, "termselect")

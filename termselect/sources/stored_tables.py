@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from termselect.operators.evaluation import small_table
+from termselect.operators.tokens import StopWords, WordSet, as_word_set
 from termselect.sources.filesystem import FileSystem
 
 KEPT_VERSIONS = 3
@@ -25,6 +26,16 @@ def _read(spark: SparkSession, schema: str, paths: list[str]) -> DataFrame:
     return spark.read.schema(schema).parquet(*paths) if paths else small_table(spark, [], schema)
 
 
+def pinned_stop_words(spark: SparkSession, folder: str, stop_words: StopWords) -> WordSet:
+    """Tie a folder to the first stop list used with it, since counts by two lists do not add up."""
+    words, files = as_word_set(stop_words), FileSystem(spark, folder)
+    marker = f"_stop-list-{words.digest()}"
+    if any(name.startswith("_stop-list-") and name != marker for name in files.names(folder)):
+        raise ValueError(f"the counts in {folder} were taken with another stop list")
+    files.make_folder(f"{folder}/{marker}")
+    return words
+
+
 class AppendTable:
     """A table that grows by one batch of rows at a time, each added exactly once."""
 

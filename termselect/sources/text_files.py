@@ -22,15 +22,15 @@ def read_lines(spark: SparkSession, paths: Paths) -> DataFrame:
 
 
 def read_named_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Like ``read_lines``, with each line's ``file_name``. A filter on it skips whole files."""
+    """Like ``read_lines``, with the file's URI as ``file_name``. A filter on that skips files."""
     files = spark.read.text(_as_list(paths), recursiveFileLookup=True)
-    return files.selectExpr("_metadata.file_name", "value AS line")
+    return files.selectExpr("_metadata.file_path AS file_name", "value AS line")
 
 
 def list_files(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The ``file_name``, ``path``, ``length`` and ``modificationTime`` of files, left unread."""
+    """The URI as ``file_name``, the ``length`` and the ``modificationTime`` of unread files."""
     files = spark.read.load(_as_list(paths), "binaryFile", recursiveFileLookup=True)
-    return files.select("_metadata.file_name", "path", "length", "modificationTime")
+    return files.selectExpr("_metadata.file_path AS file_name", "length", "modificationTime")
 
 
 def write_line_files(lines: DataFrame, folder: str) -> None:

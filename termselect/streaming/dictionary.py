@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from termselect.operators.selection import dictionary_terms
 from termselect.operators.shuffles import broadcast_if_small
-from termselect.operators.tokens import StopWords, as_word_set, tokenize
+from termselect.operators.tokens import StopWords
 from termselect.sources.stored_tables import AppendTable, Snapshots
-from termselect.streaming.job import StreamJob
+from termselect.streaming.job import TextStreamJob
 from termselect.streaming.repeats import SeenReviews
 
 
-class ReviewRouter(StreamJob):
+class ReviewRouter(TextStreamJob):
     """Suggests a category for each unlabelled review, once.
 
     The suggestion is the category with most hits: distinct terms of the review that it selected
@@ -24,9 +24,8 @@ class ReviewRouter(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, selection: DataFrame, stop_words: StopWords = ()
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, stop_words)
         self._cues = broadcast_if_small(selection.where("leaning > 0").select("term", "category"))
-        self._stop_words = as_word_set(stop_words)
         self._seen = SeenReviews(spark, f"{folder}/seen")
         self._suggestions = AppendTable(
             spark, f"{folder}/suggestions", "review_id BIGINT, suggested STRING, n_hits INT"
@@ -40,7 +39,7 @@ class ReviewRouter(StreamJob):
         fresh = self._seen.first_deliveries(batch, batch_id, keep=["review_text"])
         best = F.min(F.struct((-F.col("n_hits")).alias("order"), "category", "n_hits"))
         suggestions = (
-            tokenize(fresh, self._stop_words, text="review_text")
+            self.tokenized(fresh)
             .selectExpr("review_id", "explode_outer(array_distinct(tokens)) AS term")
             .join(self._cues, "term", "left")
             .groupBy("review_id", "category")
@@ -55,12 +54,13 @@ class ReviewRouter(StreamJob):
         return self._suggestions.read()
 
 
-class DictionaryUsage(StreamJob):
+class DictionaryUsage(TextStreamJob):
     """Measures how much of the incoming text a stored selection's dictionary covers.
 
     Windows are 28 days of ``received_at`` and start every Thursday, as the epoch did. The state
-    gains one row a week, so it needs no watermark and a row counts however late it is. The
-    result has ``window_start``, ``n_reviews``, ``n_tokens`` and ``n_hits``.
+    gains one row a week, so it needs no watermark and a row counts however late it is. The stop
+    list must be small enough to inline. The result has ``window_start``, ``n_reviews``,
+    ``n_tokens`` and ``n_hits``.
     """
 
     output_mode = "complete"
@@ -69,9 +69,8 @@ class DictionaryUsage(StreamJob):
     def __init__(
         self, spark: SparkSession, folder: str, selection: DataFrame, stop_words: StopWords = ()
     ):
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, stop_words)
         self._dictionary = broadcast_if_small(dictionary_terms(selection).selectExpr("*", "1 hit"))
-        self._stop_words = as_word_set(stop_words)
         self._published = Snapshots(
             spark,
             f"{folder}/published",
@@ -80,7 +79,7 @@ class DictionaryUsage(StreamJob):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return (
-            tokenize(stream, self._stop_words, text="review_text")
+            self.tokenized(stream)
             .select("received_at", F.posexplode_outer("tokens").alias("position", "term"))
             .join(self._dictionary, "term", "left")
             .groupBy(F.window("received_at", "28 days", "7 days"))

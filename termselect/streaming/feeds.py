@@ -15,19 +15,20 @@ from termselect.streaming.job import StreamJob
 
 DEFAULT_STEPS = 2
 
+# Left to itself, Spark ignores a file that lands with a date over a week behind the newest one.
+_EVERY_FILE = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
+
 
 def line_stream(spark: SparkSession, folder: str, **options) -> DataFrame:
     """The ``line`` values of text files as they land in a folder or below it."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
-    return reader.text(folder).toDF("line")
+    return spark.readStream.options(**_EVERY_FILE | options).text(folder).toDF("line")
 
 
 def table_stream(
     spark: SparkSession, folder: str, schema: StructType | str, **options
 ) -> DataFrame:
     """The rows of Parquet files as they land in a folder or below it."""
-    reader = spark.readStream.options(recursiveFileLookup=True, **options)
-    return reader.schema(schema).parquet(folder)
+    return spark.readStream.options(**_EVERY_FILE | options).schema(schema).parquet(folder)
 
 
 class _Replay:

@@ -9,6 +9,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from termselect.operators.tokens import StopWords, tokenize
+from termselect.sources.stored_tables import pinned_stop_words
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -69,3 +72,15 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Work through everything that has arrived, then stop."""
         self.start(stream, availableNow=True).awaitTermination()
+
+
+class TextStreamJob(StreamJob):
+    """A job on the terms of arriving reviews. It can only be resumed with the same stop list."""
+
+    def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords = ()):
+        super().__init__(spark, folder)
+        self._stop_words = pinned_stop_words(spark, folder, stop_words)
+
+    def tokenized(self, reviews: DataFrame) -> DataFrame:
+        """Add the ``tokens`` of ``review_text``."""
+        return tokenize(reviews, self._stop_words, text="review_text")

@@ -12,10 +12,10 @@ from termselect.operators.counting import Counts, sum_tallies, tally
 from termselect.operators.documents import distinct_reviews, labelled_documents
 from termselect.operators.ranking import top_per_group
 from termselect.operators.selection import DEFAULT_TOP_N, SELECTION_COLUMNS, select_from_counts
-from termselect.operators.tokens import StopWords, as_word_set, tokenize
+from termselect.operators.tokens import StopWords
 from termselect.sources.stored_tables import AppendTable, Snapshots
 from termselect.sources.tables import SCHEMAS
-from termselect.streaming.job import StreamJob
+from termselect.streaming.job import TextStreamJob
 from termselect.streaming.repeats import SeenReviews
 
 
@@ -23,7 +23,7 @@ def _labelled_texts(stream: DataFrame) -> DataFrame:
     return labelled_documents(stream).select("review_id", "received_at", "category", "review_text")
 
 
-class TopTerms(StreamJob):
+class TopTerms(TextStreamJob):
     """Publishes every category's current top terms after each batch of reviews.
 
     A review counts once, however often and however late it is delivered. Texts are read once and
@@ -37,8 +37,7 @@ class TopTerms(StreamJob):
         stop_words: StopWords = (),
         top_n: int = DEFAULT_TOP_N,
     ):
-        super().__init__(spark, folder)
-        self._stop_words = as_word_set(stop_words)
+        super().__init__(spark, folder, stop_words)
         self._top_n = top_n
         self._seen = SeenReviews(spark, f"{folder}/seen")
         self._state = Snapshots(
@@ -55,7 +54,7 @@ class TopTerms(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         fresh = self._seen.first_deliveries(batch, batch_id, keep=["category", "review_text"])
-        arrived = tally(tokenize(fresh, self._stop_words, text="review_text"))
+        arrived = tally(self.tokenized(fresh))
         earlier = self._state.read("counts", before=batch_id)
         self._state.write(batch_id, counts=sum_tallies(arrived.unionByName(earlier)))
         selection = select_from_counts(Counts.from_tally(self._state.read("counts")), self._top_n)
@@ -65,7 +64,7 @@ class TopTerms(StreamJob):
         return self._published.read("selection")
 
 
-class TrendingTerms(StreamJob):
+class TrendingTerms(TextStreamJob):
     """Reports the terms that surge in each month of writing against the month before.
 
     Reviews that are undated, or arrive more than ``max_delay_hours`` after they were written, go
@@ -83,8 +82,7 @@ class TrendingTerms(StreamJob):
         top_n: int = 20,
         max_delay_hours: int = 168,
     ):
-        super().__init__(spark, folder)
-        self._stop_words = as_word_set(stop_words)
+        super().__init__(spark, folder, stop_words)
         self._top_n = top_n
         self._in_time = f"received_at <= reviewed_at + INTERVAL {max_delay_hours:d} HOURS"
         self.set_aside = AppendTable(spark, f"{folder}/set_aside", SCHEMAS["reviews"])
@@ -100,8 +98,7 @@ class TrendingTerms(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.set_aside.append(batch_id, batch.where(f"({self._in_time}) IS NOT TRUE"))
         dated = batch.where(self._in_time).withColumn("month", month_start(F.col("reviewed_at")))
-        reviews = tokenize(dated, self._stop_words, text="review_text")
-        added = self._tallies.append(batch_id, tally(reviews, by=["month"]))
+        added = self._tallies.append(batch_id, tally(self.tokenized(dated), by=["month"]))
 
         first, last = added.selectExpr("min(month)", "add_months(max(month), 1)").first()
         if first is not None:
@@ -127,7 +124,7 @@ class TrendingTerms(StreamJob):
         )
 
 
-class NewTerms(StreamJob):
+class NewTerms(TextStreamJob):
     """Announces a term once, when it appears in a fifth review of a category.
 
     The state is the first five sightings of each category and term, which also recognises
@@ -140,8 +137,7 @@ class NewTerms(StreamJob):
     ESTABLISHED_AT = 5
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords = ()):
-        super().__init__(spark, folder)
-        self._stop_words = as_word_set(stop_words)
+        super().__init__(spark, folder, stop_words)
         self._sightings = AppendTable(
             spark,
             f"{folder}/sightings",
@@ -173,10 +169,8 @@ class NewTerms(StreamJob):
     def _new_sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The sightings in a batch that are among the first five of their pair."""
         pair, order = ["category", "term"], ["received_at", "review_id"]
-        tokenized = tokenize(batch, self._stop_words, text="review_text")
-        seen = distinct_reviews(tokenized, ["category", "received_at", "tokens"]).selectExpr(
-            "category", "explode(array_distinct(tokens)) AS term", *order
-        )
+        reviews = distinct_reviews(self.tokenized(batch), ["category", "received_at", "tokens"])
+        seen = reviews.selectExpr("category", "explode(array_distinct(tokens)) AS term", *order)
         earliest = top_per_group(seen, pair, order, self.ESTABLISHED_AT)
         merged = (
             self._sightings.read(before=batch_id)

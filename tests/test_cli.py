@@ -2,8 +2,10 @@
 
 import gzip
 import json
+import os
 import subprocess
 import sys
+import time
 from pathlib import Path
 
 import pytest
@@ -125,8 +127,9 @@ def test_merging_files_one_by_one_ends_in_the_same_report(folder, monkeypatch, m
     landing, output = folder / "landing", folder / "report.txt"
     landing.mkdir()
     options = ["--state", folder / "state", "--stopwords", folder / "stop.txt", "--output", output]
-    for name, part in [("first file.json", lines[:4]), ("second.json", lines[4:])] * 2:
-        (landing / name).write_bytes(b"".join(part))
+    for day, part in [("first day 100%", lines[:4]), ("second", lines[4:])] * 2:
+        (landing / day).mkdir(exist_ok=True)
+        (landing / day / "same name.json").write_bytes(b"".join(part))
         run("merge", landing, *options)
     assert output.read_text(encoding="utf-8") == REPORT
 
@@ -135,18 +138,21 @@ def test_merged_files_are_not_read_again(folder):
     landing = folder / "landing"
     landing.mkdir()
     (landing / "old.json.gz").write_bytes(gzip.compress(REVIEWS.encode()))
-    run("merge", landing, "--state", folder / "state", "--stopwords", folder / "stop.txt")
+    options = ["--state", folder / "state", "--stopwords", folder / "stop.txt"]
+    run("merge", landing, *options)
     (landing / "old.json.gz").write_text("no longer readable")
     (landing / "new.json").write_text("{}")
-    run("merge", landing, "--state", folder / "state", "--output", folder / "report.txt")
+    run("merge", landing, *options, "--output", folder / "report.txt")
     assert (folder / "report.txt").read_text(encoding="utf-8") == REPORT
 
 
-def test_watching_a_folder_keeps_the_statistics_file_current(folder):
+def test_watching_a_folder_counts_every_file_however_old_its_date(folder):
     landing, output = folder / "landing", folder / "stats.json"
     landing.mkdir()
     for copies in (1, 2):
         (landing / f"{copies}.json").write_text(REVIEWS, encoding="utf-8")
+        years_ago = time.time() - copies * 365 * 86400
+        os.utime(landing / f"{copies}.json", (years_ago, years_ago))
         run("watch", landing, "--state", folder / "state", "--output", output, "--once")
         assert json.loads(output.read_text())["Audio"] == 3 * copies
 

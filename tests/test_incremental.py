@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from termselect.operators.counting import Counts
 from termselect.operators.documents import labelled_documents
+from termselect.operators.evaluation import small_table
 from termselect.operators.tokens import tokenize
 from termselect.plans.corpus_store import CorpusStore
 from termselect.plans.deliveries import DeliveryCounts
@@ -12,6 +13,7 @@ from termselect.plans.resumable import ResumableSelection
 from termselect.queries import jobs_sql
 from termselect.queries.common_sql import CHANGED_REVIEWS
 from termselect.queries.inputs import DataSet
+from termselect.streaming.terms import TopTerms
 from tests.comparing import assert_same_rows, rows_of, run_sql, tuples
 from tests.odd_rows import review, write_data_set
 
@@ -86,3 +88,11 @@ def test_changes_apply_in_any_grouping_and_only_once(spark, odd_dir, tmp_path):
     recounted = Counts.of(tokenize(corpus, data.stop_words, text="review_text"))
     assert_same_rows(rows_of(store.counts().pairs), rows_of(recounted.pairs))
     assert_same_rows(rows_of(store.counts().categories), rows_of(recounted.categories))
+
+
+@pytest.mark.parametrize("kind", [DeliveryCounts, CorpusStore, TopTerms])
+def test_stored_counts_refuse_another_stop_list(spark, tmp_path, kind):
+    kind(spark, str(tmp_path), ["the", "and"])
+    kind(spark, str(tmp_path), small_table(spark, [("and",), ("the",), ("the",)], "word STRING"))
+    with pytest.raises(ValueError, match="another stop list"):
+        kind(spark, str(tmp_path), ["the"])

@@ -75,6 +75,15 @@ def test_one_category_and_no_terms_still_make_a_classifier(spark):
     assert {row.predicted for row in model.predict(documents).collect()} == {"only"}
 
 
+def test_a_reloaded_classifier_has_its_dictionary_and_predicts_the_same(spark, themed, tmp_path):
+    terms = sorted(THEME_OF)
+    trained = LinearClassifier.train(themed, small_table(spark, list(zip(terms)), "term STRING"))
+    trained.save(str(tmp_path / "model"))
+    reloaded = LinearClassifier.load(str(tmp_path / "model"))
+    assert reloaded.terms == terms
+    assert rows_of(reloaded.predict(themed)) == rows_of(trained.predict(themed))
+
+
 def test_precision_and_recall(spark):
     rows = [("a", "a"), ("a", "a"), ("a", "c"), ("b", "a"), (None, "a"), ("", "b")]
     predictions = small_table(spark, rows, "category STRING, predicted STRING")

@@ -11,6 +11,7 @@ from pyspark.errors import StreamingQueryException
 from termselect.operators.evaluation import small_table
 from termselect.queries import streams_sql
 from termselect.queries.inputs import DataSet
+from termselect.sources.stored_tables import KEPT_VERSIONS
 from termselect.sources.tables import SCHEMAS, table_path
 from termselect.streaming.counts import CategoryCounts, ChangedCategoryCounts
 from termselect.streaming.dictionary import DictionaryUsage, ReviewRouter
@@ -18,7 +19,7 @@ from termselect.streaming.feeds import line_stream, replay_line_files, replay_ta
 from termselect.streaming.terms import NewTerms, TopTerms, TrendingTerms
 from tests.brute_force import reviews_in
 from tests.comparing import assert_same_rows, rows_of, run_sql, settings, tuples
-from tests.odd_rows import START
+from tests.odd_rows import START, review, write_data_set
 
 JOBS = {
     TopTerms: streams_sql.STREAM_TOP_TERMS,
@@ -95,6 +96,24 @@ def test_the_statistics_file_follows_every_batch(spark, tmp_path):
     assert statistics_after("3.json", '{"category": "a"}', '{"category": "b"}') == {"a": 2, "b": 1}
 
 
+def test_a_running_job_publishes_after_every_batch_and_prunes_its_versions(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    job = TopTerms(spark, str(tmp_path / "job"), stop_words=["the"])
+    stream = table_stream(spark, str(landing), SCHEMAS["reviews"])
+    query = job.start(stream, processingTime="1 second")
+    try:
+        for count, word in enumerate(["aa", "bb", "cc", "dd"], start=1):
+            rows = [review(2 * count, "a", f"the {word}"), review(2 * count + 1, "b", "zz")]
+            written = table_path(write_data_set(tmp_path, reviews=rows), "reviews")
+            Path(written).rename(landing / f"{word}.parquet")
+            query.processAllAvailable()
+            assert job.result().count() == count + 1
+    finally:
+        query.stop()
+    assert len(list(tmp_path.glob("job/published/version=*"))) == KEPT_VERSIONS
+
+
 def test_a_feed_out_of_order_never_announces_a_term_twice(spark, tmp_path):
     job = NewTerms(spark, str(tmp_path))
     schema = "review_id BIGINT, received_at TIMESTAMP_NTZ, category STRING, review_text STRING"

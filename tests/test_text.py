@@ -105,6 +105,8 @@ def test_word_sets_match_verbatim_and_keep_order_and_repeats(spark, monkeypatch,
     others = [[token for token in tokens if token not in entries] for tokens in arrays]
     assert_same_rows(rows_of(words.keep_in(documents)), enumerate(kept))
     assert_same_rows(rows_of(words.remove_from(documents)), enumerate(others))
+    fewer = WordSet(small_table(spark, [(e,) for e in entries[2:]], "entry STRING"))
+    assert words.digest() != fewer.digest()
 
 
 def test_an_empty_word_set_keeps_nothing_and_removes_nothing(spark):
