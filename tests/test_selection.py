@@ -68,6 +68,11 @@ def test_doubling_the_corpus_doubles_every_score(spark):
     assert selected(spark, CORPUS * 2) == doubled
 
 
+def test_a_shorter_list_is_the_start_of_a_longer_one(spark):
+    longer = selected(spark, CORPUS, top_n=3)
+    assert selected(spark, CORPUS, top_n=2) == [row for row in longer if row[2] <= 2]
+
+
 def test_labels_of_other_types_become_strings(spark):
     table = small_table(spark, [(0, "calm"), (1, "rude"), (None, "lost")], "toxic INT, body STRING")
     rows = rows_of(select_terms(table, label="toxic", text="body"))
