@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termselect.operators.shuffles import join_aggregate, task_count
-from termselect.sources.scratch import materialize
+from termselect.sources.scratch import materialize, release, supersede
 
 _ITERATIONS_PER_TABLE = 4
 _EDGES_PER_TASK = 2_000_000
@@ -52,7 +52,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .selectExpr("greatest(a, b) AS node", "least(a, b) AS other")
     )
     while not _are_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = supersede(stars, _small_star(_large_star(stars)))
     centres = stars.selectExpr("other AS node", "other").distinct()
     return stars.unionByName(centres).withColumnRenamed("other", "component")
 
@@ -116,12 +116,13 @@ def page_rank(
     shards = f"explode(sequence(id - id % {_MAX_SHARDS}, id)) AS shard"
     new_score = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
     try:
-        scores = nodes.selectExpr("id", "1D AS score")
+        stored = scores = nodes.selectExpr("id", "1D AS score")
         for iteration in range(1, iterations + 1):
             senders = scores.selectExpr(shards, "score").hint("shuffle_hash")
             scores = arcs.join(senders, "shard").groupBy("id").agg(new_score.alias("score"))
             if iteration % _ITERATIONS_PER_TABLE == 0 or iteration == iterations:
-                scores = materialize(scores)
+                stored = scores = supersede(stored, scores)
     finally:
         arcs.unpersist()
+        release(edges)
     return nodes.join(scores, "id").drop("id")

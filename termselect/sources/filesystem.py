@@ -64,6 +64,12 @@ class FileSystem:
         self._files.deleteOnExit(self._path(path))
         return path
 
+    def claim(self, path: str) -> None:
+        """Take a path at which nothing lies yet, so that what is written there can be discarded."""
+        if self.exists(path):
+            raise FileExistsError(path)
+        self._made.add(path)
+
     def discard(self, path: str) -> None:
         """Remove a folder that this very object has made, or a file in one. Refuse all else."""
         if path not in self._made and path.rpartition("/")[0] not in self._made:
@@ -84,7 +90,7 @@ class FileSystem:
         """Lend a new, hidden path beside ``target``, and remove whatever is left under it."""
         parent = self._qualified(target).getParent()
         path = self._path(parent, f".staging-{uuid.uuid4().hex}").toString()
-        self._made.add(path)
+        self.claim(path)
         try:
             yield path
         finally:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from weakref import WeakKeyDictionary
 
 from pyspark import SparkContext
@@ -12,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from termselect.sources.filesystem import FileSystem
 
 _roots: WeakKeyDictionary[SparkContext, str] = WeakKeyDictionary()
+_tables: WeakKeyDictionary[DataFrame, tuple[FileSystem, str]] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -42,5 +45,38 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "table")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    files = FileSystem(spark, path)
+    files.claim(path)
+    try:
+        frame.write.parquet(path)
+    except Exception:
+        files.discard(path)
+        raise
+    table = spark.read.schema(frame.schema).parquet(path)
+    _tables[table] = files, path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free the files behind results of ``materialize``. Any other DataFrame is left alone."""
+    for table in tables:
+        if table in _tables:
+            files, path = _tables.pop(table)
+            files.discard(path)
+
+
+@contextmanager
+def materialized(frame: DataFrame) -> Iterator[DataFrame]:
+    """Lend a materialized copy of a DataFrame, and release it however the block ends."""
+    table = materialize(frame)
+    try:
+        yield table
+    finally:
+        release(table)
+
+
+def supersede(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Materialize the next state of an iteration, then release the one that it came from."""
+    table = materialize(new)
+    release(old)
+    return table
