@@ -5,7 +5,7 @@ from __future__ import annotations
 import base64
 import struct
 from array import array
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +26,8 @@ _PIECE_TEXT, _PIECE_SCORE, _PIECE_TYPE, _TYPE_UNKNOWN = 1, 2, 3, 2
 _TRAINER_MODEL_TYPE, _TYPE_BPE = 3, 2
 _NORMALIZER_NAME, _ADD_DUMMY_PREFIX, _REMOVE_EXTRA_SPACES, _ESCAPE_SPACES = 1, 3, 4, 5
 
-_MAX_REMEMBERED = 300_000
-_LONGEST_REMEMBERED = 64
+_MAX_REMEMBERED_BYTES = 40 * 2**20
+_BYTES_PER_ENTRY = 150
 
 
 def _varint(number: int) -> bytes:
@@ -47,6 +47,10 @@ def _piece(token: bytes) -> str:
     return token.decode("latin-1").translate(_TO_PIECE)
 
 
+def _unpacked(packed: list[bytes]) -> pa.ListArray:
+    return ragged.list_array(*ragged.from_binary(pa.array(packed, pa.large_binary()), np.int32))
+
+
 def read_ranks(path: str) -> dict[bytes, int]:
     """Read a ``.tiktoken`` file, each line of which is a token in base64 and its rank."""
     with open(path, "rb") as lines:
@@ -77,35 +81,18 @@ def serialise_model(ranks: Mapping[bytes, int]) -> bytes:
     )
 
 
-class _Encodings(dict):
-    """The packed ids of pre-tokens. A bounded number of short ones are remembered."""
-
-    def __init__(self, processor: SentencePieceProcessor, pieces: list[str]):
-        super().__init__()
-        self._processor = processor
-        self._whole = {piece: [token_id] for token_id, piece in enumerate(pieces)}
-
-    def __missing__(self, pre_token: str) -> bytes:
-        piece = _piece(pre_token.encode())
-        # A pre-token that has a rank is one token, even if no chain of merges leads to it.
-        packed = array("i", self._whole.get(piece) or self._processor.encode(piece)).tobytes()
-        if len(self) >= _MAX_REMEMBERED:
-            self.clear()
-        if len(piece) <= _LONGEST_REMEMBERED:
-            self[pre_token] = packed
-        return packed
-
-
 class ByteBpe:
     """Encodes and decodes with a model of ``serialise_model``, which is all that it pickles."""
 
     def __init__(self, model: bytes):
         self.model = model
-        processor = SentencePieceProcessor(model_proto=model)
-        self.n_tokens = processor.unk_id()
-        pieces = processor.id_to_piece(list(range(self.n_tokens)))
+        self._processor = SentencePieceProcessor(model_proto=model, num_threads=1)
+        self.n_tokens = self._processor.unk_id()
+        pieces = self._processor.id_to_piece(list(range(self.n_tokens)))
         self._tokens = pa.array([p.translate(_FROM_PIECE).encode("latin-1") for p in pieces])
-        self._encodings = _Encodings(processor, pieces)
+        self._as_one_token = {piece: (token_id,) for token_id, piece in enumerate(pieces)}
+        self._remembered: dict[str, bytes] = {}
+        self._remembered_bytes = 0
 
     def __reduce__(self):
         return ByteBpe, (self.model,)
@@ -115,10 +102,13 @@ class ByteBpe:
         """Load the ranks of a local ``.tiktoken`` file. Executors need not see the file."""
         return cls(serialise_model(read_ranks(path)))
 
-    def encode(self, texts: Iterable[Iterable[str]]) -> pa.ListArray:
+    def encode(self, texts: Iterable[Sequence[str]]) -> pa.ListArray:
         """The ids of each text, given as its pre-tokens. No merge crosses two pre-tokens."""
-        packed = [b"".join(map(self._encodings.__getitem__, pre_tokens)) for pre_tokens in texts]
-        return ragged.list_array(*ragged.from_binary(pa.array(packed, pa.large_binary()), np.int32))
+        return _unpacked([self._encode_text(pre_tokens) for pre_tokens in texts])
+
+    def encode_each(self, pre_tokens: Iterable[bytes]) -> pa.ListArray:
+        """The ids of each pre-token."""
+        return _unpacked(self._merge(pre_tokens))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids. Null is empty, and a null or unknown id gives null."""
@@ -127,3 +117,19 @@ class ByteBpe:
         tokens = self._tokens.take(pc.if_else(known, flat, None))
         bounds = ragged.bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(ragged.list_array(tokens, bounds), b"")
+
+    def _encode_text(self, pre_tokens: Sequence[str]) -> bytes:
+        """Most pre-tokens recur, so their ids are remembered until a bounded store is full."""
+        if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
+            self._remembered, self._remembered_bytes = {}, 0
+        if new := set(pre_tokens).difference(self._remembered):
+            packed = self._merge(map(str.encode, new))
+            self._remembered.update(zip(new, packed))
+            self._remembered_bytes += sum(map(len, packed)) + _BYTES_PER_ENTRY * len(new)
+        return b"".join(map(self._remembered.__getitem__, pre_tokens))
+
+    def _merge(self, pre_tokens: Iterable[bytes]) -> list[bytes]:
+        """The packed ids of each. One with a rank is one token, even if no merges lead to it."""
+        pieces = [_piece(pre_token) for pre_token in pre_tokens]
+        merged = map(self._as_one_token.get, pieces, self._processor.encode(pieces))
+        return [array("i", ids).tobytes() for ids in merged]

@@ -9,17 +9,21 @@ from __future__ import annotations
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect.llm.decontamination import mark_contamination
 from termselect.llm.hamming_search import nearest_codes, sign_code
 from termselect.llm.kernels import ragged
 from termselect.llm.kernels.byte_bpe import ByteBpe
+from termselect.llm.language_id import LanguageIdentifier
 from termselect.llm.line_dedup import drop_repeated_lines
+from termselect.llm.lm_scoring import score_texts
+from termselect.llm.quality import score_quality
 from termselect.llm.simhash import near_copy_groups
 from termselect.llm.tasks import per_row
 from termselect.llm.tokenization import decode_ids, encode_texts
+from termselect.llm.toxicity import ToxicityClassifier
 from termselect.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from termselect.sources.tables import read_table, read_text_table, table_path
 
@@ -38,6 +42,16 @@ def load_tokenizer(folder: str | None = None) -> ByteBpe:
     return ByteBpe.from_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], VOCABULARY_FILE))
 
 
+def held_out(n_folds: int = 5, fold: int = 0) -> Column:
+    """Whether a document lies in the given fold, by the CRC-32 of its id as text."""
+    return (F.crc32(F.col("doc_id").cast("string")) % n_folds).eqNullSafe(fold).alias("held_out")
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four fifths of the labels that the classifiers may learn from."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_text_table(spark, data_dir, "documents")
 
@@ -63,6 +77,17 @@ def hamming_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest_codes(codes.where("vec_id % 50 = 0"), codes, k=10)
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score, and whether it reaches the 0.3 that it takes to be kept."""
+    scored = score_quality(_documents(spark, data_dir), training_labels(spark, data_dir))
+    return scored.select("doc_id", held_out(), "score", "predicted")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log probability under models that learned from six sevenths of them."""
+    return score_texts(_documents(spark, data_dir), held_out(7, 2), load_tokenizer())
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the lines that ten or more documents have."""
     cleaned = drop_repeated_lines(_documents(spark, data_dir), min_documents=10)
@@ -70,6 +95,20 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", kept_digest)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and whether that is at least one half."""
+    docs = _documents(spark, data_dir)
+    scored = ToxicityClassifier.fit(docs, training_labels(spark, data_dir)).predict(docs)
+    return scored.select("doc_id", held_out(), "score", "predicted")
+
+
+def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each document, as learned from two thirds of them."""
+    docs, unseen = _documents(spark, data_dir), held_out(3, 1)
+    judged = LanguageIdentifier.fit(docs.where(~unseen)).predict(docs)
+    return judged.select("doc_id", unseen, "lang_pred", "score", "ambiguous")
+
+
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id among its near copies."""
     groups = near_copy_groups(_documents(spark, data_dir), shingle_words=4, max_distance=4)
