@@ -20,7 +20,7 @@ from termselect.operators.shuffles import for_skewed_join
 
 _PAIRS_PER_DOCUMENT = 2
 _NEWTON_STEPS = 20
-_RIDGE = 1.0
+_RIDGE = 0.05
 # Quantiles are exact to this step. Strengths are bounded, and so is the number of steps.
 _STRENGTH_STEP = 1 / 32
 
