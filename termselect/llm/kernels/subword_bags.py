@@ -9,8 +9,6 @@ from termselect.llm.kernels import ragged
 from termselect.llm.kernels.words import NOT_ALPHANUMERIC, SPACE, Words
 
 _MIXER = np.uint32(0x9E3779B1)
-# Every bag also holds so many blanks, so that a text of a word or two is only weak evidence.
-_BLANKS = 30
 
 
 def _hashed_ngrams(words: pa.Array, orders: range, bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -38,19 +36,20 @@ class SubwordBags:
     """The sparse matrix of each n-gram bucket's share of each text in a batch.
 
     It is held as two steps, from texts to distinct words and from those to buckets, so that a
-    word's n-grams are visited once however often the word occurs.
+    word's n-grams are visited once however often the word occurs. Every bag also holds some
+    ``blanks``, which are worth nothing, so that a text of a few words is only weak evidence.
 
     Attributes:
         buckets: The bucket of every n-gram of every distinct word.
     """
 
-    def __init__(self, texts: pa.Array, orders: range, bits: int):
+    def __init__(self, texts: pa.Array, orders: range, bits: int, blanks: int = 30):
         words = Words.of(texts, NOT_ALPHANUMERIC)
         distinct, self._word_nos = words.numbered()
         self._text_bounds = words.bounds
         self.buckets, self._word_bounds = _hashed_ngrams(distinct, orders, bits)
         n_ngrams = ragged.sums(np.diff(self._word_bounds).take(self._word_nos), words.bounds)
-        self._sizes = (n_ngrams + _BLANKS).astype(np.float32)
+        self._sizes = (n_ngrams + blanks).astype(np.float32)
 
     def __len__(self) -> int:
         return len(self._sizes)

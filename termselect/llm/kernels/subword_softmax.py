@@ -14,6 +14,7 @@ from termselect.llm.kernels.subword_bags import SubwordBags
 
 _ORDERS = range(3, 7)
 _BITS = 20
+_BLANKS = 600
 _PRIOR_COUNT = 50
 _LEAST_CONTRAST = 1e-3
 _EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 3.0, 0.01, 0.1
@@ -21,7 +22,7 @@ _EMBEDDING_RATE, _OUTPUT_RATE, _BIAS_RATE = 3.0, 0.01, 0.1
 
 def bags_of(texts: pa.Array) -> SubwordBags:
     """The n-grams of 3 to 6 characters that the model reads."""
-    return SubwordBags(texts, _ORDERS, _BITS)
+    return SubwordBags(texts, _ORDERS, _BITS, _BLANKS)
 
 
 def _contrasts(batches: list[tuple[SubwordBags, np.ndarray]], n_buckets: int) -> np.ndarray:
@@ -55,6 +56,7 @@ class SubwordSoftmax:
         model = cls(np.zeros((2**_BITS, dimensions), "f4"), output.astype("f4"), np.zeros(2, "f4"))
         batches = [(bags_of(texts), labels) for texts, labels in examples]
         if not batches:
+            model.bias[1] = -np.inf
             return model
 
         is_seen = np.zeros(2**_BITS, bool)

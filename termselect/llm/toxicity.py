@@ -42,7 +42,7 @@ class ToxicityClassifier:
             docs: The documents. An id that repeats is one example.
             labels: Ids with 1 for toxic and 0 for clean. Null, other and conflicting labels are
                 ignored, like all other columns of both tables. With no label left, every score
-                is 0.5.
+                is 0.
             max_rows: The most documents in the sample.
             max_bytes: The most text in the sample. Training needs about 12 times that in memory.
             dimensions: The length of an embedding.
