@@ -7,7 +7,6 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from termselect.operators.shuffles import broadcast_if_small
 from termselect.sources.scratch import materialized
 
 _MINIBATCH_BYTES = 2**18
-_LARGEST_SHARE_OF_ONE_TEXT = 0.25
+_LARGEST_TEXT_SHARE = 0.25
 
 
 def usable_labels(labels: DataFrame, id_col: str, label_col: str) -> DataFrame:
@@ -64,11 +63,11 @@ def minibatches(
     """
     sample = texts_of(docs, balanced_sample(docs, labels, max_rows, id_col), id_col, text_col)
     sized = sample.withColumn("size", F.octet_length("text"))
-    with materialized(sized.where(F.col("size") <= _LARGEST_SHARE_OF_ONE_TEXT * max_bytes)) as drawn:
+    with materialized(sized.where(F.col("size") <= _LARGEST_TEXT_SHARE * max_bytes)) as drawn:
         sizes = drawn.select("id", "size").sort("turn", "id").limit(max_rows).toArrow()
         fitting = sizes.select(["id"]).filter(np.cumsum(sizes["size"].to_numpy()) <= max_bytes)
         ids = F.broadcast(docs.sparkSession.createDataFrame(fitting))
-        table = drawn.join(ids, "id").toArrow().combine_chunks()
-    order = np.random.default_rng(0).permutation(pc.sort_indices(table["id"]).to_numpy())
+        table = drawn.join(ids, "id").toArrow().sort_by("id").combine_chunks()
+    order = np.random.default_rng(0).permutation(len(table))
     cuts = ragged.portions(table["size"].to_numpy()[order], _MINIBATCH_BYTES)
     return [batch for rows in cuts for batch in table.take(order[rows]).to_batches()]
