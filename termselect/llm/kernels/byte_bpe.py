@@ -104,7 +104,11 @@ class ByteBpe:
 
     def encode(self, texts: Iterable[Sequence[str]]) -> pa.ListArray:
         """The ids of each text, given as its pre-tokens. No merge crosses two pre-tokens."""
-        return _unpacked([self._encode_text(pre_tokens) for pre_tokens in texts])
+        pre_tokens, bounds = [], [0]
+        for text in texts:
+            pre_tokens += text
+            bounds.append(len(pre_tokens))
+        return ragged.joined(_unpacked(self._recall(pre_tokens)), np.array(bounds))
 
     def encode_each(self, pre_tokens: Iterable[bytes]) -> pa.ListArray:
         """The ids of each pre-token."""
@@ -118,15 +122,15 @@ class ByteBpe:
         bounds = ragged.bounds_of(ids.value_lengths().fill_null(0).to_numpy())
         return pc.binary_join(ragged.list_array(tokens, bounds), b"")
 
-    def _encode_text(self, pre_tokens: Sequence[str]) -> bytes:
+    def _recall(self, pre_tokens: Sequence[str]) -> list[bytes]:
         """Most pre-tokens recur, so their ids are remembered until a bounded store is full."""
         if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
             self._remembered, self._remembered_bytes = {}, 0
-        if new := set(pre_tokens).difference(self._remembered):
-            packed = self._merge(map(str.encode, new))
-            self._remembered.update(zip(new, packed))
-            self._remembered_bytes += sum(map(len, packed)) + _BYTES_PER_ENTRY * len(new)
-        return b"".join(map(self._remembered.__getitem__, pre_tokens))
+        new = set(pre_tokens).difference(self._remembered)
+        packed = self._merge(map(str.encode, new))
+        self._remembered.update(zip(new, packed))
+        self._remembered_bytes += sum(map(len, packed)) + _BYTES_PER_ENTRY * len(new)
+        return list(map(self._remembered.__getitem__, pre_tokens))
 
     def _merge(self, pre_tokens: Iterable[bytes]) -> list[bytes]:
         """The packed ids of each. One with a rank is one token, even if no merges lead to it."""

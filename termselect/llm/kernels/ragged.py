@@ -48,6 +48,11 @@ def list_array(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)
 
 
+def joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """One list for each run of lists between two ``bounds``."""
+    return list_array(lists.values, lists.offsets.to_numpy()[bounds])
+
+
 def binary_array(data: np.ndarray, bounds: np.ndarray) -> pa.LargeBinaryArray:
     """The lists as an Arrow array of their raw bytes."""
     buffers = [None, pa.py_buffer(bounds * data.itemsize), pa.py_buffer(data)]

@@ -8,21 +8,18 @@ from __future__ import annotations
 
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect.llm.decontamination import mark_contamination
 from termselect.llm.hamming_search import nearest_codes, sign_code
-from termselect.llm.kernels import ragged
 from termselect.llm.kernels.byte_bpe import ByteBpe
 from termselect.llm.language_id import LanguageIdentifier
 from termselect.llm.line_dedup import drop_repeated_lines
 from termselect.llm.lm_scoring import score_texts
 from termselect.llm.quality import score_quality
 from termselect.llm.simhash import near_copy_groups
-from termselect.llm.tasks import per_row
-from termselect.llm.tokenization import decode_ids, encode_texts
+from termselect.llm.tokenization import round_trip
 from termselect.llm.toxicity import ToxicityClassifier
 from termselect.llm.url_filter import ALLOW, BLOCK, UrlRule, judge_urls
 from termselect.sources.tables import read_table, read_text_table, table_path
@@ -115,23 +112,6 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.format_string("%016x", "fingerprint"))
 
 
-def _packed_ids(ids: pa.ListArray) -> pa.Array:
-    bounds = ragged.bounds_of(ids.value_lengths().to_numpy())
-    return ragged.binary_array(ids.flatten().to_numpy().astype("<u4"), bounds).cast(pa.binary())
-
-
-def round_trip(docs: DataFrame, tokenizer: ByteBpe) -> DataFrame:
-    """Add ``token_ids``, ``n_tokens``, and the digests of the ids and of what they decode to."""
-    decoded = decode_ids(encode_texts(docs, tokenizer), tokenizer)
-    return decoded.withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(per_row(_packed_ids, F.col("token_ids"), "BINARY"), 256),
-            "decoded_sha256": F.sha2("decoded", 256),
-        }
-    ).drop("decoded")
-
-
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes decoded from them."""
     checked = round_trip(_documents(spark, data_dir), load_tokenizer())

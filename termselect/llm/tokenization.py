@@ -2,18 +2,56 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termselect.llm.kernels import ragged
 from termselect.llm.kernels.byte_bpe import ByteBpe
-from termselect.llm.kernels.words import utf8
-from termselect.llm.tasks import per_row, per_text
+from termselect.llm.kernels.words import SPACE, utf8
+from termselect.llm.rows import with_fields
+from termselect.llm.tasks import per_row, per_text, record
 
 # The pre-tokens of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_ROUND_TRIP = "token_ids ARRAY<INT>, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
+
+
+def _sure_starts(data: np.ndarray) -> np.ndarray:
+    """The spaces beside visible ASCII. ``SPLIT_PATTERN`` starts a pre-token at each of them."""
+    is_visible = (data > SPACE) & (data < 0x7F)
+    return np.flatnonzero((data[1:-1] == SPACE) & (is_visible[:-2] | is_visible[2:])) + 1
+
+
+def _encode(texts: pa.Array, tokenizer: ByteBpe, splitter: regex.Pattern) -> pa.ListArray:
+    """Cut texts into stretches that no pre-token crosses, and encode each distinct one once."""
+    data, bounds = ragged.from_binary(texts)
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[bounds] = True
+    if splitter.pattern == SPLIT_PATTERN:
+        is_cut[_sure_starts(data)] = True
+    cuts = np.flatnonzero(is_cut)
+    stretches = ragged.binary_array(data, cuts).dictionary_encode()
+    distinct = (stretch.decode(errors="replace") for stretch in utf8(stretches.dictionary))
+    ids = tokenizer.encode(map(splitter.findall, distinct))
+    return ragged.joined(ids.take(stretches.indices), np.searchsorted(cuts, bounds))
+
+
+def _splitter(pattern: str) -> regex.Pattern:
+    splitter = regex.compile(pattern)
+    if splitter.groups:
+        raise ValueError("the pattern must not have capturing groups")
+    return splitter
+
+
+def _digests(values: pa.Array) -> pa.StringArray:
+    return pa.array([sha256(value).hexdigest() for value in utf8(values)])
+
 
 def encode_texts(
     docs: DataFrame, tokenizer: ByteBpe, pattern: str = SPLIT_PATTERN, text_col: str = "text"
@@ -30,16 +68,9 @@ def encode_texts(
     Returns:
         The rows of ``docs``, if any, with the column ``token_ids`` added or replaced.
     """
-    splitter = regex.compile(pattern)
-    if splitter.groups:
-        raise ValueError("the pattern must not have capturing groups")
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
-
-    def encode(texts: pa.Array) -> pa.ListArray:
-        decoded = (text.decode(errors="replace") for text in utf8(texts))
-        return shared.value.encode(splitter.findall(text, concurrent=False) for text in decoded)
-
-    return docs.withColumn("token_ids", per_text(encode, text_col, "ARRAY<INT>"))
+    shared, splitter = docs.sparkSession.sparkContext.broadcast(tokenizer), _splitter(pattern)
+    ids = per_text(lambda texts: _encode(texts, shared.value, splitter), text_col, "ARRAY<INT>")
+    return docs.withColumn("token_ids", ids)
 
 
 def decode_ids(encoded: DataFrame, tokenizer: ByteBpe, ids_col: str = "token_ids") -> DataFrame:
@@ -52,3 +83,26 @@ def decode_ids(encoded: DataFrame, tokenizer: ByteBpe, ids_col: str = "token_ids
     ids = F.col(ids_col).cast("array<int>")
     decoded = per_row(lambda lists: shared.value.decode(lists), ids, "BINARY")
     return encoded.withColumn("decoded", decoded)
+
+
+def round_trip(
+    docs: DataFrame, tokenizer: ByteBpe, pattern: str = SPLIT_PATTERN, text_col: str = "text"
+) -> DataFrame:
+    """Encode as ``encode_texts`` does, and decode again in the same step to show nothing is lost.
+
+    Adds or replaces ``token_ids``, ``n_tokens``, and two hexadecimal digests: ``ids_sha256`` of the
+    ids as little-endian 32-bit integers, and ``decoded_sha256`` of the bytes decoded from them.
+    """
+    shared, splitter = docs.sparkSession.sparkContext.broadcast(tokenizer), _splitter(pattern)
+
+    def there_and_back(texts: pa.Array) -> pa.StructArray:
+        ids = _encode(texts, shared.value, splitter)
+        bounds = ids.offsets.to_numpy().astype(np.int64)
+        return record(
+            token_ids=ids,
+            n_tokens=np.diff(bounds),
+            ids_sha256=_digests(ragged.binary_array(ids.values.to_numpy().astype("<u4"), bounds)),
+            decoded_sha256=_digests(shared.value.decode(ids)),
+        )
+
+    return with_fields(docs, per_text(there_and_back, text_col, _ROUND_TRIP))

@@ -1,6 +1,7 @@
 """The serialised SentencePiece model gives tiktoken's ids, and decoding restores the bytes."""
 
 import os
+import random
 import struct
 import sys
 import unicodedata
@@ -13,7 +14,7 @@ from hypothesis import strategies as st
 
 from termselect.llm import queries
 from termselect.llm.kernels.byte_bpe import ByteBpe, read_ranks, serialise_model
-from termselect.llm.tokenization import SPLIT_PATTERN, decode_ids, encode_texts
+from termselect.llm.tokenization import SPLIT_PATTERN, decode_ids, encode_texts, round_trip
 from tests.llm import tables
 
 BYTES = {bytes([byte]): byte for byte in range(256)}
@@ -50,6 +51,19 @@ def test_odd_rows_and_every_assigned_character(spark, tokenizer, expected_ids):
         assert tables.untouched(row, {"token_ids"})
 
 
+def test_every_mix_of_white_space_is_split_as_the_pattern_says(spark, tokenizer, expected_ids):
+    rng = random.Random(6)
+    texts = ["".join(rng.choices("    \n\t\xa0\u2003\x1c's1é!", k=no % 12)) for no in range(5000)]
+    rows = tables.in_order(encode_texts(tables.documents(spark, texts), tokenizer))
+    assert [row.token_ids for row in rows] == list(map(expected_ids, texts))
+
+
+def test_another_pattern_may_merge_across_spaces(spark):
+    small = ByteBpe(serialise_model(BYTES | {b"a ": 256}))
+    (row,) = encode_texts(tables.documents(spark, ["a a b"]), small, pattern=".+").collect()
+    assert row.token_ids == [256, 256, 98]
+
+
 def test_ties_merge_leftmost_and_a_ranked_pre_token_needs_no_merges():
     small = ByteBpe(serialise_model(BYTES | {b"aa": 256, b"xyz": 257}))
     ids = small.encode([["aaa"], ["xyz"], ["xyzx"]]).to_pylist()
@@ -70,7 +84,7 @@ def test_decoding_odd_lists(spark, tokenizer):
 
 
 def test_an_empty_table(spark, tokenizer):
-    assert queries.round_trip(tables.documents(spark, []), tokenizer).collect() == []
+    assert round_trip(tables.documents(spark, []), tokenizer).collect() == []
 
 
 def test_the_query_on_the_sample(spark, data_dir, expected_ids):
