@@ -8,14 +8,19 @@ table gives an empty one. Repeated rows stay until the near copies go.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect.llm.decontamination import mark_contamination
 from termselect.llm.line_dedup import drop_repeated_lines
 from termselect.llm.quality import score_quality
-from termselect.llm.queries import load_tokenizer, round_trip, training_labels
+from termselect.llm.queries import load_tokenizer, training_labels
 from termselect.llm.simhash import drop_near_copies
+from termselect.llm.tokenization import round_trip
+from termselect.session import application_session
+from termselect.sources.results import write_results
 from termselect.sources.scratch import supersede
 from termselect.sources.tables import table_path
 
@@ -67,3 +72,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="the folder of documents, labels and benchmark tables")
+    parser.add_argument("output", help="a new folder for the token ids")
+    options = parser.parse_args(arguments)
+    write_results(run(application_session(), options.data), options.output)
+
+
+if __name__ == "__main__":
+    main()
