@@ -3,6 +3,7 @@
 ``spark.read.json`` accepts too much: single quotes, junk after the object, arrays of objects, and
 numbers where strings belong. Here a line must be exactly one JSON value and fields keep their
 JSON types. ``NaN`` is allowed, keys are case-sensitive, and the last of duplicate keys wins.
+Texts, numbers and keys may have any length.
 """
 
 from __future__ import annotations
@@ -25,8 +26,27 @@ _STRICT = {
     "allowNonNumericNumbers": "true",
     # Spark reads on after a damaged field, and only this column tells that it has.
     "columnNameOfCorruptRecord": "damaged",
+    **dict.fromkeys(["maxStringLen", "maxNumLen", "maxNestingDepth"], str(2**31 - 1)),
 }
 
+# No option stops the parser from refusing keys of over 50,000 characters, or from taking +INF,
+# -INF and +Infinity for numbers. Keeping only this pattern's groups shortens such keys, passes
+# over all other strings, and breaks off those three words.
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+_QUIRKS = (
+    rf'("{_CHARACTER}{{200}}+){_CHARACTER}*+(")(?=\s*+:)'
+    r'|("(?:[^"\\]++|\\.)*+"?)'
+    r"|(?<=[+-]I)NF\w*|(?<=\+I)nf\w*"
+)
+_SHORTEST_LINE_WITH_LONG_KEY = 50_000
+
+
+def _without_quirks(line: Column) -> Column:
+    """Rewrite the rare line that the parser could misjudge into one that it judges rightly."""
+    is_long = F.octet_length(line) >= _SHORTEST_LINE_WITH_LONG_KEY
+    at_risk = is_long | line.contains("+I") | line.contains("-INF")
+    return F.when(at_risk, F.regexp_replace(line, _QUIRKS, "$1$2$3")).otherwise(line)
+
 
 def _parse_before(line: Column, marker: str, element_type: str) -> Column:
     wrapped = F.concat(F.lit('{"items":['), line, F.lit(f",{marker}]}}"))
@@ -41,7 +61,7 @@ def _second_item(parsed: Column) -> Column:
 
 def is_json_value(line: Column) -> Column:
     """Whether a line is exactly one JSON value of any kind."""
-    parsed = F.array(_parse_before(line, f'"{_MARKER}"', "STRING"))
+    parsed = F.array(_parse_before(_without_quirks(line), f'"{_MARKER}"', "STRING"))
     return F.exists(parsed, lambda whole: _second_item(whole).eqNullSafe(_MARKER))
 
 
@@ -62,7 +82,7 @@ def with_records(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     The record holds the top-level ``keys``. Read them with the ``*_field`` functions.
     """
     fields = ", ".join([*(f"` {key}`: STRING" for key in keys), f"{_MARKER}: BOOLEAN"])
-    padded = _pad_strings(F.col("line"))
+    padded = _pad_strings(_without_quirks(F.col("line")))
     parsed = _parse_before(padded, f'{{"{_MARKER}":true}}', f"STRUCT<{fields}>")
     record = F.when(_second_item(F.col("_parsed"))[_MARKER], F.get("_parsed.items", 0))
     return with_column_once(lines, "_parsed", parsed).withColumn("record", record).drop("_parsed")

@@ -38,8 +38,13 @@ def write_line_files(lines: DataFrame, folder: str) -> None:
 
     Each name becomes a subfolder, in which every task writes its own part. A very large file
     therefore does not pass through one task.
+
+    A reader takes U+FEFF at the start of a file for a byte-order mark and drops it. So a line that
+    begins with it follows an empty line, and reads the same wherever it comes to lie.
     """
-    lines.select("file_name", "line").write.partitionBy("file_name").text(folder)
+    line = F.col("line")
+    guarded = F.when(line.startswith("\ufeff"), F.concat(F.lit("\n"), line)).otherwise(line)
+    lines.select("file_name", guarded.alias("line")).write.partitionBy("file_name").text(folder)
 
 
 def read_stopword_entries(spark: SparkSession, path: str) -> DataFrame:
