@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termselect.operators.documents import distinct_reviews
-from termselect.operators.selection import keep_selected, number_terms
+from termselect.operators.selection import number_terms, thin_to_selected
 from termselect.operators.shuffles import broadcast_if_small
 from termselect.operators.tokens import document_terms
 
@@ -18,7 +18,7 @@ def weighted_dictionary(selection: DataFrame) -> DataFrame:
 
 def encode_reviews(reviews: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Each distinct review as rows of ``term_no``, ``tf`` and ``weight``, at unit length."""
-    distinct = distinct_reviews(keep_selected(reviews, dictionary), ["tokens"])
+    distinct = distinct_reviews(thin_to_selected(reviews, dictionary), ["tokens"])
     raw = F.col("n_occurrences") * F.col("idf")
     length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy("review_id")))
     return (

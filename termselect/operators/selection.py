@@ -104,7 +104,16 @@ def merged_dictionary(selection: DataFrame) -> DataFrame:
 
 def keep_selected(documents: DataFrame, selection: DataFrame) -> DataFrame:
     """Reduce ``tokens`` to the terms that any category selected, keeping order and repeats."""
-    return WordSet(selection.select("term")).keep_in(documents)
+    return WordSet(dictionary_terms(selection)).keep_in(documents)
+
+
+def thin_to_selected(documents: DataFrame, selection: DataFrame) -> DataFrame:
+    """Like ``keep_selected`` where that needs no shuffle, and otherwise leave all tokens in.
+
+    This is for callers that join the tokens to the selection afterwards anyway.
+    """
+    dictionary = WordSet(dictionary_terms(selection))
+    return dictionary.keep_in(documents) if dictionary.is_inline else documents
 
 
 def keep_own_selected(documents: DataFrame, selection: DataFrame) -> DataFrame:

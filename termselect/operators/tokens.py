@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termselect.functions.text import term_frequencies, words
+from termselect.operators.shuffles import for_skewed_join
 
 MAX_INLINE_WORDS = 20_000
 
@@ -36,6 +37,11 @@ class WordSet:
                 self._table, entries = table, []
         self._literals = ", ".join(map(_sql_string, sorted(set(entries))))
 
+    @property
+    def is_inline(self) -> bool:
+        """Whether the words are few enough to travel with the plan."""
+        return self._table is None
+
     def digest(self) -> str:
         """A short fingerprint of the distinct words."""
         content = self._literals
@@ -54,26 +60,33 @@ class WordSet:
 
     def _filter(self, documents: DataFrame, column: str, members: bool) -> DataFrame:
         if self._table is not None:
-            return self._filter_by_join(documents, column, "semi" if members else "anti")
+            return self._filter_by_join(documents, column, members)
         if not self._literals:
             return documents.withColumn(column, F.slice(column, 1, 0)) if members else documents
         # One SQL text instead of ``isin``, which makes several JVM calls for every word.
         test = f"token {'IN' if members else 'NOT IN'} ({self._literals})"
         return documents.withColumn(column, F.expr(f"filter(`{column}`, token -> {test})"))
 
-    def _filter_by_join(self, documents: DataFrame, column: str, how: str) -> DataFrame:
-        keyed = documents.withColumn("_digest", F.sha2(F.to_json(column), 256))
-        kept = (
-            keyed.dropDuplicates(["_digest"])
-            .select("_digest", F.posexplode(column).alias("position", "word"))
-            .join(self._table, "word", how)
-            .groupBy("_digest")
-            .agg(F.sort_array(F.collect_list(F.struct("position", "word"))).alias("_kept"))
-        )
+    def _filter_by_join(self, documents: DataFrame, column: str, members: bool) -> DataFrame:
+        """Explode once, join and regroup. A row's other columns travel with its first token."""
+        # Sorted first, a task that is run again gives each list of tokens the same numbers again.
+        ordered = documents.sortWithinPartitions(F.xxhash64(column))
+        numbered = ordered.withColumn("_row", F.monotonically_increasing_id())
+        values = [F.slice(c, 1, 0) if c == column else documents[c] for c in documents.columns]
+        is_first = F.coalesce("_position", F.lit(0)) == 0
+        carried = {f"_{no}": F.when(is_first, value) for no, value in enumerate(values)}
+        listed = self._table.distinct().selectExpr("word AS _word", "true AS _listed")
+        stays = F.col("_word").isNotNull() & (F.col("_listed").isNotNull() == members)
+        staying = F.sort_array(F.collect_list(F.when(stays, F.struct("_position", "_word"))))
+        restored = [F.first(f"_{no}", True).alias(c) for no, c in enumerate(documents.columns)]
         return (
-            keyed.join(kept, "_digest", "left")
-            .withColumn(column, F.coalesce("_kept.word", F.slice(column, 1, 0)))
-            .drop("_digest", "_kept")
+            numbered.select("*", F.posexplode_outer(column).alias("_position", "_word"))
+            .withColumns(carried)
+            .join(for_skewed_join(listed), "_word", "left")
+            .groupBy("_row")
+            .agg(*restored, staying["_word"].alias("_staying"))
+            .withColumn(column, F.concat(column, "_staying"))
+            .drop("_row", "_staying")
         )
 
 
