@@ -2,36 +2,45 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 
-from termselect.models.latent import embed_reviews
-from termselect.operators.counting import Counts
+from termselect.models.latent import LatentSpace, worded_reviews
+from termselect.operators.counting import Counts, category_counts, term_category_counts
+from termselect.operators.evaluation import small_table
 from termselect.operators.selection import ranked_term_lists, select_from_counts
 from termselect.operators.shuffles import broadcast_if_small
-from termselect.sources.scratch import materialize
+from termselect.sources.scratch import materialize, materialized
+
+_SCHEMA = "review_id BIGINT, cluster_no INT, cluster_terms ARRAY<STRING>"
 
 
-def cluster_reviews(reviews: DataFrame, n_clusters: int, seed: int = 0) -> DataFrame:
-    """Each distinct review that has terms, with ``tokens`` and its k-means ``cluster_no``."""
-    embedded = materialize(embed_reviews(reviews, seed=seed))
-    if embedded.isEmpty():
-        return embedded.selectExpr("review_id", "tokens", "1 AS cluster_no")
-    points = embedded.withColumn("features", array_to_vector("vector"))
-    clustered = KMeans(k=n_clusters, seed=seed).fit(points).transform(points)
-    return clustered.selectExpr("review_id", "tokens", "prediction + 1 AS cluster_no")
+def _points(space: LatentSpace, worded: DataFrame, keep: Sequence[str]) -> DataFrame:
+    return space.embed(worded, keep).select(*keep, array_to_vector("vector").alias("features"))
 
 
-def cluster_and_name(reviews: DataFrame, n_clusters: int = 22, n_names: int = 5) -> DataFrame:
+def cluster_and_name(
+    reviews: DataFrame, n_clusters: int = 22, n_names: int = 5, seed: int = 0
+) -> DataFrame:
     """Give each distinct review with terms a ``cluster_no``, and that cluster's ``cluster_terms``.
 
-    The names are the terms that the cluster over-uses most, best first.
+    Clusters are k-means of latent vectors to which all of a review's terms add. Their names are
+    the terms that they over-use most, best first. Tokens are written down once and never joined.
     """
-    clustered = materialize(cluster_reviews(reviews, n_clusters))
-    counts = Counts.of(clustered.withColumnRenamed("cluster_no", "category"))
-    selection = select_from_counts(counts, n_names, overused_only=True)
-    names = ranked_term_lists(selection).selectExpr("category AS cluster_no", "terms.term AS names")
-    return clustered.join(broadcast_if_small(names), "cluster_no", "left").selectExpr(
-        "review_id", "cluster_no", "coalesce(names, array()) AS cluster_terms"
+    with materialized(worded_reviews(reviews)) as worded:
+        if worded.isEmpty():
+            return small_table(reviews.sparkSession, [], _SCHEMA)
+        space = LatentSpace.learn(worded, seed=seed)
+        with materialized(_points(space, worded, ["review_id"])) as points:
+            model = KMeans(k=n_clusters, seed=seed, predictionCol="category").fit(points)
+            members = materialize(model.transform(points).drop("features"))
+        pairs = term_category_counts(model.transform(_points(space, worded, ["tokens"])))
+        counts = Counts(pairs, category_counts(members))
+        lists = ranked_term_lists(select_from_counts(counts, n_names, overused_only=True))
+        names = materialize(lists.selectExpr("category", "terms.term AS names"))
+    return members.join(broadcast_if_small(names), "category", "left").selectExpr(
+        "review_id", "category + 1 AS cluster_no", "coalesce(names, array()) AS cluster_terms"
     )

@@ -1,42 +1,35 @@
 """Short dense vectors for reviews, by latent semantic analysis.
 
-A review is a unit row over the corpus's commonest terms, the anchors, each weighted by one over
-the root of its frequency as in the chi-square distance. The leading directions of that matrix
-are found by randomized subspace iteration (Halko et al., 2011). Every pass multiplies all
-reviews inside their tasks, and only a matrix of anchors by dimensions leaves the cluster.
+Every term is hashed to one of a fixed number of columns, so all terms take part however large the
+vocabulary is. A review is a unit row over those columns, each weighted by one over the root of its
+frequency as in the chi-square distance. The leading directions of that matrix are found by
+randomized subspace iteration (Halko et al., 2011). Every pass multiplies all reviews inside their
+tasks, and only a matrix of columns by dimensions leaves the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termselect.operators.counting import word_counts
 from termselect.operators.documents import distinct_reviews
 from termselect.operators.evaluation import runs_in_tasks
-from termselect.sources.scratch import materialize
 
-
-class _Space(NamedTuple):
-    anchors: pa.Array
-    weights: np.ndarray
-    directions: np.ndarray
+N_COLUMNS = 2**18
 
 
-def _entries(space: _Space, tokens: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The row, column and value of every non-zero cell in a batch of reviews."""
-    found = pc.index_in(tokens.flatten(), space.anchors).fill_null(-1).to_numpy().astype(np.intp)
-    rows = np.repeat(np.arange(len(tokens)), tokens.value_lengths().to_numpy())[found >= 0]
-    columns = found[found >= 0]
-    values = space.weights[columns]
-    return rows, columns, values / np.sqrt(np.bincount(rows, values**2))[rows]
+def worded_reviews(reviews: DataFrame) -> DataFrame:
+    """Each distinct review that has terms, with its distinct ``tokens`` and their ``columns``."""
+    worded = reviews.select("review_id", F.array_distinct("tokens").alias("tokens"))
+    columns = F.transform("tokens", lambda term: F.pmod(F.hash(term), F.lit(N_COLUMNS)))
+    distinct = distinct_reviews(worded, ["tokens"]).where("size(tokens) > 0")
+    return distinct.select("review_id", "tokens", columns.alias("columns"))
 
 
 def _times(vectors: np.ndarray, sources, targets, values, size: int) -> np.ndarray:
@@ -45,58 +38,64 @@ def _times(vectors: np.ndarray, sources, targets, values, size: int) -> np.ndarr
 
 
 @runs_in_tasks
-def _sharpen(space: _Space, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's share of ``XᵀX`` times each direction, followed by that of X's column sums."""
-    n_anchors = len(space.anchors)
-    sums = np.zeros((len(space.directions) + 1, n_anchors))
-    for batch in batches:
-        rows, columns, values = _entries(space, batch["tokens"])
-        projected = _times(space.directions, columns, rows, values, batch.num_rows)
-        sums += _times([*projected, np.ones(batch.num_rows)], rows, columns, values, n_anchors)
-    names = ["anchor", *(f"sum{i}" for i in range(len(sums)))]
-    yield pa.record_batch([np.arange(n_anchors), *sums], names)
-
+@dataclass(frozen=True)
+class LatentSpace:
+    """The leading ``directions`` over the columns in ``used``, and the reviews' ``centre``."""
 
-@runs_in_tasks
-def _embed(
-    space: _Space, centre: np.ndarray, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        rows, columns, values = _entries(space, batch["tokens"])
-        vectors = _times(space.directions, columns, rows, values, batch.num_rows).T - centre
-        vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
-        offsets = np.arange(batch.num_rows + 1) * len(centre)
-        yield batch.append_column("vector", pa.ListArray.from_arrays(offsets, vectors.ravel()))
-
-
-def embed_reviews(
-    reviews: DataFrame,
-    dimensions: int = 32,
-    n_anchors: int = 8192,
-    n_passes: int = 3,
-    seed: int = 0,
-) -> DataFrame:
-    """Each distinct review that has terms, with its distinct ``tokens`` and a unit ``vector``."""
-    worded = reviews.select("review_id", F.array_distinct("tokens").alias("tokens"))
-    distinct = distinct_reviews(worded, ["tokens"]).where("size(tokens) > 0")
-    stored = materialize(distinct.drop("copies"))
-    commonest = word_counts(stored).orderBy(F.desc("n_occurrences"), "word").limit(n_anchors)
-    anchors, frequencies = (column.combine_chunks() for column in commonest.toArrow().columns)
-    if len(anchors) == 0:
-        return stored.withColumn("vector", F.array_repeat(F.lit(0.0), dimensions))
-
-    start = np.random.default_rng(seed).normal(size=(dimensions, len(anchors)))
-    space = _Space(anchors, 1 / np.sqrt(frequencies.to_numpy()), start)
-    sums = [f"sum{i}" for i in range(dimensions + 1)]
-    schema = ", ".join(["anchor BIGINT", *(f"{name} DOUBLE" for name in sums)])
-    for _ in range(n_passes):
-        shares = stored.select("tokens").mapInArrow(partial(_sharpen, space), schema)
-        _, *sharpened, column_sums = shares.groupBy("anchor").sum(*sums).toArrow().sort_by("anchor")
-        basis = np.linalg.qr(np.column_stack(sharpened)).Q.T
-        # Fewer anchors than dimensions leave the last directions at zero.
-        space = space._replace(directions=np.pad(basis, [(0, dimensions - len(basis)), (0, 0)]))
-
-    centre = space.directions @ column_sums.to_numpy() / stored.count()
-    return stored.mapInArrow(
-        partial(_embed, space, centre), f"{stored.schema.toDDL()}, vector ARRAY<DOUBLE>"
-    )
+    used: np.ndarray
+    weights: np.ndarray
+    directions: np.ndarray
+    centre: np.ndarray
+
+    @classmethod
+    def learn(
+        cls, worded: DataFrame, dimensions: int = 32, n_passes: int = 3, seed: int = 0
+    ) -> LatentSpace:
+        """Find the directions of stored ``worded_reviews``."""
+        tallied = worded.select(F.explode("columns").alias("column")).groupBy("column").count()
+        used, frequencies = (c.to_numpy() for c in tallied.toArrow().sort_by("column").columns)
+        # The mean frequency is added so that one-off words, mostly slips, do not outweigh the rest.
+        weights = 1 / np.sqrt(frequencies + frequencies.sum() / max(len(used), 1))
+        start = np.random.default_rng(seed).standard_normal((dimensions, len(used)), np.float32)
+        space, n_reviews = cls(used, weights, start, np.zeros(dimensions)), worded.count()
+        sums = [f"sum{i}" for i in range(dimensions + 1)]
+        schema = ", ".join(["place BIGINT", *(f"{name} DOUBLE" for name in sums)])
+        for _ in range(n_passes if n_reviews else 0):
+            shares = worded.select("columns").mapInArrow(space._sharpen, schema)
+            _, *sharpened, totals = shares.groupBy("place").sum(*sums).toArrow().sort_by("place")
+            basis = np.linalg.qr(np.column_stack(sharpened)).Q.T.astype(np.float32)
+            # Fewer columns than dimensions leave the last directions at zero.
+            basis = np.ascontiguousarray(np.pad(basis, [(0, dimensions - len(basis)), (0, 0)]))
+            space = replace(space, directions=basis, centre=basis @ totals.to_numpy() / n_reviews)
+        return space
+
+    def embed(self, worded: DataFrame, keep: Sequence[str]) -> DataFrame:
+        """The columns ``keep`` of ``worded_reviews``, and each review's unit ``vector``."""
+        schema = f"{worded.select(*keep).schema.toDDL()}, vector ARRAY<DOUBLE>"
+        return worded.select(*keep, "columns").mapInArrow(partial(self._embed, list(keep)), schema)
+
+    def _project(self, columns: pa.ListArray) -> tuple[np.ndarray, tuple[np.ndarray, ...]]:
+        """A batch's coordinates, and the row, place and value of each of its cells."""
+        places = np.searchsorted(self.used, columns.flatten().to_numpy())
+        rows = np.repeat(np.arange(len(columns)), columns.value_lengths().to_numpy())
+        values = self.weights[places]
+        values /= np.sqrt(np.bincount(rows, values**2))[rows]
+        return _times(self.directions, places, rows, values, len(columns)), (rows, places, values)
+
+    def _sharpen(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """One task's share of ``XᵀX`` times each direction, followed by that of X's column sums."""
+        sums = np.zeros((len(self.directions) + 1, len(self.used)))
+        for batch in batches:
+            projected, cells = self._project(batch["columns"])
+            sums += _times([*projected, np.ones(batch.num_rows)], *cells, len(self.used))
+        met = np.flatnonzero(sums[-1])
+        names = ["place", *(f"sum{i}" for i in range(len(sums)))]
+        yield pa.record_batch([met, *sums.take(met, axis=1)], names)
+
+    def _embed(self, keep: list, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            vectors = self._project(batch["columns"])[0].T - self.centre
+            vectors /= np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-12)
+            offsets = np.arange(batch.num_rows + 1) * len(self.centre)
+            lists = pa.ListArray.from_arrays(offsets, vectors.ravel())
+            yield batch.select(keep).append_column("vector", lists)

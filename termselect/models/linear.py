@@ -1,4 +1,8 @@
-"""Logistic regression on the presence of selected terms."""
+"""Logistic regression on the presence of selected terms, which gives probabilities.
+
+Its weights are one dense matrix, so it suits a few labels and a short list of terms. ``ridge``
+classifies into any number of categories.
+"""
 
 from __future__ import annotations
 

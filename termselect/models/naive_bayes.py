@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from termselect.operators.counting import Counts
 from termselect.operators.documents import distinct_reviews
-from termselect.operators.selection import DEFAULT_TOP_N, keep_selected, select_from_counts
+from termselect.operators.evaluation import small_table
+from termselect.operators.selection import DEFAULT_TOP_N, select_from_counts, thin_to_selected
 from termselect.operators.shuffles import broadcast_if_small
 from termselect.sources.scratch import materialize
 from termselect.sources.stored_tables import Snapshots
@@ -107,23 +108,32 @@ class NaiveBayes:
             .selectExpr("review_id", "top_n", "best.category AS predicted", "best.log_score")
         )
 
-    def accuracy(self, reviews: DataFrame) -> DataFrame:
-        """Per ``top_n``: ``n_terms``, the distinct labelled reviews tested and those got right."""
+    def accuracy(self, reviews: DataFrame, top_ns: Sequence[int]) -> DataFrame:
+        """Per ``top_n``: ``n_terms``, the distinct labelled reviews tested and those got right.
+
+        A model without training rows is tested on all of them too, and gets none right.
+        """
+        tested = distinct_reviews(reviews, ["category"])
         outcomes = (
             self.predict(reviews)
-            .join(distinct_reviews(reviews, ["category"]), "review_id")
+            .join(tested, "review_id")
             .groupBy("top_n")
-            .agg(F.expr("count(*) n_tested"), F.expr("count_if(predicted = category) n_correct"))
+            .agg(F.expr("count_if(predicted = category) AS n_correct"))
+        )
+        return (
+            small_table(reviews.sparkSession, list(zip(top_ns)), "top_n INT")
+            .join(self.categories.select("top_n", "n_terms").distinct(), "top_n", "left")
+            .withColumn("n_tested", tested.select(F.count("*")).scalar())
+            .join(outcomes, "top_n", "left")
+            .fillna(0)
         )
-        sizes = self.categories.select("top_n", "n_terms").distinct()
-        return sizes.join(outcomes, "top_n", "left").fillna(0)
 
     def _known_terms(self, reviews: DataFrame) -> DataFrame:
         """Per distinct review and ``top_n``, its ``k`` distinct dictionary ``terms``."""
         top_ns = self.categories.select(F.collect_set("top_n")).scalar()
         selected = self.dictionary.selectExpr("top_n", "term", "term AS selected")
         return (
-            distinct_reviews(keep_selected(reviews, self.dictionary), ["tokens"])
+            distinct_reviews(thin_to_selected(reviews, self.dictionary), ["tokens"])
             .withColumn("top_ns", top_ns)
             .selectExpr("review_id", "explode(top_ns) AS top_n", "tokens")
             .withColumn("term", F.explode_outer(F.array_distinct("tokens")))

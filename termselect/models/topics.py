@@ -1,19 +1,22 @@
-"""Themes within a category, learned from which of its terms share reviews."""
+"""Themes within a category, learned from the company that its selected terms keep."""
 
 from __future__ import annotations
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from termselect.analysis.cooccurrence import overlaps_within_categories
-from termselect.operators.counting import Counts
+from termselect.operators.counting import Counts, tally
 from termselect.operators.evaluation import runs_in_tasks
-from termselect.operators.selection import DEFAULT_TOP_N, select_from_counts
-from termselect.sources.scratch import materialize
+from termselect.operators.gram import gram_matrix
+from termselect.operators.selection import DEFAULT_TOP_N, keep_own_selected, select_from_counts
+from termselect.operators.shuffles import broadcast_if_small
+from termselect.sources.scratch import materialize, materialized
 
 _ITERATIONS = 200
 _NAME_LENGTH = 3
+_SCHEMA = "category STRING, topic_no INT, topic_name STRING, term STRING, rank INT, weight DOUBLE"
 
 
 def _factorize(affinity: np.ndarray, n_topics: int) -> np.ndarray:
@@ -30,15 +33,18 @@ def _factorize(affinity: np.ndarray, n_topics: int) -> np.ndarray:
 
 
 @runs_in_tasks
-def _sort_into_topics(cells: pd.DataFrame, n_topics: int, top_n: int) -> pd.DataFrame:
-    """Factorize one category's term correlations, and put each selected term under a topic."""
+def _sort_into_topics(cells: pd.DataFrame, n_topics: int) -> pd.DataFrame:
+    """Factorize how alike one category's selected terms are, and put each under a topic."""
     terms = cells[cells["rank"] == cells["other_rank"]].sort_values("rank")
     affinity = np.zeros((len(terms), len(terms)))
-    affinity[cells["rank"] - 1, cells["other_rank"] - 1] = cells["correlation"]
+    affinity[cells["rank"] - 1, cells["other_rank"] - 1] = cells["tie"]
+    affinity /= np.sqrt(np.outer(terms["tie"], terms["tie"]))
+    # That a term is like itself says nothing, so it counts only as much as its closest other.
+    np.fill_diagonal(affinity, 0)
+    np.fill_diagonal(affinity, affinity.max(axis=1))
     loadings = _factorize(affinity, n_topics)
 
-    terms = terms.assign(topic=loadings.argmax(axis=1), weight=loadings.max(axis=1))
-    selected = terms[terms["rank"] <= top_n]
+    selected = terms.assign(topic=loadings.argmax(axis=1), weight=loadings.max(axis=1))
     strongest_first = selected.sort_values("weight", ascending=False, kind="stable")
     names = strongest_first.groupby("topic")["term"].agg(lambda t: " ".join(t[:_NAME_LENGTH]))
     return selected.assign(
@@ -46,26 +52,51 @@ def _sort_into_topics(cells: pd.DataFrame, n_topics: int, top_n: int) -> pd.Data
     )[["category", "topic_no", "topic_name", "term", "rank", "weight"]]
 
 
+def _ties(documents: DataFrame, counts: Counts, selection: DataFrame) -> DataFrame:
+    """For every term of a category, the selected ``items`` that it goes with and each ``tie``.
+
+    A tie is a correlation, less the one meeting that any two terms may have by accident.
+    """
+    own = keep_own_selected(documents.withColumn("all", F.array_distinct("tokens")), selection)
+    excess = "(count - 1 - n_tc / n_c * n_context) / sqrt(double(n_tc) * n_context)"
+    contexts = counts.pairs.selectExpr("category", "term AS context", "n_tc AS n_context")
+    return (
+        own.select("category", "all", F.explode("tokens").alias("term"))
+        .select("category", "term", F.explode("all").alias("context"))
+        .groupBy("category", "term", "context")
+        .count()
+        .where("count > 1 OR term = context")
+        .join(broadcast_if_small(selection), ["category", "term"])
+        .join(contexts, ["category", "context"])
+        .withColumn("tie", F.expr(f"if(term = context, 1, {excess})"))
+        .where("tie > 0")
+        .groupBy("category", "context")
+        .agg(F.collect_list(F.struct("item", "tie")).alias("ties"))
+        .selectExpr("ties.item AS items", "ties.tie")
+    )
+
+
 def category_topics(
-    documents: DataFrame, n_topics: int = 5, top_n: int = DEFAULT_TOP_N, n_context: int = 125
+    documents: DataFrame, n_topics: int = 5, top_n: int = DEFAULT_TOP_N
 ) -> DataFrame:
     """Sort each category's selected terms under up to ``n_topics`` themes.
 
-    Spark correlates the selected terms and the ``n_context`` next best over all of a category's
-    documents. The further terms connect selected ones that seldom meet. Each category's matrix
-    then has a fixed size, and is factorized in a task.
+    Spark correlates each selected term with every term of its category, over all its documents.
+    Two selected terms are alike if they go with the same terms, even if they never meet. Each
+    category's matrix of those likenesses has ``top_n`` rows, and is factorized in a task.
 
     Returns:
         ``category``, ``topic_no`` in order of the topics' best terms, ``topic_name`` made of its
         most typical terms, ``term``, its ``rank`` and its ``weight`` in the topic.
     """
-    selection = materialize(select_from_counts(Counts.of(documents), top_n + n_context))
-    spread = "double(n_tc) * (n_c - n_tc) * other_n_tc * (n_c - other_n_tc)"
-    phi = f"try_divide(double(n_c) * n_both - double(n_tc) * other_n_tc, sqrt({spread}))"
-    cells = overlaps_within_categories(documents, selection).selectExpr(
-        "category", "term", "rank", "other_rank", f"greatest({phi}, 0) AS correlation"
-    )
-    return cells.groupBy("category").applyInPandas(
-        lambda group: _sort_into_topics(group, n_topics, top_n),
-        "category STRING, topic_no INT, topic_name STRING, term STRING, rank INT, weight DOUBLE",
+    with materialized(tally(documents)) as tallied:
+        counts, item = Counts.from_tally(tallied), F.concat_ws(" ", "rank", "category")
+        selection = materialize(select_from_counts(counts, top_n).withColumn("item", item))
+        products = materialize(gram_matrix(_ties(documents, counts, selection), "items", ["tie"]))
+    others = selection.selectExpr("item AS other", "rank AS other_rank")
+    cells = products.join(selection, "item").join(others, "other")
+    return (
+        cells.select("category", "term", "rank", "other_rank", "tie")
+        .groupBy("category")
+        .applyInPandas(lambda group: _sort_into_topics(group, n_topics), _SCHEMA)
     )

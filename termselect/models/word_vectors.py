@@ -16,25 +16,26 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from termselect.models.latent import embed_reviews
+from termselect.models.latent import LatentSpace, worded_reviews
 from termselect.operators.evaluation import runs_in_tasks, small_table
 from termselect.operators.ranking import top_per_group
+from termselect.sources.scratch import materialize, materialized
 
 _SEEDS_PER_PASS = 100_000
 _SIMILARITIES_AT_ONCE = 4_000_000
 
 
-def learn_word_vectors(reviews: DataFrame, dimensions: int = 32, min_reviews: int = 5) -> DataFrame:
-    """A ``vector`` for every ``term`` in at least ``min_reviews`` distinct reviews."""
+def learn_word_vectors(reviews: DataFrame, dimensions: int = 32) -> DataFrame:
+    """A stored table of every ``term``, its ``vector`` and its distinct reviews ``n_reviews``."""
     means = [F.expr(f"sum(vector[{i}]) / count(*)") for i in range(dimensions)]
-    return (
-        embed_reviews(reviews, dimensions)
-        .select(F.explode("tokens").alias("term"), "vector")
-        .groupBy("term")
-        .agg(F.count("*").alias("n_reviews"), F.array(*means).alias("vector"))
-        .where(F.col("n_reviews") >= min_reviews)
-        .drop("n_reviews")
-    )
+    with materialized(worded_reviews(reviews)) as worded:
+        return materialize(
+            LatentSpace.learn(worded, dimensions)
+            .embed(worded, ["tokens"])
+            .select(F.explode("tokens").alias("term"), "vector")
+            .groupBy("term")
+            .agg(F.array(*means).alias("vector"), F.count("*").alias("n_reviews"))
+        )
 
 
 def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
@@ -55,7 +56,7 @@ def _closest(
             # Nine decimals keep ties from depending on the order in which sums were taken.
             similarities = np.rint(vectors[start : start + step] @ candidates.T * 1e9) / 1e9
             lowest = np.partition(similarities, -kept, axis=1)[:, [-kept]]
-            seed, candidate = np.nonzero((similarities >= lowest) & (similarities > 0))
+            seed, candidate = np.nonzero(similarities >= lowest)
             yield pa.record_batch(
                 {
                     "term": terms.take(start + seed),
@@ -75,20 +76,30 @@ def _portions(seeds: DataFrame) -> Iterator[pa.Table]:
         remaining = seeds.where(F.col("term") > portion["term"][-1].as_py())
 
 
-def propose_similar_terms(vectors: DataFrame, dictionary: DataFrame, k: int = 5) -> DataFrame:
-    """For each dictionary term with a vector, the ``k`` most similar terms outside the dictionary.
+def propose_similar_terms(
+    vectors: DataFrame, dictionary: DataFrame, k: int = 5, min_reviews: int = 5
+) -> DataFrame:
+    """For every dictionary term of the corpus, the ``k`` most similar terms outside the dictionary.
+
+    A proposal has to be in ``min_reviews`` reviews, or in as many as the ``k``-th commonest
+    candidate if that is fewer. The dictionary's own terms may be as rare as they like.
 
     The search is exact. Candidates stay where they are, and the dictionary's vectors are sent
-    to them in portions of bounded size. ``vectors`` is read once per portion, so store it.
-    Returns ``term``, ``proposal``, ``rank`` and the cosine ``similarity``.
+    to them in portions of bounded size, one portion at a time. Returns ``term``, ``proposal``,
+    ``rank`` and the cosine ``similarity``.
     """
     spark = vectors.sparkSession
     schema = "term STRING, proposal STRING, similarity DOUBLE"
-    candidates = vectors.join(dictionary, "term", "anti")
-    found = small_table(spark, [], schema)
-    for portion in _portions(vectors.join(dictionary, "term", "semi")):
+    others = vectors.join(dictionary, "term", "anti")
+    commonest = others.select("n_reviews").sort(F.desc("n_reviews")).take(k)
+    floor = min([min_reviews, *(row.n_reviews for row in commonest)])
+    candidates = others.where(F.col("n_reviews") >= floor)
+    closest_first = [F.desc("similarity"), F.desc("proposal")]
+    proposals = small_table(spark, [], f"{schema}, rank INT")
+    for portion in _portions(vectors.select("term", "vector").join(dictionary, "term", "semi")):
         terms, rows = (column.combine_chunks() for column in portion.columns)
         seeds = spark.sparkContext.broadcast((terms, _unit_rows(rows)))
-        found = found.union(candidates.mapInArrow(partial(_closest, seeds, k), schema))
-    ranked = top_per_group(found, ["term"], [F.desc("similarity"), F.desc("proposal")], k)
-    return ranked.select("term", "proposal", "rank", "similarity")
+        found = candidates.mapInArrow(partial(_closest, seeds, k), schema)
+        proposals = proposals.union(materialize(top_per_group(found, ["term"], closest_first, k)))
+        seeds.destroy()
+    return proposals.select("term", "proposal", "rank", "similarity")

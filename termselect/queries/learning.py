@@ -11,13 +11,13 @@ from termselect.functions.reviews import is_held_out, rating_side
 from termselect.models import clustering, features, metrics, topics, word_vectors
 from termselect.models.linear import LinearClassifier, strongest_terms
 from termselect.models.naive_bayes import NaiveBayes
+from termselect.models.ridge import RidgeClassifier
 from termselect.operators.counting import Counts, tally
 from termselect.operators.documents import distinct_reviews, labelled_documents
-from termselect.operators.evaluation import small_table
 from termselect.operators.selection import select_from_counts
 from termselect.queries.inputs import DataSet
 from termselect.sources.results import write_results
-from termselect.sources.scratch import materialize, scratch_path
+from termselect.sources.scratch import materialize, materialized, scratch_path
 
 log = logging.getLogger(__name__)
 
@@ -40,12 +40,6 @@ def _saved_naive_bayes(spark: SparkSession, data: DataSet, **options) -> NaiveBa
     return NaiveBayes.load(spark, folder)
 
 
-def _saved_linear_model(spark: SparkSession, rows: DataFrame, terms: DataFrame) -> LinearClassifier:
-    folder = scratch_path(spark, "linear-model")
-    LinearClassifier.train(rows, terms).save(folder)
-    return LinearClassifier.load(folder)
-
-
 def dictionary_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the weighted dictionary, and every review as a sparse TF-IDF vector over it."""
     data = DataSet(spark, data_dir)
@@ -65,8 +59,7 @@ def tune_top_n(spark: SparkSession, data_dir: str) -> DataFrame:
     """Held-out accuracy at several list lengths, to see how many terms are worth keeping."""
     data = DataSet(spark, data_dir)
     model = _saved_naive_bayes(spark, data, top_ns=TRIED_LIST_LENGTHS)
-    lengths = small_table(spark, list(zip(TRIED_LIST_LENGTHS)), "top_n INT")
-    return lengths.join(model.accuracy(_held_out(data.labelled)), "top_n", "left").fillna(0)
+    return model.accuracy(_held_out(data.labelled), TRIED_LIST_LENGTHS)
 
 
 def linear_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,12 +68,13 @@ def linear_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     Held-out accuracy is logged, and precision and recall per category are saved as a table.
     """
     data = DataSet(spark, data_dir)
-    training = _training(data.labelled)
-    model = _saved_linear_model(spark, training, select_from_counts(Counts.of(training)))
+    training, saved = _training(data.labelled), scratch_path(spark, "linear-model")
+    with materialized(select_from_counts(Counts.of(training))) as selection:
+        RidgeClassifier.train(training, selection).save(saved)
 
     is_unlabelled = F.expr("category IS NULL OR category = ''")
-    unseen = model.predict(data.reviews.where(is_held_out(F.col("review_id")) | is_unlabelled))
-    predictions = materialize(distinct_reviews(unseen, ["category", "predicted"]).drop("copies"))
+    unseen = data.reviews.where(is_held_out(F.col("review_id")) | is_unlabelled)
+    predictions = materialize(RidgeClassifier.load(spark, saved).predict(unseen))
     folder = scratch_path(spark, "precision-recall")
     quality = write_results(metrics.precision_and_recall(predictions), folder, "json")
     log.info("Held-out accuracy is %s, with details in %s", metrics.accuracy(quality), folder)
@@ -88,14 +82,19 @@ def linear_category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rating_polarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The chance that each held-out review is a complaint, from the 500 most telling terms."""
+    """The chance that each held-out review is a complaint, from the 500 most telling terms.
+
+    Without training rows the chances are even.
+    """
     rated = labelled_documents(DataSet(spark, data_dir).reviews, rating_side(F.col("overall")))
-    training = _training(rated)
-    terms = strongest_terms(Counts.of(training), N_POLARITY_TERMS)
-    predictions = _saved_linear_model(spark, training, terms).predict(_held_out(rated))
-    chances = predictions.selectExpr(
-        "review_id", "category AS side", "coalesce(probabilities['low'], 0) AS p_low"
-    )
+    training, unseen, p_low = _training(rated), _held_out(rated), F.lit(0.5)
+    if not training.select("category").isEmpty():
+        terms = strongest_terms(Counts.of(training), N_POLARITY_TERMS)
+        saved = scratch_path(spark, "polarity-model")
+        LinearClassifier.train(training, terms).save(saved)
+        unseen = LinearClassifier.load(saved).predict(unseen)
+        p_low = F.expr("coalesce(probabilities['low'], 0)")
+    chances = unseen.withColumns({"side": F.col("category"), "p_low": p_low})
     return distinct_reviews(chances, ["side", "p_low"]).drop("copies")
 
 
@@ -107,7 +106,7 @@ def cluster_and_name_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 def expand_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each dictionary term, the five unselected terms that are used most like it."""
     data = DataSet(spark, data_dir)
-    vectors = materialize(word_vectors.learn_word_vectors(data.reviews))
+    vectors = word_vectors.learn_word_vectors(data.reviews)
     return word_vectors.propose_similar_terms(vectors, data.selection)
 
 

@@ -21,6 +21,12 @@ def data_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_dir():
+    """The largest sample data set."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory):
     """A small data set full of nulls, copies, ties and damaged lines."""
@@ -32,7 +38,7 @@ def nothing_is_small(spark, monkeypatch):
     """Make every size check fail, so that jobs take the ways meant for large tables."""
     monkeypatch.setattr(shuffles, "MAX_BROADCAST_ROWS", 1)
     monkeypatch.setattr(counting, "MAX_BROADCAST_ROWS", 1)
-    monkeypatch.setattr(tokens, "MAX_INLINE_WORDS", len(odd_rows.STOP_WORDS))
+    monkeypatch.setattr(tokens, "MAX_INLINE_WORDS", 1)
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         yield
 
@@ -41,3 +47,15 @@ def nothing_is_small(spark, monkeypatch):
 def any_dir(request):
     """Each of the two data sets in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def plan_of(capsys):
+    """A function that returns a DataFrame's formatted physical plan."""
+
+    def explain(frame):
+        capsys.readouterr()
+        frame.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

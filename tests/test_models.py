@@ -10,10 +10,10 @@ from termselect.functions.reviews import N_FOLDS
 from termselect.models import metrics, word_vectors
 from termselect.models.clustering import cluster_and_name
 from termselect.models.linear import LinearClassifier
+from termselect.models.ridge import RidgeClassifier
 from termselect.models.topics import category_topics
 from termselect.operators.evaluation import small_table
 from termselect.queries import learning
-from termselect.sources.scratch import materialize
 from tests.brute_force import count_pairs, labelled_in, reviews_in, select, selection_rows
 from tests.comparing import assert_same_rows, rows_of
 from tests.odd_rows import WORDS, review, write_data_set
@@ -21,6 +21,7 @@ from tests.odd_rows import WORDS, review, write_data_set
 SIDES = {1.0: "low", 2.0: "low", 4.0: "high", 5.0: "high"}
 THEMES = [WORDS[start : start + 10] for start in range(0, 60, 10)]
 THEME_OF = {word: number for number, words in enumerate(THEMES) for word in words}
+TOKENIZED = "review_id BIGINT, category STRING, tokens ARRAY<STRING>"
 
 
 @pytest.fixture
@@ -31,7 +32,7 @@ def themed(spark):
     for review_id in range(1200):
         tokens = chance.sample(THEMES[review_id % 6], 5) + chance.sample(WORDS[100:130], 3)
         rows.append((review_id, "ab"[review_id % 2], chance.sample(tokens, len(tokens))))
-    return small_table(spark, rows, "review_id BIGINT, category STRING, tokens ARRAY<STRING>")
+    return small_table(spark, rows, TOKENIZED)
 
 
 def by_id(folder):
@@ -84,6 +85,30 @@ def test_a_reloaded_classifier_has_its_dictionary_and_predicts_the_same(spark, t
     assert rows_of(reloaded.predict(themed)) == rows_of(trained.predict(themed))
 
 
+def test_ridge_weights_solve_each_categorys_regression(spark, themed, tmp_path):
+    terms = [*THEMES[0], *THEMES[1][:3], *WORDS[100:104]]
+    selection = small_table(spark, [("a", term) for term in terms], "category STRING, term STRING")
+    extra = small_table(spark, [(0, "a", THEMES[1])], TOKENIZED)
+    RidgeClassifier.train(themed.union(extra), selection, penalty=2).save(str(tmp_path))
+    rows = rows_of(themed.union(extra))
+    held = np.array([[term in tokens for term in terms] for *_, tokens in rows], float)
+    held /= np.maximum(np.linalg.norm(held, axis=1, keepdims=True), 1)
+    is_own = [category == "a" for _, category, _ in rows]
+    expected = np.linalg.solve(held.T @ held + 2 * np.eye(len(terms)), held.T @ is_own)
+    weights = rows_of(RidgeClassifier.load(spark, str(tmp_path)).weights)
+    assert_same_rows(weights, [("a", *entry) for entry in zip(terms, expected)])
+
+
+def test_without_training_rows_all_held_out_reviews_are_still_reported(spark, tmp_path):
+    held_out = [review(i * N_FOLDS, "a", "word", overall=1.0) for i in range(6)]
+    folder = write_data_set(tmp_path, reviews=held_out)
+    assert [row[1:] for row in rows_of(learning.tune_top_n(spark, folder))] == [(0, 6, 0)] * 4
+    predictions = rows_of(learning.linear_category_classifier(spark, folder))
+    assert [row[1:] for row in predictions] == [("a", None)] * 6
+    chances = rows_of(learning.rating_polarity_model(spark, folder))
+    assert [row[1:] for row in chances] == [("low", 0.5)] * 6
+
+
 def test_precision_and_recall(spark):
     rows = [("a", "a"), ("a", "a"), ("a", "c"), ("b", "a"), (None, "a"), ("", "b")]
     predictions = small_table(spark, rows, "category STRING, predicted STRING")
@@ -132,16 +157,43 @@ def test_clusters_recover_themes_without_labels(themed):
     assert sum(max(themes.values()) for themes in members.values()) >= 0.95 * 1200
 
 
+def purity_and_largest_share(clusters, categories):
+    members = defaultdict(Counter)
+    for review_id, cluster, _ in rows_of(clusters):
+        if categories[review_id]:
+            members[cluster][categories[review_id]] += 1
+    sizes = sum(members.values(), Counter())
+    n_pure = sum(max(counts.values()) for counts in members.values())
+    return n_pure / sizes.total(), max(sizes.values()) / sizes.total()
+
+
+def test_clusters_follow_the_categories_of_the_large_sample(spark, large_dir):
+    categories = {row["review_id"]: row["category"] for row in reviews_in(large_dir)}
+    clusters = learning.cluster_and_name_reviews(spark, large_dir)
+    purity, largest_share = purity_and_largest_share(clusters, categories)
+    assert purity >= largest_share + 0.2
+
+
+def test_clusters_use_telling_words_that_are_rarer_than_thousands_of_fillers(spark):
+    chance, rows = random.Random(0), []
+    for review_id in range(20_020):
+        own = [f"own{review_id % 22}_{word}" for word in chance.sample(range(200), 6)]
+        fillers = [f"filler{word}" for word in chance.sample(range(8500), 30)]
+        rows.append((review_id, f"c{review_id % 22}", own + fillers))
+    clusters = cluster_and_name(small_table(spark, rows, TOKENIZED).drop("category"))
+    assert purity_and_largest_share(clusters, [row[1] for row in rows])[0] >= 0.8
+
+
 @pytest.mark.parametrize("seeds_per_pass", [1000, 2], ids=["one pass", "several passes"])
 def test_proposals_share_the_theme_of_their_term(spark, themed, monkeypatch, seeds_per_pass):
     monkeypatch.setattr(word_vectors, "_SEEDS_PER_PASS", seeds_per_pass)
-    vectors = materialize(word_vectors.learn_word_vectors(themed))
+    vectors = word_vectors.learn_word_vectors(themed)
     known = [words[0] for words in THEMES]
     dictionary = small_table(spark, list(zip([*known, "unseen"])), "term STRING")
     proposals = rows_of(word_vectors.propose_similar_terms(vectors, dictionary))
     assert all(THEME_OF[term] == THEME_OF.get(proposal) for term, proposal, *_ in proposals)
 
-    units = {term: vector / np.linalg.norm(vector) for term, vector in rows_of(vectors)}
+    units = {term: vector / np.linalg.norm(vector) for term, vector, _ in rows_of(vectors)}
     expected = []
     for term in known:
         cosines = [(units[term] @ units[other], other) for other in units if other not in known]
@@ -150,13 +202,14 @@ def test_proposals_share_the_theme_of_their_term(spark, themed, monkeypatch, see
     assert_same_rows(proposals, expected, tolerance=1e-6)
 
 
-def test_proposals_lie_outside_the_dictionary(spark, any_dir):
+def test_every_dictionary_term_gets_proposals_from_outside_it(spark, any_dir):
     dictionary = {term for _, term, *_ in selection_rows(labelled_in(any_dir))}
     proposals = rows_of(learning.expand_dictionary(spark, any_dir))
-    assert proposals and len({row[:2] for row in proposals}) == len(proposals)
+    assert len({row[:2] for row in proposals}) == len(proposals)
+    assert {term for term, *_ in proposals} == dictionary
     for term, proposal, rank, similarity in proposals:
         assert term in dictionary and proposal not in dictionary
-        assert 1 <= rank <= 5 and 0 < similarity <= 1
+        assert 1 <= rank <= 5 and -1 <= similarity <= 1
 
 
 def test_proposals_mostly_belong_to_the_category_of_their_term(spark, data_dir):
@@ -171,12 +224,31 @@ def test_proposals_mostly_belong_to_the_category_of_their_term(spark, data_dir):
 
 def test_topics_recover_the_themes_of_each_category(themed):
     topics = defaultdict(set)
-    for row in category_topics(themed, n_topics=3, top_n=30, n_context=10).collect():
+    for row in category_topics(themed, n_topics=3, top_n=30).collect():
         assert set(row.topic_name.split()) <= set(THEMES[THEME_OF[row.term]])
         topics[row.category, row.topic_no].add(row.term)
     assert sorted(map(sorted, topics.values())) == sorted(map(sorted, THEMES))
 
 
+def test_topics_join_terms_that_only_low_ranking_terms_link(spark):
+    chance, rows = random.Random(0), []
+    for review_id in range(3000):
+        theme = review_id // 2 % 3
+        tokens = [f"link{theme}_{word}" for word in chance.sample(range(20), 5)]
+        if review_id % 2 == 0:
+            middling = [f"middling{word}" for word in chance.sample(range(300), 3)]
+            tokens += [chance.choice(THEMES[theme]), *middling]
+        rows.append((review_id, "ab"[review_id % 2], tokens))
+    best = [term for _, term in select([row[1:] for row in rows], 200)["a"]]
+    assert not any(term.startswith("link") for term in best)
+
+    topics = defaultdict(set)
+    found = category_topics(small_table(spark, rows, TOKENIZED), n_topics=3, top_n=30)
+    for row in found.where("category = 'a'").collect():
+        topics[row.topic_no].add(row.term)
+    assert sorted(map(sorted, topics.values())) == sorted(map(sorted, THEMES[:3]))
+
+
 def test_every_selected_term_gets_one_topic(spark, any_dir):
     topics = learning.category_topics(spark, any_dir).collect()
     selection = [row[:3] for row in selection_rows(labelled_in(any_dir))]
