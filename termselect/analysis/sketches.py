@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, GroupedData
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from termselect.operators.counting import Counts
+from termselect.operators.counting import Counts, category_counts
+from termselect.operators.evaluation import runs_in_tasks
 from termselect.operators.scoring import chi_square_scores
 from termselect.operators.tokens import consecutive_tokens
 
@@ -16,10 +21,6 @@ ALL_CATEGORIES = ""
 # 2^15 registers give a standard error of 0.6%.
 _HLL_BITS = 15
 
-# A frequent-items sketch that tracks m items in a stream of w is off by at most 3.5 w / m.
-_SKETCH_ERROR_FACTOR = 3.5
-MAX_TRACKED_TERMS = 1_000_000
-
 _SKETCHES_PER_MERGE = 512
 
 
@@ -53,52 +54,59 @@ def estimate_vocabulary_size(documents: DataFrame) -> DataFrame:
     )
 
 
+@runs_in_tasks
+def _count_lossily(tolerance: float, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Count a task's terms, forgetting each as soon as it has used up its ``credit``.
+
+    An occurrence earns one credit, and every document of the category costs ``tolerance``.
+    """
+    n_seen: Counter[str] = Counter()
+    tracked: list[pa.RecordBatch] = []
+    for batch in batches:
+        terms = batch["terms"].flatten()
+        owners = batch["category"].take(batch["terms"].value_parent_indices())
+        ones, names = pa.repeat(1, len(terms)), ["category", "term", "estimate", "credit"]
+        summed = (
+            pa.Table.from_batches([*tracked, pa.record_batch([owners, terms, ones, ones], names)])
+            .group_by(["category", "term"], use_threads=False)
+            .aggregate([("estimate", "sum"), ("credit", "sum")])
+        )
+        categories, sizes = batch["category"].value_counts().flatten()
+        costs = []
+        for category, size in zip(categories.to_pylist(), sizes.to_pylist()):
+            paid = int(tolerance * n_seen[category])
+            n_seen[category] += size
+            costs.append(int(tolerance * n_seen[category]) - paid)
+        due = pa.array(costs).take(pc.index_in(summed["category"], categories)).fill_null(0)
+        credit = pc.subtract(summed["credit_sum"], due)
+        charged = pa.table([*summed.select(["category", "term", "estimate_sum"]), credit], names)
+        tracked = charged.filter(pc.greater(credit, 0)).to_batches()
+    for batch in tracked:
+        yield batch.drop_columns("credit")
+
+
 def estimate_frequent_terms(
-    documents: DataFrame,
-    text: str = "text",
-    share: float = 0.02,
-    tolerance: float = 0.005,
-    max_tracked: int = MAX_TRACKED_TERMS,
+    documents: DataFrame, share: float = 0.02, tolerance: float = 0.005
 ) -> DataFrame:
     """Each category's widespread terms, with an ``estimate`` of ``n_tc`` and the exact ``n_c``.
 
     Every term in ``share`` of a category's documents is reported, and none in less than
-    ``share - 2 * tolerance``. Estimates are off by at most ``tolerance * n_c``.
+    ``share - tolerance``. Estimates are too low by at most ``tolerance * n_c``.
 
-    The error grows with the terms per document, so sketches are sized from the mean length of
-    ``text``. Texts too long for any sketch are counted exactly.
+    This is lossy counting (Manku and Motwani, 2002). It has no size to set: a task keeps just the
+    terms that the bound needs, whose number follows the terms per document and not the vocabulary.
     """
-    # A term and the separator after it take three bytes or more.
-    terms_at_most = (F.coalesce(F.octet_length(text), F.lit(0)) + 1) / 3
-    cut = share - tolerance
-
-    def room_for(terms_per_mean: float) -> Column:
-        """No category needs room for more terms than its texts can hold."""
-        return F.ceil(F.least(terms_per_mean * F.avg(terms_at_most), F.sum(terms_at_most)))
-
-    needs = documents.groupBy("category").agg(
-        room_for(_SKETCH_ERROR_FACTOR / tolerance).alias("tracked"),
-        room_for(1 / (cut - tolerance)).alias("reported"),
+    count = partial(_count_lossily, tolerance)
+    # Rounding must not lift the bar over an estimate that just meets it.
+    least_share = (share - tolerance) * (1 - 1e-12)
+    return (
+        documents.selectExpr("category", "array_distinct(tokens) AS terms")
+        .mapInArrow(count, "category STRING, term STRING, estimate BIGINT")
+        .groupBy("category", "term")
+        .agg(F.sum("estimate").alias("estimate"))
+        .join(category_counts(documents), "category")
+        .where(F.col("estimate") >= least_share * F.col("n_c"))
     )
-    n_tracked, n_reported = needs.selectExpr(
-        "coalesce(max(greatest(tracked, reported)), 1)", "coalesce(max(reported), 1)"
-    ).first()
-
-    counts = Counts.of(documents)
-    if n_tracked > max_tracked:
-        estimates = counts.pairs.withColumnRenamed("n_tc", "estimate")
-    else:
-        uses = documents.selectExpr("category", "explode(array_distinct(tokens)) AS term")
-        frequent = f"inline(approx_top_k_estimate(sketch, {n_reported})) AS (term, estimate)"
-        estimates = (
-            _by_category_and_tasks(uses)
-            .agg(F.expr(f"approx_top_k_accumulate(term, {n_tracked}) AS sketch"))
-            .groupBy("category")
-            .agg(F.expr(f"approx_top_k_combine(sketch, {n_tracked}) AS sketch"))
-            .selectExpr("category", frequent)
-        )
-    reported = estimates.join(counts.categories, "category")
-    return reported.where(F.col("estimate") >= cut * F.col("n_c"))
 
 
 def estimate_score_quantiles(

@@ -42,7 +42,7 @@ def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_frequent_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The terms in 2% or more of a category's reviews, without counting the whole vocabulary."""
-    return sketches.estimate_frequent_terms(DataSet(spark, data_dir).labelled, text="review_text")
+    return sketches.estimate_frequent_terms(DataSet(spark, data_dir).labelled)
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,16 @@ import random
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 
-from termselect.analysis.sketches import estimate_frequent_terms
+from termselect.analysis import sketches
 from termselect.operators.evaluation import small_table
 from termselect.operators.tokens import tokenize
 from termselect.queries import diagnostics, selections
+from termselect.queries.inputs import DataSet
 from tests.brute_force import count_pairs, labelled_in, pearson, select
-from tests.comparing import assert_same_rows, rows_of, settings
+from tests.comparing import assert_same_rows, rows_of, settings, tuples
 from tests.odd_rows import WORDS
 
 
@@ -44,19 +46,27 @@ def test_frequent_terms(spark, any_dir):
     check_frequent_terms(reported, labelled_in(any_dir))
 
 
-@pytest.mark.parametrize("max_tracked", [1_000_000, 10], ids=["sketched", "counted"])
-def test_frequent_terms_in_a_vocabulary_far_larger_than_the_sketch(spark, max_tracked):
+@pytest.mark.parametrize("n_rare", [5, 700], ids=["short texts", "long texts"])
+def test_frequent_terms_in_a_vocabulary_far_larger_than_the_sketch(spark, n_rare):
     chance = random.Random(0)
     documents = [
         ("a", [word for i, word in enumerate(WORDS[:20]) if chance.random() < 1 / (i + 1)])
-        for _ in range(5000)
+        for _ in range(min(5000, 400_000 // n_rare))
     ]
     for _, tokens in documents:
-        tokens += ["".join(chance.sample(WORDS, 2)) for _ in range(5)]
+        tokens += ["".join(chance.sample(WORDS, 2)) for _ in range(n_rare)]
     rows = [(category, " ".join(tokens)) for category, tokens in documents]
     table = tokenize(small_table(spark, rows, "category STRING, text STRING"))
-    reported = estimate_frequent_terms(table, share=0.2, tolerance=0.05, max_tracked=max_tracked)
-    check_frequent_terms(rows_of(reported), documents, share=0.2, tolerance=0.05)
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 70}):
+        reported = rows_of(sketches.estimate_frequent_terms(table, share=0.2, tolerance=0.05))
+    check_frequent_terms(reported, documents, share=0.2, tolerance=0.05)
+
+
+def test_a_task_passes_on_no_count_of_a_rare_term():
+    rows = [{"category": "ab"[no % 2], "terms": ["common", f"rare{no}"]} for no in range(4000)]
+    batches = pa.Table.from_pylist(rows).to_batches(500)
+    kept = pa.Table.from_batches(sketches._count_lossily(0.005, iter(batches)))
+    assert sorted(tuples(kept)) == [("a", "common", 2000), ("b", "common", 2000)]
 
 
 def test_score_quantiles(spark, any_dir):
@@ -83,3 +93,13 @@ def test_the_sample_is_a_repeatable_tenth(spark, any_dir):
             assert abs(sampled - full / 10) <= 6 * math.sqrt(full / 10) + 6
     with settings(spark, {"spark.sql.files.maxPartitionBytes": 50_000}):
         assert_same_rows(rows_of(selections.sampled_top_terms(spark, any_dir)), preview)
+
+
+def test_the_sample_shows_every_strong_and_common_term(spark, large_dir):
+    strong = {
+        (row.category, row.term)
+        for row in DataSet(spark, large_dir).selection.collect()
+        if row.rank <= 5 and row.n_tc >= 500 and row.chi2 >= 1000
+    }
+    preview = rows_of(selections.sampled_top_terms(spark, large_dir))
+    assert strong and strong <= {row[:2] for row in preview}
