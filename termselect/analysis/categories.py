@@ -1,22 +1,21 @@
 """How categories relate to each other through their vocabularies.
 
-The work that grows with the corpus is the product of the term-by-category matrix with itself,
-and Spark does it. What is left is one number for every two categories.
+Everything follows from the product of the term-by-category matrix with itself. That product has
+one number for every two categories that share a term, and stays in a table.
 """
 
 from __future__ import annotations
 
-from fractions import Fraction
-
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from termselect.operators.agglomeration import merge_by_cosine
 from termselect.operators.counting import Counts, with_term_totals
-from termselect.operators.evaluation import collect_bounded, small_table
-from termselect.operators.gram import gram_matrix, with_diagonal
+from termselect.operators.eigen import leading_eigenvectors
+from termselect.operators.gram import gram_matrix
+from termselect.operators.shuffles import every_pair
+from termselect.sources.scratch import materialize, materialized
 
-MAX_MATRIX_CATEGORIES = 1000
 SMALLEST_INERTIA = 1e-12
 
 
@@ -26,96 +25,65 @@ def _term_rows(pairs: DataFrame, *values: str) -> DataFrame:
     return cells.select(*[F.col(f"cells.{name}").alias(name) for name in ("category", *values)])
 
 
-def _category_products(pairs: DataFrame, value: str) -> tuple[list[str], np.ndarray]:
-    """The sorted categories, and the matrix of dot products between their vectors of ``value``."""
-    products = gram_matrix(_term_rows(pairs, value), "category", [value]).drop("n_both")
-    cells = collect_bounded(products, MAX_MATRIX_CATEGORIES**2, "pairs of categories")
-    index = {name: i for i, name in enumerate(sorted({cell.item for cell in cells}))}
-    if len(index) > MAX_MATRIX_CATEGORIES:
-        raise ValueError(f"there are more than {MAX_MATRIX_CATEGORIES:,} categories")
-    matrix = np.zeros((len(index), len(index)))
-    for item, other, product in cells:
-        matrix[index[item], index[other]] = product
-    return list(index), matrix
+def _category_products(pairs: DataFrame, *values: str) -> DataFrame:
+    """For categories ``item`` and ``other``, the dot products of their vectors of ``values``."""
+    return gram_matrix(_term_rows(pairs, *values), "category", values)
 
 
 def category_similarity(counts: Counts, selection: DataFrame) -> DataFrame:
     """For every two categories with terms: their cosine, shared terms and shared selected terms."""
     chosen = selection.selectExpr("category", "term", "1 AS selected")
-    pairs = counts.pairs.join(chosen, ["category", "term"], "left").selectExpr(
-        "category", "term", "n_tc", "1 AS present", "coalesce(selected, 0) AS selected"
-    )
-    # A row of zeros that spans all categories gives a cell also to those that share nothing.
-    zeros = counts.pairs.selectExpr(
-        "category", "string(NULL) AS term", "0 AS n_tc", "0 AS present", "0 AS selected"
-    )
-    values = ("n_tc", "present", "selected")
-    rows = _term_rows(pairs.unionByName(zeros.distinct()), *values)
+    pairs = counts.pairs.join(chosen, ["category", "term"], "left").fillna(0, ["selected"])
+    square = F.expr("sum(double(n_tc) * n_tc)")
+    squares = materialize(counts.pairs.groupBy("category").agg(square.alias("square")))
     return (
-        with_diagonal(gram_matrix(rows, "category", values), "n_tc")
+        every_pair(squares.toDF("item", "square"), squares.toDF("other", "other_square"))
         .where("item < other")
+        .join(_category_products(pairs, "n_tc", "selected"), ["item", "other"], "left")
+        .fillna(0)
         .selectExpr(
             "item AS category_a",
             "other AS category_b",
-            "n_tc / sqrt(item_total * other_total) AS cosine",
-            "bigint(present) AS n_shared_terms",
+            "n_tc / sqrt(square * other_square) AS cosine",
+            "n_both AS n_shared_terms",
             "int(selected) AS n_shared_selected",
         )
     )
 
 
-def _closest_groups(products: np.ndarray) -> tuple[int, int, float]:
-    """The two groups with the highest cosine, the first two in a tie, and that cosine."""
-    squares = np.diag(products)
-    cosines = products / np.sqrt(np.outer(squares, squares))
-    cosines[np.tril_indices_from(cosines)] = -1
-
-    def exact_square(pair: np.ndarray) -> Fraction:
-        a, b = pair
-        return Fraction(products[a, b]) ** 2 / (Fraction(squares[a]) * Fraction(squares[b]))
-
-    a, b = max(np.argwhere(cosines >= cosines.max() - 1e-12), key=exact_square)
-    return a, b, float(cosines[a, b])
-
-
 def merge_categories(counts: Counts, selection: DataFrame) -> DataFrame:
-    """Build a category tree by merging the two groups that use the dictionary most alike.
-
-    A group's vector is the sum of its categories' vectors, so its dot products are sums of
-    theirs, and no merge needs another look at the data.
-    """
-    names, products = _category_products(counts.pairs.join(selection, "term", "semi"), "n_tc")
-    sizes = [1] * len(names)
-    merges = []
-    while len(names) > 1:
-        a, b, cosine = _closest_groups(products)
-        products[a, :] += products[b, :]
-        products[:, a] += products[:, b]
-        products = np.delete(np.delete(products, b, axis=0), b, axis=1)
-        sizes[a] += sizes.pop(b)
-        merges.append((len(merges) + 1, names[a], names.pop(b), cosine, sizes[a]))
-    schema = "merge_no INT, group_a STRING, group_b STRING, cosine DOUBLE, n_categories INT"
-    return small_table(selection.sparkSession, merges, schema)
+    """Build a category tree by merging the two groups that use the dictionary most alike."""
+    products = _category_products(counts.pairs.join(selection, "term", "semi"), "n_tc")
+    merges = merge_by_cosine(products.withColumnRenamed("n_tc", "product"))
+    return merges.withColumnRenamed("size", "n_categories")
 
 
 def correspondence_axes(pairs: DataFrame, n_axes: int = 3, min_documents: int = 5) -> DataFrame:
     """The categories' principal coordinates in a correspondence analysis of the term counts."""
     common = with_term_totals(pairs).where(F.col("n_t") >= min_documents)
     scaled = common.withColumn("scaled", F.col("n_tc") / F.sqrt("n_t"))
-    names, products = _category_products(scaled, "scaled")
-
-    # Summing n_tc·n_tc'/n_t over all c' leaves n_tc, so the rows add up to the categories' totals.
-    totals = products.sum(axis=1)
-    masses = totals / totals.sum()
-    residuals = products / np.sqrt(np.outer(totals, totals)) - np.sqrt(np.outer(masses, masses))
-    inertias, directions = np.linalg.eigh(residuals)
-
-    rows = []
-    for axis, (inertia, direction) in enumerate(zip(inertias[::-1], directions.T[::-1]), start=1):
-        if axis > n_axes or inertia < SMALLEST_INERTIA:
-            break
-        sign = np.sign(direction[np.abs(direction).argmax()])
-        coordinates = sign * direction * np.sqrt(inertia / masses)
-        rows += [(name, axis, m, inertia, x) for name, m, x in zip(names, masses, coordinates)]
-    schema = "category STRING, axis INT, mass DOUBLE, inertia DOUBLE, coordinate DOUBLE"
-    return small_table(pairs.sparkSession, rows, schema)
+    with materialized(_category_products(scaled, "scaled")) as products:
+        # Summing n_tc·n_tc'/n_t over all c' leaves n_tc, so a row adds up to its category's total.
+        totals = materialize(products.groupBy("item").agg(F.sum("scaled").alias("total")))
+        masses = totals.withColumn("mass", F.col("total") / totals.select(F.sum("total")).scalar())
+        normalised = (
+            products.join(totals, "item")
+            .join(totals.toDF("other", "other_total"), "other")
+            .selectExpr("item", "other", "scaled / sqrt(total * other_total) AS value")
+        )
+        with materialized(normalised) as cells:
+            trivial_axis = masses.selectExpr("item", "sqrt(mass) AS value")
+            inertias, directions = leading_eigenvectors(cells, trivial_axis, n_axes)
+
+    axes = F.lit([value for value in inertias if value >= SMALLEST_INERTIA]).cast("array<double>")
+    return (
+        directions.join(masses, "item")
+        .select("*", F.posexplode(axes).alias("place", "inertia"))
+        .selectExpr(
+            "item AS category",
+            "place + 1 AS axis",
+            "mass",
+            "inertia",
+            "vector[place] * sqrt(inertia / mass) AS coordinate",
+        )
+    )

@@ -2,18 +2,24 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termselect.functions.reviews import helpful_votes
 from termselect.operators.documents import distinct_reviews
-from termselect.operators.evaluation import collect_bounded, small_table
+from termselect.operators.evaluation import runs_in_tasks
 from termselect.operators.ranking import top_per_group
-from termselect.operators.selection import keep_own_selected, keep_selected
+from termselect.operators.selection import keep_own_selected, thin_to_selected
 from termselect.operators.shuffles import broadcast_if_small
-from termselect.sources.scratch import materialize
+from termselect.sources.scratch import materialize, materialized, release, scratch_path, supersede
+from termselect.sources.stored_tables import AppendTable
 
-MAX_COVERED_CATEGORIES = 50_000
+PATTERNS_PER_TASK = 500_000
+
+_PICKS = "category STRING, pick_no INT, term STRING, n_added BIGINT"
 
 
 def dictionary_coverage(reviews: DataFrame, selection: DataFrame) -> DataFrame:
@@ -23,7 +29,7 @@ def dictionary_coverage(reviews: DataFrame, selection: DataFrame) -> DataFrame:
     the lengths follow from a running sum.
     """
     first_hits = (
-        distinct_reviews(keep_selected(reviews, selection), ["category", "tokens"])
+        distinct_reviews(thin_to_selected(reviews, selection), ["category", "tokens"])
         .withColumnRenamed("category", "own")
         .withColumn("term", F.explode(F.array_distinct("tokens")))
         .join(broadcast_if_small(selection.select("term", "category", "rank")), "term")
@@ -48,41 +54,66 @@ def dictionary_coverage(reviews: DataFrame, selection: DataFrame) -> DataFrame:
     )
 
 
+@runs_in_tasks
+def _finish_cover(patterns: pa.Table, pick_nos: range) -> pa.Table:
+    """Make all remaining picks of one category."""
+    tokens, unreached = patterns["tokens"].combine_chunks(), patterns["n_docs"].to_numpy().copy()
+    terms = tokens.flatten().unique().sort("descending")
+    places = pc.index_in(tokens.flatten(), terms).to_numpy()
+    owners = tokens.value_parent_indices().to_numpy()
+    picked, added = [], []
+    while len(picked) < len(pick_nos) and unreached.any():
+        gains = np.bincount(places, unreached[owners])
+        picked.append(gains.argmax())
+        added.append(int(gains.max()))
+        unreached[owners[places == picked[-1]]] = 0
+    category = pa.repeat(patterns["category"][0], len(picked))
+    columns = [category, np.int32(pick_nos[: len(picked)]), terms.take(picked), added]
+    return pa.table(columns, ["category", "pick_no", "term", "n_added"])
+
+
+def _next_picks(patterns: DataFrame, pick_no: int) -> DataFrame:
+    """Make one pick for each category, however many patterns it has."""
+    return (
+        patterns.select("category", F.explode("tokens").alias("term"), "n_docs")
+        .groupBy("category", "term")
+        .agg(F.sum("n_docs").alias("n_added"))
+        .groupBy("category")
+        .agg(F.max(F.struct("n_added", "term")).alias("best"))
+        .selectExpr("category", f"{pick_no} AS pick_no", "best.term", "best.n_added")
+    )
+
+
 def greedy_cover(documents: DataFrame, selection: DataFrame, max_picks: int = 20) -> DataFrame:
     """Reorder each selection so that every next term reaches most of the unreached documents.
 
-    Documents that hold the same selected terms are merged into one weighted pattern. Each pick
-    is one aggregation over the unreached patterns of all categories together, and only its
-    winners, one per category, leave the cluster.
+    Documents that hold the same selected terms are merged into one weighted pattern. A pick is one
+    aggregation over all categories together, and only the unreached patterns are carried on. Once
+    a category has few enough of those, one task makes the rest of its picks, to the same result.
     """
     spark = documents.sparkSession
-    schema = "category STRING, pick_no INT, term STRING, n_added BIGINT"
-    patterns = materialize(
+    picks = AppendTable(spark, scratch_path(spark, "picks"), _PICKS)
+    unreached = materialize(
         keep_own_selected(documents, selection)
         .groupBy("category", "tokens")
-        .agg(F.count("*").alias("n_docs"))
+        .agg(F.count_if(F.size("tokens") > 0).alias("n_docs"))
+        .where("n_docs > 0")
     )
-    picks: list[tuple] = []
-    picked: dict[str, list[str]] = {}
     for pick_no in range(1, max_picks + 1):
-        so_far = small_table(spark, list(picked.items()), "category STRING, picked ARRAY<STRING>")
-        best = (
-            patterns.join(F.broadcast(so_far), "category", "left")
-            .where("arrays_overlap(tokens, picked) IS NOT TRUE")
-            .select("category", F.explode("tokens").alias("term"), "n_docs")
-            .groupBy("category", "term")
-            .agg(F.sum("n_docs").alias("n_added"))
-            .groupBy("category")
-            .agg(F.max(F.struct("n_added", "term")))
-        )
-        winners = collect_bounded(best, MAX_COVERED_CATEGORIES, "categories")
-        if not winners:
-            break
-        for category, (n_added, term) in winners:
-            picks.append((category, pick_no, term, n_added))
-            picked.setdefault(category, []).append(term)
+        sizes = unreached.groupBy("category").count()
+        with materialized(sizes.where(F.col("count") > PATTERNS_PER_TASK)) as large:
+            lookup, pick_nos = broadcast_if_small(large), range(pick_no, max_picks + 1)
+            few, many = (unreached.join(lookup, "category", how) for how in ("anti", "semi"))
+            last = few.groupBy("category").applyInArrow(lambda t: _finish_cover(t, pick_nos), _PICKS)
+            made = picks.append(pick_no, last.unionByName(_next_picks(many, pick_no)))
+            if large.isEmpty():
+                break
+            latest = broadcast_if_small(made.where(F.col("pick_no") == pick_no))
+            missed = many.join(latest, "category").where("NOT array_contains(tokens, term)")
+            unreached = supersede(unreached, missed.select(unreached.columns))
+    release(unreached)
     n_covered = F.sum("n_added").over(Window.partitionBy("category").orderBy("pick_no"))
-    return small_table(spark, picks, schema).withColumn("n_covered", n_covered)
+    return picks.read().withColumn("n_covered", n_covered)
 
 
 def term_examples(reviews: DataFrame, selection: DataFrame, n_examples: int = 3) -> DataFrame:

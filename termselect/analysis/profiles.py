@@ -7,11 +7,9 @@ from pyspark.sql import functions as F
 
 from termselect.functions.reviews import month_start
 from termselect.operators.counting import tally, tally_marks
-from termselect.operators.evaluation import collect_bounded
+from termselect.operators.shuffles import every_pair
 from termselect.sources.statistics import parse_statistics
 
-MAX_STATISTICS_FILES = 1000
-
 
 def corpus_funnel(rows: DataFrame, text: str = "text") -> DataFrame:
     """One row that counts all tokenized rows, the labelled ones, and those with text and terms."""
@@ -81,9 +79,7 @@ def check_statistics(files: DataFrame, categories: DataFrame) -> DataFrame:
     For each file and category, ``status`` is ``missing``, ``equal``, ``unused``, ``too_low`` or
     ``too_high``, whichever applies first.
     """
-    names = collect_bounded(files.select("stats_name"), MAX_STATISTICS_FILES, "statistics files")
-    each_file = F.explode(F.lit([name for (name,) in names]).cast("array<string>"))
-    actual = categories.select(each_file.alias("stats_name"), "category", "n_c")
+    actual = every_pair(files.select("stats_name"), categories.select("category", "n_c"))
     entries = F.explode(parse_statistics(F.col("stats_json"))).alias("category", "supplied")
     status = (
         F.when(F.col("supplied").isNull(), "missing")

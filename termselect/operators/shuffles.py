@@ -12,6 +12,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_TASKS = 100_000
+_ROWS_PER_TILE_SIDE = 500
 
 
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
@@ -43,3 +44,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     if fetched.num_rows > MAX_BROADCAST_ROWS or fetched.nbytes > MAX_BROADCAST_BYTES:
         return for_skewed_join(lookup)
     return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
+
+
+def every_pair(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Each row of one table beside each row of another, for a report that lists all such pairs.
+
+    The pairs are made in tiles of bounded size, so neither table is broadcast or gathered.
+    """
+    n_down, n_across = (table.count() // _ROWS_PER_TILE_SIDE + 1 for table in (left, right))
+
+    def dealt(table: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
+        placed = table.withColumn(own, F.pmod(F.xxhash64(*table.columns), F.lit(n_own)))
+        copied = placed.withColumn(other, F.expr(f"explode(sequence(0L, {n_other - 1}L))"))
+        return copied.repartition(min(n_down * n_across, _MAX_TASKS), "_down", "_across")
+
+    rows = dealt(left, "_down", n_down, "_across", n_across)
+    columns = dealt(right, "_across", n_across, "_down", n_down).hint("shuffle_hash")
+    return rows.join(columns, ["_down", "_across"]).drop("_down", "_across")
