@@ -70,6 +70,10 @@ class FileSystem:
             raise FileExistsError(path)
         self._made.add(path)
 
+    def has_made(self, path: str) -> bool:
+        """Whether this very object has made the folder at ``path``."""
+        return path in self._made
+
     def discard(self, path: str) -> None:
         """Remove a folder that this very object has made, or a file in one. Refuse all else."""
         if path not in self._made and path.rpartition("/")[0] not in self._made:

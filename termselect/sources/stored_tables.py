@@ -1,19 +1,26 @@
 """Parquet tables that jobs keep up to date from one run or micro-batch to the next.
 
-Both kinds are a folder of numbered subfolders. A subfolder appears whole or not at all and never
+All kinds are a folder of numbered subfolders. A subfolder appears whole or not at all and never
 changes afterwards. So an interrupted write leaves the tables as they were, and writing a number
 again, as a restarted stream does, has no effect. A folder takes one writer at a time.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from termselect.operators.evaluation import small_table
+from termselect.operators.shuffles import broadcast_if_small
 from termselect.operators.tokens import StopWords, WordSet, as_word_set
 from termselect.sources.filesystem import FileSystem
 
 KEPT_VERSIONS = 3
+RUNS_PER_MERGE = 8
+
+_MAX_PUSHED_KEYS = 200
 
 
 def _numbers(files: FileSystem, folder: str, prefix: str, before: int | None) -> list[int]:
@@ -61,6 +68,80 @@ class AppendTable:
         return _read(self._spark, self._schema, [f"{self._folder}/batch={b}" for b in batches])
 
 
+class KeyedTable:
+    """A table of one row per key, of which each batch looks up and replaces a few.
+
+    A batch's rows are stored as a run, in files that are sorted and cut by key range. Runs of like
+    length are merged, so their number grows only with the logarithm of the number of batches. An
+    instance removes the merged runs that it has written itself, and leaves those of others unread.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str]):
+        self._spark = spark
+        self._folder = folder
+        self._files = FileSystem(spark, folder)
+        self._schema = f"{schema}, _batch BIGINT"
+        self._keys = list(keys)
+
+    def is_new(self) -> bool:
+        """Whether no batch has been stored yet."""
+        return not self._runs()
+
+    def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
+        """The rows with the keys of a stored table, as the batches below ``before`` left them.
+
+        The scan skips the parts of files that lie outside the wanted keys. Unless those are too
+        many to broadcast, only the rows found are shuffled.
+        """
+        keys, first = wanted.select(self._keys), F.col(self._keys[0])
+        values = [value for (value,) in keys.select(first).distinct().take(_MAX_PUSHED_KEYS + 1)]
+        if len(values) <= _MAX_PUSHED_KEYS:
+            near = first.isin(values)
+        else:
+            near = first.between(*keys.select(F.min(first), F.max(first)).first())
+        stored = self._read(self._runs(before)).where(near)
+        return self._latest(stored.join(broadcast_if_small(keys), self._keys, "semi")).drop("_batch")
+
+    def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows in place of any with their keys, once, and return the stored rows.
+
+        Only the last batch can come again, so it is the earlier ones that are merged.
+        """
+        while len(runs := self._runs(batch_id)[-RUNS_PER_MERGE:]) == RUNS_PER_MERGE:
+            if len(runs[0]) >= RUNS_PER_MERGE * len(runs[-1]):
+                break
+            self._write(range(runs[0].start, runs[-1].stop), self._latest(self._read(runs)))
+            for path in filter(self._files.has_made, map(self._path, runs)):
+                self._files.discard(path)
+        own = range(batch_id, batch_id + 1)
+        self._write(own, rows.withColumn("_batch", F.lit(batch_id).cast("long")))
+        return self._read([own]).drop("_batch")
+
+    def _runs(self, before: int | None = None) -> list[range]:
+        """The batch numbers of each run that has not been merged into a longer one, in order."""
+        names = [name for name in self._files.names(self._folder) if name.startswith("run-")]
+        stored = [range(*map(int, name.split("-")[1:])) for name in names]
+        current: list[range] = []
+        for run in sorted(stored, key=lambda run: (run.start, -run.stop)):
+            if not current or run.start >= current[-1].stop:
+                current.append(run)
+        return [run for run in current if before is None or run.stop <= before]
+
+    def _path(self, run: range) -> str:
+        return f"{self._folder}/run-{run.start}-{run.stop}"
+
+    def _read(self, runs: list[range]) -> DataFrame:
+        return _read(self._spark, self._schema, list(map(self._path, runs)))
+
+    def _write(self, run: range, rows: DataFrame) -> None:
+        with self._files.finished_folder(self._path(run)) as staging:
+            rows.sort(self._keys).write.parquet(staging)
+
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*rows.drop(*self._keys).columns), "_batch").alias("latest")
+        return rows.groupBy(self._keys).agg(latest).select(*self._keys, "latest.*")
+
+
 class Snapshots:
     """Named tables that are replaced together, one version after another.
 

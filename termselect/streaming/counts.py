@@ -5,20 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from termselect.operators.changes import (
-    CHANGE_SCHEMA,
-    apply_changes,
-    change_effects,
-    latest_changes,
-    newer_changes,
-)
+from termselect.operators.changes import latest_changes
 from termselect.operators.counting import category_counts
-from termselect.operators.documents import labelled_documents
+from termselect.operators.documents import distinct_reviews, labelled_documents
 from termselect.sources.json_lines import parse_reviews
+from termselect.sources.scratch import materialized
 from termselect.sources.statistics import write_statistics
-from termselect.sources.stored_tables import AppendTable, Snapshots
+from termselect.sources.stored_tables import KeyedTable, Snapshots
 from termselect.streaming.job import StreamJob
 
+_PRECEDENCE = "STRUCT<changed_at: TIMESTAMP_NTZ, change_id: BIGINT>"
+_LABELS = f"review_id BIGINT, category STRING, copies BIGINT, set_by {_PRECEDENCE}"
+
 
 class CategoryCounts(StreamJob):
     """Counts a stream of JSON review lines, replacing the statistics file after every batch.
@@ -54,38 +52,54 @@ class CategoryCounts(StreamJob):
 class ChangedCategoryCounts(StreamJob):
     """Follows a stream of upserts and deletes to a fixed table of reviews, in any order.
 
-    Each batch records those of its changes that beat all earlier ones, deletes included, so a
-    late upsert cannot revive a review. The stored counts then move by what those changes remove
-    and add. The result has ``category``, ``n_before`` and ``n_after``.
+    The job stores every review's current label, by id range, with the change that set it. A deleted
+    review stays there with no copies, so a late upsert cannot revive it. A batch looks up only the
+    reviews that it names, and moves the stored counts by what its winning changes remove and add.
+    The result has ``category``, ``n_before`` and ``n_after``.
     """
 
     def __init__(self, spark: SparkSession, folder: str, reviews: DataFrame):
         super().__init__(spark, folder)
         self._reviews = reviews.select("review_id", "category")
-        self._applied = AppendTable(spark, f"{folder}/applied", f"{CHANGE_SCHEMA}, category STRING")
+        self._labels = KeyedTable(spark, f"{folder}/labels", _LABELS, ["review_id"])
         self._published = Snapshots(
             spark, f"{folder}/published", counts="category STRING, n_before BIGINT, n_after BIGINT"
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        earlier = self._applied.read(before=batch_id).join(batch, "review_id", "semi")
-        offered = latest_changes(batch, ["category"])
-        news = self._applied.append(batch_id, newer_changes(offered, earlier))
-
-        touched = self._reviews.join(news, "review_id", "semi")
-        current = apply_changes(touched, latest_changes(earlier, ["category"]))
-        counts = (
-            labelled_documents(change_effects(current, news))
-            .selectExpr("category", "0L AS n_before", "sign AS n_after")
-            .unionByName(self._counts(before=batch_id))
-            .groupBy("category")
-            .agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+        # The reviews themselves are batch 0 of the labels, so the feed's batches count from 1.
+        if self._labels.is_new():
+            start = distinct_reviews(self._reviews, ["category"])
+            self._labels.replace(0, start.withColumn("set_by", F.lit(None).cast(_PRECEDENCE)))
+        offers = latest_changes(batch, ["category"]).selectExpr(
+            "review_id",
+            "category",
+            "bigint(change_type = 'upsert') AS copies",
+            "(changed_at, change_id) AS set_by",
         )
-        self._published.write(batch_id, counts=counts.where("n_before > 0 OR n_after > 0"))
+        with materialized(offers) as offered:
+            current = self._labels.lookup(offered, before=batch_id + 1)
+            old = current.select("review_id", F.struct("*").alias("old"))
+            winning = offered.join(old, "review_id", "left").where(
+                "(set_by > old.set_by) IS NOT FALSE"
+            )
+            with materialized(winning) as changes:
+                self._labels.replace(batch_id + 1, changes.drop("old"))
+                self._published.write(batch_id, counts=self._counts_after(changes, batch_id))
 
     def result(self) -> DataFrame:
         return self._counts()
 
+    def _counts_after(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        effects = "stack(2, category, copies, old.category, -old.copies) AS (category, n_after)"
+        return (
+            labelled_documents(changes.selectExpr(effects, "0L AS n_before"))
+            .unionByName(self._counts(before=batch_id))
+            .groupBy("category")
+            .agg(F.sum("n_before").alias("n_before"), F.sum("n_after").alias("n_after"))
+            .where("n_before > 0 OR n_after > 0")
+        )
+
     def _counts(self, before: int | None = None) -> DataFrame:
         if self._published.versions(before):
             return self._published.read("counts", before)

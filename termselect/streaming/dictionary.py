@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from termselect.operators.selection import dictionary_terms
 from termselect.operators.shuffles import broadcast_if_small
 from termselect.operators.tokens import StopWords
+from termselect.sources.scratch import materialized
 from termselect.sources.stored_tables import AppendTable, Snapshots
 from termselect.streaming.job import TextStreamJob
 from termselect.streaming.repeats import SeenReviews
@@ -57,42 +58,43 @@ class ReviewRouter(TextStreamJob):
 class DictionaryUsage(TextStreamJob):
     """Measures how much of the incoming text a stored selection's dictionary covers.
 
-    Windows are 28 days of ``received_at`` and start every Thursday, as the epoch did. The state
-    gains one row a week, so it needs no watermark and a row counts however late it is. The stop
-    list must be small enough to inline. The result has ``window_start``, ``n_reviews``,
-    ``n_tokens`` and ``n_hits``.
+    Windows are 28 days of ``received_at`` and start every Thursday. A batch adds to stored sums
+    per week, of which four make a window. So the job needs no watermark, and a row counts however
+    late it is. The result has ``window_start``, ``n_reviews``, ``n_tokens`` and ``n_hits``.
     """
 
-    output_mode = "complete"
-    has_small_state = True
-
     def __init__(
         self, spark: SparkSession, folder: str, selection: DataFrame, stop_words: StopWords = ()
     ):
         super().__init__(spark, folder, stop_words)
         self._dictionary = broadcast_if_small(dictionary_terms(selection).selectExpr("*", "1 hit"))
+        sums = "n_reviews BIGINT, n_tokens BIGINT, n_hits BIGINT"
         self._published = Snapshots(
             spark,
             f"{folder}/published",
-            windows="window_start DATE, n_reviews BIGINT, n_tokens BIGINT, n_hits BIGINT",
+            weeks=f"week DATE, {sums}",
+            windows=f"window_start DATE, {sums}",
         )
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return (
-            self.tokenized(stream)
-            .select("received_at", F.posexplode_outer("tokens").alias("position", "term"))
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = (
+            self.tokenized(batch)
+            .selectExpr("next_day(date(received_at), 'THU') - 7 AS week", "tokens")
+            .select("week", F.posexplode_outer("tokens").alias("position", "term"))
             .join(self._dictionary, "term", "left")
-            .groupBy(F.window("received_at", "28 days", "7 days"))
+            .groupBy("week")
             .agg(
                 F.expr("count_if(coalesce(position, 0) = 0) AS n_reviews"),
                 F.count("term").alias("n_tokens"),
                 F.count("hit").alias("n_hits"),
             )
-            .selectExpr("date(window.start) AS window_start", "n_reviews", "n_tokens", "n_hits")
         )
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self._published.write(batch_id, windows=batch)
+        sums = [F.sum(name).alias(name) for name in ("n_reviews", "n_tokens", "n_hits")]
+        earlier = self._published.read("weeks", before=batch_id)
+        with materialized(arrived.unionByName(earlier).groupBy("week").agg(*sums)) as weeks:
+            starts = F.expr("explode(array(week, week - 7, week - 14, week - 21))")
+            windows = weeks.withColumn("window_start", starts).groupBy("window_start").agg(*sums)
+            self._published.write(batch_id, weeks=weeks, windows=windows)
 
     def result(self) -> DataFrame:
         return self._published.read("windows")

@@ -48,14 +48,15 @@ class _Replay:
             for index, name in enumerate(names):
                 self._files.rename(f"{self.waiting}/{name}", f"{self.landing}/{step}-{index}")
             job.catch_up(stream)
+        job.finish()
         return job.result()
 
 
 def replay_table(job: StreamJob, rows: DataFrame, n_steps: int = DEFAULT_STEPS) -> DataFrame:
     """Feed a table to a job in order of ``received_at``, and return the job's final result.
 
-    The rows land in ``n_steps`` periods of about equal size, and rows of one instant stay
-    together. The job stops after each period and resumes from its checkpoint for the next.
+    The rows land in ``n_steps`` periods of about equal size. The job stops after each period and
+    resumes from its checkpoint for the next.
     """
     arrival = F.expr("timestampdiff(SECOND, TIMESTAMP_NTZ'1970-01-01', received_at)")
     shares = [step / n_steps for step in range(1, n_steps)]

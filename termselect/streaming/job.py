@@ -57,6 +57,12 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's output as of the last finished batch."""
 
+    def finish(self) -> None:
+        """Publish what was waiting for later rows, once the feed has ended and the job stopped.
+
+        If this is interrupted, call it again.
+        """
+
     def start(self, stream: DataFrame, **trigger) -> StreamingQuery:
         """Start in the background. ``trigger`` takes the arguments of ``writeStream.trigger``."""
         writer = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect.functions.reviews import month_start
@@ -13,11 +13,18 @@ from termselect.operators.documents import distinct_reviews, labelled_documents
 from termselect.operators.ranking import top_per_group
 from termselect.operators.selection import DEFAULT_TOP_N, SELECTION_COLUMNS, select_from_counts
 from termselect.operators.tokens import StopWords
-from termselect.sources.stored_tables import AppendTable, Snapshots
+from termselect.sources.scratch import materialized
+from termselect.sources.stored_tables import AppendTable, KeyedTable, Snapshots
 from termselect.sources.tables import SCHEMAS
 from termselect.streaming.job import TextStreamJob
 from termselect.streaming.repeats import SeenReviews
 
+_PAIR = ["category", "term"]
+_SIGHTED = (
+    "category STRING, term STRING, "
+    "sightings ARRAY<STRUCT<received_at: TIMESTAMP_NTZ, review_id: BIGINT>>, announced BOOLEAN"
+)
+
 
 def _labelled_texts(stream: DataFrame) -> DataFrame:
     return labelled_documents(stream).select("review_id", "received_at", "category", "review_text")
@@ -127,22 +134,20 @@ class TrendingTerms(TextStreamJob):
 class NewTerms(TextStreamJob):
     """Announces a term once, when it appears in a fifth review of a category.
 
-    The state is the first five sightings of each category and term, which also recognises
-    repeated deliveries. Sightings are ordered by ``received_at`` and then ``review_id``, and the
-    feed should be too. A review that comes a batch too late takes the next free place, so that
-    nothing is announced twice. The result has ``category``, ``term``, ``first_day``,
-    ``established_day`` and ``fifth_review_id``.
+    The state is one row per category and term, with its first five sightings by ``received_at``
+    and then ``review_id``. That also recognises repeated deliveries. More reviews of the newest
+    instant may follow in the next batch, so an announcement waits for a later instant, or for
+    ``finish``. In a feed ordered by ``received_at`` alone, batch boundaries then change nothing. A
+    review that comes out of order counts unless its term has been announced. The result has
+    ``category``, ``term``, ``first_day``, ``established_day`` and ``fifth_review_id``.
     """
 
     ESTABLISHED_AT = 5
 
     def __init__(self, spark: SparkSession, folder: str, stop_words: StopWords = ()):
         super().__init__(spark, folder, stop_words)
-        self._sightings = AppendTable(
-            spark,
-            f"{folder}/sightings",
-            "category STRING, term STRING, received_at TIMESTAMP_NTZ, review_id BIGINT, place INT",
-        )
+        self._sighted = KeyedTable(spark, f"{folder}/sighted", _SIGHTED, _PAIR)
+        self._waiting = Snapshots(spark, f"{folder}/waiting", pairs=_SIGHTED)
         self._announced = AppendTable(
             spark,
             f"{folder}/announced",
@@ -154,32 +159,50 @@ class NewTerms(TextStreamJob):
         return _labelled_texts(stream)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        pair = ["category", "term"]
-        added = self._sightings.append(batch_id, self._new_sightings(batch, batch_id))
-        fifth = added.where(F.col("place") == self.ESTABLISHED_AT).selectExpr(
-            *pair, "date(received_at) AS established_day", "review_id AS fifth_review_id"
+        order = ["received_at", "review_id"]
+        reviews = distinct_reviews(self.tokenized(batch), ["category", "received_at", "tokens"])
+        seen = reviews.selectExpr("category", "explode(array_distinct(tokens)) AS term", *order)
+        earliest = (
+            top_per_group(seen, _PAIR, order, self.ESTABLISHED_AT)
+            .groupBy(_PAIR)
+            .agg(F.collect_list(F.struct(*order)).alias("sightings"), F.expr("false AS announced"))
         )
-        first = self._sightings.read().where("place = 1")
-        first_days = first.selectExpr(*pair, "date(received_at) AS first_day")
-        self._announced.append(batch_id, first_days.join(fifth, pair))
+        newest = F.lit(batch.selectExpr("string(max(received_at))").first()[0])
+        is_past = self._fifth("received_at") < newest.cast("timestamp_ntz")
+        # Batches take the even steps, which leaves room for ``finish`` after each.
+        with materialized(earliest) as arrived:
+            waiting = self._waiting.read("pairs", before=2 * batch_id)
+            self._advance(2 * batch_id, arrived.unionByName(waiting), is_past)
+
+    def finish(self) -> None:
+        waiting = self._waiting.read("pairs")
+        if not waiting.isEmpty():
+            self._advance(self._waiting.versions()[-1] + 1, waiting, F.lit(True))
 
     def result(self) -> DataFrame:
         return self._announced.read()
 
-    def _new_sightings(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The sightings in a batch that are among the first five of their pair."""
-        pair, order = ["category", "term"], ["received_at", "review_id"]
-        reviews = distinct_reviews(self.tokenized(batch), ["category", "received_at", "tokens"])
-        seen = reviews.selectExpr("category", "explode(array_distinct(tokens)) AS term", *order)
-        earliest = top_per_group(seen, pair, order, self.ESTABLISHED_AT)
+    def _fifth(self, field: str) -> Column:
+        return F.get("sightings", self.ESTABLISHED_AT - 1)[field]
+
+    def _advance(self, step: int, touched: DataFrame, is_settled: Column) -> None:
+        """Merge some pairs' sightings into the state, and announce those whose fifth is settled."""
+        in_order = F.sort_array(F.array_distinct(F.flatten(F.collect_list("sightings"))))
+        first_five = F.slice(in_order, 1, self.ESTABLISHED_AT).alias("sightings")
         merged = (
-            self._sightings.read(before=batch_id)
-            .selectExpr(*pair, *order, "true AS known")
-            .unionByName(earliest.selectExpr(*pair, *order, "false AS known"))
-            .repartition(*pair)
-            .groupBy(*pair, *order)
-            .agg(F.max("known").alias("known"))
+            touched.unionByName(self._sighted.lookup(touched, before=step))
+            .groupBy(_PAIR)
+            .agg(first_five, F.bool_or("announced").alias("announced"))
+            .where("NOT announced")
+            .withColumn("announced", is_settled.eqNullSafe(True))
+        )
+        stored = self._sighted.replace(step, merged)
+        announcements = stored.where("announced").select(
+            *_PAIR,
+            F.expr("date(sightings[0].received_at) AS first_day"),
+            self._fifth("received_at").cast("date").alias("established_day"),
+            self._fifth("review_id").alias("fifth_review_id"),
         )
-        known_first = [F.desc("known"), *order]
-        placed = top_per_group(merged, pair, known_first, self.ESTABLISHED_AT, name="place")
-        return placed.where("NOT known").drop("known")
+        self._announced.append(step, announcements)
+        is_waiting = ~F.col("announced") & (F.size("sightings") == self.ESTABLISHED_AT)
+        self._waiting.write(step, pairs=stored.where(is_waiting))

@@ -10,21 +10,12 @@ from termselect.operators.shuffles import join_aggregate
 from termselect.queries import catalogue
 from termselect.queries.inputs import DataSet
 from termselect.sources.json_lines import parse_reviews
-from tests.comparing import settings
+from termselect.sources.stored_tables import KeyedTable
+from tests.comparing import rows_of, settings
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(frame):
-        capsys.readouterr()
-        frame.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def nodes(plan, name):
     return re.findall(rf"^\(\d+\) {name}\b", plan, re.MULTILINE)
 
@@ -111,3 +102,21 @@ def test_a_hot_key_is_split_when_joined_to_its_aggregate(spark, plan_of):
         joined = join_aggregate(rows, rows.groupBy("key").agg(F.max("id").alias("top")), ["key"])
         assert joined.toArrow().num_rows == 100_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+@pytest.mark.parametrize("name", ["tokenize_reviews", "dictionary_coverage", "stop_word_hits"])
+def test_large_word_lists_do_not_make_texts_be_tokenized_again(spark, odd_dir, plan_of, name):
+    assert plan_of(catalogue()[name](spark, odd_dir)).count("regexp_extract_all") == 1
+
+
+def test_a_small_batch_reads_and_shuffles_little_of_a_large_state(spark, tmp_path, plan_of):
+    state = KeyedTable(spark, str(tmp_path), "id BIGINT, value BIGINT", ["id"])
+    state.replace(0, spark.range(100_000).selectExpr("id", "2 * id AS value"))
+    with settings(spark, NO_BROADCASTS):
+        found = state.lookup(spark.range(7, 9), before=1)
+        plan = plan_of(found)
+    assert sorted(rows_of(found)) == [(7, 14), (8, 16)]
+    assert re.search(r"PushedFilters: \[.*In\(id, \[\d,\d\]\)", plan)
+    assert len(nodes(plan, "Exchange")) == 1
+    assert plan.index("- Exchange") < plan.index("BroadcastHashJoin LeftSemi")

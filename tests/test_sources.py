@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from termselect.operators.evaluation import small_table
 from termselect.plans.ingest import audit_lines, ingest_reviews
+from termselect.sources import stored_tables
 from termselect.sources.filesystem import FileSystem, write_text_file
-from termselect.sources.json_lines import parse_reviews
+from termselect.sources.json_lines import parse_reviews, read_reviews
 from termselect.sources.results import FORMATS, write_results
-from termselect.sources.scratch import materialize, shared_folder
+from termselect.sources.scratch import materialize, release, shared_folder, supersede
 from termselect.sources.statistics import read_statistics, write_statistics
-from termselect.sources.stored_tables import KEPT_VERSIONS, AppendTable, Snapshots
+from termselect.sources.stored_tables import KEPT_VERSIONS, AppendTable, KeyedTable, Snapshots
 from termselect.sources.tables import SCHEMAS
 from termselect.sources.text_files import (
     read_lines,
@@ -53,6 +54,18 @@ OUTCOMES = {
     '{"category":"a","reviewText":"b","reviewText":""}': "no_text",
     '{"category":" ","reviewText":" ","overall":NaN}': "usable",
     '\t{"\\u0063ategory":"a","reviewText":"b","x":{"y":1,"y":2}} ': "usable",
+    '\ufeff{"category":"a"}': "malformed",
+    '{"category":"a","overall":+INF}': "malformed",
+    '{"category":"a","overall":[-INF]}': "malformed",
+    '{"category":"a","overall":+Infinity}': "malformed",
+    '{"category":"a","overall":-INFnfinity}': "malformed",
+    "+INF": "malformed",
+    '{"category":"+INF \\" -INF","overall":-Infinity}': "no_text",
+    '{"category":"a","overall":' + "9" * 1200 + "}": "no_text",
+    '{"category":"a","deep":' + "[" * 1500 + "]" * 1500 + "}": "no_text",
+    '{"category":"a","' + 'k\\"' * 60_000 + '" : 1}': "no_text",
+    '{"category":"a","' + "k" * 60_000 + '\\x":1}': "malformed",
+    '{"category":"a","' + '\\"' * 60_000: "malformed",
 }
 
 
@@ -75,6 +88,21 @@ def test_what_becomes_of_each_kind_of_line(spark):
     }
 
 
+def test_a_text_of_over_twenty_million_characters_is_read_whole(spark):
+    text = F.concat(F.repeat(F.lit("word "), 4_200_000), F.lit("+INF"))
+    line = F.concat(F.lit('{"category":"a","reviewText":"'), text, F.lit('"}'))
+    reviews = parse_reviews(spark.range(1).select(line.alias("line")))
+    assert rows_of(reviews.select("category", F.length("text"))) == [("a", 21_000_004)]
+
+
+@pytest.mark.parametrize("order", [1, -1])
+def test_a_line_that_begins_like_a_byte_order_mark_never_counts(spark, tmp_path, order):
+    lines = ['\ufeff{"category":"marked"}', '{"category":"plain"}'][::order]
+    one_file = line_table(spark, lines).withColumn("file_name", F.lit("one")).coalesce(1)
+    write_line_files(one_file, str(tmp_path / "files"))
+    assert rows_of(read_reviews(spark, str(tmp_path / "files"))) == [("plain", None)]
+
+
 def review_by_python(line):
     try:
         value = json.loads(line)
@@ -206,6 +234,33 @@ def test_snapshots_change_together_and_prune_only_their_own_versions(spark, tmp_
     assert (store.read("a").count(), store.read("a", before=3).count()) == (size, 3)
 
 
+def test_a_keyed_table_keeps_the_latest_rows_in_few_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_tables, "RUNS_PER_MERGE", 2)
+
+    def opened():
+        return KeyedTable(spark, str(tmp_path), "id BIGINT, value INT", ["id"])
+
+    opened().replace(0, spark.range(3).withColumn("value", F.lit(0)))
+    table = opened()
+    for batch_id in [1, 2, 3, 4, 4]:
+        rows = spark.range(batch_id, batch_id + 2).withColumn("value", F.lit(batch_id))
+        table.replace(batch_id, rows)
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["run-0-1", "run-0-4", "run-4-5"]
+    earlier = dict(rows_of(opened().lookup(spark.range(500), before=4)))
+    assert earlier == {0: 0, 1: 1, 2: 2, 3: 3, 4: 3}
+    assert dict(rows_of(opened().lookup(spark.range(3, 5), before=5))) == {3: 3, 4: 4}
+
+
+def test_only_tables_that_were_materialized_are_ever_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "given"))
+    given = spark.read.parquet(str(tmp_path / "given"))
+    first = supersede(given, given.where("id > 0"))
+    second = supersede(first, first.where("id > 1"))
+    release(given, second.select("id"))
+    assert (given.count(), second.count()) == (3, 1)
+    assert not any(map(FileSystem(spark, str(tmp_path)).exists, first.inputFiles()))
+
+
 def test_lineage_is_cut_by_a_table_in_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(shared_folder(spark).removeprefix("file:") in name for name in files)

@@ -75,6 +75,7 @@ def test_uneven_batches_late_copies_and_a_crash(spark, odd_dir, tmp_path, kind):
         if step == 1:
             crash_after_writing(restarted(), stream)
         restarted().catch_up(stream)
+    restarted().finish()
     assert_same_rows(rows_of(restarted().result()), tuples(run_sql(odd_dir, JOBS[kind])))
 
 
@@ -120,8 +121,41 @@ def test_a_feed_out_of_order_never_announces_a_term_twice(spark, tmp_path):
     for batch_id, days in enumerate([[10, 20, 30, 40], [5, 50], [35, 1]]):
         rows = [(day, START + timedelta(days=day), "a", "word") for day in days]
         job.process(small_table(spark, rows, schema), batch_id)
-    first, fifth = (START.date() + timedelta(days=day) for day in (10, 5))
-    assert rows_of(job.result()) == [("a", "word", first, fifth, 5)]
+    first, fifth = (START.date() + timedelta(days=day) for day in (5, 40))
+    job.finish()
+    assert rows_of(job.result()) == [("a", "word", first, fifth, 40)]
+
+
+def test_an_instant_that_batches_split_is_announced_as_if_it_were_whole(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    stream = table_stream(spark, str(landing), SCHEMAS["reviews"])
+
+    def restarted():
+        return NewTerms(spark, str(tmp_path / "job"))
+
+    def deliver(*ids):
+        rows = [review(review_id, "a", "word", received_at=START) for review_id in ids]
+        written = table_path(write_data_set(tmp_path, reviews=rows), "reviews")
+        Path(written).rename(landing / f"{ids[0]}.parquet")
+        crash_after_writing(restarted(), stream)
+        restarted().catch_up(stream)
+
+    deliver(2, 3, 4, 5, 6)
+    deliver(1)
+    assert restarted().result().isEmpty()
+    restarted().finish()
+    deliver(7)
+    restarted().finish()
+    assert rows_of(restarted().result()) == [("a", "word", START.date(), START.date(), 5)]
+
+
+def test_dictionary_usage_with_a_stop_list_too_long_to_inline(spark, odd_dir, tmp_path):
+    data = DataSet(spark, odd_dir)
+    stop_words = data.table("stop_words").union(spark.range(20_001).selectExpr("'unused' || id"))
+    job = DictionaryUsage(spark, str(tmp_path), data.selection, stop_words)
+    usage = rows_of(replay_table(job, data.table("reviews")))
+    assert_same_rows(usage, tuples(run_sql(odd_dir, JOBS[DictionaryUsage])))
 
 
 def test_small_state_gets_few_partitions_and_the_session_keeps_its_own(spark, odd_dir, tmp_path):
