@@ -17,7 +17,7 @@ from termselect.operators.selection import (
 )
 from termselect.operators.tokens import StopWords, tokenize
 from termselect.sources.json_lines import read_reviews
-from termselect.sources.scratch import materialize
+from termselect.sources.scratch import materialized
 from termselect.sources.statistics import read_statistics, write_statistics
 from termselect.sources.text_files import Paths, read_lines, read_stopword_entries, write_report
 
@@ -32,8 +32,11 @@ class CorpusSize(NamedTuple):
 
 
 def stop_list(spark: SparkSession, path: str | None) -> StopWords:
-    """The words of a stop list file, or none without one."""
-    return read_stopword_entries(spark, path) if path else ()
+    """The words of a stop list file, or none, with a warning, without one."""
+    if not path:
+        log.warning("No stop list was given, so even the commonest words can be selected")
+        return ()
+    return read_stopword_entries(spark, path)
 
 
 def report_from_counts(counts: Counts, report_path: str, top_n: int = DEFAULT_TOP_N) -> None:
@@ -52,13 +55,14 @@ def run_term_report(
     """Turn files of JSON reviews into the report of each category's terms and their dictionary.
 
     The input is read and parsed once: category sizes are counted along with the terms, so there
-    is no second pass and no statistics file.
+    is no second pass and no statistics file. The counts are removed again, also after a failure.
     """
     reviews = tokenize(read_reviews(spark, inputs), stop_list(spark, stop_words_path))
-    counts = Counts.from_tally(materialize(tally(reviews)))
-    size = CorpusSize(*corpus_totals(counts.categories).first())
-    log.info("Counted %d reviews in %d categories", *size)
-    report_from_counts(counts, report_path, top_n)
+    with materialized(tally(reviews)) as tallied:
+        counts = Counts.from_tally(tallied)
+        size = CorpusSize(*corpus_totals(counts.categories).first())
+        log.info("Counted %d reviews in %d categories", *size)
+        report_from_counts(counts, report_path, top_n)
     return size
 
 

@@ -12,6 +12,8 @@ import pytest
 
 from termselect.cli import main
 from termselect.plans import deliveries
+from termselect.sources.filesystem import FileSystem
+from termselect.sources.scratch import scratch_path
 
 # Made-up reviews. The last line is cut off on purpose.
 REVIEWS = """\
@@ -93,6 +95,22 @@ def test_a_failed_run_keeps_the_old_report(folder):
     assert set(folder.iterdir()) == before
 
 
+def test_the_report_job_leaves_no_counts_behind_even_if_it_fails(spark, folder):
+    scratch = scratch_path(spark, "any").rpartition("/")[0]
+    before = FileSystem(spark, scratch).names(scratch)
+    report(folder)
+    with pytest.raises(IsADirectoryError):
+        run("report", folder / "reviews.json", "--output", folder)
+    assert FileSystem(spark, scratch).names(scratch) == before
+
+
+def test_a_run_without_a_stop_list_says_so(folder, caplog):
+    report(folder)
+    assert "No stop list" not in caplog.text
+    run("report", folder / "reviews.json", "--output", folder / "report.txt")
+    assert "No stop list" in caplog.text
+
+
 def test_counting_prints_or_saves_statistics_that_scoring_reuses(folder, capsys):
     sizes = {"Audio": 3, "Garden": 2, "Silent": 1, "apps": 1}
     run("count", folder / "reviews.json")
