@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import zlib
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -72,3 +73,14 @@ def prose(seed, n_words, syllables="ka to mi ra su ne lo pe di gu".split()):
     rng = random.Random(seed)
     made = ["".join(rng.choices(syllables, k=rng.randint(1, 3))) for _ in range(n_words)]
     return " ".join(f"{' '.join(made[i : i + 9]).capitalize()}." for i in range(0, n_words, 9))
+
+
+def junk(seed):
+    """Prose that is spoilt on purpose, by shouting, by symbols or by stuttering."""
+    words = prose(seed, 40).split()
+    spoilers = (lambda w: f"{w.upper()}!!", lambda w: f"{w}###", lambda w: " ".join([w] * 9))
+    return " ".join(map(spoilers[seed % 3], words))
+
+
+def fold(doc_id, n_folds):
+    return zlib.crc32(str(doc_id).encode()) % n_folds
