@@ -69,7 +69,7 @@ def _descend(batches: _Batches, start: Broadcast, n_tokens: int, seed: int) -> _
 
 
 def _learn_together(model: AttentionModel, texts: DataFrame, n_tokens: int, seed: int) -> None:
-    """Let each partition train from the same weights, and average each row over those it moved in."""
+    """Train each partition from the same weights, and average a row over those that moved it."""
     start = texts.sparkSession.sparkContext.broadcast(model)
     descend = partial(_descend, start=start, n_tokens=n_tokens, seed=seed)
     moved = texts.mapInArrow(descend, "row BIGINT, n_seen BIGINT, state ARRAY<FLOAT>")

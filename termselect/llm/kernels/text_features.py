@@ -40,7 +40,8 @@ def _repeats(text_nos: np.ndarray, values: np.ndarray, lag: int = 1) -> np.ndarr
 
 def measures(texts: pa.Array) -> np.ndarray:
     """A row of ``N_MEASURES`` numbers from 0 to 1 for each text: shares of its bytes and words."""
-    tallies = np.array([np.bincount(np.frombuffer(t, np.uint8), minlength=256) for t in utf8(texts)])
+    contents = (np.frombuffer(text, np.uint8) for text in utf8(texts))
+    tallies = np.array([np.bincount(content, minlength=256) for content in contents])
     byte_shares = tallies @ _IS_OF_KIND / np.maximum(tallies.sum(axis=1, keepdims=True), 1)
 
     words = Words.of(texts)

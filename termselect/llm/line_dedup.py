@@ -55,7 +55,7 @@ class _Sightings:
 def suspected_repeats(
     docs: DataFrame, max_filter_bytes: int, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
-    """The ``row``, ``key`` and ``line_nos`` of all lines in several documents, and of a few more."""
+    """The ``row``, ``key`` and ``line_nos`` of all lines in several documents, and a few more."""
     hashes = per_text(lambda texts: _Sightings(texts).hashes(), text_col, "ARRAY<BIGINT>")
     with materialized(docs.select(hashes.alias("hashes"))) as stored:
         repeats = RepeatFilter.build(stored, max_filter_bytes)

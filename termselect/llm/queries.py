@@ -54,7 +54,7 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in 13-word windows of the benchmark, and of which items."""
+    """How many words of each document lie in 13-word windows of which benchmark items."""
     benchmark = spark.read.parquet(table_path(data_dir, "benchmark"))
     marked = mark_contamination(_documents(spark, data_dir), benchmark)
     items_digest = F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256")
@@ -116,3 +116,17 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes decoded from them."""
     checked = round_trip(_documents(spark, data_dir), load_tokenizer())
     return checked.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+QUERIES = (
+    benchmark_contamination,
+    url_verdicts,
+    hamming_neighbours,
+    quality_scores,
+    language_model_scores,
+    line_dedup,
+    toxicity_scores,
+    language_predictions,
+    simhash_groups,
+    bpe_round_trip,
+)

@@ -9,7 +9,8 @@ def _lower(text: str) -> str:
     return f"translate({text}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')"
 
 
-_WORDS = rf"""regexp_extract_all({_lower("coalesce(text, '')")}, '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')"""
+_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_WORDS = f"coalesce(regexp_extract_all({_lower('text')}, '{_WORD}'), [])"
 
 BENCHMARK_CONTAMINATION = f"""
 WITH items AS (SELECT item_id::VARCHAR AS item, {_WORDS} AS words FROM benchmark),

@@ -15,7 +15,7 @@ from termselect.llm.rows import attach, lookup, row_key, spare_name
 from termselect.llm.tasks import per_text
 from termselect.operators.graphs import connected_components
 from termselect.operators.shuffles import join_aggregate
-from termselect.sources.scratch import materialize, materialized
+from termselect.sources.scratch import materialize, materialized, release
 
 # The seed of Spark's own xxhash64, so that SQL can reproduce a shingle's hash.
 _SEED = 42
@@ -61,7 +61,9 @@ def _leaders(rows: DataFrame, max_distance: int) -> DataFrame:
         raise ValueError("max_distance must be from 0 to 31")
     tally = rows.groupBy("fingerprint").agg(F.min("row").alias("first"), F.count("*").alias("n"))
     with materialized(tally) as distinct:
-        components = connected_components(link_fingerprints(distinct, max_distance))
+        links = link_fingerprints(distinct, max_distance)
+        components = connected_components(links)
+        release(links)
         grouped = (
             distinct.join(lookup(components.toDF("fingerprint", "root")), "fingerprint", "left")
             .where("n > 1 OR root IS NOT NULL")

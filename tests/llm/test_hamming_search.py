@@ -31,7 +31,8 @@ def test_a_close_neighbour_ends_the_search_early(monkeypatch):
     verified, admit = [], multi_index._admit
     monkeypatch.setattr(multi_index, "_admit", lambda *a: verified.append(len(a[1])) or admit(*a))
     codes = np.random.default_rng(0).integers(0, 256, (50_000, 8), np.uint8)
-    rows, distances = multi_index.MultiIndex(codes, 1).search(codes[77:78] ^ np.uint8([7, *[0] * 7]))
+    asked = codes[77:78] ^ np.uint8([7, *[0] * 7])
+    rows, distances = multi_index.MultiIndex(codes, 1).search(asked)
     assert (rows.item(), distances.item()) == (77, 3)
     assert sum(verified) < 50
 

@@ -65,7 +65,8 @@ def test_a_given_share_is_rejected(spark, labels, share, n_kept):
 @pytest.mark.parametrize("condition", ["false", "quality = 0"])
 def test_without_both_labels_all_documents_tie_and_stay(spark, labels, condition):
     scored = quality.score_quality(tables.documents(spark, TEXTS), labels.where(condition))
-    assert [row.predicted for row in scored.select("score", "predicted").distinct().collect()] == [1]
+    (outcome,) = scored.select("score", "predicted").distinct().collect()
+    assert outcome.predicted == 1
 
 
 def test_an_empty_table(spark, labels):
