@@ -104,7 +104,9 @@ def greedy_cover(documents: DataFrame, selection: DataFrame, max_picks: int = 20
         with materialized(sizes.where(F.col("count") > PATTERNS_PER_TASK)) as large:
             lookup, pick_nos = broadcast_if_small(large), range(pick_no, max_picks + 1)
             few, many = (unreached.join(lookup, "category", how) for how in ("anti", "semi"))
-            last = few.groupBy("category").applyInArrow(lambda t: _finish_cover(t, pick_nos), _PICKS)
+            last = few.groupBy("category").applyInArrow(
+                lambda patterns: _finish_cover(patterns, pick_nos), _PICKS
+            )
             made = picks.append(pick_no, last.unionByName(_next_picks(many, pick_no)))
             if large.isEmpty():
                 break

@@ -19,7 +19,7 @@ from termselect.operators.counting import Counts
 from termselect.operators.evaluation import collect_bounded
 from termselect.operators.scoring import chi_square_scores
 from termselect.operators.selection import best_first
-from termselect.sources.scratch import materialize
+from termselect.sources.scratch import materialized
 
 # Spark ML sends all coefficients to every executor in each iteration.
 MAX_COEFFICIENTS = 5_000_000
@@ -57,14 +57,16 @@ class LinearClassifier:
         normalizer = Normalizer(inputCol="_presence", outputCol="_features")
         label = F.array_position(F.lit(labels), F.col("category")) - 1
         examples = normalizer.transform(vectorizer.transform(documents))
-        regression = LogisticRegression(
+        learner = LogisticRegression(
             featuresCol="_features",
             predictionCol="_label",
             rawPredictionCol="_margins",
             probabilityCol="_probabilities",
             regParam=penalty,
             maxIter=iterations,
-        ).fit(materialize(examples.select("_features", label.alias("label"))))
+        )
+        with materialized(examples.select("_features", label.alias("label"))) as stored:
+            regression = learner.fit(stored)
         namer = IndexToString(inputCol="_label", outputCol="predicted", labels=labels)
         return cls(PipelineModel([vectorizer, normalizer, regression, namer]))
 

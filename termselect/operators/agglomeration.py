@@ -69,8 +69,9 @@ def _outside_claims(
     for batch in (unsorted.sort_by("item") for unsorted in batches):
         outside, squares = batch["item"].to_pylist(), batch["square"].to_numpy()
         others, values = batch["cells"].flatten().flatten()
+        owners = batch["cells"].value_parent_indices()
         products = np.zeros((len(names), len(outside)))
-        products[pc.index_in(others, inside["item"]), batch["cells"].value_parent_indices()] = values
+        products[pc.index_in(others, inside["item"]), owners] = values
 
         def best_claim(place: int, square: float) -> tuple[float, str, str]:
             closeness = products[place] ** 2 / (square * squares)
@@ -114,8 +115,8 @@ def _sure_steps(cells: DataFrame, groups: DataFrame) -> list[_Step]:
     names = F.broadcast(cells.sparkSession.createDataFrame(inside.select(["item"])))
     to_inside = cells.join(names.toDF("other"), "other")
     fetched, products = to_inside.join(names, "item").toArrow(), np.zeros((len(inside),) * 2)
-    places = tuple(pc.index_in(fetched[end], inside["item"]).to_numpy() for end in ("item", "other"))
-    products[places] = fetched["product"]
+    places = (pc.index_in(fetched[end], inside["item"]).to_numpy() for end in ("item", "other"))
+    products[tuple(places)] = fetched["product"]
     steps = _merge_within(inside["item"].to_pylist(), inside["size"].to_pylist(), products)
     if len(inside) < GROUPS_PER_TURN:
         return steps

@@ -100,7 +100,8 @@ class KeyedTable:
         else:
             near = first.between(*keys.select(F.min(first), F.max(first)).first())
         stored = self._read(self._runs(before)).where(near)
-        return self._latest(stored.join(broadcast_if_small(keys), self._keys, "semi")).drop("_batch")
+        found = stored.join(broadcast_if_small(keys), self._keys, "semi")
+        return self._latest(found).drop("_batch")
 
     def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows in place of any with their keys, once, and return the stored rows.
