@@ -19,7 +19,8 @@ from termselect.llm.kernels import ragged
 from termselect.llm.kernels.token_tree import TokenTree
 
 _TOKENS_PER_STEP = 8192
-_TOKENS_SCORED_AT_ONCE = 2**20
+_TOKENS_SCORED_AT_ONCE = 2**18
+_TARGETS_PER_BUNDLE = 32
 _BLOCKS_PER_RUN = 8
 _LEARNING_RATE = 0.3
 _MAX_LOGIT = 30
@@ -112,6 +113,17 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> No
         np.add.at(column, rows, values)
 
 
+def _bundles(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the places of targets into rows of one token each. A short row repeats its last."""
+    kinds = (targets + 1).astype(np.min_scalar_type(targets.max() + 1))
+    order, bounds = np.argsort(kinds, kind="stable"), np.cumsum(np.bincount(kinds))
+    n_rows = -(-np.diff(bounds) // _TARGETS_PER_BUNDLE)
+    tokens = np.repeat(np.arange(len(n_rows)), n_rows)
+    firsts = bounds[tokens] + _TARGETS_PER_BUNDLE * ragged.ranges(0, n_rows)
+    slots = firsts[:, None] + np.arange(_TARGETS_PER_BUNDLE)
+    return tokens, order.take(np.minimum(slots, bounds[tokens + 1, None] - 1, out=slots))
+
+
 class AttentionModel:
     """The model over tokens with the given ``counts``, of which the last one ends a text.
 
@@ -176,8 +188,8 @@ class AttentionModel:
         width, window, stride = self._shape.dimensions, self._shape.window, self._shape.stride
         embedded = layers.embeddings.take(batch.inputs, 0)
         in_a_row = embedded.reshape(-1, width)
-        tokens, from_first_window = in_a_row[stride:], in_a_row[2 * stride - window :]
-        windows = as_strided(from_first_window, (len(batch.begins), window, width), embedded.strides)
+        tokens, with_context = in_a_row[stride:], in_a_row[2 * stride - window :]
+        windows = as_strided(with_context, (len(batch.begins), window, width), embedded.strides)
         # With one head, the query and key projections only ever act as their product.
         queries = (tokens @ layers.query_key).reshape(-1, stride, width)
         odds = _exp_in_place(queries @ windows.mT)
@@ -189,17 +201,19 @@ class AttentionModel:
         return _Activations(tokens, windows, queries, odds, normalisers, attended, states)
 
     def _losses(self, layers: _Layers, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
-        """Each target's exact loss. Equal targets share a path, so they take one matrix product."""
-        kinds = (targets + 1).astype(np.min_scalar_type(self._end_token + 1))
-        order, bounds = np.argsort(kinds, kind="stable"), np.cumsum(np.bincount(kinds))
+        """Each target's exact loss. A bundle of equal targets shares one path and one product."""
+        tokens, bundles = _bundles(targets)
         states, losses = states.reshape(len(targets), -1), np.zeros(len(targets), np.float32)
-        for token in np.flatnonzero(np.diff(bounds)).tolist():
-            places, branches = order[bounds[token] : bounds[token + 1]], self._tree.path(token)
-            nodes = branches >> 1
-            against = layers.nodes.take(nodes, 0) @ states.take(places, 0).T
-            against += self._tree.log_odds.take(nodes)[:, None]
-            against[branches & 1 == 1] *= -1
-            losses[places] = np.log(1 + _exp_in_place(against)).sum(axis=0)
+        depths = self._tree.depths.take(tokens)
+        for depth in np.unique(depths):
+            for some in self._portions(np.flatnonzero(depths == depth), _TOKENS_PER_STEP):
+                places, branches = bundles.take(some, 0), self._tree.paths(tokens[some])
+                signs = (1 - 2 * (branches & 1)).astype(np.float32)[:, :, None]
+                against = (signs * layers.nodes.take(branches >> 1, 0)) @ states.take(places, 0).mT
+                against += signs * self._tree.log_odds.take(branches >> 1)[:, :, None]
+                odds = _exp_in_place(against)
+                odds += 1
+                losses[places] = np.ones(depth, np.float32) @ np.log(odds, out=odds)
         return losses
 
     def _backward(

@@ -39,9 +39,9 @@ class TokenTree:
         self.depths = (paths >= 0).sum(axis=1, dtype=np.int16)
         self._branches, self._starts = paths[paths >= 0], ragged.bounds_of(self.depths)
 
-    def path(self, token: int) -> np.ndarray:
-        """The branches that lead to a token."""
-        return self._branches[self._starts[token] : self._starts[token + 1]]
+    def paths(self, tokens: np.ndarray) -> np.ndarray:
+        """The branches that lead to each of some tokens of one depth, as the rows of a matrix."""
+        return self._branches.take(self._starts[tokens, None] + np.arange(self.depths[tokens[0]]))
 
     def random_branches(self, tokens: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """One branch of each token's path, drawn uniformly."""

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
+from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,7 +29,7 @@ class _Lexicon:
     def __init__(self, frequent: DataFrame, tokenizer: ByteBpe):
         spell = per_row(lambda some: tokenizer.encode_each(utf8(some)), F.col("word"), "ARRAY<INT>")
         words, counts, subwords = frequent.select("word", "count", spell).toArrow().columns
-        self._words = words.combine_chunks().cast(pa.large_binary())
+        self._places = dict(zip(utf8(words.combine_chunks()), count()))
         self._subwords = subwords.combine_chunks().cast(pa.list_(pa.int32()))
         self._log_counts = np.append(np.log10(counts.to_numpy() + 1), 0)
         self._tokenizer = tokenizer
@@ -37,15 +37,17 @@ class _Lexicon:
     def read(self, texts: pa.Array) -> pa.StructArray:
         """The fields of ``_READING``: all subword ids, and what is known here about the counts."""
         words = Words.of(texts)
-        places = np.array(pc.index_in(words.values, self._words).fill_null(-1))
-        log_sums = ragged.sums(self._log_counts.take(places), words.bounds)
-
-        rare = np.flatnonzero(places < 0)
+        distinct, word_nos = words.numbered()
+        places = np.fromiter(map(self._places.get, utf8(distinct), repeat(-1)), np.int64)
+        log_sums = ragged.sums(self._log_counts.take(places).take(word_nos), words.bounds)
+        is_rare = places < 0
+        rare = np.flatnonzero(is_rare.take(word_nos))
         rare_words = words.values.take(rare).cast(pa.binary())
-        distinct = rare_words.dictionary_encode()
-        places[rare] = len(self._words) + distinct.indices.to_numpy()
-        spellings = [self._subwords, self._tokenizer.encode_each(utf8(distinct.dictionary))]
-        spelt = pa.concat_arrays(spellings).take(places)
+
+        known = self._subwords.take(places[~is_rare])
+        new = self._tokenizer.encode_each(utf8(distinct.filter(is_rare)))
+        rows = np.where(is_rare, len(known) + is_rare.cumsum(), (~is_rare).cumsum()) - 1
+        spelt = pa.concat_arrays([known, new]).take(rows.take(word_nos))
         ids = spelt.flatten().to_numpy().astype(id_type(self._tokenizer.n_tokens))
         packed = ragged.binary_array(ids, spelt.offsets.to_numpy()[words.bounds].astype(np.int64))
         return record(

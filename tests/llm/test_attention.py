@@ -34,7 +34,7 @@ def plain_next_token(model, context):
     state = vectors[-1] + odds / odds.sum() @ vectors @ layers.value
     side_one = 1 / (1 + np.exp(-layers.nodes[:END] @ state - model._tree.log_odds))
     of_branches = np.column_stack([1 - side_one, side_one]).ravel()
-    return np.array([of_branches[model._tree.path(token)].prod() for token in range(END + 1)])
+    return np.array([of_branches[model._tree.paths([token])].prod() for token in range(END + 1)])
 
 
 def plain_score(model, text):
