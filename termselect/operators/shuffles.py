@@ -13,6 +13,7 @@ MAX_BROADCAST_BYTES = 16 * 2**20
 _MIN_ROWS_PER_TASK = 20_000
 _MAX_TASKS = 100_000
 _ROWS_PER_TILE_SIDE = 500
+_BITMAP_WORDS = 2**20
 
 
 def task_count(spark: SparkSession, n_rows: int, rows_per_task: int) -> int:
@@ -46,6 +47,20 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
 
 
+def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that have one of the keys, and a few others, found without shuffling the rows.
+
+    What is broadcast is a bitmap of the keys' hashes, which has a fixed greatest size. With a
+    million keys it lets one other row in 70 through.
+    """
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
 def every_pair(left: DataFrame, right: DataFrame) -> DataFrame:
     """Each row of one table beside each row of another, for a report that lists all such pairs.
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from termselect.operators.evaluation import small_table
-from termselect.operators.shuffles import broadcast_if_small
+from termselect.operators.shuffles import probably_among
 from termselect.operators.tokens import StopWords, WordSet, as_word_set
 from termselect.sources.filesystem import FileSystem
 
@@ -90,8 +90,8 @@ class KeyedTable:
     def lookup(self, wanted: DataFrame, before: int) -> DataFrame:
         """The rows with the keys of a stored table, as the batches below ``before`` left them.
 
-        The scan skips the parts of files that lie outside the wanted keys. Unless those are too
-        many to broadcast, only the rows found are shuffled.
+        The scan skips the parts of files that lie outside the wanted keys, and little more than
+        the rows found is shuffled.
         """
         keys, first = wanted.select(self._keys), F.col(self._keys[0])
         values = [value for (value,) in keys.select(first).distinct().take(_MAX_PUSHED_KEYS + 1)]
@@ -100,8 +100,8 @@ class KeyedTable:
         else:
             near = first.between(*keys.select(F.min(first), F.max(first)).first())
         stored = self._read(self._runs(before)).where(near)
-        found = stored.join(broadcast_if_small(keys), self._keys, "semi")
-        return self._latest(found).drop("_batch")
+        found = self._latest(probably_among(stored, keys.to(stored.select(self._keys).schema)))
+        return found.join(keys, self._keys, "semi").drop("_batch")
 
     def replace(self, batch_id: int, rows: DataFrame) -> DataFrame:
         """Store a batch's rows in place of any with their keys, once, and return the stored rows.

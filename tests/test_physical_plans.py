@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termselect.operators.scoring import chi_square_scores
-from termselect.operators.shuffles import join_aggregate
+from termselect.operators.shuffles import join_aggregate, probably_among
 from termselect.queries import catalogue
 from termselect.queries.inputs import DataSet
 from termselect.sources.json_lines import parse_reviews
@@ -118,5 +118,10 @@ def test_a_small_batch_reads_and_shuffles_little_of_a_large_state(spark, tmp_pat
         plan = plan_of(found)
     assert sorted(rows_of(found)) == [(7, 14), (8, 16)]
     assert re.search(r"PushedFilters: \[.*In\(id, \[\d,\d\]\)", plan)
-    assert len(nodes(plan, "Exchange")) == 1
-    assert plan.index("- Exchange") < plan.index("BroadcastHashJoin LeftSemi")
+    above_the_state = plan[plan.index("BroadcastHashJoin LeftSemi") : plan.index("Scan parquet")]
+    assert above_the_state and "Exchange" not in above_the_state
+
+
+def test_many_keys_still_rule_out_most_other_rows_before_a_shuffle(spark):
+    kept = probably_among(spark.range(1_000_000), spark.range(0, 1_000_000, 10))
+    assert kept.where("id % 10 = 0").count() == 100_000 and kept.count() < 103_000
