@@ -15,6 +15,8 @@ from termselect.llm.kernels import ragged
 
 BATCH_BYTES = 4 * 2**20
 
+Kernel = Callable[[pa.Array], pa.Array]
+
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _IMPORT_ROOT = str(Path(__file__).resolve().parents[2])
 
@@ -39,20 +41,20 @@ def bounded_batches(values: pa.Array, limit: int = BATCH_BYTES) -> Iterator[pa.A
         yield values[rows]
 
 
-def per_row(kernel: Callable[[pa.Array], pa.Array], column: Column, result_type: str) -> Column:
+def per_row(kernel: Kernel, column: Column, result_type: str, limit: int = BATCH_BYTES) -> Column:
     """The column that ``kernel`` computes from a column of texts or lists, a batch at a time."""
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(kernel, bounded_batches(batch))
+            yield from map(kernel, bounded_batches(batch, limit))
 
     prepare_workers(SparkSession.active())
     return F.arrow_udf(run, result_type)(column)
 
 
-def per_text(kernel: Callable[[pa.Array], pa.Array], text_col: str, result_type: str) -> Column:
+def per_text(kernel: Kernel, text_col: str, result_type: str, limit: int = BATCH_BYTES) -> Column:
     """``per_row`` on the named text column."""
-    return per_row(kernel, F.col(text_col).cast("string"), result_type)
+    return per_row(kernel, F.col(text_col).cast("string"), result_type, limit)
 
 
 def record(**fields: object) -> pa.StructArray:

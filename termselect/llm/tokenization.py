@@ -19,6 +19,8 @@ from termselect.llm.tasks import per_row, per_text, record
 # The pre-tokens of the public 50k byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Encoding makes Python objects for every distinct word, so it takes smaller batches than usual.
+_BATCH_BYTES = 2**20
 _ROUND_TRIP = "token_ids ARRAY<INT>, n_tokens BIGINT, ids_sha256 STRING, decoded_sha256 STRING"
 
 
@@ -69,8 +71,11 @@ def encode_texts(
         The rows of ``docs``, if any, with the column ``token_ids`` added or replaced.
     """
     shared, splitter = docs.sparkSession.sparkContext.broadcast(tokenizer), _splitter(pattern)
-    ids = per_text(lambda texts: _encode(texts, shared.value, splitter), text_col, "ARRAY<INT>")
-    return docs.withColumn("token_ids", ids)
+
+    def encode(texts: pa.Array) -> pa.ListArray:
+        return _encode(texts, shared.value, splitter)
+
+    return docs.withColumn("token_ids", per_text(encode, text_col, "ARRAY<INT>", _BATCH_BYTES))
 
 
 def decode_ids(encoded: DataFrame, tokenizer: ByteBpe, ids_col: str = "token_ids") -> DataFrame:
@@ -105,4 +110,4 @@ def round_trip(
             decoded_sha256=_digests(shared.value.decode(ids)),
         )
 
-    return with_fields(docs, per_text(there_and_back, text_col, _ROUND_TRIP))
+    return with_fields(docs, per_text(there_and_back, text_col, _ROUND_TRIP, _BATCH_BYTES))
