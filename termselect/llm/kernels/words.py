@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 from termselect.llm.kernels import ragged
 
@@ -19,6 +20,11 @@ def utf8(texts: pa.Array) -> list[bytes]:
     return texts.cast(pa.large_binary()).fill_null(b"").to_numpy(zero_copy_only=False).tolist()
 
 
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """A signed 64-bit hash of each string."""
+    return np.fromiter(map(xxh3_64_intdigest, utf8(values)), np.uint64).view(np.int64)
+
+
 @dataclass(frozen=True)
 class Words:
     """The words of some texts, with A-Z lower-cased.

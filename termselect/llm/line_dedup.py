@@ -5,12 +5,11 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from termselect.llm.kernels import ragged
-from termselect.llm.kernels.words import utf8
+from termselect.llm.kernels.words import hashes_of
 from termselect.llm.repeat_filter import RepeatFilter
 from termselect.llm.rows import attach, lookup, row_key, spare_name
 from termselect.llm.tasks import per_text, record
@@ -34,8 +33,7 @@ class _Sightings:
         self._line_nos = (filled - bounds[text_nos])[np.argsort(pairs, kind="stable")]
         pairs, self._n_lines = np.unique(pairs, return_counts=True)
         self._text_nos, self._key_nos = np.divmod(pairs, 2**32)
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, utf8(self._keys)), np.uint64)
-        self._hashes = hashes.view(np.int64)[self._key_nos]
+        self._hashes = hashes_of(self._keys)[self._key_nos]
 
     def hashes(self) -> pa.ListArray:
         """The hashes of each text's keys."""

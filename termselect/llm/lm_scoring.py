@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 import math
-from itertools import count, repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +14,7 @@ from termselect.llm.attention_training import id_type, train_attention
 from termselect.llm.kernels import ragged
 from termselect.llm.kernels.attention import Shape
 from termselect.llm.kernels.byte_bpe import ByteBpe
-from termselect.llm.kernels.words import Words, utf8
+from termselect.llm.kernels.words import Words, hashes_of, utf8
 from termselect.llm.rows import with_fields
 from termselect.llm.tasks import per_row, per_text, record
 from termselect.llm.word_counts import WordCounts
@@ -28,9 +28,12 @@ class _Lexicon:
 
     def __init__(self, frequent: DataFrame, tokenizer: ByteBpe):
         spell = per_row(lambda some: tokenizer.encode_each(utf8(some)), F.col("word"), "ARRAY<INT>")
-        words, counts, subwords = frequent.select("word", "count", spell).toArrow().columns
-        self._places = dict(zip(utf8(words.combine_chunks()), count()))
-        self._subwords = subwords.combine_chunks().cast(pa.list_(pa.int32()))
+        table = frequent.select("word", "count", spell).toArrow()
+        hashes = hashes_of(table["word"].combine_chunks())
+        self._hashes, order = np.unique(hashes, return_index=True)
+        words, counts, subwords = (column.combine_chunks() for column in table.take(order).columns)
+        self._words = words.cast(pa.large_binary())
+        self._subwords = subwords.cast(pa.list_(pa.int32()))
         self._log_counts = np.append(np.log10(counts.to_numpy() + 1), 0)
         self._tokenizer = tokenizer
 
@@ -38,7 +41,7 @@ class _Lexicon:
         """The fields of ``_READING``: all subword ids, and what is known here about the counts."""
         words = Words.of(texts)
         distinct, word_nos = words.numbered()
-        places = np.fromiter(map(self._places.get, utf8(distinct), repeat(-1)), np.int64)
+        places = self._places(distinct)
         log_sums = ragged.sums(self._log_counts.take(places).take(word_nos), words.bounds)
         is_rare = places < 0
         rare = np.flatnonzero(is_rare.take(word_nos))
@@ -57,6 +60,12 @@ class _Lexicon:
             subwords=packed.cast(pa.binary()),
         )
 
+    def _places(self, words: pa.Array) -> np.ndarray:
+        """Where each word stands in the lexicon, or -1. Its hash finds it and its bytes confirm."""
+        places = np.searchsorted(self._hashes, hashes_of(words))
+        found = self._words.take(pa.array(places, mask=places == len(self._hashes)))
+        return np.where(pc.equal(found, words).fill_null(False), places, -1)
+
 
 def _store_readings(texts: DataFrame, lexicon: _Lexicon) -> DataFrame:
     """Replace each text by its reading, and give its row a number ``no``."""
