@@ -11,11 +11,12 @@ from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from termselect.llm.rows import lookup
 from termselect.llm.tasks import prepare_workers
+from termselect.operators.shuffles import task_count
 from termselect.sources.scratch import materialize, materialized
 
 MAX_JOINED_BUCKET = 32
@@ -24,6 +25,7 @@ ROWS_PER_SALT = 4096
 _CHANCE_BUCKET_SIZE = 8
 _MAX_MASKS = 256
 _PROBES_AT_ONCE = 32
+_MIDPOINTS_PER_TASK = 10_000_000
 
 
 def block_masks(n_fingerprints: int, max_distance: int) -> list[int]:
@@ -84,15 +86,43 @@ def _link_crowded_buckets(entries: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _largest_tiled_bucket(n_midpoints: int, n_masks: int) -> int:
+    """The size up to which tiles copy a fingerprint no more often than it has midpoints."""
+    return ROWS_PER_SALT * (n_midpoints // n_masks + 1)
+
+
+def _link_at_midpoints(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """Let each fingerprint flip up to half the distance in bits, and link those that then meet.
+
+    Two fingerprints meet just if they are close. At a midpoint all link to one of them, and no
+    more can arrive there than a fingerprint has midpoints.
+    """
+    reached = distinct.selectExpr("fingerprint", "fingerprint AS midpoint", "-1 AS bit")
+    # Bits flip in ascending order, and 64 stands for flipping no more.
+    for _ in range(math.ceil(max_distance / 2)):
+        chosen = reached.withColumn("bit", F.expr("explode(sequence(least(bit + 1, 64), 64))"))
+        flip = F.expr("if(bit < 64, shiftleft(1L, bit), 0)")
+        reached = chosen.withColumn("midpoint", F.col("midpoint").bitwiseXOR(flip))
+    # An odd distance was halved upwards, so only a fingerprint with a flip left is close to all.
+    is_close_to_all = F.col("bit") == 64 if max_distance % 2 else F.lit(True)
+    hub = F.min(F.when(is_close_to_all, F.col("fingerprint"))).over(Window.partitionBy("midpoint"))
+    return reached.select(hub, "fingerprint").toDF("a", "b").where("a != b")
+
+
 def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     """Store links ``a``, ``b`` with the same components as all pairs within ``max_distance``.
 
     ``distinct`` is a stored table with each ``fingerprint`` once. Small buckets are joined with
     themselves and verified. A crowded one, which a large family of near copies makes, is verified
-    in tiles of bounded size, and a tile passes on a spanning forest in place of its pairs.
+    in tiles of bounded size, and a tile passes on a spanning forest in place of its pairs. Tiles
+    grow in number with the square of a bucket. Where they could copy a fingerprint more often
+    than it has midpoints, it is linked at those, so the work stays linear for any family.
     """
-    prepare_workers(distinct.sparkSession)
+    spark = distinct.sparkSession
+    prepare_workers(spark)
     masks = block_masks(distinct.count(), max_distance)
+    n_midpoints = sum(math.comb(64, n) for n in range(math.ceil(max_distance / 2) + 1))
+    largest_tiled = _largest_tiled_bucket(n_midpoints, len(masks))
     buckets = F.array(*(F.col("fingerprint").bitwiseAND(mask) for mask in masks))
     entries = distinct.select("fingerprint", F.explode(buckets).alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
@@ -102,5 +132,11 @@ def link_fingerprints(distinct: DataFrame, max_distance: int) -> DataFrame:
     ):
         is_small = F.col("size") <= MAX_JOINED_BUCKET
         joined = _link_small_buckets(sharing.where(is_small), max_distance).select("a", "b")
-        spanned = _link_crowded_buckets(sharing.where(~is_small), max_distance)
-        return materialize(joined.union(spanned).distinct())
+        is_huge = F.col("size") > largest_tiled
+        spanned = _link_crowded_buckets(sharing.where(~is_small & ~is_huge), max_distance)
+        links = joined.union(spanned)
+        if n_in_huge := shared_buckets.where(is_huge).agg(F.sum("size")).first()[0]:
+            n_tasks = task_count(spark, n_in_huge * n_midpoints, _MIDPOINTS_PER_TASK)
+            dealt = sharing.where(is_huge).select("fingerprint").repartition(n_tasks, "fingerprint")
+            links = links.union(_link_at_midpoints(dealt.distinct(), max_distance))
+        return materialize(links.distinct())

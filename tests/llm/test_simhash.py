@@ -47,6 +47,20 @@ def test_a_crowd_of_near_copies_is_linked_fully_without_all_its_pairs(
     assert len(links) < len(pairs) / 2
 
 
+@pytest.mark.parametrize("max_distance", [1, 2, 3, 4])
+def test_buckets_too_large_for_tiles_lose_no_link_and_gain_none(spark, monkeypatch, max_distance):
+    monkeypatch.setattr(pigeonhole, "_largest_tiled_bucket", lambda *_: 60)
+    rng, n_free_bits = random.Random(max_distance), 7 + 3 * max_distance
+    stems = [stem for size in (250, 50, 10) for stem in [rng.getrandbits(64)] * size]
+    unsigned = {stem ^ rng.getrandbits(n_free_bits) << 64 - n_free_bits for stem in stems}
+    values = np.array([*unsigned], np.uint64).view(np.int64).tolist()
+    table = tables.frame(spark, [(value,) for value in values], "fingerprint BIGINT")
+    expected = plain.components(values, plain.close_pairs(dict(zip(values, values)), max_distance))
+    links = pigeonhole.link_fingerprints(table, max_distance).collect()
+    assert plain.components(values, links) == expected
+    assert 20 < len(set(expected.values())) < len(values) - 100
+
+
 def test_null_and_repeated_ids_link_nothing_and_one_row_of_each_group_stays(spark):
     a, b, c, d = (tables.prose(seed, 3000) for seed in range(4))
     rows = [(5, a), (3, a + " more"), (None, a), (5, b), (5, b), (None, c), (None, c), (3, d)]
