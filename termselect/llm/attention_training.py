@@ -6,20 +6,25 @@ import copy
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from termselect.llm.kernels import ragged
 from termselect.llm.kernels.attention import AttentionModel, Shape
+from termselect.llm.kernels.pair_bias import PairBias, pair_codes
 from termselect.llm.tasks import bounded_batches, prepare_workers
+from termselect.sources.scratch import materialized
 
 _TOKENS_PER_WORKER = 2_000_000
 _PACKED_BYTES_AT_ONCE = 2 * 2**20
+_BATCHES_COUNTED_TOGETHER = 8
+# Added to observed and expected counts alike, which keeps the bias of a rare pair near zero.
+_SMOOTHING = 0.5
 # An epoch deals the texts into 64 lots, and averages after these many. Workers drift apart most
 # while the model is young, so the first stretches are the shortest.
 _AVERAGING_POINTS = (0, 1, 4, 16, 64)
@@ -38,24 +43,47 @@ def _unpacked(batches: _Batches, n_tokens: int) -> Iterator[tuple[np.ndarray, np
             yield ragged.from_binary(packed, id_type(n_tokens))
 
 
-def _count_tokens(batches: _Batches, n_tokens: int) -> _Batches:
-    counts = np.zeros(n_tokens + 1, np.int64)
-    for ids, bounds in _unpacked(batches, n_tokens):
-        counts += np.bincount(ids, minlength=len(counts))
-        counts[-1] += len(bounds) - 1
-    yield pa.record_batch({"token": np.flatnonzero(counts), "count": counts[counts > 0]})
+def _count_pairs(batches: _Batches, n_tokens: int) -> _Batches:
+    codes = (pair_codes(ids, bounds, n_tokens) for ids, bounds in _unpacked(batches, n_tokens))
+    for several in batched(map(np.unique_counts, codes), _BATCHES_COUNTED_TOGETHER):
+        distinct, counts = (np.concatenate(column, dtype=np.int64) for column in zip(*several))
+        by_code = pa.table({"code": distinct, "count": counts}).group_by("code", use_threads=False)
+        sums = by_code.aggregate([("count", "sum")])
+        yield from sums.rename_columns({"count_sum": "count"}).to_batches()
+
 
+def _pair_counts(texts: DataFrame, n_tokens: int) -> DataFrame:
+    """The ``count`` of each ``code`` of two neighbouring tokens. Tasks add up first."""
+    count = partial(_count_pairs, n_tokens=n_tokens)
+    parts = texts.select("subwords").mapInArrow(count, "code BIGINT, count BIGINT")
+    return parts.groupBy("code").agg(F.sum("count").alias("count"))
 
-def _token_counts(texts: DataFrame, n_tokens: int) -> np.ndarray:
+
+def _token_counts(pairs: DataFrame, n_tokens: int) -> np.ndarray:
     """How often each token occurs, and lastly the end of a text."""
-    count = partial(_count_tokens, n_tokens=n_tokens)
-    parts = texts.select("subwords").mapInArrow(count, "token BIGINT, count BIGINT")
-    totals = parts.groupBy("token").sum("count").toArrow()
+    totals = pairs.groupBy(F.col("code") % (n_tokens + 1)).sum("count").toArrow()
     counts = np.zeros(n_tokens + 1, np.int64)
     counts[totals[0].to_numpy()] = totals[1].to_numpy()
     return counts
 
 
+def _set_bias(bias: PairBias, pairs: DataFrame) -> None:
+    """Give each slot its observed log odds less the expected. Only the slots are fetched."""
+    shared = pairs.sparkSession.sparkContext.broadcast(bias)
+
+    def weigh(batches: _Batches) -> _Batches:
+        for batch in batches:
+            yield pa.record_batch(shared.value.evidence(batch[0].to_numpy(), batch[1].to_numpy()))
+
+    def log_odds(ones: str) -> Column:
+        return F.log((F.sum(ones) + _SMOOTHING) / (F.sum("visits") - F.sum(ones) + _SMOOTHING))
+
+    evidence = pairs.mapInArrow(weigh, "slot BIGINT, visits DOUBLE, ones DOUBLE, expected DOUBLE")
+    slots, values = evidence.groupBy("slot").agg(log_odds("ones") - log_odds("expected")).toArrow()
+    shared.destroy()
+    bias.values[slots.to_numpy()] = values.to_numpy()
+
+
 def _descend(batches: _Batches, start: Broadcast, n_tokens: int, seed: int) -> _Batches:
     """Train a copy of the model on one partition, and return the rows of weights that moved."""
     model, rng, n_seen = copy.deepcopy(start.value), np.random.default_rng(seed), 0
@@ -83,13 +111,16 @@ def _learn_together(model: AttentionModel, texts: DataFrame, n_tokens: int, seed
 def train_attention(texts: DataFrame, n_tokens: int, shape: Shape, epochs: int) -> AttentionModel:
     """Train on a stored table of packed ``subwords`` and evenly spread integers ``no``.
 
-    In each epoch every token of every text is predicted and learned from once. The texts stay
-    where they lie. Only weights move, whose number the vocabulary and ``shape`` fix. A task starts
-    from broadcast weights and keeps nothing, so a lost one is simply run again.
+    Exact counts of all neighbouring tokens set the output bias. Then in each epoch every token of
+    every text is predicted and learned from once. The texts stay where they lie. Only counts move,
+    and weights, whose number the vocabulary and ``shape`` fix. A task starts from broadcast
+    weights and keeps nothing, so a lost one is simply run again.
     """
     prepare_workers(texts.sparkSession)
-    counts = _token_counts(texts, n_tokens)
-    model, n_lots = AttentionModel(counts, shape), _AVERAGING_POINTS[-1]
+    with materialized(_pair_counts(texts, n_tokens)) as pairs:
+        counts = _token_counts(pairs, n_tokens)
+        model, n_lots = AttentionModel(counts, shape), _AVERAGING_POINTS[-1]
+        _set_bias(model.pair_bias, pairs)
     for seed, (first, last) in enumerate(epochs * list(pairwise(_AVERAGING_POINTS))):
         stretch = texts.where(F.pmod("no", F.lit(n_lots)).between(first, last - 1))
         n_workers = math.ceil((counts.sum() + 1) * (last - first) / n_lots / _TOKENS_PER_WORKER)

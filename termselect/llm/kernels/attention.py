@@ -1,8 +1,9 @@
 """A small causal self-attention language model on token ids, with its gradients.
 
 One attention head with a learned bias for each distance, and a residual connection, feed a
-hierarchical softmax. Texts are cut into blocks. A window is a block and the end of the one before
-it, so windows overlap, and each token is predicted once: in the window of its own block.
+hierarchical softmax whose bias depends on the last token. Texts are cut into blocks. A window is a
+block and the end of the one before it, so windows overlap, and each token is predicted once: in
+the window of its own block.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import numpy as np
 from numpy.lib.stride_tricks import as_strided
 
 from termselect.llm.kernels import ragged
+from termselect.llm.kernels.pair_bias import PairBias
 from termselect.llm.kernels.token_tree import TokenTree
 
 _TOKENS_PER_STEP = 8192
@@ -132,11 +134,12 @@ class AttentionModel:
     Attributes:
         weights: All weights, as the rows of one table.
         squares: Each row's summed squared gradients, by which Adagrad slows it down.
+        pair_bias: The part of the output bias to set from counts of token pairs before training.
     """
 
     def __init__(self, counts: np.ndarray, shape: Shape):
         self._tree, self._end_token, self._shape = TokenTree(counts), len(counts) - 1, shape
-        width = shape.dimensions
+        self.pair_bias, width = PairBias(self._tree), shape.dimensions
         self._cuts = np.cumsum([len(counts), len(counts), width, width])
         n_rows = self._cuts[-1] + math.ceil(shape.window / width)
         drawn = np.random.default_rng(0).normal(0, 0.5 / math.sqrt(width), (n_rows, width))
@@ -154,7 +157,8 @@ class AttentionModel:
             for some in self._portions(rows, _TOKENS_PER_STEP):
                 computed = self._forward(layers, blocks.batch(some)).states
                 states[some - rows[0]] = computed.reshape(len(some), -1)
-            of_tokens = self._losses(layers, states, blocks.targets[rows].ravel())
+            inputs, targets = blocks.inputs[rows].ravel(), blocks.targets[rows].ravel()
+            of_tokens = self._losses(layers, states, inputs.astype(np.intp), targets)
             losses[rows] = _row_sums(of_tokens.reshape(len(rows), -1))
         text_bounds = np.append(np.flatnonzero(blocks.begins), len(losses))
         return ragged.sums(losses, text_bounds) / -math.log(10)
@@ -200,7 +204,9 @@ class AttentionModel:
         states = tokens + attended @ layers.value
         return _Activations(tokens, windows, queries, odds, normalisers, attended, states)
 
-    def _losses(self, layers: _Layers, states: np.ndarray, targets: np.ndarray) -> np.ndarray:
+    def _losses(
+        self, layers: _Layers, states: np.ndarray, inputs: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
         """Each target's exact loss. A bundle of equal targets shares one path and one product."""
         tokens, bundles = _bundles(targets)
         states, losses = states.reshape(len(targets), -1), np.zeros(len(targets), np.float32)
@@ -208,10 +214,12 @@ class AttentionModel:
         for depth in np.unique(depths):
             for some in self._portions(np.flatnonzero(depths == depth), _TOKENS_PER_STEP):
                 places, branches = bundles.take(some, 0), self._tree.paths(tokens[some])
-                signs = (1 - 2 * (branches & 1)).astype(np.float32)[:, :, None]
-                against = (signs * layers.nodes.take(branches >> 1, 0)) @ states.take(places, 0).mT
-                against += signs * self._tree.log_odds.take(branches >> 1)[:, :, None]
-                odds = _exp_in_place(against)
+                nodes = branches >> 1
+                logits = layers.nodes.take(nodes, 0) @ states.take(places, 0).mT
+                logits += self._tree.log_odds.take(nodes)[:, :, None]
+                logits += self.pair_bias.at(nodes[:, :, None], inputs.take(places)[:, None])
+                logits *= (1 - 2 * (branches & 1)).astype(np.float32)[:, :, None]
+                odds = _exp_in_place(logits)
                 odds += 1
                 losses[places] = np.ones(depth, np.float32) @ np.log(odds, out=odds)
         return losses
@@ -229,6 +237,7 @@ class AttentionModel:
         inputs, nodes = batch.inputs.ravel().astype(np.intp), (branches >> 1).astype(np.intp)
         node_vectors, targets = layers.nodes.take(nodes, 0), batch.targets.ravel()
         logits = _row_sums(seen.states * node_vectors) + self._tree.log_odds.take(nodes)
+        logits += self.pair_bias.at(nodes, inputs[stride:])
         errors = 1 / (1 + _exp_in_place(-logits)) - (branches & 1).astype(logits.dtype)
         errors *= self._tree.depths.take(targets) * (targets >= 0)
         at_logits = errors.repeat(width).reshape(-1, width)

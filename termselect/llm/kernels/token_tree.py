@@ -43,6 +43,10 @@ class TokenTree:
         """The branches that lead to each of some tokens of one depth, as the rows of a matrix."""
         return self._branches.take(self._starts[tokens, None] + np.arange(self.depths[tokens[0]]))
 
+    def all_branches(self, tokens: np.ndarray) -> np.ndarray:
+        """The paths of tokens of any depths, one after the other."""
+        return self._branches.take(ragged.ranges(self._starts[tokens], self.depths[tokens]))
+
     def random_branches(self, tokens: np.ndarray, rng: np.random.Generator) -> np.ndarray:
         """One branch of each token's path, drawn uniformly."""
         steps = (rng.random(len(tokens)) * self.depths.take(tokens)).astype(np.int32)

@@ -110,9 +110,10 @@ def score_texts(
     """Train a causal self-attention model on all documents not held out, and score every one.
 
     Words end at ASCII white space and have A-Z lower-cased. The model reads their subwords and
-    then an end token. Beside it stands a baseline: an add-one unigram model of whole words and the
-    end. The texts are read twice and never shuffled. Trained weights vary a little with the
-    partitioning of ``docs``; all other columns are exact.
+    then an end token, and its output bias comes from counts of neighbouring subwords. Beside it
+    stands a baseline: an add-one unigram model of whole words and the end. The texts are read
+    twice and never shuffled. Trained weights vary a little with the partitioning of ``docs``; all
+    other columns are exact.
 
     Args:
         docs: The documents. Every row counts, even if it is repeated or its id is null, and equal

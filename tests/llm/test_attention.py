@@ -1,12 +1,14 @@
 """The attention model is a true distribution, equals a plain version, and has right gradients."""
 
 import math
+from itertools import pairwise
 
 import numpy as np
 import pytest
 
 from termselect.llm.kernels import attention, ragged
 from termselect.llm.kernels.attention import AttentionModel, Blocks, Shape
+from termselect.llm.kernels.pair_bias import pair_codes
 
 COUNTS = np.array([50, 0, 7, 7, 300, 1, 20])
 END = len(COUNTS) - 1
@@ -17,6 +19,7 @@ SHAPE = Shape(dimensions=4, window=6, stride=4)
 def model():
     model = AttentionModel(COUNTS, SHAPE)
     model.weights[:] = np.random.default_rng(1).normal(0, 0.6, model.weights.shape)
+    model.pair_bias.values[:] = np.random.default_rng(5).normal(0, 1, len(model.pair_bias.values))
     return model
 
 
@@ -32,7 +35,8 @@ def plain_next_token(model, context):
     bias = layers.distance_bias.ravel()[: len(context)][::-1]
     odds = np.exp(vectors[-1] @ layers.query_key @ vectors.T + bias)
     state = vectors[-1] + odds / odds.sum() @ vectors @ layers.value
-    side_one = 1 / (1 + np.exp(-layers.nodes[:END] @ state - model._tree.log_odds))
+    output_bias = model._tree.log_odds + model.pair_bias.at(np.arange(END), context[-1])
+    side_one = 1 / (1 + np.exp(-layers.nodes[:END] @ state - output_bias))
     of_branches = np.column_stack([1 - side_one, side_one]).ravel()
     return np.array([of_branches[model._tree.paths([token])].prod() for token in range(END + 1)])
 
@@ -62,6 +66,13 @@ def test_an_untrained_model_predicts_by_the_counts():
     assert 10**score == pytest.approx(301 * 1 * 21 / (COUNTS + 1).sum() ** 3, rel=1e-4)
 
 
+@pytest.mark.parametrize("end", [3, 15, 255, 65_535, 200_000])
+def test_no_pair_spans_two_texts_or_overflows(end):
+    texts = [[], [end - 1, 0, end - 1], [], [1]]
+    expected = [pair for text in texts for pair in pairwise([end, *text, end])]
+    assert [divmod(code, end + 1) for code in pair_codes(*flat(texts), end).tolist()] == expected
+
+
 def test_gradients_equal_finite_differences(model):
     weights, rng = model.weights.astype(float), np.random.default_rng(3)
     blocks = Blocks.of(*flat([rng.integers(0, END, 14), [2]]), SHAPE.stride, END)
@@ -72,6 +83,7 @@ def test_gradients_equal_finite_differences(model):
     def loss(table):
         layers = model._layers(table)
         logits = (model._forward(layers, batch).states * layers.nodes[branches >> 1]).sum(axis=1)
+        logits += model.pair_bias.at(branches >> 1, batch.inputs[1:].ravel())
         against = (logits + model._tree.log_odds[branches >> 1]) * (1 - 2 * (branches & 1))
         return np.logaddexp(0, against) @ (model._tree.depths[targets] * (targets >= 0))
 

@@ -69,11 +69,23 @@ def test_the_model_sees_word_order_where_the_baseline_cannot(spark, tokenizer):
     assert odd.score < natural.base_score < 3 * natural.score
 
 
+def test_pair_counts_teach_before_any_epoch_and_leave_out_held_out_texts(spark, tokenizer):
+    docs = tables.documents(spark, ["one three two " * 3000, *["one two three " * 100] * 20])
+    scored = score_texts(docs, F.col("doc_id") < 2, tokenizer, epochs=0)
+    unseen, seen, *_ = (row.score / row.n_subwords for row in tables.in_order(scored))
+    assert seen > math.log10(0.9) and unseen < math.log10(0.01)
+
+
+def test_the_model_beats_the_baseline_on_held_out_texts(spark, large_dir):
+    unseen = queries.language_model_scores(spark, large_dir).where("held_out")
+    assert unseen.selectExpr("sum(score) > sum(base_score)").first()[0]
+
+
 def test_the_query_on_the_sample(spark, data_dir):
     ids, texts = zip(*tables.read(data_dir, "documents", "doc_id", "text"))
     rows = tables.in_order(queries.language_model_scores(spark, data_dir))
     assert [row[:2] for row in rows] == [(no, tables.fold(no, 7) == 2) for no in ids]
     check_baseline(rows, texts)
     unseen = [row for row in rows if row.held_out]
-    # Subword counts alone, without any context, reach about -2.44 a subword.
-    assert sum(row.score for row in unseen) / sum(row.n_subwords for row in unseen) > -2.15
+    # Without attention, counts reach about -2.44 a subword, and counts of pairs -1.85.
+    assert sum(row.score for row in unseen) / sum(row.n_subwords for row in unseen) > -1.82
