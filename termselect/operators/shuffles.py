@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_ROWS = 20_000
@@ -47,18 +47,42 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     return F.broadcast(lookup.sparkSession.createDataFrame(fetched, lookup.schema))
 
 
+def _key_bitmap(keys: DataFrame) -> tuple[DataFrame, Column]:
+    """A broadcast bitmap of the keys' hashes, and the join condition that a row's bit is set."""
+    digest = F.xxhash64(*keys.columns)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
+    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return F.broadcast(bitmap), is_set
+
+
 def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that have one of the keys, and a few others, found without shuffling the rows.
 
     What is broadcast is a bitmap of the keys' hashes, which has a fixed greatest size. With a
     million keys it lets one other row in 70 through.
     """
-    digest = F.xxhash64(*keys.columns)
-    word = F.pmod(F.shiftright(digest, 6), F.lit(_BITMAP_WORDS))
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), digest.bitwiseAND(63).cast("int"))
-    bitmap = keys.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
-    return rows.join(F.broadcast(bitmap), is_set, "semi")
+    return rows.join(*_key_bitmap(keys), "semi")
+
+
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
+    """A left join to a stored table that covers few of the rows. The key must have one type.
+
+    If the table is too large to broadcast, the rows are read twice and only those that are
+    ``probably_among`` its keys are shuffled.
+    """
+    if lookup.limit(MAX_BROADCAST_ROWS + 1).count() <= MAX_BROADCAST_ROWS:
+        return rows.join(broadcast_if_small(lookup), key, "left")
+    bitmap, is_set = _key_bitmap(lookup.select(key))
+    matches = F.collect_list(F.struct(*lookup.drop(key).columns)).alias("_matches")
+    return (
+        rows.join(bitmap, is_set, "semi")
+        .join(for_skewed_join(lookup.groupBy(key).agg(matches)), key, "left")
+        .unionByName(rows.join(bitmap, is_set, "anti"), allowMissingColumns=True)
+        .select("*", F.inline_outer("_matches"))
+        .drop("_matches")
+    )
 
 
 def every_pair(left: DataFrame, right: DataFrame) -> DataFrame:

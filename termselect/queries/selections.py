@@ -11,6 +11,7 @@ from termselect.functions.text import hash_buckets, phrases
 from termselect.operators.counting import Counts
 from termselect.operators.documents import labelled_documents
 from termselect.operators.selection import SELECTION_COLUMNS, select_from_counts, select_terms
+from termselect.operators.shuffles import sparse_left_join
 from termselect.operators.tokens import tokenize
 from termselect.queries.inputs import DOCUMENT_STOP_WORDS, DataSet
 
@@ -37,9 +38,9 @@ def top_terms_by_language(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_terms_many_labellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top terms of the documents by source, by quality and by toxicity, in one run."""
     data = DataSet(spark, data_dir)
-    documents = tokenize(data.text_table("documents"), DOCUMENT_STOP_WORDS)
-    labelled = documents.join(data.table("labels"), "doc_id", "left")
-    return contrasts.select_per_labelling(labelled, ["source", "quality", "toxic"])
+    labelled = sparse_left_join(data.text_table("documents"), data.table("labels"), "doc_id")
+    documents = tokenize(labelled, DOCUMENT_STOP_WORDS)
+    return contrasts.select_per_labelling(documents, ["source", "quality", "toxic"])
 
 
 def top_terms_by_product(spark: SparkSession, data_dir: str) -> DataFrame:

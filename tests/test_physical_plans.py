@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from termselect.operators.scoring import chi_square_scores
-from termselect.operators.shuffles import join_aggregate, probably_among
+from termselect.operators.shuffles import join_aggregate, probably_among, sparse_left_join
 from termselect.queries import catalogue
 from termselect.queries.inputs import DataSet
 from termselect.sources.json_lines import parse_reviews
@@ -125,3 +125,18 @@ def test_a_small_batch_reads_and_shuffles_little_of_a_large_state(spark, tmp_pat
 def test_many_keys_still_rule_out_most_other_rows_before_a_shuffle(spark):
     kept = probably_among(spark.range(1_000_000), spark.range(0, 1_000_000, 10))
     assert kept.where("id % 10 = 0").count() == 100_000 and kept.count() < 103_000
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_unlabelled_documents_bypass_the_join_to_a_large_label_table(spark, odd_dir, plan_of):
+    plan = plan_of(catalogue()["top_terms_many_labellings"](spark, odd_dir))
+    assert "BroadcastHashJoin LeftAnti" in plan and "BroadcastHashJoin LeftSemi" in plan
+
+
+@pytest.mark.usefixtures("nothing_is_small")
+def test_a_sparse_left_join_equals_a_plain_one_on_null_and_repeated_keys(spark):
+    rows = spark.range(60).selectExpr("nullif(id % 20, 0) AS key", "id % 40 AS own")
+    lookup = spark.range(12).selectExpr("nullif(id % 5 * 6, 0) AS key", "nullif(id, 7) AS other")
+    joined, expected = sparse_left_join(rows, lookup, "key"), rows.join(lookup, "key", "left")
+    assert joined.columns == expected.columns
+    assert sorted(rows_of(joined), key=repr) == sorted(rows_of(expected), key=repr)
