@@ -23,6 +23,7 @@ from termselect.llm.kernels.token_tree import TokenTree
 _TOKENS_PER_STEP = 8192
 _TOKENS_SCORED_AT_ONCE = 2**18
 _TARGETS_PER_BUNDLE = 32
+_BRANCHES_AT_ONCE = 2**16
 _BLOCKS_PER_RUN = 8
 _LEARNING_RATE = 0.3
 _MAX_LOGIT = 30
@@ -90,6 +91,7 @@ class _Layers(NamedTuple):
 class _Activations(NamedTuple):
     tokens: np.ndarray
     windows: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     odds: np.ndarray
     normalisers: np.ndarray
@@ -172,7 +174,7 @@ class AttentionModel:
         layers, at = self._layers(self.weights), self._layers(gradients)
         for rows in self._portions(order, _TOKENS_PER_STEP):
             batch = blocks.batch(rows)
-            branches = self._tree.random_branches(np.maximum(batch.targets.ravel(), 0), rng)
+            branches = self._tree.random_branches(batch.targets.ravel().clip(0, dtype=np.intp), rng)
             touched = self._backward(layers, at, batch, branches)
             steps = gradients.take(touched, 0)
             gradients[touched] = 0
@@ -194,15 +196,18 @@ class AttentionModel:
         in_a_row = embedded.reshape(-1, width)
         tokens, with_context = in_a_row[stride:], in_a_row[2 * stride - window :]
         windows = as_strided(with_context, (len(batch.begins), window, width), embedded.strides)
+        # Small products run twice as fast if their second factor is not a transposed view.
+        keys = windows.mT.copy()
         # With one head, the query and key projections only ever act as their product.
         queries = (tokens @ layers.query_key).reshape(-1, stride, width)
-        odds = _exp_in_place(queries @ windows.mT)
+        odds = _exp_in_place(queries @ keys)
         odds *= np.exp(layers.distance_bias.take(self._distances)) * (self._distances >= 0)
         odds[batch.begins, :, : window - stride] = 0
-        normalisers = 1 / (_row_sums(odds.reshape(-1, window))[:, None] + math.exp(-_MAX_LOGIT))
+        totals = _row_sums(odds.reshape(-1, window)) + math.exp(-_MAX_LOGIT)
+        normalisers = (1 / totals).repeat(width).reshape(-1, width)
         attended = (odds @ windows).reshape(-1, width) * normalisers
         states = tokens + attended @ layers.value
-        return _Activations(tokens, windows, queries, odds, normalisers, attended, states)
+        return _Activations(tokens, windows, keys, queries, odds, normalisers, attended, states)
 
     def _losses(
         self, layers: _Layers, states: np.ndarray, inputs: np.ndarray, targets: np.ndarray
@@ -212,7 +217,10 @@ class AttentionModel:
         states, losses = states.reshape(len(targets), -1), np.zeros(len(targets), np.float32)
         depths = self._tree.depths.take(tokens)
         for depth in np.unique(depths):
-            for some in self._portions(np.flatnonzero(depths == depth), _TOKENS_PER_STEP):
+            chosen = np.flatnonzero(depths == depth)
+            n_at_once = _BRANCHES_AT_ONCE // (_TARGETS_PER_BUNDLE * int(depth))
+            for first in range(0, len(chosen), n_at_once):
+                some = chosen[first : first + n_at_once]
                 places, branches = bundles.take(some, 0), self._tree.paths(tokens[some])
                 nodes = branches >> 1
                 logits = layers.nodes.take(nodes, 0) @ states.take(places, 0).mT
@@ -245,17 +253,18 @@ class AttentionModel:
 
         at_states = at_logits * node_vectors
         at.value[:] = seen.attended.T @ at_states
-        at_sums = at_states @ layers.value.T * seen.normalisers
-        at_scores = at_sums.reshape(-1, stride, width) @ seen.windows.mT
+        at_sums = at_states @ layers.value.T.copy() * seen.normalisers
+        at_scores = at_sums.reshape(-1, stride, width) @ seen.keys
         at_scores -= _row_sums(at_sums * seen.attended).reshape(-1, stride, 1)
         at_scores *= seen.odds
-        np.add.at(at.distance_bias.ravel(), self._distances.ravel(), at_scores.sum(axis=0).ravel())
+        at_places = _row_sums(at_scores.reshape(len(at_scores), -1).T)
+        np.add.at(at.distance_bias.ravel(), self._distances.ravel(), at_places)
         at_queries = (at_scores @ seen.windows).reshape(-1, width)
         at.query_key[:] = seen.tokens.T @ at_queries
 
         at_windows = seen.odds.mT @ at_sums.reshape(-1, stride, width)
         at_windows += at_scores.mT @ seen.queries
-        at_tokens = (at_states + at_queries @ layers.query_key.T).reshape(-1, stride, width)
+        at_tokens = (at_states + at_queries @ layers.query_key.T.copy()).reshape(-1, stride, width)
         at_embedded = np.zeros((*batch.inputs.shape, width), logits.dtype)
         np.add(at_tokens, at_windows[:, overlap:], out=at_embedded[1:])
         at_embedded[:-1, stride - overlap :] += at_windows[:, :overlap]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import codecs
 import struct
 from array import array
 from collections.abc import Iterable, Mapping, Sequence
@@ -16,8 +17,8 @@ from termselect.llm.kernels import ragged
 
 # SentencePiece works on characters, and gives meaning to spaces. So each byte that is not visible
 # ASCII is stood in for by a letter from U+0100 upwards.
-_TO_PIECE = {byte: byte if 0x21 <= byte <= 0x7E else 0x100 + byte for byte in range(256)}
-_FROM_PIECE = {character: byte for byte, character in _TO_PIECE.items()}
+_TO_PIECE = "".join(chr(byte if 0x21 <= byte <= 0x7E else 0x100 + byte) for byte in range(256))
+_FROM_PIECE = {ord(character): byte for byte, character in enumerate(_TO_PIECE)}
 _UNKNOWN_PIECE = "\N{REPLACEMENT CHARACTER}"
 
 # Field numbers and enum values of SentencePiece's ModelProto message and its parts.
@@ -44,7 +45,7 @@ def _field(number: int, value: bytes | float | int) -> bytes:
 
 
 def _piece(token: bytes) -> str:
-    return token.decode("latin-1").translate(_TO_PIECE)
+    return codecs.charmap_decode(token, "strict", _TO_PIECE)[0]
 
 
 def _unpacked(packed: list[bytes]) -> pa.ListArray:
@@ -112,7 +113,7 @@ class ByteBpe:
 
     def encode_each(self, pre_tokens: Iterable[bytes]) -> pa.ListArray:
         """The ids of each pre-token."""
-        return _unpacked(self._merge(pre_tokens))
+        return pa.array(self._merge(pre_tokens), pa.list_(pa.int32()))
 
     def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes of each list of ids. Null is empty, and a null or unknown id gives null."""
@@ -127,13 +128,12 @@ class ByteBpe:
         if self._remembered_bytes > _MAX_REMEMBERED_BYTES:
             self._remembered, self._remembered_bytes = {}, 0
         new = set(pre_tokens).difference(self._remembered)
-        packed = self._merge(map(str.encode, new))
+        packed = [array("i", ids).tobytes() for ids in self._merge(map(str.encode, new))]
         self._remembered.update(zip(new, packed))
         self._remembered_bytes += sum(map(len, packed)) + _BYTES_PER_ENTRY * len(new)
         return list(map(self._remembered.__getitem__, pre_tokens))
 
-    def _merge(self, pre_tokens: Iterable[bytes]) -> list[bytes]:
-        """The packed ids of each. One with a rank is one token, even if no merges lead to it."""
+    def _merge(self, pre_tokens: Iterable[bytes]) -> list[Sequence[int]]:
+        """The ids of each. One with a rank is one token, even if no merges lead to it."""
         pieces = [_piece(pre_token) for pre_token in pre_tokens]
-        merged = map(self._as_one_token.get, pieces, self._processor.encode(pieces))
-        return [array("i", ids).tobytes() for ids in merged]
+        return list(map(self._as_one_token.get, pieces, self._processor.encode(pieces)))

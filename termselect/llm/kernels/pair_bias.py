@@ -30,11 +30,13 @@ class PairBias:
     def __init__(self, tree: TokenTree):
         n_tokens = len(tree.depths)
         self._tree, self._starts = tree, np.random.default_rng(0).integers(_N_SLOTS, size=n_tokens)
+        # Common tokens get neighbouring slots of a node, which then stay in the processor's cache.
+        self._offsets = np.argsort(np.argsort(tree.depths, kind="stable"))
         self.values = np.zeros(_N_SLOTS + n_tokens, np.float32)
 
     def at(self, nodes: np.ndarray, previous: np.ndarray) -> np.ndarray:
         """The bias of each node after each token. The two arrays are broadcast together."""
-        return self.values.take(self._starts.take(nodes) + previous, mode="wrap")
+        return self.values.take(self._slots(nodes, previous), mode="wrap")
 
     def evidence(self, codes: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
         """Sum counted ``pair_codes`` up by the ``slot`` of every node on their paths.
@@ -45,8 +47,7 @@ class PairBias:
         previous, tokens = np.divmod(codes, len(self._tree.depths))
         branches, depths = self._tree.all_branches(tokens), self._tree.depths.take(tokens)
         nodes, visits = branches >> 1, counts.repeat(depths)
-        all_slots = self._starts.take(nodes) + previous.repeat(depths)
-        slots, places = np.unique(all_slots, return_inverse=True)
+        slots, places = np.unique(self._slots(nodes, previous.repeat(depths)), return_inverse=True)
         chances = 1 / (1 + np.exp(-self._tree.log_odds.astype(float)))
         return {
             "slot": slots,
@@ -54,3 +55,6 @@ class PairBias:
             "ones": np.bincount(places, visits * (branches & 1)),
             "expected": np.bincount(places, visits * chances.take(nodes)),
         }
+
+    def _slots(self, nodes: np.ndarray, previous: np.ndarray) -> np.ndarray:
+        return self._starts.take(nodes) + self._offsets.take(previous)

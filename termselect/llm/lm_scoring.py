@@ -62,7 +62,8 @@ class _Lexicon:
 
     def _places(self, words: pa.Array) -> np.ndarray:
         """Where each word stands in the lexicon, or -1. Its hash finds it and its bytes confirm."""
-        places = np.searchsorted(self._hashes, hashes_of(words))
+        ascending, numbers = np.unique(hashes_of(words), return_inverse=True)
+        places = np.searchsorted(self._hashes, ascending).take(numbers)
         found = self._words.take(pa.array(places, mask=places == len(self._hashes)))
         return np.where(pc.equal(found, words).fill_null(False), places, -1)
 
