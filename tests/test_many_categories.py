@@ -101,7 +101,8 @@ def test_a_classifier_for_260_categories_of_75_terms_each(spark):
         for no in range(260 * 9)
     ]
     schema = "review_id BIGINT, category STRING, tokens ARRAY<STRING>"
-    unseen, training = (small_table(spark, some, schema) for some in (rows[:260], rows[260:]))
+    reviews = materialize(spark.createDataFrame(rows, schema))
+    unseen, training = reviews.where("review_id < 260"), reviews.where("review_id >= 260")
     model = RidgeClassifier.train(training, materialize(select_from_counts(Counts.of(training))))
     assert 19_000 < model.weights.count() <= 260 * 75
     assert_same_rows(rows_of(model.predict(unseen)), [(no, c, c) for no, c, _ in rows[:260]])
