@@ -22,8 +22,8 @@ from termselect.llm.kernels.token_tree import TokenTree
 
 _TOKENS_PER_STEP = 8192
 _TOKENS_SCORED_AT_ONCE = 2**18
-_TARGETS_PER_BUNDLE = 32
-_BRANCHES_AT_ONCE = 2**16
+_TARGETS_PER_BUNDLE = 16
+_BRANCHES_AT_ONCE = 2**17
 _BLOCKS_PER_RUN = 8
 _LEARNING_RATE = 0.3
 _MAX_LOGIT = 30
@@ -89,10 +89,10 @@ class _Layers(NamedTuple):
 
 
 class _Activations(NamedTuple):
+    """``tokens`` and ``states`` have a row for each token, and the others a column."""
+
     tokens: np.ndarray
     windows: np.ndarray
-    keys: np.ndarray
-    queries: np.ndarray
     odds: np.ndarray
     normalisers: np.ndarray
     attended: np.ndarray
@@ -117,15 +117,24 @@ def _add_to_rows(table: np.ndarray, rows: np.ndarray, vectors: np.ndarray) -> No
         np.add.at(column, rows, values)
 
 
-def _bundles(targets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the places of targets into rows of one token each. A short row repeats its last."""
-    kinds = (targets + 1).astype(np.min_scalar_type(targets.max() + 1))
-    order, bounds = np.argsort(kinds, kind="stable"), np.cumsum(np.bincount(kinds))
+def _by_block(columns: np.ndarray, stride: int) -> np.ndarray:
+    """A matrix with a column for each token, viewed as one matrix for each block."""
+    return columns.reshape(len(columns), -1, stride).transpose(1, 0, 2)
+
+
+def _run_bounds(values: np.ndarray) -> np.ndarray:
+    """Where each run of equal values begins, followed by where the last one ends."""
+    is_bound = np.ones(len(values) + 1, bool)
+    np.not_equal(values[1:], values[:-1], out=is_bound[1:-1])
+    return np.flatnonzero(is_bound)
+
+
+def _bundles(bounds: np.ndarray) -> np.ndarray:
+    """Cut the places between each two bounds into rows. A short row repeats its last place."""
     n_rows = -(-np.diff(bounds) // _TARGETS_PER_BUNDLE)
-    tokens = np.repeat(np.arange(len(n_rows)), n_rows)
-    firsts = bounds[tokens] + _TARGETS_PER_BUNDLE * ragged.ranges(0, n_rows)
-    slots = firsts[:, None] + np.arange(_TARGETS_PER_BUNDLE)
-    return tokens, order.take(np.minimum(slots, bounds[tokens + 1, None] - 1, out=slots))
+    firsts = bounds[:-1].repeat(n_rows) + _TARGETS_PER_BUNDLE * ragged.ranges(0, n_rows)
+    places = firsts[:, None] + np.arange(_TARGETS_PER_BUNDLE)
+    return np.minimum(places, bounds[1:].repeat(n_rows)[:, None] - 1, out=places)
 
 
 class AttentionModel:
@@ -148,19 +157,18 @@ class AttentionModel:
         self.weights, self.squares = drawn.astype(np.float32), np.ones(n_rows, np.float32)
         self._layers(self.weights).nodes[:] = 0
         positions = np.arange(shape.window)
-        self._distances = positions[-shape.stride :, None] - positions
+        self._distances = positions[-shape.stride :] - positions[:, None]
 
     def log10_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log probability of each text: of all its tokens, and then of its end."""
         blocks = Blocks.of(ids, bounds, self._shape.stride, self._end_token)
         layers, losses = self._layers(self.weights), np.empty(len(blocks.begins))
         for rows in self._portions(np.arange(len(losses)), _TOKENS_SCORED_AT_ONCE):
-            states = np.empty((len(rows), self._shape.stride * self._shape.dimensions), np.float32)
-            for some in self._portions(rows, _TOKENS_PER_STEP):
-                computed = self._forward(layers, blocks.batch(some)).states
-                states[some - rows[0]] = computed.reshape(len(some), -1)
-            inputs, targets = blocks.inputs[rows].ravel(), blocks.targets[rows].ravel()
-            of_tokens = self._losses(layers, states, inputs.astype(np.intp), targets)
+            batches = map(blocks.batch, self._portions(rows, _TOKENS_PER_STEP))
+            states = np.concatenate([self._forward(layers, batch).states for batch in batches])
+            span = slice(rows[0], rows[-1] + 1)
+            inputs, targets = blocks.inputs[span].ravel(), blocks.targets[span].ravel()
+            of_tokens = self._losses(layers, states, inputs, targets)
             losses[rows] = _row_sums(of_tokens.reshape(len(rows), -1))
         text_bounds = np.append(np.flatnonzero(blocks.begins), len(losses))
         return ragged.sums(losses, text_bounds) / -math.log(10)
@@ -192,46 +200,71 @@ class AttentionModel:
     def _forward(self, layers: _Layers, batch: Blocks) -> _Activations:
         """Masked attention over all windows of a batch at once."""
         width, window, stride = self._shape.dimensions, self._shape.window, self._shape.stride
-        embedded = layers.embeddings.take(batch.inputs, 0)
-        in_a_row = embedded.reshape(-1, width)
-        tokens, with_context = in_a_row[stride:], in_a_row[2 * stride - window :]
-        windows = as_strided(with_context, (len(batch.begins), window, width), embedded.strides)
-        # Small products run twice as fast if their second factor is not a transposed view.
-        keys = windows.mT.copy()
+        embedded = layers.embeddings.take(batch.inputs.ravel(), 0)
+        # With a last row of ones, the product that weighs the values also sums up their weights.
+        columns = np.empty((width + 1, len(embedded)), embedded.dtype)
+        columns[:-1], columns[-1] = embedded.T, 1
+        shape, steps = (len(batch.begins), width + 1, window), _by_block(columns, stride).strides
+        windows = as_strided(columns[:, 2 * stride - window :], shape, steps)
         # With one head, the query and key projections only ever act as their product.
-        queries = (tokens @ layers.query_key).reshape(-1, stride, width)
-        odds = _exp_in_place(queries @ keys)
+        queries = layers.query_key.T @ columns[:-1, stride:]
+        odds = _exp_in_place(windows[:, :-1].mT @ _by_block(queries, stride))
         odds *= np.exp(layers.distance_bias.take(self._distances)) * (self._distances >= 0)
-        odds[batch.begins, :, : window - stride] = 0
-        totals = _row_sums(odds.reshape(-1, window)) + math.exp(-_MAX_LOGIT)
-        normalisers = (1 / totals).repeat(width).reshape(-1, width)
-        attended = (odds @ windows).reshape(-1, width) * normalisers
-        states = tokens + attended @ layers.value
-        return _Activations(tokens, windows, keys, queries, odds, normalisers, attended, states)
+        odds[batch.begins, : window - stride] = 0
+        sums = np.empty((width + 1, queries.shape[1]), embedded.dtype)
+        np.matmul(windows, odds, out=_by_block(sums, stride))
+        attended, normalisers = sums[:-1], 1 / (sums[-1] + math.exp(-_MAX_LOGIT))
+        attended *= normalisers
+        tokens, states = embedded[stride:], attended.T @ layers.value
+        states += tokens
+        return _Activations(tokens, windows, odds, normalisers, attended, states)
 
     def _losses(
         self, layers: _Layers, states: np.ndarray, inputs: np.ndarray, targets: np.ndarray
     ) -> np.ndarray:
-        """Each target's exact loss. A bundle of equal targets shares one path and one product."""
-        tokens, bundles = _bundles(targets)
-        states, losses = states.reshape(len(targets), -1), np.zeros(len(targets), np.float32)
-        depths = self._tree.depths.take(tokens)
-        for depth in np.unique(depths):
-            chosen = np.flatnonzero(depths == depth)
-            n_at_once = _BRANCHES_AT_ONCE // (_TARGETS_PER_BUNDLE * int(depth))
-            for first in range(0, len(chosen), n_at_once):
-                some = chosen[first : first + n_at_once]
-                places, branches = bundles.take(some, 0), self._tree.paths(tokens[some])
-                nodes = branches >> 1
-                logits = layers.nodes.take(nodes, 0) @ states.take(places, 0).mT
-                logits += self._tree.log_odds.take(nodes)[:, :, None]
-                logits += self.pair_bias.at(nodes[:, :, None], inputs.take(places)[:, None])
-                logits *= (1 - 2 * (branches & 1)).astype(np.float32)[:, :, None]
-                odds = _exp_in_place(logits)
+        """Each target's exact loss. Sorting brings equal depths, targets and inputs together."""
+        tree, n_tokens, shift = self._tree, self._end_token + 1, len(targets).bit_length()
+        pairs = tree.ranks.take(targets) * n_tokens + inputs
+        pairs[targets < 0] = -1
+        # Sorting numbers that carry their places is several times faster than an argsort.
+        keys = np.sort(pairs << shift | np.arange(len(pairs)))
+        bounds = np.searchsorted(keys, tree.depth_bounds * n_tokens << shift)
+        losses = np.zeros(len(targets), np.float32)
+        for depth in np.flatnonzero(np.diff(bounds)):
+            of_depth = keys[bounds[depth] : bounds[depth + 1]]
+            n_parts = math.ceil(len(of_depth) * depth / _BRANCHES_AT_ONCE)
+            for some in np.array_split(of_depth, n_parts):
+                places, logits = self._logits(layers, states, some >> shift, some & 2**shift - 1)
+                odds = _exp_in_place(logits.reshape(-1, depth))
                 odds += 1
-                losses[places] = np.ones(depth, np.float32) @ np.log(odds, out=odds)
+                losses[places.ravel()] = _row_sums(np.log(odds, out=odds))
         return losses
 
+    def _logits(
+        self, layers: _Layers, states: np.ndarray, pairs: np.ndarray, places: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Places of targets of one depth, and the log odds against each branch of their paths.
+
+        ``pairs`` are sorted, and number each target's rank with its input. Equal ones share their
+        bias, and a bundle of equal targets shares one product.
+        """
+        pair_bounds = _run_bounds(pairs)
+        ranks, previous = np.divmod(pairs.take(pair_bounds[:-1]), self._end_token + 1)
+        target_bounds = _run_bounds(ranks)
+        branches = self._tree.paths(self._tree.by_depth.take(ranks.take(target_bounds[:-1])))
+        nodes, signs = branches >> 1, (1 - 2 * (branches & 1)).astype(np.float32)
+        target_nos = ragged.owners(target_bounds)
+        bias = self.pair_bias.at(nodes.astype(np.intp).take(target_nos, 0), previous[:, None])
+        bias += self._tree.log_odds.take(nodes).take(target_nos, 0)
+        bias *= signs.take(target_nos, 0)
+
+        bundles = _bundles(pair_bounds.take(target_bounds))
+        places, pair_nos = places.take(bundles), ragged.owners(pair_bounds).take(bundles)
+        vectors = layers.nodes.take(nodes, 0).mT * signs[:, None]
+        logits = states.take(places, 0) @ vectors.take(target_nos.take(pair_nos[:, 0]), 0)
+        logits += bias.take(pair_nos, 0)
+        return places, logits
+
     def _backward(
         self, layers: _Layers, at: _Layers, batch: Blocks, branches: np.ndarray
     ) -> np.ndarray:
@@ -252,19 +285,23 @@ class AttentionModel:
         _add_to_rows(at.nodes, nodes, at_logits * seen.states)
 
         at_states = at_logits * node_vectors
-        at.value[:] = seen.attended.T @ at_states
-        at_sums = at_states @ layers.value.T.copy() * seen.normalisers
-        at_scores = at_sums.reshape(-1, stride, width) @ seen.keys
-        at_scores -= _row_sums(at_sums * seen.attended).reshape(-1, stride, 1)
+        at.value[:] = seen.attended @ at_states
+        at_sums = np.empty((width + 1, len(at_states)), logits.dtype)
+        np.multiply(layers.value @ at_states.T, seen.normalisers, out=at_sums[:-1])
+        at_sums[-1] = -np.einsum("ij,ij->j", at_sums[:-1], seen.attended)
+        at_scores = seen.windows.mT @ _by_block(at_sums, stride)
         at_scores *= seen.odds
         at_places = _row_sums(at_scores.reshape(len(at_scores), -1).T)
         np.add.at(at.distance_bias.ravel(), self._distances.ravel(), at_places)
-        at_queries = (at_scores @ seen.windows).reshape(-1, width)
-        at.query_key[:] = seen.tokens.T @ at_queries
+        at_queries = np.empty_like(seen.attended)
+        np.matmul(seen.windows[:, :-1], at_scores, out=_by_block(at_queries, stride))
+        at.query_key[:] = (at_queries @ seen.tokens).T
 
-        at_windows = seen.odds.mT @ at_sums.reshape(-1, stride, width)
-        at_windows += at_scores.mT @ seen.queries
-        at_tokens = (at_states + at_queries @ layers.query_key.T.copy()).reshape(-1, stride, width)
+        # Small products run twice as fast if their second factor is not a transposed view.
+        at_windows = at_scores @ (seen.tokens @ layers.query_key).reshape(-1, stride, width)
+        at_windows += seen.odds @ at_sums[:-1].T.copy().reshape(-1, stride, width)
+        at_states += at_queries.T @ layers.query_key.T.copy()
+        at_tokens = at_states.reshape(-1, stride, width)
         at_embedded = np.zeros((*batch.inputs.shape, width), logits.dtype)
         np.add(at_tokens, at_windows[:, overlap:], out=at_embedded[1:])
         at_embedded[:-1, stride - overlap :] += at_windows[:, :overlap]

@@ -31,7 +31,7 @@ class PairBias:
         n_tokens = len(tree.depths)
         self._tree, self._starts = tree, np.random.default_rng(0).integers(_N_SLOTS, size=n_tokens)
         # Common tokens get neighbouring slots of a node, which then stay in the processor's cache.
-        self._offsets = np.argsort(np.argsort(tree.depths, kind="stable"))
+        self._offsets = tree.ranks
         self.values = np.zeros(_N_SLOTS + n_tokens, np.float32)
 
     def at(self, nodes: np.ndarray, previous: np.ndarray) -> np.ndarray:

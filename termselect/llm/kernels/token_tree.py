@@ -16,6 +16,9 @@ class TokenTree:
 
     Attributes:
         depths: The length of each token's path.
+        by_depth: The tokens in order of their depths.
+        ranks: Each token's place in that order.
+        depth_bounds: The rank at which each depth from 0 begins, followed by the number of tokens.
         log_odds: For each node, those of side 1 by the counts alone. Every count is raised by one.
     """
 
@@ -38,6 +41,9 @@ class TokenTree:
         paths = np.column_stack(levels)
         self.depths = (paths >= 0).sum(axis=1, dtype=np.int16)
         self._branches, self._starts = paths[paths >= 0], ragged.bounds_of(self.depths)
+        self.by_depth = np.argsort(self.depths, kind="stable")
+        self.ranks = np.argsort(self.by_depth)
+        self.depth_bounds = ragged.bounds_of(np.bincount(self.depths))
 
     def paths(self, tokens: np.ndarray) -> np.ndarray:
         """The branches that lead to each of some tokens of one depth, as the rows of a matrix."""

@@ -61,6 +61,15 @@ def test_each_token_is_scored_once_from_its_past_alone(model, monkeypatch, token
     assert model.log10_probabilities(*flat(texts)) == pytest.approx(expected, rel=1e-4)
 
 
+@pytest.mark.parametrize("branches_at_once", [2**20, 50])
+def test_repeated_pairs_share_their_bias_but_not_their_states(model, monkeypatch, branches_at_once):
+    monkeypatch.setattr(attention, "_BRANCHES_AT_ONCE", branches_at_once)
+    skewed = np.random.default_rng(6).choice([0, 1, 4], 300, p=[0.2, 0.1, 0.7]).tolist()
+    texts = [skewed, [4] * 100, [], [1, 5] * 33]
+    expected = [plain_score(model, text) for text in texts]
+    assert model.log10_probabilities(*flat(texts)) == pytest.approx(expected, rel=1e-4)
+
+
 def test_an_untrained_model_predicts_by_the_counts():
     (score,) = AttentionModel(COUNTS, SHAPE).log10_probabilities(*flat([[4, 1]]))
     assert 10**score == pytest.approx(301 * 1 * 21 / (COUNTS + 1).sum() ** 3, rel=1e-4)
