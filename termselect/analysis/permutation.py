@@ -3,20 +3,32 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from termselect.operators.counting import Counts, sum_tallies, tally_marks, with_category_stats
+from termselect.operators.counting import Counts, corpus_totals, with_category_stats
 from termselect.operators.documents import distinct_reviews
+from termselect.operators.evaluation import runs_in_tasks
+from termselect.operators.lists import in_blocks, pack, run_starts, unpack, uses_by_term
 from termselect.operators.ranking import with_running_total
 from termselect.operators.scoring import chi_square_scores, with_chi_square
-from termselect.operators.shuffles import broadcast_if_small, join_aggregate, task_count
-from termselect.sources.scratch import materialize
+from termselect.operators.shuffles import broadcast_if_small, task_count
+from termselect.sources.scratch import materialize, materialized
 
 _ROWS_PER_SLICE = 100_000
 _N_SPANS = 4096
+_TICKETS_PER_TASK = 500_000
+_REVIEWS_PER_TASK = 100_000
+_ENTRIES_PER_BLOCK = 3_000_000
+
+# What a task works on at a time: uses to spread over their slots, and counts to add up.
 _USES_PER_TASK = 100_000
+_CELLS_PER_TASK = 500_000
 
 
 def _in_spans(intervals: DataFrame, length: str, width: int, *keep: str) -> DataFrame:
@@ -40,13 +52,12 @@ def _deal_labels(reviews: DataFrame, labels: DataFrame, n: int, n_shuffles: int)
     """
     digits = max(1, math.ceil(math.log(n / _ROWS_PER_SLICE + 1, 16)))
     width = n // _N_SPANS + 1
-    tickets = (
-        reviews.select("review_id", "copies")
-        .withColumn("shuffle", F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))))
-        .withColumn("digest", F.md5(F.concat_ws(":", "shuffle", "review_id")))
-    )
+    n_tasks = task_count(reviews.sparkSession, n * n_shuffles, _TICKETS_PER_TASK)
+    shuffles = F.explode(F.sequence(F.lit(1), F.lit(n_shuffles))).alias("shuffle")
+    tickets = reviews.select("review_id", "copies", shuffles)
+    digest = F.md5(F.concat_ws(":", "shuffle", "review_id"))
     queue = with_running_total(
-        tickets, "copies", "digest", F.substring("digest", 1, digits), ["shuffle"], name="stop"
+        tickets, "copies", digest, F.substring(digest, 1, digits), ["shuffle"], "stop", n_tasks
     )
     overlap = "least(copies_to, n_c_to) - greatest(copies_from, n_c_from)"
     return (
@@ -57,61 +68,138 @@ def _deal_labels(reviews: DataFrame, labels: DataFrame, n: int, n_shuffles: int)
     )
 
 
-def _extreme_counts(uses: DataFrame, n_uses: int) -> DataFrame:
-    """For each ``slot`` and ``n_t``, values of ``n_tc`` that include the lowest and the highest.
+def _with_slots(texts: DataFrame, labels: DataFrame, dealt: DataFrame, n_labels: int) -> DataFrame:
+    """Each review's ``tokens``, with a ``hand`` that says how many copies fall into which slot.
+
+    There is a slot for each label in each shuffle. The true labels count as shuffle 0.
+    """
+    hands = (
+        dealt.selectExpr("review_id", f"shuffle * {n_labels}L + label_no AS slot", "n_rows")
+        .repartition("review_id")
+        .groupBy("review_id")
+        .agg(F.collect_list(F.struct("slot", "n_rows")).alias("hand"))
+    )
+    true_slot = "struct(bigint(label_no) AS slot, copies AS n_rows)"
+    own = broadcast_if_small(labels.selectExpr("category AS own", "label_no"))
+    return (
+        texts.join(hands.hint("merge"), "review_id", "left")
+        .join(own, F.expr("category <=> own"))
+        .where("size(tokens) > 0")
+        .selectExpr("tokens", f"array_append(coalesce(hand, array()), {true_slot}) AS hand")
+    )
+
 
-    Each use of a term travels once, with all its slots, to the task that counts the term. So the
-    counts, many times the vocabulary, are never shuffled. A frequent term is split over tasks,
-    and only its counts are added up afterwards.
+def _sum_cells(cells: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct cells in ascending order, and the summed counts of each."""
+    order = np.argsort(cells)
+    starts = run_starts(cells[order])
+    return cells[order[starts]], np.add.reduceat(counts[order], starts)
+
+
+@runs_in_tasks
+def _count_blocks(batches: Iterator[pa.RecordBatch], n_slots: int) -> Iterator[pa.RecordBatch]:
+    """Per block of reviews and ``term``: the ``gaps`` between its slots, and their ``counts``."""
+    for block in in_blocks(batches, _ENTRIES_PER_BLOCK):
+        terms, term_nos, row_nos = uses_by_term(block["tokens"])
+        for at in range(0, len(row_nos), _USES_PER_TASK):
+            hands = block["hand"].take(row_nos[at : at + _USES_PER_TASK])
+            slots, n_rows = (field.to_numpy() for field in hands.flatten().flatten())
+            owners = term_nos[at:][hands.value_parent_indices()]
+            cells, counts = _sum_cells(owners * n_slots + slots, n_rows)
+            owners, slots = np.divmod(cells, n_slots)
+            starts, gaps = run_starts(owners), np.diff(slots, prepend=0)
+            gaps[starts] = slots[starts]
+            yield pa.record_batch(
+                {
+                    "term": terms.take(owners[starts]),
+                    "n_entries": np.diff(starts, append=len(cells)),
+                    "gaps": pack(gaps, starts),
+                    "counts": pack(counts, starts),
+                }
+            )
+
+
+def _worth_scoring(
+    terms: pa.Array, cells: np.ndarray, n_tc: np.ndarray, n_labels: int, n_slots: int
+) -> pa.RecordBatch:
+    """Whole terms' true counts, and the lowest and highest shuffled ones per label and ``n_t``."""
+    term_nos, slots = np.divmod(cells, n_slots)
+    label_nos, is_true = slots % n_labels, slots < n_labels
+    n_t = np.add.reduceat(n_tc * is_true, run_starts(term_nos))[term_nos]
+    shuffled = np.flatnonzero(~is_true)
+    shuffled = shuffled[np.lexsort((n_tc[shuffled], label_nos[shuffled], n_t[shuffled]))]
+    lowest = run_starts(n_t[shuffled], label_nos[shuffled])
+    kept = np.append(np.flatnonzero(is_true), np.union1d(shuffled[lowest], shuffled[lowest - 1]))
+    named = terms.take(pa.array(term_nos[kept], mask=~is_true[kept]))
+    columns = [named, is_true[kept], label_nos[kept], n_t[kept], n_tc[kept]]
+    return pa.record_batch(columns, ["term", "is_true", "label_no", "n_t", "n_tc"])
+
+
+@runs_in_tasks
+def _add_blocks(
+    batches: Iterator[pa.RecordBatch], n_labels: int, n_slots: int
+) -> Iterator[pa.RecordBatch]:
+    """Add up counts that arrive sorted by term. The last term waits, as more of it may follow."""
+    terms, cells, counts = pa.array([], pa.string()), np.empty(0, int), np.empty(0, int)
+    for block in in_blocks(batches, _CELLS_PER_TASK):
+        encoded = pa.concat_arrays([terms, block["term"]]).dictionary_encode(null_encoding="encode")
+        term_nos = encoded.indices.to_numpy()[len(terms) :].astype(np.int64)
+        sizes, passed = block["n_entries"].to_numpy(), np.cumsum(unpack(block["gaps"]))
+        before = np.append(0, passed)[np.cumsum(sizes) - sizes]
+        cells, counts = _sum_cells(
+            np.append(cells, np.repeat(term_nos * n_slots - before, sizes) + passed),
+            np.append(counts, unpack(block["counts"])),
+        )
+        last = np.searchsorted(cells, term_nos[-1] * n_slots)
+        yield _worth_scoring(encoded.dictionary, cells[:last], counts[:last], n_labels, n_slots)
+        terms, cells, counts = encoded.dictionary[-1:], cells[last:] % n_slots, counts[last:]
+    yield _worth_scoring(terms, cells, counts, n_labels, n_slots)
+
+
+def _count_slots(reviews: DataFrame, n: int, n_labels: int, n_shuffles: int) -> DataFrame:
+    """All true counts, and shuffled ones that include the extremes per ``label_no`` and ``n_t``.
+
+    Terms are counted where their reviews lie, and travel as one packed row per block of reviews.
+    So no single use is shuffled, and a frequent term sends little more than a rare one.
     """
-    n_tasks = task_count(uses.sparkSession, n_uses, _USES_PER_TASK)
-    piece = F.expr(f"pmod(xxhash64(review_id), n_t DIV {_USES_PER_TASK} + 1)")
-    split_term = F.when(F.col("n_t") >= _USES_PER_TASK, F.col("term")).alias("split_term")
+    n_slots = n_labels * (n_shuffles + 1)
     return (
-        uses.select("term", piece.alias("piece"), "n_t", "n_rows", "slots")
-        .repartition(n_tasks, "term", "piece")
+        reviews.withColumn("n_entries", F.size("tokens") + F.size("hand"))
+        .mapInArrow(
+            partial(_count_blocks, n_slots=n_slots),
+            "term STRING, n_entries BIGINT, gaps BINARY, counts BINARY",
+        )
+        .repartition(task_count(reviews.sparkSession, n, _REVIEWS_PER_TASK), "term")
         .sortWithinPartitions("term")
-        .withColumn("slot", F.explode_outer("slots"))
-        .groupBy("term", "piece", "n_t", "slot")
-        .agg(F.sum("n_rows").alias("n_tc"))
-        .groupBy(split_term, "n_t", "slot")
-        .agg(F.expr("array(min(n_tc), max(n_tc)) AS ends"), F.expr("array(sum(n_tc)) AS whole"))
-        .selectExpr("slot", "n_t", "explode(if(split_term IS NULL, ends, whole)) AS n_tc")
+        .mapInArrow(
+            partial(_add_blocks, n_labels=n_labels, n_slots=n_slots),
+            "term STRING, is_true BOOLEAN, label_no BIGINT, n_t BIGINT, n_tc BIGINT",
+        )
     )
 
 
 def permutation_cutoffs(reviews: DataFrame, n_shuffles: int = 19) -> DataFrame:
     """Each category's highest score under shuffled labels, and how many real scores exceed it.
 
-    Returns ``category``, ``cutoff`` and ``n_above``. All shuffles are counted in one pass, with a
-    slot for each label in each shuffle. They leave ``n``, ``n_c`` and ``n_t`` as they are, and
-    the score is convex in ``n_tc``, so only extreme counts need scoring.
+    Returns ``category``, ``cutoff`` and ``n_above``. The true labels and all shuffles are counted
+    in one pass. Shuffles leave ``n``, ``n_c`` and ``n_t`` as they are, and the score is convex in
+    ``n_tc``, so only extreme counts need scoring.
     """
     unrepeated = reviews.withColumn("tokens", F.array_distinct("tokens"))
-    distinct = materialize(distinct_reviews(unrepeated, ["category", "tokens"]))
-    tallied = materialize(sum_tallies(tally_marks(distinct, ["category", "copies AS n_docs"])))
-    counts = Counts.from_tally(tallied)
-    n, n_uses = tallied.selectExpr(
-        "coalesce(sum(n_docs) FILTER (WHERE term IS NULL), 0)", "coalesce(sum(n_docs), 0)"
-    ).first()
-
+    texts = distinct_reviews(unrepeated, ["category", "tokens"])
     in_order = Window.orderBy("category")
-    labels = counts.categories.withColumns(
-        {"label_no": F.row_number().over(in_order), "stop": F.sum("n_c").over(in_order)}
-    )
-    hands = (
-        _deal_labels(distinct, labels, n, n_shuffles)
-        .repartition("review_id")
-        .groupBy("review_id", "n_rows")
-        .agg(F.expr(f"collect_list(label_no * {n_shuffles} + shuffle - 1) AS slots"))
-    )
-    uses = distinct.join(hands.hint("merge"), "review_id").withColumn("term", F.explode("tokens"))
-    totals = counts.pairs.groupBy("term").agg(F.sum("n_tc").alias("n_t"))
-    extremes = (
-        _extreme_counts(join_aggregate(uses, totals, ["term"]), n_uses)
-        .withColumn("label_no", F.expr(f"slot DIV {n_shuffles}"))
-        .join(broadcast_if_small(labels.select("label_no", "category")), "label_no")
-    )
+    places = {"label_no": F.row_number().over(in_order) - 1, "stop": F.sum("n_c").over(in_order)}
+    with materialized(distinct_reviews(reviews, ["category"])) as ids:
+        sizes = ids.groupBy("category").agg(F.sum("copies").alias("n_c"))
+        labels = materialize(sizes.withColumns(places))
+        n, n_labels = corpus_totals(labels).first()
+        slotted = _with_slots(texts, labels, _deal_labels(ids, labels, n, n_shuffles), n_labels)
+        counted = materialize(_count_slots(slotted, n, n_labels, n_shuffles))
+
+    named = counted.join(broadcast_if_small(labels.select("label_no", "category")), "label_no")
+    pairs = named.where("is_true AND term IS NOT NULL").select("category", "term", "n_tc")
+    counts = Counts(pairs, labels.select("category", "n_c"))
+    extremes = named.where("NOT is_true").select("category", "n_t", "n_tc")
 
     by_chance = with_chi_square(with_category_stats(extremes, counts.categories))
     cutoffs = materialize(by_chance.groupBy("category").agg(F.max("chi2").alias("cutoff")))

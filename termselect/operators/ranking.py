@@ -65,18 +65,28 @@ def with_positions(
 
 
 def with_running_total(
-    rows: DataFrame, value: str, order: str, coarse: Column, groups: Sequence[str], name: str
+    rows: DataFrame,
+    value: str,
+    order: str | Column,
+    coarse: Column,
+    groups: Sequence[str],
+    name: str,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Add the running sum of ``value`` over each group, ascending by the unique key ``order``.
 
     ``coarse`` is a cruder form of ``order``, such as the first digits of a digest. It cuts the
-    groups into slices that are summed in parallel. ``rows`` is read twice.
+    groups into slices that are summed in parallel. ``rows`` is read twice. With ``n_tasks`` the
+    slices are dealt out first, so a computed ``order`` is not shuffled with them.
     """
     keys = [*groups, "_slice"]
     sliced = rows.withColumn("_slice", coarse)
     slices = sliced.groupBy(*keys).agg(F.sum(value).alias("_size"))
+    offsets = _with_offsets(slices, groups)
+    if n_tasks:
+        sliced, offsets = sliced.repartition(n_tasks, *keys), offsets.repartition(n_tasks, *keys)
     return (
         sliced.withColumn("_inside", F.sum(value).over(Window.partitionBy(*keys).orderBy(order)))
-        .join(_with_offsets(slices, groups), keys)
+        .join(offsets, keys)
         .select(*rows.columns, F.expr("_offset + _inside").alias(name))
     )
