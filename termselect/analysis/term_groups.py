@@ -10,11 +10,14 @@ of each review would cost the square of its length, so links are found by an exa
 3. Only terms with such a step in common are compared, by small bitmaps of their chunk that can
    only understate their difference. The few pairs that pass are counted in full.
 
-Frequent terms get more chunks than rare ones, so no list is long and no key is hot.
+Frequent terms get more chunks than rare ones, so no list is long and no key is hot. The texts are
+turned into lists once, a block of reviews at a time, and single uses of a term are never shuffled.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -23,59 +26,90 @@ from pyspark.sql import functions as F
 from termselect.operators.documents import distinct_reviews
 from termselect.operators.evaluation import runs_in_tasks
 from termselect.operators.graphs import connected_components
-from termselect.operators.shuffles import join_aggregate, task_count
-from termselect.sources.scratch import materialize
+from termselect.operators.lists import as_lists, in_blocks, run_starts, uses_by_term
+from termselect.operators.shuffles import (
+    broadcast_if_small,
+    join_aggregate,
+    probably_among,
+    split_by_keys,
+    task_count,
+)
+from termselect.sources.scratch import materialize, materialized
 
 # A term's own chunks hold 2^5 to 2^6 of its reviews on average.
 _CHUNK_BITS = 5
 _BITMAP_BITS = 256
 _STEPS_PER_TASK = 500_000
+_USES_PER_BLOCK = 2_000_000
+_CHUNKS_PER_PART = 64
 
 # A stand-in of tier t stands for 2^(6t) reviews with the same wording.
 _TIER_BITS = 6
 
 
 def _distinct_wordings(reviews: DataFrame) -> DataFrame:
-    """Each distinct set of ``tokens``, with a ``wording`` id and its number of reviews."""
-    term_sets = reviews.withColumn("tokens", F.sort_array(F.array_distinct("tokens")))
+    """Each distinct set of ``tokens``, with its number of reviews.
+
+    Only the reviews whose id may be repeated are shuffled to find their copies.
+    """
+    repeated = distinct_reviews(reviews, []).where("copies > 1").select("review_id")
+    terms = F.sort_array(F.array_distinct("tokens")).alias("tokens")
+    copied, single = split_by_keys(reviews.select("review_id", terms), repeated)
     return (
-        distinct_reviews(term_sets, ["tokens"])
+        single.select("tokens")
+        .union(distinct_reviews(copied, ["tokens"]).select("tokens"))
         .groupBy("tokens")
-        .agg(F.min("review_id").alias("wording"), F.count("*").alias("n_reviews"))
+        .agg(F.count("*").alias("n_reviews"))
     )
 
 
-def _stand_in_uses(wordings: DataFrame) -> DataFrame:
-    """The terms of a few stand-ins for each wording, however many reviews share it.
-
-    The digits of ``n_reviews`` say how many stand-ins each ``tier`` gets. Within a tier all weigh
-    the same, so the filter works as long as no chunk mixes tiers.
+@runs_in_tasks
+def _invert_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the rows that hold each term, per tier and block. A block is named by its first row."""
+    for block in in_blocks(batches, _USES_PER_BLOCK):
+        tiers = block["tier"].to_numpy()
+        for tier in np.unique(tiers):
+            terms, term_nos, row_nos = uses_by_term(block["tokens"].filter(tiers == tier))
+            yield pa.record_batch(
+                {
+                    "term": terms,
+                    "tier": np.full(len(terms), tier),
+                    "block": pa.repeat(block["row"][0], len(terms)),
+                    "places": as_lists(row_nos.astype(np.int32), run_starts(term_nos)),
+                }
+            )
+
+
+def _postings(wordings: DataFrame) -> DataFrame:
+    """Per ``term``, ``tier`` and ``block``, the ``places`` of the stand-ins that hold the term.
+
+    A wording has few stand-ins, however many reviews share it: the digits of ``n_reviews`` say how
+    many each tier gets. Within a tier all weigh the same, so the filter works as long as no chunk
+    mixes tiers. Blocks follow the order of the rows, so the result must be stored before use.
     """
-    tiers = f"explode(sequence(0, (length(bin(n_reviews)) - 1) DIV {_TIER_BITS}))"
+    tiers = f"explode(sequence(0, int((length(bin(n_reviews)) - 1) DIV {_TIER_BITS})))"
     digit = f"int(shiftright(n_reviews, tier * {_TIER_BITS}) % {2**_TIER_BITS})"
     return (
         wordings.selectExpr("*", f"{tiers} AS tier")
-        .selectExpr("*", f"posexplode(array_repeat(0, {digit}))")
-        .withColumn("stand_in", F.xxhash64("wording", "pos"))
-        # Wordings are partitioned by this hash, so chunks drawn by it fill up before the shuffle.
-        .withColumn("draw", F.hash("tokens").cast("long") + F.col("pos"))
-        .withColumn("term", F.explode("tokens"))
+        .selectExpr("tokens", f"explode(array_repeat(tier, {digit})) AS tier")
+        .selectExpr("*", "greatest(size(tokens), 1) n_entries", "monotonically_increasing_id() row")
+        .mapInArrow(_invert_blocks, "term STRING, tier INT, block BIGINT, places ARRAY<INT>")
     )
 
 
-def _frequent_terms(uses: DataFrame, min_reviews: int) -> DataFrame:
+def _frequent_terms(postings: DataFrame, min_reviews: int) -> DataFrame:
     """Per ``term`` and ``tier``: ``n_uses``, and the term's ``n_t`` and ``twin``.
 
     The twin is the smallest of the terms that stand in exactly the same reviews, as told by
     a 128-bit fingerprint.
     """
     per_term = Window.partitionBy("term")
-    hashes = [F.expr(f"bit_xor(xxhash64({i}, wording, tier, pos)) AS hash{i}") for i in (1, 2)]
+    hashes = [F.expr(f"bit_xor(xxhash64({i}, block, tier, places)) AS hash{i}") for i in (1, 2)]
     fingerprint = F.struct(*[F.bit_xor(f"hash{i}").over(per_term) for i in (1, 2)])
     n_t = F.sum(F.expr(f"shiftleft(n_uses, tier * {_TIER_BITS})")).over(per_term)
     return (
-        uses.groupBy("term", "tier")
-        .agg(F.count("*").alias("n_uses"), *hashes)
+        postings.groupBy("term", "tier")
+        .agg(F.sum(F.size("places")).alias("n_uses"), *hashes)
         .select("term", "tier", "n_uses", n_t.alias("n_t"), fingerprint.alias("fingerprint"))
         .where(F.col("n_t") >= min_reviews)
         .withColumn("twin", F.min("term").over(Window.partitionBy("n_t", "fingerprint")))
@@ -83,22 +117,53 @@ def _frequent_terms(uses: DataFrame, min_reviews: int) -> DataFrame:
     )
 
 
-def _chunked_lists(uses: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each term's sorted stand-ins per chunk, at its own number of chunks and at twice that.
+@runs_in_tasks
+def _cut_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for block in in_blocks(batches, _STEPS_PER_TASK):
+        rows = block["ids"].value_parent_indices().to_numpy()
+        ids = np.sort(rows << 32 | block["ids"].flatten().to_numpy().view(np.uint32)) % 2**32
+        chunks = ids * block["n_chunks"].to_numpy()[rows] >> 32
+        starts = run_starts(rows, chunks)
+        yield (
+            block.drop_columns(["ids", "n_entries"])
+            .take(rows[starts])
+            .append_column("ids", as_lists(ids.astype(np.int32), starts))
+            .append_column("chunk", pa.array(chunks[starts]))
+        )
+
+
+def _in_chunks(lists: DataFrame) -> DataFrame:
+    """Sort each row's ``ids`` into ``n_chunks`` equal ranges, with a row per ``chunk`` in use."""
+    schema = f"{lists.drop('ids').schema.toDDL()}, ids ARRAY<INT>, chunk BIGINT"
+    return lists.withColumn("n_entries", F.size("ids")).mapInArrow(_cut_lists, schema)
+
+
+def _with_chunk_counts(terms: DataFrame) -> DataFrame:
+    """Add the numbers of chunks at which a term is compared: its own, and twice that.
 
     Linked terms differ in frequency by a factor of two at most, so they meet at the number of
-    chunks that is the more frequent one's own. Of ``m`` chunks, the first is numbered ``m``.
+    chunks that is the more frequent one's own.
     """
     finer = f"shiftleft(1L, greatest(length(bin(n_uses)) - {_CHUNK_BITS}, 0))"
+    both = f"array_distinct(array(greatest({finer} DIV 2, 1), {finer})) AS chunk_counts"
+    return terms.selectExpr("term", "tier", "n_t", "n_uses", both)
+
+
+def _chunked_lists(postings: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each term's sorted stand-ins per chunk, at each of its ``chunk_counts``.
+
+    Stand-ins go by a 32-bit hash. If two share it, both stay in their lists, which can only make
+    terms look more alike. A term's blocks are gathered in parts of a few whole chunks.
+    """
     keys = ("term", "tier", "n_t")
-    sized = terms.selectExpr(*keys, f"{finer} AS finer", f"greatest({finer} DIV 2, 1) AS own")
-    return (
-        uses.join(sized, ["term", "tier"])
-        .groupBy(*sized.columns, F.expr("pmod(draw, finer)").alias("part"))
-        .agg(F.collect_list("stand_in").alias("ids"))
-        .selectExpr("*", "explode(array_distinct(array(finer + part, own + part % own))) AS chunk")
-        .groupBy(*keys, "chunk")
-        .agg(F.sort_array(F.flatten(F.collect_list("ids"))).alias("ids"))
+    ids = "transform(places, place -> hash(block, place)) AS ids"
+    n_parts = f"greatest(chunk_counts[0] DIV {_CHUNKS_PER_PART}, 1) AS n_chunks"
+    blocks = postings.join(terms.hint("shuffle_hash"), ["term", "tier"])
+    return _in_chunks(
+        _in_chunks(blocks.selectExpr(*keys, "chunk_counts", n_parts, ids))
+        .groupBy(*keys, "chunk_counts", "chunk")
+        .agg(F.flatten(F.collect_list("ids")).alias("ids"))
+        .selectExpr(*keys, "explode(chunk_counts) AS n_chunks", "ids")
     )
 
 
@@ -129,35 +194,38 @@ def _match_steps(lists: pa.Table) -> pa.Table:
     return pa.table({"a": lists["term"].take(a), "b": lists["term"].take(b)})
 
 
-def _candidate_links(lists: DataFrame) -> DataFrame:
+def _candidate_links(lists: DataFrame, terms: DataFrame) -> DataFrame:
     """Pairs of terms ``a`` and ``b`` that include all links, some of them more than once.
 
     The lists of a chunk meet in one task. A chunk that is too large for that, like the single one
-    of all rare terms, is sliced by step.
+    of all rare terms, is sliced by step. Steps are worked out on arrival instead of travelling.
     """
-    n_steps = lists.selectExpr("coalesce(sum(size(ids) + 1), 0)").first()[0]
-    n_tasks = task_count(lists.sparkSession, n_steps, _STEPS_PER_TASK)
-    slices = lists.groupBy("tier", "chunk").agg(
-        F.ceil(F.sum(F.size("ids") + 1) / _STEPS_PER_TASK).alias("n_slices")
+    levels = (
+        terms.withColumn("n_chunks", F.explode("chunk_counts"))
+        .groupBy("tier", "n_chunks")
+        .agg(F.expr("sum(n_uses + n_chunks) AS n_steps"))
+        .withColumn("n_slices", F.expr(f"ceil(n_steps / n_chunks / {_STEPS_PER_TASK})"))
     )
-    step = "xxhash64(tier, chunk, get(ids, i - 1), i = 0, get(ids, i))"
+    n_steps = levels.selectExpr("coalesce(sum(n_steps), 0)").first()[0]
+    n_tasks = task_count(lists.sparkSession, n_steps, _STEPS_PER_TASK)
+    step = "xxhash64(chunk, get(ids, i - 1), i = 0, get(ids, i))"
+    steps = f"transform(sequence(0, size(ids)), i -> {step})"
+    slices = f"array_distinct(transform({steps}, s -> pmod(s, n_slices)))"
+    in_slice = f"filter({steps}, s -> pmod(s, n_slices) = slice)"
     return (
-        join_aggregate(lists, slices, ["tier", "chunk"])
-        .selectExpr("*", f"transform(sequence(0, size(ids)), i -> {step}) AS steps")
-        .selectExpr("*", "explode(array_distinct(transform(steps, s -> pmod(s, n_slices)))) slice")
-        .selectExpr(
-            f"pmod(xxhash64(tier, chunk, slice), {n_tasks}) AS task",
-            "filter(steps, s -> pmod(s, n_slices) = slice) AS steps",
-            "term",
-            "n_t",
-            "ids",
-        )
+        lists.join(broadcast_if_small(levels), ["tier", "n_chunks"])
+        .withColumn("chunk", F.hash("tier", "n_chunks", "chunk"))
+        .selectExpr("*", f"explode(if(n_slices = 1, array(0L), {slices})) AS slice")
+        .selectExpr("*", f"int(pmod(xxhash64(chunk, slice), {n_tasks})) AS task")
+        .repartitionById(n_tasks, "task")
+        .selectExpr("task", "term", "n_t", "ids", f"if(n_slices = 1, {steps}, {in_slice}) steps")
         .groupBy("task")
         .applyInArrow(_match_steps, "a STRING, b STRING")
+        .where("a != b")
     )
 
 
-def _confirmed_links(candidates: DataFrame, terms: DataFrame, wordings: DataFrame) -> DataFrame:
+def _confirmed_links(candidates: DataFrame, terms: DataFrame, postings: DataFrame) -> DataFrame:
     """Count each candidate's shared reviews, starting from the term with fewer wordings."""
     sizes = terms.groupBy("term", "n_t").agg(F.sum("n_uses").alias("n_uses"))
     described = sizes.select("term", F.struct("n_uses", "term", "n_t"))
@@ -167,13 +235,18 @@ def _confirmed_links(candidates: DataFrame, terms: DataFrame, wordings: DataFram
         .selectExpr("least(x, y).term AS a", "greatest(x, y).term AS b", "x.n_t + y.n_t AS n_t_sum")
         .distinct()
     )
-    uses = wordings.select(F.explode("tokens").alias("a"), "wording", "n_reviews")
-    partner_uses = uses.selectExpr("a AS b", "wording").join(pairs, "b", "semi")
+
+    def lists_of(side: str) -> DataFrame:
+        renamed = postings.toDF(side, "tier", "block", f"{side}_places")
+        return probably_among(renamed, pairs.select(side))
+
+    n_shared = "bigint(size(array_intersect(b_places, a_places)))"
     return (
-        uses.join(pairs, "a")
-        .join(partner_uses.hint("merge"), ["b", "wording"])
+        lists_of("a")
+        .join(pairs, "a")
+        .join(lists_of("b").hint("merge"), ["b", "tier", "block"])
         .groupBy(*pairs.columns)
-        .agg(F.sum("n_reviews").alias("n_both"))
+        .agg(F.expr(f"sum(shiftleft({n_shared}, tier * {_TIER_BITS})) AS n_both"))
         .where("3 * n_both >= n_t_sum")
         .select("a", "b")
     )
@@ -184,14 +257,16 @@ def term_groups(reviews: DataFrame, min_reviews: int = 5) -> DataFrame:
 
     Returns each linked ``term`` with its group's smallest term and size.
     """
-    wordings = materialize(_distinct_wordings(reviews))
-    uses = _stand_in_uses(wordings)
-    terms = materialize(_frequent_terms(uses, min_reviews))
-    # Twins are linked to each other and to the same other terms, so one stands for them all.
-    twin_links = terms.where("term != twin").select("term", "twin")
-    lists = materialize(_chunked_lists(uses, terms.where("term = twin")))
-    links = _confirmed_links(_candidate_links(lists), terms, wordings)
-
-    members = connected_components(links.union(twin_links)).toDF("term", "group_term")
+    with (
+        materialized(_postings(_distinct_wordings(reviews))) as postings,
+        materialized(_frequent_terms(postings, min_reviews)) as terms,
+    ):
+        # Twins are linked to each other and to the same other terms, so one stands for them all.
+        twin_links = terms.where("term != twin").select("term", "twin")
+        compared = _with_chunk_counts(terms.where("term = twin"))
+        candidates = _candidate_links(_chunked_lists(postings, compared), compared)
+        links = _confirmed_links(candidates, terms, postings)
+        members = connected_components(links.union(twin_links)).toDF("term", "group_term")
+
     sizes = members.groupBy("group_term").agg(F.count("*").alias("group_size"))
     return join_aggregate(members, sizes, ["group_term"]).select("term", "group_term", "group_size")

@@ -66,6 +66,12 @@ def probably_among(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.join(*_key_bitmap(keys), "semi")
 
 
+def split_by_keys(rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that are ``probably_among`` the keys, and the rest, which certainly are not."""
+    bitmap, is_set = _key_bitmap(keys)
+    return rows.join(bitmap, is_set, "semi"), rows.join(bitmap, is_set, "anti")
+
+
 def sparse_left_join(rows: DataFrame, lookup: DataFrame, key: str) -> DataFrame:
     """A left join to a stored table that covers few of the rows. The key must have one type.
 
