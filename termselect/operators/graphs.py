@@ -4,16 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from termselect.operators.shuffles import join_aggregate, task_count
+from termselect.operators.ranking import with_running_total
+from termselect.operators.shuffles import broadcast_if_small, join_aggregate, task_count
 from termselect.sources.scratch import materialize, release, supersede
 
 _ITERATIONS_PER_TABLE = 4
 _EDGES_PER_TASK = 2_000_000
 _EDGES_PER_SHARD = 4096
 _MAX_SHARDS = 1000
+_MAX_POINTS = 2**48
+
+# Hubs and nodes that share a point are looked up by name, so there should be few of either.
+_MAX_HUBS = 8000
+_EXPECTED_CLASHES = 8000
 
 
 def _hang_from_smallest(edges: DataFrame, neighbours: DataFrame) -> DataFrame:
@@ -57,34 +63,64 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return stars.unionByName(centres).withColumnRenamed("other", "component")
 
 
-def _number_nodes(edges: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Give each node its ``strength`` and an ``id`` whose low digits count its extra shards."""
-    extra_shards = F.expr(f"least(count(*) DIV {_EDGES_PER_SHARD}, {_MAX_SHARDS - 1})")
-    return (
-        edges.selectExpr(*graph, "explode(array(a, b)) AS node", "weight")
-        .groupBy(*graph, "node")
-        .agg(F.sum("weight").alias("strength"), extra_shards.alias("id"))
-        .withColumn("id", F.monotonically_increasing_id() * _MAX_SHARDS + F.col("id"))
-    )
+def _graph_key(graph: Sequence[str]) -> Column:
+    return F.xxhash64(F.lit(0), *graph).alias("_graph")
 
 
-def _arcs(edges: DataFrame, nodes: DataFrame, graph: Sequence[str]) -> DataFrame:
-    """Both directions of each edge: the ``share`` of its score that a ``shard`` sends to ``id``."""
+def _with_stretches(rows: DataFrame, stretches: DataFrame, graph: Sequence[str]) -> DataFrame:
+    return rows.select("*", _graph_key(graph)).join(broadcast_if_small(stretches), "_graph")
 
-    def end(name: str) -> DataFrame:
-        return nodes.toDF(*graph, name, f"{name}_strength", f"{name}_id")
 
-    def arc(sender: str, receiver: str) -> str:
-        shard = f"{sender}_id - pmod(xxhash64({receiver}_id), {sender}_id % {_MAX_SHARDS} + 1)"
-        return f"{shard}, {receiver}_id, weight / {sender}_strength"
+def _stretches(edges: DataFrame, graph: Sequence[str], points_per_edge: int) -> DataFrame:
+    """Lay the graphs out on one line, each from ``_start`` with a ``_width`` that fits its size."""
+    widths = edges.groupBy(_graph_key(graph)).agg(F.expr(f"count(*) * {points_per_edge} _width"))
+    stops = with_running_total(widths, "_width", "_graph", F.shiftright("_graph", 54), [], "_stop")
+    return stops.selectExpr("_graph", "_stop - _width AS _start", "_width")
 
+
+def _point(node: str) -> Column:
+    """Where a node lies in the stretch of its graph."""
+    return F.expr(f"_start + pmod(xxhash64({node}), _width)")
+
+
+def _number_nodes(
+    edges: DataFrame, stretches: DataFrame, graph: Sequence[str], n_points: int, shard_size: int
+) -> DataFrame:
+    """Give each node its ``strength`` and a unique ``id``, which for most is just their point.
+
+    The digits above ``n_points`` count a hub's extra shards and tell the nodes of a point apart.
+    """
+    extra_shards = F.expr(f"least(count(*) DIV {shard_size}, {_MAX_SHARDS - 1}) AS extra_shards")
+    nodes = (
+        edges.selectExpr(*graph, "explode(array(a, b)) AS node", "weight")
+        .groupBy(*graph, "node")
+        .agg(F.sum("weight").alias("strength"), extra_shards)
+    )
+    n_before = F.row_number().over(Window.partitionBy("id").orderBy(*graph, "node")) - 1
+    high_digits = (n_before * _MAX_SHARDS + F.col("extra_shards")) * n_points
     return (
-        edges.join(end("a"), [*graph, "a"])
-        .join(end("b"), [*graph, "b"])
-        .selectExpr(*graph, f"stack(2, {arc('a', 'b')}, {arc('b', 'a')}) AS (shard, id, share)")
+        _with_stretches(nodes, stretches, graph)
+        .withColumn("id", _point("node"))
+        .select(*graph, "node", "strength", (high_digits + F.col("id")).alias("id"))
     )
 
 
+def _arcs(
+    edges: DataFrame, nodes: DataFrame, stretches: DataFrame, graph: Sequence[str], n_points: int
+) -> DataFrame:
+    """Both directions of each edge, from ``sender`` to ``id``. Most ids need no lookup."""
+    listed = nodes.where(F.col("id") >= n_points).drop("strength")
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in [*graph, "a", "b"])
+    numbered = _with_stretches(edges.where(complete), stretches, graph)
+    for end in ("a", "b"):
+        numbered = (
+            numbered.withColumn(end, F.col(end).cast(nodes.schema["node"].dataType))
+            .join(broadcast_if_small(listed.toDF(*graph, end, f"{end}_id")), [*graph, end], "left")
+            .withColumn(f"{end}_id", F.coalesce(f"{end}_id", _point(end)))
+        )
+    return numbered.selectExpr("stack(2, a_id, b_id, b_id, a_id) AS (sender, id)", "weight")
+
+
 def page_rank(
     edges: DataFrame, iterations: int, graph: Sequence[str] = (), damping: float = 0.85
 ) -> DataFrame:
@@ -100,29 +136,47 @@ def page_rank(
         The ``graph`` columns, ``node``, its summed weights as ``strength``, and ``score``.
 
     The edges are partitioned once and cached. After that only scores and their partial sums
-    move. The edges of a hub are dealt into shards, each of which gets a copy of its score.
+    move. A graph lies in as few partitions as its size allows, so a node has few partial sums.
+    The edges of a hub are dealt into shards, each of which gets a copy of its score.
     """
     edges = materialize(edges)
-    nodes = materialize(_number_nodes(edges, graph))
-    n_partitions = task_count(edges.sparkSession, edges.count(), _EDGES_PER_TASK)
-    # Sorted by graph, a task adds to the scores of one graph at a time, which suits the CPU cache.
+    n_edges = max(edges.count(), 1)
+    n_partitions = task_count(edges.sparkSession, n_edges, _EDGES_PER_TASK)
+    points_per_edge = min(2 * n_edges // _EXPECTED_CLASHES, _MAX_POINTS // n_edges) + 1
+    n_points = n_edges * points_per_edge
+    shard_size = max(_EDGES_PER_SHARD, 2 * n_edges // _MAX_HUBS)
+    stretches = materialize(_stretches(edges, graph, points_per_edge))
+    nodes = materialize(_number_nodes(edges, stretches, graph, n_points, shard_size))
+
+    home = f"sender % {n_points} DIV {n_points // n_partitions + 1}"
+    n_shards = f"least(sender DIV {n_points} % {_MAX_SHARDS} + 1, {n_partitions})"
+
+    def placed(rows: DataFrame, shard: str) -> DataFrame:
+        task = F.expr(f"int(({home} + shard) % {n_partitions})")
+        dealt = rows.selectExpr("*", f"{shard} AS shard").withColumn("task", task).drop("shard")
+        return dealt.repartitionById(n_partitions, "task")
+
+    def with_sender(arcs: DataFrame, values: DataFrame, name: str) -> DataFrame:
+        senders = values.selectExpr("id AS sender", name)
+        copies = placed(senders, f"explode(sequence(0, {n_shards} - 1))")
+        return arcs.join(copies.hint("shuffle_hash"), ["task", "sender"])
+
+    weights = _arcs(edges, nodes, stretches, graph, n_points)
     arcs = (
-        _arcs(edges, nodes, graph)
-        .repartition(n_partitions, "shard")
-        .sortWithinPartitions(F.xxhash64(F.lit(0), *graph))
-        .drop(*graph)
+        with_sender(placed(weights, f"pmod(xxhash64(id), {n_shards})"), nodes, "strength")
+        .selectExpr("task", "sender", "id", "weight / strength AS share")
         .persist()
     )
-    shards = f"explode(sequence(id - id % {_MAX_SHARDS}, id)) AS shard"
     new_score = 1 - damping + damping * F.sum(F.col("score") * F.col("share"))
     try:
+        # Spark learns how a cache is partitioned only by filling it, and would shuffle it again.
+        arcs.count()
         stored = scores = nodes.selectExpr("id", "1D AS score")
         for iteration in range(1, iterations + 1):
-            senders = scores.selectExpr(shards, "score").hint("shuffle_hash")
-            scores = arcs.join(senders, "shard").groupBy("id").agg(new_score.alias("score"))
+            scores = with_sender(arcs, scores, "score").groupBy("id").agg(new_score.alias("score"))
             if iteration % _ITERATIONS_PER_TABLE == 0 or iteration == iterations:
                 stored = scores = supersede(stored, scores)
     finally:
         arcs.unpersist()
-        release(edges)
+        release(edges, stretches)
     return nodes.join(scores, "id").drop("id")
